@@ -1,0 +1,155 @@
+"""Running values along an order, without sending a whole key through one task.
+
+A plain window holds all rows of a key in one task. Here the order is cut into *blocks*: a window
+runs inside each block, and a second one over one summary row per block supplies what came before.
+``block`` is any never-null expression that does not decrease along the order; see ``time_block``,
+``offset_block`` and ``magnitude_block``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tripline.functions.numbers import safe_add
+from tripline.functions.times import epoch_seconds
+
+COPIES_PER_TASK = 100_000
+
+
+def time_block(ts: Column, length: timedelta = timedelta(hours=1)) -> Column:
+    """Blocks of equal length along a time column."""
+    return F.floor(epoch_seconds(ts) / length.total_seconds())
+
+
+def offset_block(offset: Column) -> Column:
+    """Blocks of 16,384 consecutive offsets."""
+    return F.shiftright(offset, 14)
+
+
+def magnitude_block(value: Column) -> Column:
+    """Blocks of numbers within about 0.4% of each other; NaN comes last, as in a sort."""
+    scale = F.signum(value) * F.log1p(F.abs(value.cast("double")))
+    return F.floor(F.greatest(F.least(scale, F.lit(1000.0)), F.lit(-1000.0)) * 256)
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    # Packed in a struct, null keys are equal under a plain join, which can then reuse the
+    # partitioning of the window: the rows are shuffled once.
+    group = {"_key": F.struct(*keys)} if keys else {}
+    cell = ["_block", *group]
+    blocked = rows.withColumns({"_block": block, **group})
+    across = _earlier_rows(Window.partitionBy(*group).orderBy("_block"))
+    carried = (
+        blocked.groupBy(*cell)
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .select(
+            *cell,
+            *(aggregate(F.col(name)).over(across).alias(f"_carried_{name}") for name in values),
+        )
+    )
+    within = _earlier_rows(Window.partitionBy(*cell).orderBy(*order))
+    local = blocked.withColumns(
+        {name: aggregate(value).over(within) for name, value in values.items()}
+    )
+    return local.join(carried, cell, "left").select(
+        *rows.columns,
+        *(combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name in values),
+    )
+
+
+def with_earlier_sum(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    **values: Column,
+) -> DataFrame:
+    """Add, under each given name, the sum of a value over the key's earlier rows; 0 without any."""
+    return _with_earlier(rows, keys, order, block, values, F.sum, safe_add)
+
+
+def with_earlier_max(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    **values: Column,
+) -> DataFrame:
+    """Add, under each given name, the greatest value among the key's earlier rows, or null."""
+    return _with_earlier(rows, keys, order, block, values, F.max, F.greatest)
+
+
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, name: str
+) -> DataFrame:
+    """Number the rows of each key from 1."""
+    numbered = with_earlier_sum(rows, keys, order, block, **{name: F.lit(1)})
+    return numbered.withColumn(name, F.col(name) + 1)
+
+
+def with_neighbours(rows: DataFrame, value: str, order: Sequence[str], block: Column) -> DataFrame:
+    """Add ``previous`` and ``next``: the value on the adjacent rows of the whole table.
+
+    ``order`` is ascending with nulls last and should include ``value``. Copies of a row travel as
+    one row with a count, so any number of them may share a position.
+    """
+    runs = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    sort_key = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
+    entry = F.struct(*sort_key, F.col(value).alias("_value"))
+    runs = runs.withColumns({"_block": block, "_entry": entry})
+
+    across = Window.orderBy("_block")
+    edges = (
+        runs.groupBy("_block")
+        .agg(F.min("_entry").alias("_first"), F.max("_entry").alias("_last"))
+        .select(
+            "_block",
+            F.lag("_last").over(across).alias("_left_edge"),
+            F.lead("_first").over(across).alias("_right_edge"),
+        )
+    )
+    within = Window.partitionBy("_block").orderBy(*(F.asc_nulls_last(name) for name in order))
+    linked = (
+        runs.withColumns(
+            {"_left": F.lag("_entry").over(within), "_right": F.lead("_entry").over(within)}
+        )
+        .join(edges, "_block", "left")
+        .select(
+            *rows.columns,
+            "_copies",
+            F.coalesce("_left", "_left_edge")["_value"].alias("_before"),
+            F.coalesce("_right", "_right_edge")["_value"].alias("_after"),
+        )
+    )
+    copy = F.col("_copy")
+    return _one_row_per_copy(linked).select(
+        *rows.columns,
+        F.when(copy == 1, F.col("_before")).otherwise(F.col(value)).alias("previous"),
+        F.when(copy == F.col("_copies"), F.col("_after")).otherwise(F.col(value)).alias("next"),
+    )
+
+
+def _one_row_per_copy(runs: DataFrame) -> DataFrame:
+    """Repeat each row ``_copies`` times, numbered by ``_copy``; long runs are shared out first."""
+    copies, first = F.col("_copies"), F.col("_first_copy")
+    starts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))
+    shares = runs.withColumn("_first_copy", F.explode(starts))
+    shares = shares.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    last = F.least(first + (COPIES_PER_TASK - 1), copies)
+    return shares.withColumn("_copy", F.explode(F.sequence(first, last)))

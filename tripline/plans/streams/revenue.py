@@ -1,0 +1,70 @@
+"""Trips and revenue in event-time windows of the ride stream, and what lateness costs them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripline.operators.ranking import deduplicate
+from tripline.plans.streams.messages import POSITION, backlog_run, decode_rides, recorded_topic
+from tripline.sources.tables import ParquetTable
+from tripline.streaming.runs import StreamRun
+from tripline.streaming.sinks import LiveTable, upsert_into
+from tripline.streaming.topics import Topic
+from tripline.streaming.windows import lateness_audit, windowed
+
+ALLOWED_LATENESS = timedelta(seconds=5)
+
+
+def keep_window_revenue(
+    source: Topic,
+    path: str,
+    run: StreamRun,
+    length: timedelta = timedelta(hours=1),
+    slide: timedelta | None = None,
+    keys: Sequence[str] = ("pulocationid",),
+    lateness: timedelta = ALLOWED_LATENESS,
+    period: str = "month",
+) -> LiveTable:
+    """Keep ``num_trips`` and ``total_revenue`` per pickup-time window and key current in a table.
+
+    Open windows are in the table too, and are updated until ``lateness`` after their end. A batch
+    rewrites the partitions it touches, so choose ``period="day"`` for windows of seconds.
+    """
+    figures = [F.count("*").alias("num_trips"), F.sum("total_amount").alias("total_revenue")]
+    rides = decode_rides(source.stream(run))
+    totals = windowed(rides, "pickup_datetime", length, keys, figures, slide, lateness)
+    table = ParquetTable.by_time(source.spark, path, totals.schema, "window_start", period)
+    upsert = upsert_into(table, ["window_start", *keys])
+    return LiveTable(run.for_each_batch(totals, upsert, mode="update"), table)
+
+
+def daily_peaks(windows: DataFrame) -> DataFrame:
+    """Of the windows that start on each ``peak_date``, the one with most trips; ties go earliest."""
+    dated = windows.select(F.col("window_start").cast("date").alias("peak_date"), "*")
+    return deduplicate(dated, ["peak_date"], [F.desc("num_trips"), "window_start"])
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the recorded rides into a table of trips and revenue per hour and pickup location."""
+    folder, run = backlog_run(spark, "hourly-revenue")
+    live = keep_window_revenue(recorded_topic(spark, data_dir, "rides"), f"{folder}/hours", run)
+    return live.when_finished().drop("window_end")
+
+
+def stream_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each day's busiest sixty minutes in the recorded rides, to the quarter hour."""
+    folder, run = backlog_run(spark, "peak-hour")
+    source, quarter = recorded_topic(spark, data_dir, "rides"), timedelta(minutes=15)
+    live = keep_window_revenue(source, f"{folder}/hours", run, slide=quarter, keys=())
+    return daily_peaks(live.when_finished())
+
+
+def message_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which recorded rides ten-second windows would count late or lose, at the usual lateness."""
+    rides = decode_rides(recorded_topic(spark, data_dir, "rides").read())
+    events = rides.select(*POSITION, F.col("pickup_datetime").alias("event_time"))
+    return lateness_audit(events, "event_time", timedelta(seconds=10), ALLOWED_LATENESS)
