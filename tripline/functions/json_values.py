@@ -1,53 +1,82 @@
-"""Strict JSON as ``variant`` values: parsed once, then read field by field.
+"""Strict JSON: a text counts only if it is exactly one valid value. Field names match exactly.
 
-A variant keeps what a typed ``from_json`` forgets: whether a field was absent or null, and whether
-a number was quoted. Field names match exactly.
+``object_fields`` is the fast way to read flat messages. ``parse_json`` gives a variant, which costs
+several times as much but still knows whether a field was absent or null, and a number quoted or not.
+
+Spark's parsers stop after the first value, so they would accept ``{} junk``. Both functions parse
+the text as the head of a two-element list, which shows whether anything was left over.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-_END_MARK = "end of document 7c1f0a"
+from tripline.schemas import TEXT, layout
 
+_END_MARK = "end_of_document_7c1f0a"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
-def parse_json(text: Column) -> Column:
-    """The value of a JSON text; null unless the text is exactly one valid value.
 
-    Spark stops reading after the first value, so it would accept ``{} junk``. Parsing the text as
-    the head of a two-element list shows whether anything was left over. An object that names a
-    field twice counts as invalid.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _step(name: str | None) -> str:
+    if name is None:
+        return ""
+    return f'["{name}"]' if "'" in name else f"['{name}']"
+
+
+def object_fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named fields as text, null where absent; null if the text is no object."""
+    fields = layout(**dict.fromkeys([*names, _END_MARK], TEXT))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
     def head_if_complete(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+        pair = parsed["pair"]
+        complete = parsed["corrupt"].isNull() & F.get(pair, 1)[_END_MARK].isNotNull()
+        return F.when(complete, F.get(pair, 0))
 
-    # The lambda names the parsed pair, so that its two uses do not parse the text twice.
-    return F.transform(F.array(pair), head_if_complete)[0]
+    schema = layout(pair=ArrayType(fields), corrupt=TEXT)
+    return _let(F.from_json(wrapped, schema, _STANDARD_JSON), head_if_complete)
 
 
-def _path(name: str | None) -> str:
-    if name is None:
-        return "$"
-    return f'$["{name}"]' if "'" in name else f"$['{name}']"
+def parse_json(text: Column, name: str | None = None, as_type: str = "variant") -> Column:
+    """The value of a JSON text, or one field of it; null if it is invalid or not of that type.
+
+    An object that names a field twice counts as invalid.
+    """
+
+    def head_if_complete(pair: Column) -> Column:
+        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(complete, F.try_variant_get(pair, f"$[0]{_step(name)}", as_type))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return _let(F.try_parse_json(wrapped), head_if_complete)
 
 
 def json_field(value: Column, name: str) -> Column:
     """A field as a variant. An absent field gives SQL null, a null field gives JSON null."""
-    return F.try_variant_get(value, _path(name), "variant")
+    return F.try_variant_get(value, f"${_step(name)}", "variant")
 
 
 def json_text(value: Column, name: str | None = None) -> Column:
     """A field, or the value itself, as text without quotes; null if absent or null."""
-    return F.try_variant_get(value, _path(name), "string")
+    return F.try_variant_get(value, f"${_step(name)}", "string")
 
 
 def json_list(value: Column, name: str | None = None) -> Column:
     """The elements of a field, or of the value itself; null if it is not a list."""
-    return F.try_variant_get(value, _path(name), "array<variant>")
+    return F.try_variant_get(value, f"${_step(name)}", "array<variant>")
 
 
 def is_json_object(value: Column) -> Column:

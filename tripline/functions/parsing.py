@@ -23,7 +23,10 @@ NUMBER_PATTERN = _padded(r"[+-]?(?=\.?[0-9])[0-9]*+\.?+[0-9]*+(?:[eE][+-]?[0-9]+
 INTEGER_PATTERN = _padded(r"[+-]?[0-9]{1,18}")
 _ZERO_FRACTION = _padded(r"[+-]?[0-9]++(?:\.0*+)?")
 _ANY_FRACTION = _padded(r"[+-]?[0-9]++(?:\.[0-9]*+)?")
-_FITS_DECIMAL = _padded(r"[+-]?(?=\.?[0-9])[0-9]*+\.?+[0-9]{0,19}+(?:[eE][+-]?[0-9]{1,3})?")
+# Numbers that a decimal with 19 places holds without rounding.
+_FITS_DECIMAL = _padded(
+    r"[+-]?(?=\.?[0-9])[0-9]*+\.?+(?:[0-9]{0,19}(?:[eE]\+?[0-9]{1,3})?|[0-9]{0,10}[eE]-0*[0-9])"
+)
 _TIME = _padded(r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 
 
@@ -40,13 +43,13 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """A number with a whole value that fits 64 bits: ``2``, ``+4``, ``2.0`` or ``1e3``."""
-    exact = text.try_cast("decimal(38,19)")
-    whole = exact.try_cast("bigint")
-    # The comparison as doubles catches values such as 1e-30, which the decimal rounds to zero.
-    nothing_lost = (exact == whole) & (text.try_cast("double") == whole)
-    return F.when(
-        text.rlike(_ZERO_FRACTION), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).when(text.rlike(_FITS_DECIMAL) & nothing_lost, whole)
+    # The expression is kept small on purpose: for a whole trip line, a longer one outgrows the size
+    # of method that the JVM compiles, and runs at half the speed.
+    written_out = text.try_cast("decimal(38,19)").try_cast("string")
+    digits = F.when(text.rlike(_ZERO_FRACTION), F.substring_index(text, ".", 1)).when(
+        text.rlike(_FITS_DECIMAL), F.replace(written_out, F.lit("." + "0" * 19))
+    )
+    return digits.try_cast("bigint")
 
 
 def parse_time(text: Column) -> Column:

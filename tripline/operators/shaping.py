@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tripline.functions.json_values import json_text
+from tripline.functions.json_values import object_fields
 from tripline.functions.parsing import parse_as
 from tripline.schemas import layout
 
@@ -46,15 +46,16 @@ def parse_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_json_fields(rows: DataFrame, document: str, schema: StructType) -> DataFrame:
-    """Add the declared fields of a parsed JSON column, named in lower case.
+def read_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add ``is_object`` and the declared fields of a JSON text, named in lower case.
 
     Senders are loose about types, so fields are read as text first: ``"2"`` and ``2.0`` are both
     the whole number 2. An absent, null or ill-formed field is null.
     """
-    texts = {name.lower(): json_text(F.col(document), name) for name in schema.names}
-    lower_case = layout(**{entry.name.lower(): entry.dataType for entry in schema})
-    return parse_columns(rows.withColumns(texts), lower_case)
+    parsed = with_computed_once(rows, "_object", object_fields(text, schema.names))
+    picks = [f"_object.`{name}` AS `{name.lower()}`" for name in schema.names]
+    texts = parsed.selectExpr("*", "_object IS NOT NULL AS is_object", *picks).drop("_object")
+    return parse_columns(texts, layout(**{entry.name.lower(): entry.dataType for entry in schema}))
 
 
 def split_fields(rows: DataFrame, text: str, separator: str, names: Sequence[str]) -> DataFrame:

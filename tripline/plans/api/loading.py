@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from tripline.operators.nested import FlatTable, infer_shapes, normalize, refuse_clashes, snake_case
 from tripline.operators.shaping import empty_frame, union_all
 from tripline.schemas import TEXT, WHOLE, layout
-from tripline.session import cached, run_together, scratch_folder
+from tripline.session import cached, run_sharing, scratch_folder
 from tripline.sources.dataset import read_table
 from tripline.sources.pages import RECORD_KEY, Selector, page_records, unreadable_pages
 from tripline.sources.tables import append_evolving, store
@@ -42,11 +42,11 @@ def set_aside_unreadable(pages: DataFrame, selector: Selector, folder: str) -> i
     return count
 
 
-def _write(spark: SparkSession, tables: Sequence[FlatTable], folder: str, mode: str) -> list[FlatTable]:
+def _write(records: DataFrame, tables: list[FlatTable], folder: str, mode: str) -> list[FlatTable]:
     if mode not in _WRITERS:
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     writes = [partial(_WRITERS[mode], table.rows, f"{folder}/{table.name}") for table in tables]
-    return [replace(table, rows=rows) for table, rows in zip(tables, run_together(spark, writes))]
+    return [replace(table, rows=rows) for table, rows in zip(tables, run_sharing(records, writes))]
 
 
 def _shaped(records: DataFrame, shape: DataType | str) -> DataFrame:
@@ -60,9 +60,9 @@ def load_resource(
 
     ``mode`` is ``replace`` or ``append``. It has no default, as a forgotten append doubles the data.
     """
-    with cached(_shaped(page_records(pages, SELECTORS.get(name)), shape)) as records:
-        tables = normalize(records, name, "record", RECORD_KEY)
-        return {t.name: t.rows for t in _write(pages.sparkSession, tables, folder, mode)}
+    records = _shaped(page_records(pages, SELECTORS.get(name)), shape)
+    tables = _write(records, normalize(records, name, "record", RECORD_KEY), folder, mode)
+    return {table.name: table.rows for table in tables}
 
 
 def load_resources(
@@ -84,7 +84,7 @@ def load_resources(
             )
         ]
         refuse_clashes([table.name for table in tables], "the resources")
-        stored = _write(spark, tables, folder, mode)
+        stored = _write(records, tables, folder, mode)
 
     names = layout(table_name=TEXT, parent_table=TEXT)
     rows = [

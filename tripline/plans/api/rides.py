@@ -38,7 +38,7 @@ RIDE_FIELDS = layout(
 def rides_on(pages: DataFrame) -> DataFrame:
     """One typed row per ride on the pages, located by load, page and position."""
     records = page_records(pages).select(*RECORD_KEY, "record")
-    rides = read_json_fields(records, "record", RIDE_FIELDS).drop("record")
+    rides = read_json_fields(records, F.to_json("record"), RIDE_FIELDS).drop("record", "is_object")
     return rides.withColumnRenamed("trip_pickup_datetime", PICKUP)
 
 

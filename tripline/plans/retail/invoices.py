@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripline.functions.text import make_label
 from tripline.operators.shaping import parse_columns, union_all, union_tagged
 from tripline.schemas import NUMBER, RETAIL_LINES, TIME, WHOLE, layout
-from tripline.session import cached, run_together, scratch_folder
+from tripline.session import run_sharing, scratch_folder
 from tripline.sources.dataset import read_table
 from tripline.sources.tables import store, store_all
 from tripline.sources.text_files import read_csv, write_csv, write_json, write_lines
@@ -72,16 +72,15 @@ def export_revenue(export: DataFrame, folder: str) -> RevenueExport:
             (F.col("quantity") * F.col("unitprice")).alias("revenue"),
         )
     )
-    with cached(rows):
-        *_, (total,) = run_together(
-            spark,
-            [
-                partial(write_csv, rows, f"{folder}/csv"),
-                partial(write_json, rows, f"{folder}/json"),
-                partial(write_lines, rows, "label", f"{folder}/labels"),
-                rows.agg(F.sum("revenue")).first,
-            ],
-        )
+    *_, (total,) = run_sharing(
+        rows,
+        [
+            partial(write_csv, rows, f"{folder}/csv"),
+            partial(write_json, rows, f"{folder}/json"),
+            partial(write_lines, rows, "label", f"{folder}/labels"),
+            lambda: rows.agg(F.sum("revenue")).first(),
+        ],
+    )
     log.info("total revenue: %s", total)
     as_json = spark.read.json(f"{folder}/json", rows.schema)
     return RevenueExport(read_csv(spark, f"{folder}/csv", rows.schema), as_json, total)

@@ -95,3 +95,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_sharing(frame: DataFrame, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Like ``run_together``, for actions that all read one costly frame.
+
+    The first action runs alone and fills the cache. Started at once, they would each compute it.
+    """
+    pending = list(actions)
+    with cached(frame):
+        return [action() for action in pending[:1]] + run_together(frame.sparkSession, pending[1:])

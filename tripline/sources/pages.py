@@ -66,7 +66,7 @@ def until_first_empty_page(pages: DataFrame, max_page: int) -> DataFrame:
 
 def _record_list(selector: Selector) -> Column:
     if not callable(selector):
-        return json_list(parse_json(F.col("body")), selector)
+        return parse_json(F.col("body"), selector, "array<variant>")
 
     def extract(body: str | None) -> str | None:
         try:
