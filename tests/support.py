@@ -11,10 +11,32 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripline.schemas import RAW_TABLES
+from tripline.session import build_session
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A small local session that retries failed tasks once.
+
+    Its time zone has daylight saving, so any job that leans on the session zone gives itself away.
+    """
+    conf = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.checkpoint.dir": str(folder / "shared"),
+    }
+    spark = build_session("tests", "local[4,2]", conf)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
 
 def at(text: str) -> datetime:
     """A wall-clock time from ISO text."""
@@ -35,6 +57,12 @@ def frame(
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: Iterable) -> list:
+    """What an expression on the column ``value`` gives for each of the values, in order."""
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return [result for (result,) in rows.select(expression).collect()]
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, for comparisons that ignore order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -53,6 +81,30 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a frame and return the physical plan that Spark ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_below(folder: Path | str) -> set[Path]:
+    """The data files of a table; they change whenever their partition is rewritten."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def write_parquet(path: Path, schema: StructType, rows: Iterable[Sequence | Mapping]) -> None:
+    """A single Parquet file of literal rows."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+
+
+def data_folder(path: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+    """A data folder with the given rows; its other raw tables are empty."""
+    for name, schema in RAW_TABLES.items():
+        write_parquet(path / f"{name}.parquet", schema, tables.get(name, ()))
+    return str(path)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection that has every table of a data folder as a view."""
     connection = duckdb.connect()

@@ -38,10 +38,13 @@ from tripline.plans.warehouse import build, dimensions, staging
 from tripline.plans.warehouse.fact import WarehouseInputs
 from tripline.session import build_session
 from tripline.sources.database import Database
+from tripline.sources.dataset import run_sql
 from tripline.sources.pages import read_response_files
+from tripline.sources.tables import ParquetTable
 from tripline.sources.text_files import read_csv
 from tripline.sources.uploads import Uploads
 from tripline.streaming.runs import StreamRun, wait_for
+from tripline.streaming.sinks import LiveTable
 from tripline.streaming.topics import FolderTopic, KafkaTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -49,6 +52,7 @@ log = logging.getLogger(__name__)
 Job = Callable[..., object]
 
 JOBS: tuple[Job, ...] = (
+    run_sql,
     database_loads.load_csv_trips,
     database_loads.load_green_and_zones,
     database_loads.best_zone_per_day,
@@ -131,6 +135,11 @@ def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
 
+def start_point(text: str) -> str | datetime:
+    """``earliest``, ``latest`` or a record time."""
+    return text if text in ("earliest", "latest") else datetime.fromisoformat(text)
+
+
 def pair(text: str) -> tuple[str, str]:
     """``name=value``."""
     name, value = text.split("=", 1)
@@ -160,7 +169,8 @@ _INPUTS = {
 def data_folder_jobs() -> Iterator[Job]:
     """The jobs that need nothing but a data folder."""
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             is_own = job.__module__ == found.name and not name.startswith("_")
             if is_own and list(inspect.signature(job).parameters) == ["spark", "data_dir"]:
                 yield job
@@ -186,7 +196,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if kind is StreamRun:
             command.add_argument("--checkpoint", required=True, metavar="FOLDER")
             command.add_argument("--every", help="trigger interval; default: stop when caught up")
-            command.add_argument("--start", default="earliest", help="earliest, latest or a time")
+            command.add_argument(
+                "--start", type=start_point, default="earliest", help="earliest, latest or a time"
+            )
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
         elif kind is Sequence:
@@ -224,8 +236,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         if kind is SparkSession:
             arguments[name] = spark
         elif kind is StreamRun:
-            start = options.start if options.start.isalpha() else datetime.fromisoformat(options.start)
-            arguments[name] = StreamRun(options.checkpoint, options.every, start)
+            arguments[name] = StreamRun(options.checkpoint, options.every, options.start)
         elif name in options and kind in _INPUTS:
             arguments[name] = _INPUTS[kind][1](spark, getattr(options, name))
         elif name in options:
@@ -236,20 +247,24 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
 
 def _finish(result: object, save: str | None) -> None:
     """Wait for streams, show or save a table, and print anything else."""
-    result = result if isinstance(result, DataFrame) else getattr(result, "query", result)
-    if isinstance(result, DataFrame) and save:
-        result.write.parquet(save)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=40)
-    elif isinstance(result, StreamingQuery):
-        wait_for(result)
-    elif isinstance(result, list):
-        wait_for(*result)
-    elif isinstance(result, dict):
-        for name, value in result.items():
-            print(f"{name}: {value.count() if isinstance(value, DataFrame) else value} rows")
-    elif result is not None:
-        print(result)
+    match result:
+        case DataFrame() if save:
+            result.write.parquet(save)
+        case DataFrame():
+            result.show(truncate=40)
+        case ParquetTable():
+            print(f"{result.path}: {result.read().count()} rows")
+        case StreamingQuery():
+            wait_for(result)
+        case LiveTable() | landing.Landing():
+            wait_for(result.query)
+        case [StreamingQuery(), *_]:
+            wait_for(*result)
+        case dict():
+            for name, value in result.items():
+                print(f"{name}: {value.count() if isinstance(value, DataFrame) else value} rows")
+        case _ if result is not None:
+            print(result)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

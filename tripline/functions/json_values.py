@@ -1,7 +1,7 @@
 """Strict JSON: a text counts only if it is exactly one valid value. Field names match exactly.
 
-``object_fields`` is the fast way to read flat messages. ``parse_json`` gives a variant, which costs
-several times as much but still knows whether a field was absent or null, and a number quoted or not.
+``object_fields`` reads the fields of a flat message as text. ``parse_json`` gives a variant, which
+still knows whether a field was absent or null, and whether a number was quoted.
 
 Spark's parsers stop after the first value, so they would accept ``{} junk``. Both functions parse
 the text as the head of a two-element list, which shows whether anything was left over.
@@ -44,7 +44,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     def head_if_complete(parsed: Column) -> Column:
         pair = parsed["pair"]
         complete = parsed["corrupt"].isNull() & F.get(pair, 1)[_END_MARK].isNotNull()
-        return F.when(complete, F.get(pair, 0))
+        return F.when(complete, F.get(pair, 0).dropFields(_END_MARK))
 
     schema = layout(pair=ArrayType(fields), corrupt=TEXT)
     return _let(F.from_json(wrapped, schema, _STANDARD_JSON), head_if_complete)
@@ -74,6 +74,11 @@ def json_text(value: Column, name: str | None = None) -> Column:
     return F.try_variant_get(value, f"${_step(name)}", "string")
 
 
+def json_texts(value: Column, names: Sequence[str]) -> Column:
+    """A struct of the named fields as text, null where absent; null if the value is no object."""
+    return value.try_cast(layout(**dict.fromkeys(names, TEXT)))
+
+
 def json_list(value: Column, name: str | None = None) -> Column:
     """The elements of a field, or of the value itself; null if it is not a list."""
     return F.try_variant_get(value, f"${_step(name)}", "array<variant>")

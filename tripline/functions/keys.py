@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
 
+from tripline.functions.numbers import to_decimal
 from tripline.functions.times import time_text
 
 
@@ -15,8 +16,8 @@ def _canonical_text(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, TimestampNTZType):
         return time_text(value)
-    if isinstance(field.dataType, FractionalType):
-        three_places = value.try_cast("decimal(38,3)").cast("string")
+    if isinstance(field.dataType, DoubleType):
+        three_places = to_decimal(field.name).cast("string")
         return F.rtrim(F.rtrim(three_places, F.lit("0")), F.lit("."))
     return value.cast("string")
 
@@ -24,7 +25,7 @@ def _canonical_text(field: StructField) -> Column:
 def row_fingerprint(schema: StructType, columns: Sequence[str], separator: str = "") -> Column:
     """The MD5 of the columns as text, with null as empty text.
 
-    Times are written to the second and fractions to at most 3 places (``70``, ``7.5``). Without a
+    Times are written to the second and doubles to at most 3 places (``70``, ``7.5``). Without a
     separator, locations (1, 23) and (12, 3) look alike; that is the default so that ids match those
     in tables loaded before. Pass a separator for a new table.
     """

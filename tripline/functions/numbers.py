@@ -8,17 +8,32 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 EARTH_RADIUS_MILES = 3958.8
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the sum of amounts, each rounded half up to 3 places.
+def to_decimal(column: str, decimal: DecimalType = DecimalType(38, 3)) -> Column:
+    """A column of doubles, rounded half up as they are written; null where one does not fit.
+
+    The result is that of ``try_cast``, which prints every value and parses it again. Amounts are
+    nearly always whole thousandths, and those are converted by arithmetic at a third of the cost.
+    """
+    value, target = f"`{column}`", decimal.simpleString()
+    thousandths = f"rint({value} * 1000)"
+    return F.expr(
+        f"""CASE WHEN abs({value}) < 1e10 AND {thousandths} / 1000 = {value}
+            THEN try_cast(CAST(bigint({thousandths}) AS DECIMAL(14, 0)) * 0.001BD AS {target})
+            ELSE try_cast({value} AS {target}) END"""
+    )
+
+
+def money_sum(column: str) -> Column:
+    """Aggregate: the sum of a column of doubles, each rounded half up to 3 places.
 
     Unlike a sum of doubles it does not depend on the order in which rows are added.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(amount.try_cast("decimal(38,3)"))
+    return F.sum(to_decimal(column))
 
 
 def exact_ratio(total: Column, count: Column, places: int = 2) -> Column:

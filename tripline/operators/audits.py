@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.times import epoch_micros, micros, time_literal
-from tripline.operators.scans import offset_block, time_block, with_earlier_max
+from tripline.operators.running import offset_block, with_earlier_max
 from tripline.operators.shaping import value_spine
 
 
@@ -87,18 +87,15 @@ def overlaps(rows: DataFrame, keys: Sequence[str], start: str, end: str, row_id:
     Ranges that only touch do not overlap, and open ranges are ignored.
     """
     closed = rows.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    marked = with_earlier_max(
-        closed, keys, [start, row_id], time_block(F.col(start)), busy_until=F.col(end)
-    )
+    marked = with_earlier_max(closed, keys, [start, row_id], {"busy_until": F.col(end)})
     return marked.where(F.col(start) < F.col("busy_until"))
 
 
 def sequence_gaps(rows: DataFrame, keys: Sequence[str], number: str, step: int = 1) -> DataFrame:
     """Rows whose whole ``number`` is not ``step`` above ``previous``, the one before it."""
-    marked = with_earlier_max(
-        rows, keys, [number], offset_block(F.col(number)), previous=F.col(number)
-    )
-    return marked.where(F.col(number) - F.col("previous") != step)
+    own = F.col(number)
+    marked = with_earlier_max(rows, keys, [number], {"previous": own}, offset_block(number))
+    return marked.where(own - F.col("previous") != step)
 
 
 def freshness(

@@ -149,8 +149,8 @@ class ComparesTo(Check):
 
     def offenders(self, tables: Tables) -> DataFrame:
         theirs = tables[self.other].agg(F.expr(self.aggregate)).scalar()
-        both = tables[self.table].agg(F.expr(self.aggregate).alias("own")).withColumn("other", theirs)
-        return both.where(f"(own {self.relation} other) IS NOT TRUE")
+        own = tables[self.table].agg(F.expr(self.aggregate).alias("own"))
+        return own.withColumn("other", theirs).where(f"(own {self.relation} other) IS NOT TRUE")
 
 
 def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.session import checkpointed
+from tripline.session import materialized
 
 # Up to this many nodes the summed edges are an 8 MB matrix, which is solved directly.
 MAX_NODES_SOLVED_DIRECTLY = 1000
@@ -37,11 +37,12 @@ def stationary_shares(
     head = nodes.select("node").limit(direct_limit + 1).toArrow()
     if len(head) <= direct_limit:
         return nodes.sparkSession.createDataFrame(_solve(head, steps.toArrow()))
-    return _iterate(nodes, checkpointed(steps), damping, tolerance)
+    return _iterate(nodes, materialized(steps), damping, tolerance)
 
 
 def _solve(nodes: pa.Table, steps: pa.Table) -> pa.Table:
-    source, target = (pc.index_in(steps[end], nodes["node"]).to_numpy() for end in ("source", "target"))
+    source = pc.index_in(steps["source"], nodes["node"]).to_numpy()
+    target = pc.index_in(steps["target"], nodes["node"]).to_numpy()
     system = np.eye(len(nodes))
     system[target, source] -= steps["chance"].to_numpy()
     visits = np.linalg.solve(system, np.ones(len(nodes)))
@@ -59,7 +60,7 @@ def _iterate(nodes: DataFrame, steps: DataFrame, damping: float, tolerance: floa
         moved = steps.join(state, F.col("source") == F.col("node")).select(
             F.col("target").alias("node"), (F.col("arriving") * F.col("chance")).alias("arriving")
         )
-        state = checkpointed(
+        state = materialized(
             moved.withColumn("visits", F.col("arriving"))
             .unionByName(state.withColumn("arriving", F.lit(0.0)))
             .groupBy("node")

@@ -56,7 +56,8 @@ def track_changes(
     tracked: Sequence[str],
 ) -> DataFrame:
     """Open a version at ``taken_at`` whenever a tracked column differs; null equals null."""
-    rows = _line_up(history, snapshots.withColumnRenamed(taken_at, "valid_from"), keys, "valid_from")
+    dated = snapshots.withColumnRenamed(taken_at, "valid_from")
+    rows = _line_up(history, dated, keys, "valid_from")
     state = F.struct(*tracked)
     before = F.lag(state).over(Window.partitionBy(*keys).orderBy("valid_from"))
     return _with_versions(history, rows.withColumn("_opens", ~state.eqNullSafe(before)), keys)

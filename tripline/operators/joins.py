@@ -1,7 +1,7 @@
 """Lookups, joins in which null is a key, and joins on time bands.
 
-No join here carries a broadcast hint. Spark broadcasts a side when its measured size is below
-``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles and splits skewed partitions.
+Only a side whose size has been checked is broadcast. Larger ones are shuffled, and Spark's adaptive
+execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -13,6 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import epoch_micros, from_epoch_micros, micros
+from tripline.session import estimated_bytes
+
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if it is within ``MAX_BROADCAST_BYTES``."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def join_null_safe(
@@ -41,7 +49,7 @@ def enrich(
     ``columns`` maps each new name to a lookup column, so one lookup can be joined in several
     roles. ``how="inner"`` drops facts without a match.
     """
-    attributes = lookup.select(
+    attributes = broadcast_if_small(lookup).select(
         F.col(key).alias("_lookup_key"),
         *(F.col(source).alias(name) for name, source in columns.items()),
     )
@@ -79,22 +87,33 @@ def interval_join(
     left: DataFrame,
     right: DataFrame,
     on: Column,
-    left_time: str,
-    right_time: str,
+    times: tuple[str, str],
     tolerance: timedelta,
+    salts: int = 4,
 ) -> DataFrame:
-    """Pairs that meet ``on`` and lie less than ``tolerance`` apart. Takes tables or streams.
+    """Pairs that meet ``on`` and whose ``times`` lie less than ``tolerance`` apart.
 
     A time bucket is added to the join key, so a row meets only the rows of its own neighbourhood
-    and a busy key spreads over as many tasks as it has buckets. The sides share no column name.
+    and a busy key spreads over as many tasks as it has buckets. The left rows of a bucket are split
+    further into ``salts`` shares, each of which gets a copy of the right rows. The sides are tables
+    or streams, and share no column name.
     """
     reach = micros(tolerance)
-    width = 2 * reach
-    probes = left.withColumn("_left_at", epoch_micros(F.col(left_time)))
-    probes = probes.withColumn("_left_bucket", _bucket(F.col("_left_at"), width))
-    targets = right.withColumn("_right_at", epoch_micros(F.col(right_time)))
-    targets = targets.withColumn("_right_bucket", _buckets_within(F.col("_right_at"), reach, width))
-    close = (F.col("_left_bucket") == F.col("_right_bucket")) & (
+    width = 8 * reach
+    left_at, right_at = (epoch_micros(F.col(time)) for time in times)
+    probes = left.withColumns(
+        {
+            "_left_at": left_at,
+            "_left_bucket": _bucket(left_at, width),
+            "_left_salt": F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int"),
+        }
+    )
+    targets = (
+        right.withColumn("_right_at", right_at)
+        .withColumn("_right_bucket", _buckets_within(F.col("_right_at"), reach, width))
+        .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    close = F.expr("_left_bucket = _right_bucket AND _left_salt = _right_salt") & (
         F.abs(F.col("_left_at") - F.col("_right_at")) < reach
     )
     return probes.join(targets, on & close).select(*left.columns, *right.columns)
@@ -113,7 +132,7 @@ def with_nearby_events(
 
     No pair is ever formed. Both sides shrink to one point per key and instant, the time line is cut
     into blocks that also see the events just beyond their edges, and the count is the difference of
-    two running sums. Both frames name ``key`` and ``time`` alike; rows that lack either are dropped.
+    two running sums. Both frames name ``key`` and ``time`` alike; rows lacking either are dropped.
     """
     reach, width = micros(tolerance), micros(max(block, 2 * tolerance))
     at = F.col("_at")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import join_null_safe
+from tripline.session import materialized
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,16 +24,23 @@ def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return without_keys_of(stored, batch, keys).unionByName(batch, allowMissingColumns=True)
 
 
-def first_delivery_wins(rows: DataFrame, key: str, delivery: str) -> DataFrame:
-    """For each key, all rows of the earliest delivery that holds it.
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, delivery: Column) -> DataFrame:
+    """What insert-only merges of the batch's deliveries, one after another, would add to a table.
 
-    That is what insert-only merges of the deliveries, one after another, would leave, but it takes
-    one pass. Only keys seen in several deliveries reach the other side of the join.
+    That is, for each key that is not stored, all rows of the earliest delivery that holds it.
+    ``delivery`` is a positive number that puts the deliveries in order.
+
+    Only keys are shuffled. Those seen in more than one place are usually few, and the rows of the
+    batch are then filtered where they lie.
     """
-    resent = (
-        rows.groupBy(F.col(key).alias("_key"))
-        .agg(F.min(delivery).alias("_first"), F.max(delivery).alias("_last"))
+    sightings = batch.select(key, delivery.alias("_delivery")).unionByName(
+        stored.select(key, F.lit(0).alias("_delivery"))
+    )
+    resent = materialized(
+        sightings.groupBy(F.col(key).alias("_key"))
+        .agg(F.min("_delivery").alias("_first"), F.max("_delivery").alias("_last"))
         .where(F.col("_first") < F.col("_last"))
+        .drop("_last")
     )
-    superseded = F.col(key).eqNullSafe(F.col("_key")) & (F.col(delivery) > F.col("_first"))
-    return rows.join(resent, superseded, "left_anti")
+    superseded = F.col(key).eqNullSafe(F.col("_key")) & (delivery > F.col("_first"))
+    return batch.join(resent, superseded, "left_anti")

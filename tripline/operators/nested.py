@@ -18,7 +18,9 @@ ROW_ID, PARENT_ID, LIST_INDEX = "_row_id", "_parent_id", "_list_index"
 
 # Type names of inferred JSON shapes and the column types that they are stored as. Quoted field
 # names are matched first so that they pass through untouched.
-_SHAPE_WORD = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT(?=<)|VOID\b(?!:)|DECIMAL(?=\())(?:\(\d+,\d+\))?")
+_SHAPE_WORD = re.compile(
+    r"`(?:[^`]|``)*`|\b(OBJECT(?=<)|VOID\b(?!:)|DECIMAL(?=\())(?:\(\d+,\d+\))?"
+)
 _STORED_AS = {"OBJECT": "STRUCT", "VOID": "STRING", "DECIMAL": "DOUBLE"}
 
 
@@ -54,11 +56,12 @@ def infer_shapes(records: DataFrame, kind: str, record: str) -> dict[str, DataTy
     Whole numbers mixed with fractions become doubles. A field whose values have nothing in common
     stays a variant.
     """
+
+    def stored_as(word: re.Match[str]) -> str:
+        return _STORED_AS.get(word[1], word[0])
+
     shapes = records.groupBy(kind).agg(F.schema_of_variant_agg(record)).collect()
-    return {
-        name: DataType.fromDDL(_SHAPE_WORD.sub(lambda word: _STORED_AS.get(word[1], word[0]), shape))
-        for name, shape in shapes
-    }
+    return {name: DataType.fromDDL(_SHAPE_WORD.sub(stored_as, shape)) for name, shape in shapes}
 
 
 def _leaves(

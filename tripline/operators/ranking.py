@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import join_null_safe
-from tripline.operators.scans import magnitude_block, with_earlier_sum
+from tripline.operators.running import Order, with_earlier_sum
+from tripline.session import materialized
 
 
 def top_n_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    n: int,
-    name: str = "place",
+    rows: DataFrame, keys: Sequence[str], order: Order, n: int, name: str = "place"
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in column ``name``.
 
@@ -27,7 +24,7 @@ def top_n_per_group(
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("bigint"))
 
 
-def deduplicate(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def deduplicate(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One row per key, nulls equal: the first in ``order``.
 
     Put the most selective key first, because the sort compares it without opening the row.
@@ -35,7 +32,7 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return top_n_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of the whole table, with their ``place`` in front."""
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
@@ -51,21 +48,15 @@ def with_ranks(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
 
     Only the distinct values are ranked. The rows themselves are never sorted by value.
     """
-    above = with_earlier_sum(
-        _value_counts(rows, keys, value),
-        keys,
-        [F.desc(value)],
-        -magnitude_block(F.col(value)),
-        _rows_above=F.col("_rows"),
-        _values_above=F.lit(1),
-    )
+    sums = {"_rows_above": F.col("_rows"), "_values_above": F.lit(1)}
+    above = with_earlier_sum(_value_counts(rows, keys, value), keys, [F.desc(value)], sums)
     ranks = above.select(
         *keys,
         value,
         (F.col("_rows_above") + 1).alias("rank"),
         (F.col("_values_above") + 1).alias("dense_rank"),
     )
-    return join_null_safe(rows, ranks, [*keys, value], "left")
+    return join_null_safe(rows, materialized(ranks), [*keys, value], "left")
 
 
 def exact_percentile(
@@ -77,10 +68,8 @@ def exact_percentile(
     running counts instead.
     """
     counts = _value_counts(rows, keys, value)
-    positions = counts.groupBy(*keys).agg(((F.sum("_rows") - 1) * fraction).alias("_position"))
-    placed = with_earlier_sum(
-        counts, keys, [value], magnitude_block(F.col(value)), _below=F.col("_rows")
-    )
+    placed = with_earlier_sum(counts, keys, [value], {"_below": F.col("_rows")})
+    positions = rows.groupBy(*keys).agg(((F.count(value) - 1) * fraction).alias("_position"))
     position = F.col("_position")
 
     def value_at(index: Column) -> Column:
@@ -100,4 +89,5 @@ def with_percentile(
     rows: DataFrame, keys: Sequence[str], value: str, fraction: float, name: str
 ) -> DataFrame:
     """Attach its group's ``exact_percentile`` to every row."""
-    return join_null_safe(rows, exact_percentile(rows, keys, value, fraction, name), keys, "left")
+    percentiles = materialized(exact_percentile(rows, keys, value, fraction, name))
+    return join_null_safe(rows, percentiles, keys, "left")

@@ -157,6 +157,5 @@ def nearest_neighbours(
         candidates = cells.applyInArrow(lambda left, right: _best_in_block(left, right, k), schema)
 
     best = top_n_per_group(candidates, ["_question"], [F.desc("similarity"), "_match"], k)
-    return best.select(
-        F.col("_question").alias(question_id), "place", F.col("_match").alias(store_id), "similarity"
-    )
+    named = best.withColumnsRenamed({"_question": question_id, "_match": store_id})
+    return named.select(question_id, "place", store_id, "similarity")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import window_start
 from tripline.operators.joins import join_null_safe
-from tripline.operators.scans import time_block
 
 GAPS_PER_BLOCK = 4096
 
@@ -52,7 +51,7 @@ def merge_bursts(bursts: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
         bursts.withColumn("_slot", window_start(F.col("first_time"), gap)), [*keys, "_slot"]
     )
     blocks = [*keys, "_block"]
-    slots = slots.withColumn("_block", time_block(F.col("_slot"), gap * GAPS_PER_BLOCK))
+    slots = slots.withColumn("_block", window_start(F.col("_slot"), gap * GAPS_PER_BLOCK))
 
     across = Window.partitionBy(*keys).orderBy("_block")
     surroundings = _combine(slots, blocks).select(

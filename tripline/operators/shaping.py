@@ -9,9 +9,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StructType
 
-from tripline.functions.json_values import object_fields
+from tripline.functions.numbers import to_decimal
 from tripline.functions.parsing import parse_as
 from tripline.schemas import layout
 
@@ -46,16 +46,16 @@ def parse_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    """Add ``is_object`` and the declared fields of a JSON text, named in lower case.
+def unpack_fields(rows: DataFrame, texts: Column, schema: StructType) -> DataFrame:
+    """Add the declared fields of a struct of texts, typed and named in lower case.
 
-    Senders are loose about types, so fields are read as text first: ``"2"`` and ``2.0`` are both
-    the whole number 2. An absent, null or ill-formed field is null.
+    Senders of JSON are loose about types, which is why fields come as text: ``"2"`` and ``2.0`` are
+    both the whole number 2. An ill-formed field is null. ``is_object`` is false for a null struct.
     """
-    parsed = with_computed_once(rows, "_object", object_fields(text, schema.names))
+    packed = with_computed_once(rows, "_object", texts)
     picks = [f"_object.`{name}` AS `{name.lower()}`" for name in schema.names]
-    texts = parsed.selectExpr("*", "_object IS NOT NULL AS is_object", *picks).drop("_object")
-    return parse_columns(texts, layout(**{entry.name.lower(): entry.dataType for entry in schema}))
+    fields = packed.selectExpr("*", "_object IS NOT NULL AS is_object", *picks).drop("_object")
+    return parse_columns(fields, layout(**{field.name.lower(): field.dataType for field in schema}))
 
 
 def split_fields(rows: DataFrame, text: str, separator: str, names: Sequence[str]) -> DataFrame:
@@ -70,7 +70,13 @@ def split_fields(rows: DataFrame, text: str, separator: str, names: Sequence[str
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns in their declared types; a value that does not fit becomes null."""
-    return rows.selectExpr(
+    doubles = {name for name, data_type in rows.dtypes if data_type == "double"}
+    amounts = {
+        field.name: to_decimal(field.name, field.dataType)
+        for field in schema
+        if field.name in doubles and isinstance(field.dataType, DecimalType)
+    }
+    return rows.withColumns(amounts).selectExpr(
         *(f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
     )
 

@@ -39,7 +39,7 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int)
 
 
 def pivot_counts(
-    rows: DataFrame, keys: Sequence[Column | str], column: str, values: Sequence[object], prefix: str
+    rows: DataFrame, keys: Sequence[Column | str], column: str, values: Sequence, prefix: str
 ) -> DataFrame:
     """Row counts with one column per listed value and ``<prefix>other`` for the rest and null.
 

@@ -45,8 +45,9 @@ def _combine_groups(table: pa.Table, keys: list[str], combine: Combine) -> pa.Ta
     while len(group) > len(members):
         is_second = (np.arange(len(group)) - np.searchsorted(group, group)) % 2 == 1
         seconds = np.flatnonzero(is_second)
-        pairs = (values.take(at).to_pandas(types_mapper=pd.ArrowDtype) for at in (seconds - 1, seconds))
-        merged = pa.Table.from_pandas(combine(*pairs), values.schema, preserve_index=False)
+        left = values.take(seconds - 1).to_pandas(types_mapper=pd.ArrowDtype)
+        right = values.take(seconds).to_pandas(types_mapper=pd.ArrowDtype)
+        merged = pa.Table.from_pandas(combine(left, right), values.schema, preserve_index=False)
         source = np.arange(len(group))
         source[seconds - 1] = len(group) + np.arange(len(seconds))
         values = pa.concat_tables([values, merged]).take(source[~is_second])

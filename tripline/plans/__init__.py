@@ -1,6 +1,6 @@
 """The jobs, one package per line of work.
 
-A job takes frames, paths and topics. A function of ``(spark, data_dir)`` next to it runs that job on
-the raw tables of a data folder, writes below the shared scratch folder and returns the result. Each
-package's ``sql`` module states the same results in DuckDB SQL, and the tests compare the two.
+A job takes frames, paths and topics. A function of ``(spark, data_dir)`` next to it runs that job
+on the raw tables of a data folder, writes below the shared scratch folder and returns the result.
+Each package's ``sql`` module states the same results in DuckDB SQL, and the tests compare the two.
 """

@@ -7,14 +7,15 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tripline.operators.nested import FlatTable, infer_shapes, normalize, refuse_clashes, snake_case
 from tripline.operators.shaping import empty_frame, union_all
-from tripline.schemas import TEXT, WHOLE, layout
-from tripline.session import cached, run_sharing, scratch_folder
+from tripline.schemas import TEXT, layout
+from tripline.session import cached, run_sharing, scratch_folder, spread
+from tripline.sources import files
 from tripline.sources.dataset import read_table
 from tripline.sources.pages import RECORD_KEY, Selector, page_records, unreadable_pages
 from tripline.sources.tables import append_evolving, store
@@ -33,11 +34,8 @@ def resource_pages(spark: SparkSession, data_dir: str, resource: str) -> DataFra
 
 
 def set_aside_unreadable(pages: DataFrame, selector: Selector, folder: str) -> int:
-    """Replace ``unreadable_pages`` by the pages that yield no list of records; returns how many."""
-    written = Observation()
-    broken = unreadable_pages(pages, selector).observe(written, F.count("*").alias("pages"))
-    store(broken, f"{folder}/unreadable_pages")
-    if count := written.get["pages"]:
+    """Replace ``unreadable_pages`` by the pages without a list of records; returns how many."""
+    if count := store(unreadable_pages(pages, selector), f"{folder}/unreadable_pages").count():
         log.warning("%d unreadable pages are in %s/unreadable_pages", count, folder)
     return count
 
@@ -58,44 +56,49 @@ def load_resource(
 ) -> dict[str, DataFrame]:
     """Store one resource of a declared shape as linked tables, and return them by name.
 
-    ``mode`` is ``replace`` or ``append``. It has no default, as a forgotten append doubles the data.
+    ``mode`` is ``replace`` or ``append``. It has no default: an unmeant append doubles the data.
     """
     records = _shaped(page_records(pages, SELECTORS.get(name)), shape)
     tables = _write(records, normalize(records, name, "record", RECORD_KEY), folder, mode)
     return {table.name: table.rows for table in tables}
 
 
+def _report_stale_children(spark: SparkSession, tables: list[FlatTable], folder: str) -> None:
+    names = {table.name for table in tables}
+    prefixes = tuple(f"{name}__" for name in names)
+    for entry in files.list_folder(spark, folder):
+        if entry.name.startswith(prefixes) and entry.name not in names:
+            log.warning("%s is left from an earlier load; its list no longer occurs", entry.path)
+
+
+def _row_counts(spark: SparkSession, tables: list[FlatTable]) -> DataFrame:
+    names = layout(table_name=TEXT, parent_table=TEXT)
+    labelled = [
+        table.rows.select(F.lit(table.name), F.lit(table.parent)).toDF(*names.names)
+        for table in tables
+    ]
+    rows = union_all([empty_frame(spark, names), *labelled])
+    return rows.groupBy(*names.names).agg(F.count("*").alias("row_count"))
+
+
 def load_resources(
     pages: DataFrame, folder: str, mode: str, selectors: Mapping[str, str] = SELECTORS
 ) -> DataFrame:
     """Store every ``resource`` among the pages as linked tables of an inferred shape.
 
     Returns ``table_name``, ``parent_table`` and ``row_count`` for each table that holds rows.
+    ``replace`` rewrites those tables only; other child tables of their resources are reported.
     """
-    spark, resource = pages.sparkSession, F.col("resource")
-    wrapped = [page_records(pages.where(resource == n), field) for n, field in selectors.items()]
-    plain = page_records(pages.where(~resource.isin(*selectors)))
-    with cached(union_all([plain, *wrapped])) as records:
-        tables = [
-            table
-            for name, shape in infer_shapes(records, "resource", "record").items()
-            for table in normalize(
-                _shaped(records.where(resource == name), shape), snake_case(name), "record", RECORD_KEY
-            )
-        ]
+    tables = []
+    with cached(page_records(spread(pages), selectors)) as records:
+        for resource, shape in infer_shapes(records, "resource", "record").items():
+            own = _shaped(records.where(F.col("resource") == resource), shape)
+            tables += normalize(own, snake_case(resource), "record", RECORD_KEY)
         refuse_clashes([table.name for table in tables], "the resources")
         stored = _write(records, tables, folder, mode)
-
-    names = layout(table_name=TEXT, parent_table=TEXT)
-    rows = [
-        table.rows.select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(table.parent).cast(TEXT).alias("parent_table"),
-        )
-        for table in stored
-    ]
-    listed = union_all([empty_frame(spark, names), *rows])
-    return listed.groupBy(*names.names).agg(F.count("*").cast(WHOLE).alias("row_count"))
+    if mode == "replace":
+        _report_stale_children(pages.sparkSession, stored, folder)
+    return _row_counts(pages.sparkSession, stored)
 
 
 def api_resources_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tripline.functions.json_values import is_json_number, json_field, json_text
 from tripline.functions.numbers import exact_ratio
 from tripline.operators.nested import LIST_INDEX, PARENT_ID, ROW_ID
-from tripline.operators.scans import magnitude_block, with_row_number
+from tripline.operators.running import with_row_number
 from tripline.operators.shaping import union_all
 from tripline.plans.api.loading import SELECTORS, load_resource, resource_pages
 from tripline.session import scratch_folder
 from tripline.sources.pages import RECORD_KEY, page_records
 from tripline.sources.tables import store
+from tripline.sources.text_files import write_json
 
 PRODUCT = """struct<
     id: bigint, title: string, category: string, price: double, brand: string,
@@ -33,9 +34,8 @@ def reduce_products(
     An absent key gets the default, while an explicit null stays null.
     """
     filler = F.lit(default).cast("variant")
-    kept = F.struct(*(F.coalesce(json_field(F.col("record"), k), filler).alias(k) for k in keys))
-    lines = page_records(pages, SELECTORS["products"]).select(F.to_json(kept))
-    lines.write.mode("overwrite").text(path)
+    kept = [F.coalesce(json_field(F.col("record"), key), filler).alias(key) for key in keys]
+    write_json(page_records(pages, SELECTORS["products"]).select(*kept), path)
     return pages.sparkSession.read.text(path).select(F.parse_json("value").alias("product"))
 
 
@@ -51,8 +51,7 @@ def rank_brands(products: DataFrame) -> DataFrame:
         exact_ratio(F.sum("price"), F.count("price")).alias("avg_price"),
     )
     order = [F.desc_nulls_last("avg_price"), F.asc_nulls_last("brand")]
-    block = -magnitude_block(F.coalesce(F.col("avg_price").cast("double"), F.lit(float("-inf"))))
-    return with_row_number(brands, [], order, block, "place")
+    return with_row_number(brands, [], order, "place")
 
 
 def product_brand_prices(spark: SparkSession, data_dir: str) -> DataFrame:

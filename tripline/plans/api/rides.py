@@ -8,16 +8,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.functions.json_values import json_texts
 from tripline.functions.numbers import exact_ratio, haversine
 from tripline.functions.times import time_literal
-from tripline.operators.shaping import read_json_fields
+from tripline.operators.shaping import unpack_fields
 from tripline.plans.api.loading import resource_pages, set_aside_unreadable
 from tripline.schemas import NUMBER, TEXT, TIME, layout
-from tripline.session import run_together, scratch_folder
+from tripline.session import run_together, scratch_folder, spread
 from tripline.sources.pages import RECORD_KEY, page_records, until_first_empty_page
 from tripline.sources.tables import ParquetTable, store
 
 MAX_PAGE = 50
+FIRST_CURSOR = datetime(2019, 1, 1)
 PICKUP = "trip_pickup_date_time"
 
 RIDE_FIELDS = layout(
@@ -38,8 +40,8 @@ RIDE_FIELDS = layout(
 def rides_on(pages: DataFrame) -> DataFrame:
     """One typed row per ride on the pages, located by load, page and position."""
     records = page_records(pages).select(*RECORD_KEY, "record")
-    rides = read_json_fields(records, F.to_json("record"), RIDE_FIELDS).drop("record", "is_object")
-    return rides.withColumnRenamed("trip_pickup_datetime", PICKUP)
+    rides = unpack_fields(records, json_texts(F.col("record"), RIDE_FIELDS.names), RIDE_FIELDS)
+    return rides.drop("record", "is_object").withColumnRenamed("trip_pickup_datetime", PICKUP)
 
 
 def load_rides(pages: DataFrame, folder: str, max_page: int = MAX_PAGE) -> DataFrame:
@@ -59,14 +61,14 @@ def load_rides(pages: DataFrame, folder: str, max_page: int = MAX_PAGE) -> DataF
 
 
 def append_new_rides(
-    pages: DataFrame, path: str, run_start: date, since: datetime = datetime(2019, 1, 1)
+    pages: DataFrame, path: str, run_start: date, since: datetime = FIRST_CURSOR
 ) -> DataFrame:
-    """Append the rides picked up after all stored ones, and not before ``since``; returns the table.
+    """Append the rides picked up after all stored ones and not before ``since``.
 
-    The cursor is the newest stored pickup. It is committed with the rows themselves, so no crash
-    can leave the two out of step.
+    The cursor is the newest stored pickup. It is committed with the rows themselves, so there is no
+    second record that could fall out of step. Returns the whole table.
     """
-    rides = rides_on(pages).withColumn("run_start", F.lit(run_start))
+    rides = rides_on(spread(pages)).withColumn("run_start", F.lit(run_start))
     table = ParquetTable.by_time(pages.sparkSession, path, rides.schema, PICKUP)
     is_new = F.col(PICKUP) >= time_literal(since)
     if cursor := table.newest(PICKUP):
@@ -121,22 +123,23 @@ def paged_rides_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def paged_rides_by_day_and_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded rides per pickup date and payment label, spelled as the API sent it."""
     day = F.col(PICKUP).cast("date").alias("trip_date")
-    return _loaded_rides(spark, data_dir).groupBy(day, "payment_type").agg(F.count("*").alias("trips"))
+    rides = _loaded_rides(spark, data_dir)
+    return rides.groupBy(day, "payment_type").agg(F.count("*").alias("trips"))
 
 
 def rides_cursor_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ride pages incrementally, with one run for each half-year in which any were fetched."""
+    """Load the ride pages incrementally, with one run per half-year in which any were fetched."""
     pages, path = resource_pages(spark, data_dir, "rides"), scratch_folder(spark, "api-rides")
     first_month = F.when(F.month("fetched_at") <= 6, 1).otherwise(7)
     half_year = F.make_date(F.year("fetched_at"), first_month, F.lit(1))
     starts = sorted(start for (start,) in pages.select(half_year).distinct().collect())
-    for start in starts or [date.min]:
+    for start in starts or [FIRST_CURSOR.date()]:
         rides = append_new_rides(pages.where(half_year == start), path, start)
     return rides.select(*RECORD_KEY, "run_start", PICKUP, "total_amt")
 
 
 def ride_straight_line_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each ride's metered miles against the straight line, to spot detours and bad positions."""
+    """Set each ride's metered miles against the straight line, to spot detours and bad fixes."""
     ends = map(F.col, ("start_lat", "start_lon", "end_lat", "end_lon"))
     return (
         rides_on(resource_pages(spark, data_dir, "rides"))

@@ -47,7 +47,9 @@ _RIDE_COLUMNS = ", ".join(
 
 _RIDES = f"""(
     SELECT * RENAME (trip_pickup_datetime AS trip_pickup_date_time)
-    FROM (SELECT load_id, page_no, record_index, fetched_at, {_RIDE_COLUMNS} FROM {_records("rides")})
+    FROM (
+        SELECT load_id, page_no, record_index, fetched_at, {_RIDE_COLUMNS} FROM {_records("rides")}
+    )
 )"""
 
 PAGED_RIDES_LOAD = f"""

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.json_values import json_text
-from tripline.operators.joins import enrich
 from tripline.operators.nested import LIST_INDEX, PARENT_ID, ROW_ID, snake_case
 from tripline.operators.ranking import top_k
-from tripline.operators.scans import magnitude_block, with_row_number
+from tripline.operators.running import with_row_number
 from tripline.operators.shaping import union_tagged
 from tripline.plans.api.loading import (
     SELECTORS,
@@ -60,7 +59,7 @@ def air_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_casualty_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the accidents, then count them by severity and find the ten commonest casualty modes."""
+    """Load the accidents, count them by severity, and find the ten commonest casualty modes."""
     pages, folder = resource_pages(spark, data_dir, "accidents"), scratch_folder(spark, "accidents")
     tables = load_resource(pages, "accidents", ACCIDENT, folder, "append")
 
@@ -68,20 +67,20 @@ def accident_casualty_report(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled = tables[table].where(F.col(column).isNotNull())
         return labelled.groupBy(F.col(column).alias("label")).agg(F.count("*").alias("total"))
 
-    order, block = [F.desc("total"), "label"], -magnitude_block(F.col("total"))
+    order = [F.desc("total"), "label"]
     reports = {
-        "severity": with_row_number(totals("accidents", "severity"), [], order, block, "place"),
+        "severity": with_row_number(totals("accidents", "severity"), [], order, "place"),
         "casualty_mode": top_k(totals("accidents__casualties", "mode"), order, 10),
     }
     return union_tagged(reports, "report").select("report", "label", "total", "place")
 
 
 def line_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store transit lines and their statuses as linked tables, and list each status with its line."""
+    """Store transit lines and their statuses as linked tables, and join them into a list."""
     pages, folder = resource_pages(spark, data_dir, "line_status"), scratch_folder(spark, "lines")
     tables = load_resource(pages, "line_status", LINE, folder, "replace")
-    line = {"name": "name", "mode_name": "mode_name"}
+    lines = tables["line_status"].select(F.col(ROW_ID).alias(PARENT_ID), "name", "mode_name")
     statuses = tables["line_status__line_statuses"].withColumnRenamed(LIST_INDEX, "list_index")
-    return enrich(statuses, tables["line_status"], PARENT_ID, ROW_ID, line, "inner").select(
-        *RECORD_KEY, "list_index", *line, "status_severity_description"
+    return statuses.join(lines, PARENT_ID).select(
+        *RECORD_KEY, "list_index", "name", "mode_name", "status_severity_description"
     )

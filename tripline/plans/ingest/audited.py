@@ -74,15 +74,16 @@ def judge_files(uploads: Uploads, names: DataFrame) -> DataFrame:
         .when(F.col("bad_integer_lines") > 0, "soft")
         .otherwise("strict")
     )
-    rows_loaded = F.when(outcome.isin(*LOADABLE), F.col("data_lines")).otherwise(0)
-    return counts.select(
-        "source_file", outcome.alias("outcome"), *counts.columns[1:], rows_loaded.alias("rows_loaded")
-    )
+    rows_loaded = F.when(F.col("outcome").isin(*LOADABLE), F.col("data_lines")).otherwise(0)
+    verdicts = counts.select("source_file", outcome.alias("outcome"), *counts.columns[1:])
+    return verdicts.withColumn("rows_loaded", rows_loaded)
 
 
-def lineage_table(spark: SparkSession, path: str, schema: StructType = AUDITED_TRIPS) -> ParquetTable:
+def lineage_table(
+    spark: SparkSession, path: str, schema: StructType = AUDITED_TRIPS
+) -> ParquetTable:
     """Loaded rows, partitioned by ``ingestion_run_id`` so that a load is cheap to redo or undo."""
-    return ParquetTable(spark, path, schema, {"ingestion_run_id": F.col("ingestion_run_id")})
+    return ParquetTable.by_column(spark, path, schema, "ingestion_run_id")
 
 
 def ingest_with_audit(
@@ -115,26 +116,32 @@ def ingest_with_audit(
             "ingested_at": time_literal(datetime.now(UTC)),
         }
     )
-    lineage_table(spark, target).replace_partitions(rows.to(AUDITED_TRIPS), clustered=True)
+    lineage_table(spark, target).replace_partitions(rows.to(AUDITED_TRIPS))
 
-    rejected = verdicts.where(F.col("outcome") == "rejected").select("source_file").collect()
-    destinations = {row.source_file: errors for row in rejected}
-    for entry in entries:
-        files.file_away(spark, entry, destinations.get(entry.name, archive))
+    refusals = verdicts.where(F.col("outcome") == "rejected").select("source_file")
+    rejected = {row.source_file for row in refusals.collect()}
+    files.file_away(spark, [entry for entry in entries if entry.name in rejected], errors)
+    files.file_away(spark, [entry for entry in entries if entry.name not in rejected], archive)
     return verdicts
 
 
-def roll_back_files(spark: SparkSession, target: str, run_id: str, file_names: Sequence[str]) -> None:
-    """Remove from a ``lineage_table`` what one ingestion run loaded from the named files."""
+def roll_back_files(
+    spark: SparkSession, target: str, run_id: str, file_names: Sequence[str] | DataFrame
+) -> None:
+    """Remove from a ``lineage_table`` what one ingestion run loaded from the named files.
+
+    The names are a list or, if there are many, a frame of one column.
+    """
     if not files.list_folder(spark, target):
         return
     stored = types_of(spark.read.parquet(target).schema) | {"ingestion_run_id": TEXT}
-    loaded = (F.col("ingestion_run_id") == run_id) & F.col("source_file").isin(list(file_names))
+    names = file_names if isinstance(file_names, DataFrame) else list(file_names)
+    loaded = (F.col("ingestion_run_id") == run_id) & F.col("source_file").isin(names)
     lineage_table(spark, target, layout(**stored)).delete(loaded)
 
 
 def file_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store, for each uploaded file, whether it loads strictly, leniently or not at all, and why."""
+    """Store, for each upload, whether it loads strictly, leniently or not at all, and why."""
     uploads = Uploads.from_line_table(read_table(spark, data_dir, "landing_lines"))
-    names = uploads.headers.withColumnRenamed("file_name", "source_file")
+    names = uploads.headers().withColumnRenamed("file_name", "source_file")
     return store(judge_files(uploads, names), scratch_folder(spark, "ingest-audit"))

@@ -63,7 +63,7 @@ class SkippedFiles:
 
 def raw_trip_table(spark: SparkSession, path: str) -> ParquetTable:
     """The conformed trips, partitioned by service."""
-    return ParquetTable(spark, path, CONFORMED_TRIPS, {"taxi_type": F.col("taxi_type")})
+    return ParquetTable.by_column(spark, path, CONFORMED_TRIPS, "taxi_type")
 
 
 def _append_conformed(table: ParquetTable, scans: Iterable[tuple[str, DataFrame]]) -> None:
@@ -75,7 +75,7 @@ def _append_conformed(table: ParquetTable, scans: Iterable[tuple[str, DataFrame]
         for service, scan in scans
     ]
     if frames:
-        table.append(union_all(frames), clustered=True)
+        table.append(union_all(frames))
 
 
 def ingest_conformed(
@@ -102,7 +102,7 @@ def build_daily_payments(
 ) -> DataFrame:
     """Ingest, deduplicate and report the trips picked up from ``start`` up to before ``end``.
 
-    ``services`` maps each service to the path or pattern of its Parquet files. All of them are read,
+    ``services`` maps each service to the path or pattern of its Parquet files. They are all read,
     since a trip may be delivered months late. Rows that agree in ``SAME_TRIP`` count once, so
     ingesting files again does not change the report. A failed check stops the steps after it.
     """
@@ -120,7 +120,8 @@ def build_daily_payments(
     _, lookup = run_together(spark, [ingest, load_lookup])
 
     wanted = in_range(F.col("pickup_datetime"), start, end) & F.col("taxi_type").isin(*services)
-    trips = deduplicate(raw.read(wanted), SAME_TRIP, ["taxi_type", F.asc_nulls_last("payment_type")])
+    preference = ["taxi_type", F.asc_nulls_last("payment_type")]
+    trips = deduplicate(raw.read(wanted), SAME_TRIP, preference)
     named = enrich(trips, lookup, "payment_type", "payment_type", {"payment_name": "description"})
     staging = store(named.drop("extracted_at"), f"{folder}/staged_trips")
     require(STAGING_CHECKS, {"staging": staging})

@@ -22,7 +22,7 @@ _FINISHED = "_FINISHED"
 
 @dataclass(frozen=True)
 class Conversion:
-    """What a run did: months ``converted``, months ``skipped`` as finished, files ``refused``."""
+    """The months that a run ``converted`` or ``skipped`` as finished, and files it ``refused``."""
 
     converted: list[str]
     skipped: list[str]
@@ -33,11 +33,14 @@ def converted_table(spark: SparkSession, target: str, service: str = "yellow") -
     """The converted trips, in ``year=yyyy/month=MM`` folders after the month of their file."""
     schema = layout(file_month=TEXT, **types_of(METERED_TRIPS[service]))
     folders = {"year": F.substring("file_month", 1, 4), "month": F.substring("file_month", 6, 2)}
-    return ParquetTable(spark, target, schema, folders)
+    return ParquetTable(spark, target, schema, folders, rebalance=False)
 
 
 def _dealt_into_files(rows: DataFrame, months: list[str], files_per_month: int) -> DataFrame:
-    """One task per output file, each with an equal share of its month."""
+    """One task per output file, each with an equal share of its month.
+
+    Rows are dealt by their position in the scan, which a retried task reproduces exactly.
+    """
     first_task = (F.array_position(F.lit(months), F.col("file_month")) - 1) * files_per_month
     task = first_task + F.monotonically_increasing_id() % files_per_month
     dealt = rows.withColumn("_task", task.cast("int"))
@@ -74,7 +77,7 @@ def convert_months(
         seen = Observation()
         rows = _dealt_into_files(rows, pending, files_per_month)
         rows = rows.observe(seen, F.collect_set("file_name").alias("names")).drop("file_name")
-        converted_table(spark, target, service).replace_partitions(rows, clustered=True)
+        converted_table(spark, target, service).replace_partitions(rows)
         loaded = set(seen.get["names"])
 
     converted = sorted({month_of[entry] for entry in entries if entry.name in loaded})

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tripline.operators.joins import enrich, join_null_safe
 from tripline.operators.shaping import label_matches, union_all
 from tripline.schemas import TEXT, YELLOW_TRIPS, ZONES, layout, types_of
-from tripline.session import cached, run_together, scratch_folder
+from tripline.session import materialized, run_together, scratch_folder
 from tripline.sources import files
 from tripline.sources.dataset import read_table
-from tripline.sources.tables import ParquetTable, store, store_all
+from tripline.sources.tables import ParquetTable, store, store_all, store_split
 from tripline.sources.text_files import read_csv
 
 # Table name: the trips that it collects. A trip may be in several.
@@ -35,49 +35,45 @@ def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def write_anomaly_tables(zoned: DataFrame, folder: str) -> DataFrame:
     """Replace the table ``anomaly=<name>`` for each anomaly, from one scan; returns them all."""
-    found = label_matches(zoned, {name: F.expr(rule) for name, rule in ANOMALIES.items()}, "anomaly")
-    tables = ParquetTable(zoned.sparkSession, folder, found.schema, {"anomaly": F.col("anomaly")})
-    tables.replace(found)
-    for path in (f"{folder}/anomaly={name}" for name in ANOMALIES):
-        if not files.exists(zoned.sparkSession, path):
-            store(zoned.limit(0), path)
-    return tables.read()
+    rules = {name: F.expr(rule) for name, rule in ANOMALIES.items()}
+    return store_split(label_matches(zoned, rules, "anomaly"), folder, "anomaly", ANOMALIES)
 
 
 def write_trip_reports(zoned: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the tables of trips per borough, mean fare per borough and trips by hour."""
-    cells = zoned.groupBy("pu_borough", F.hour("tpep_pickup_datetime").alias("pickup_hour")).agg(
-        F.count("*").alias("trips"),
-        F.sum("fare_amount").alias("fare_sum"),
-        F.count("fare_amount").alias("fares"),
+    cells = materialized(
+        zoned.groupBy("pu_borough", F.hour("tpep_pickup_datetime").alias("pickup_hour")).agg(
+            F.count("*").alias("trips"),
+            F.sum("fare_amount").alias("fare_sum"),
+            F.count("fare_amount").alias("fares"),
+        )
     )
     trips = F.sum("trips").alias("trips")
     avg_fare = F.try_divide(F.sum("fare_sum"), F.sum("fares")).alias("avg_fare")
-    with cached(cells):
-        reports = {
-            "trips_per_borough": cells.groupBy("pu_borough").agg(trips),
-            "avg_fare_per_borough": cells.groupBy("pu_borough").agg(avg_fare),
-            "trips_by_hour": cells.groupBy("pickup_hour").agg(trips),
-        }
-        return store_all(reports, folder)
+    reports = {
+        "trips_per_borough": cells.groupBy("pu_borough").agg(trips),
+        "avg_fare_per_borough": cells.groupBy("pu_borough").agg(avg_fare),
+        "trips_by_hour": cells.groupBy("pickup_hour").agg(trips),
+    }
+    return store_all(reports, folder)
 
 
 def build_curated_trips(
     spark: SparkSession, landing: str, zones_csv: str, folder: str, archive: str
 ) -> DataFrame:
-    """Append the landed files to the raw table, rebuild all that derives from it, then archive them.
+    """Append the landed files to the raw table, rebuild what derives from it, and archive them.
 
     Files move only after every write has succeeded. Each delivery is a partition of the raw table,
     so a run that follows a failed one does not load it twice. Returns the curated trips.
     """
     raw_schema = layout(**types_of(YELLOW_TRIPS), source_file=TEXT, delivery_id=TEXT)
-    raw = ParquetTable(spark, f"{folder}/raw_trips", raw_schema, {"delivery_id": F.col("delivery_id")})
+    raw = ParquetTable.by_column(spark, f"{folder}/raw_trips", raw_schema, "delivery_id")
     entries = [entry for entry in files.list_folder(spark, landing) if not entry.is_blank_file]
     if entries:
         landed = spark.read.schema(YELLOW_TRIPS).parquet(*(entry.pattern for entry in entries))
         named = landed.withColumn("source_file", files.delivery_name(spark, landing))
         deliveries = files.delivery_ids(spark, entries)
-        raw.replace_partitions(named.join(deliveries, "source_file"), clustered=True)
+        raw.replace_partitions(named.join(deliveries, "source_file"))
 
     zones = store(read_csv(spark, zones_csv, ZONES), f"{folder}/zones")
     zoned = store(with_pickup_zone(raw.read(), zones), f"{folder}/trips_with_zones")
@@ -89,8 +85,7 @@ def build_curated_trips(
             partial(write_trip_reports, zoned, folder),
         ],
     )
-    for entry in entries:
-        files.file_away(spark, entry, archive)
+    files.file_away(spark, entries, archive)
     return curated
 
 

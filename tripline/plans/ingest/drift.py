@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from tripline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, is_filled, parse_time
 from tripline.operators.shaping import cast_to, conform, empty_frame, union_all
 from tripline.schemas import NUMBER, TEXT, YELLOW_TRIPS, layout, types_of
-from tripline.session import cached, scratch_folder
+from tripline.session import materialized, scratch_folder
 from tripline.sources.dataset import read_table
 from tripline.sources.monthly import scans_by_layout
-from tripline.sources.tables import store, store_all
+from tripline.sources.tables import ParquetTable, store, store_all
 from tripline.sources.uploads import Uploads, parse_fields
 
 log = logging.getLogger(__name__)
@@ -41,8 +41,9 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
         .when(parse_time(value).isNotNull(), _TIME)
         .otherwise(_OTHER)
     )
+    fields = F.posexplode(F.split("line_text", ",")).alias("at", "value")
     seen = (
-        uploads.lines.select("file_name", F.posexplode(F.split("line_text", ",")).alias("at", "value"))
+        uploads.lines.select("file_name", fields)
         .where(is_filled(value))
         .groupBy("file_name", "at")
         .agg(F.bit_or(kind).alias("kinds"), F.count("*").alias("filled"))
@@ -56,7 +57,8 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     )
     named = F.posexplode(F.split("header", ",")).alias("at", "column_name")
     return (
-        uploads.headers.select("file_name", named)
+        uploads.headers()
+        .select("file_name", named)
         .join(seen, ["file_name", "at"], "left")
         .select(
             "file_name",
@@ -68,18 +70,13 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     )
 
 
-def _fields_by_name(uploads: Uploads, names: Sequence[str]) -> DataFrame:
-    """The text under each name in the file's own header; ``positions`` is 0 for a missing name."""
-    header = F.split(F.lower("header"), ",")
-    positions = F.transform(F.lit(list(names)), lambda name: F.array_position(header, name))
-    located = uploads.lines.join(
-        uploads.headers.select("file_name", positions.cast("array<int>").alias("positions")),
-        "file_name",
-        "left",
-    )
-    picks = [f"get(fields, positions[{at}] - 1) AS {name}" for at, name in enumerate(names)]
-    split = located.withColumn("fields", F.split("line_text", ","))
-    return split.selectExpr("file_name", "positions", *picks)
+def _with_named_fields(lines: DataFrame, file_facts: DataFrame) -> DataFrame:
+    """Add the text of each of the ``WIDEST_TRIPS``, by the ``positions`` of the line's file."""
+    picks = [
+        f"get(fields, positions[{at}] - 1) AS {name}" for at, name in enumerate(WIDEST_TRIPS.names)
+    ]
+    located = lines.join(file_facts, "file_name", "left")
+    return located.withColumn("fields", F.split("line_text", ",")).selectExpr("*", *picks)
 
 
 def _layout_text(positions: Column) -> Column:
@@ -93,28 +90,43 @@ def _layout_text(positions: Column) -> Column:
     return F.concat_ws(", ", *parts)
 
 
-def convert_by_layout(uploads: Uploads, folder: str) -> list[str]:
-    """Write trip uploads as Parquet, a subfolder per set of columns and types; returns the paths."""
-    flags = {f"whole_{name}": F.col(name).rlike(INTEGER_PATTERN) for name in DRIFTING_COUNTS}
-    fields = _fields_by_name(uploads, WIDEST_TRIPS.names)
-    filled = fields.withColumns({name: F.nullif(F.trim(name), F.lit("")) for name in DRIFTING_COUNTS})
-    rows = parse_fields(filled.withColumns(flags), WIDEST_TRIPS)
-    file_layouts = (
-        rows.groupBy("file_name", "positions")
-        .agg(*(F.bool_and(flag).alias(flag) for flag in flags))
-        .select("file_name", _layout_text(F.col("positions")).alias("layout"))
+def _file_layouts(uploads: Uploads) -> DataFrame:
+    """For each file with data: its ``layout`` as DDL, a ``layout_id``, and the ``positions`` of the
+    ``WIDEST_TRIPS`` in its header, which count from 1 and are 0 for a missing column."""
+    header = F.split(F.lower("header"), ",")
+    positions = F.transform(F.lit(WIDEST_TRIPS.names), lambda name: F.array_position(header, name))
+    located = uploads.headers().select("file_name", positions.cast("array<int>").alias("positions"))
+
+    def only_integers(name: str) -> Column:
+        text = F.col(name)
+        return F.bool_and(F.when(is_filled(text), text.rlike(INTEGER_PATTERN)))
+
+    return (
+        _with_named_fields(uploads.lines, materialized(located))
+        .groupBy("file_name", "positions")
+        .agg(*(only_integers(name).alias(f"whole_{name}") for name in DRIFTING_COUNTS))
+        .withColumn("layout", _layout_text(F.col("positions")))
+        .select("file_name", "positions", "layout", F.md5("layout").alias("layout_id"))
     )
-    with cached(rows), cached(file_layouts):
-        layouts = sorted(row.layout for row in file_layouts.select("layout").distinct().collect())
-        groups = {
-            f"layout_{number}": cast_to(
-                rows.join(file_layouts.where(F.col("layout") == ddl), "file_name", "left_semi"),
-                StructType.fromDDL(ddl),
-            )
-            for number, ddl in enumerate(layouts)
-        }
-        store_all(groups, folder)
-    return [f"{folder}/{name}" for name in groups]
+
+
+def convert_by_layout(uploads: Uploads, folder: str) -> list[str]:
+    """Write trip uploads as Parquet, a subfolder per set of columns and types; returns the paths.
+
+    The lines are parsed once and sorted by layout, so each conversion reads only its own rows.
+    """
+    spark, file_layouts = uploads.lines.sparkSession, materialized(_file_layouts(uploads))
+    rows = parse_fields(_with_named_fields(uploads.lines, file_layouts), WIDEST_TRIPS)
+    rows = rows.select("layout_id", "file_name", *WIDEST_TRIPS.names)
+    parsed = ParquetTable.by_column(spark, scratch_folder(spark, "step"), rows.schema, "layout_id")
+    parsed.append(rows)
+
+    groups = {
+        layout_id: cast_to(parsed.read(F.col("layout_id") == layout_id), StructType.fromDDL(ddl))
+        for layout_id, ddl in file_layouts.select("layout_id", "layout").distinct().collect()
+    }
+    store_all(groups, folder)
+    return [f"{folder}/{layout_id}" for layout_id in sorted(groups)]
 
 
 def union_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

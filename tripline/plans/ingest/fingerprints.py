@@ -16,7 +16,8 @@ from pyspark.sql.types import DecimalType
 
 from tripline.functions.keys import row_fingerprint
 from tripline.functions.numbers import money_sum
-from tripline.operators.merges import first_delivery_wins, without_keys_of
+from tripline.functions.times import month_start
+from tripline.operators.merges import unseen_rows
 from tripline.operators.shaping import cast_to, union_all, value_spine
 from tripline.schemas import (
     DROPOFF_TIME,
@@ -28,12 +29,16 @@ from tripline.schemas import (
     types_of,
 )
 from tripline.session import run_together
+from tripline.sources import files
 from tripline.sources.monthly import (
-    MONTH_PATTERN,
+    MonthlyFile,
+    Scan,
     external_table,
     find_months,
+    month_of_file,
     month_range,
     read_months,
+    scan_files,
 )
 from tripline.sources.tables import ParquetTable
 
@@ -48,50 +53,68 @@ def _trip_identity(service: str) -> list[str]:
     return ["vendorid", PICKUP_TIME[service], DROPOFF_TIME[service], "pulocationid", "dolocationid"]
 
 
-def _insert_unseen(rows: DataFrame, table: ParquetTable, service: str, several_files: bool) -> None:
-    pickup = PICKUP_TIME[service]
+def _merge_files(
+    table: ParquetTable,
+    landing: str,
+    service: str,
+    found: Sequence[MonthlyFile],
+    identity: Sequence[str],
+    scan: Scan = scan_files,
+) -> None:
+    """Add the rows of some monthly files whose fingerprint over ``identity`` is new.
+
+    A merged file leaves a marker, so that a restart need not read it again unless it has changed.
+    Markers only save work: a file without one is merged again and adds nothing.
+    """
+    spark, schema, markers = table.spark, METERED_TRIPS[service], f"{table.path}/_merged"
+    merged = {entry.name for entry in files.list_folder(spark, markers)}
+    deliveries = {file: files.delivery_id(spark, file.entry) for file in found}
+    pending = [file for file in found if deliveries[file] not in merged]
+    if not pending:
+        return
+    rows = read_months(spark, landing, pending, schema, scan)
+    rows = rows.withColumn(ROW_ID, row_fingerprint(schema, identity))
+
     # A fingerprint starts with the first time that its row has, so a stored twin lies either in
     # that time's partition or among the rows without a pickup time.
+    pickup = PICKUP_TIME[service]
     twin_times = F.array(F.coalesce(pickup, DROPOFF_TIME[service]), F.lit(None))
     stored = table.read_around(rows.select(F.explode(twin_times).alias(pickup)))
-    if several_files:
-        rows = first_delivery_wins(rows, ROW_ID, "filename")
-    table.append(cast_to(without_keys_of(rows, stored, [ROW_ID]), table.schema))
 
+    month_number = F.replace(month_of_file("filename"), F.lit("-")).cast("int")
+    table.append(cast_to(unseen_rows(rows, stored, ROW_ID, month_number), table.schema))
+    files.touch(spark, *(f"{markers}/{deliveries[file]}" for file in pending))
 
-def trip_table(spark: SparkSession, folder: str, service: str) -> ParquetTable:
-    """A service's merged trips with fingerprint and file name, partitioned by pickup month."""
-    schema = layout(unique_row_id=TEXT, filename=TEXT, **types_of(METERED_TRIPS[service]))
-    return ParquetTable.by_time(spark, f"{folder}/{service}_trips", schema, PICKUP_TIME[service])
 
+def trip_table(spark: SparkSession, folder: str, service: str) -> ParquetTable:
+    """A service's merged trips with fingerprint and file name, partitioned by pickup month.
 
-def _merge_service(
-    spark: SparkSession, landing: str, folder: str, service: str, months: Sequence[str]
-) -> DataFrame:
-    found, _ = find_months(spark, landing, service, months)
-    schema, table = METERED_TRIPS[service], trip_table(spark, folder, service)
-    rows = read_months(spark, landing, found, schema)
-    if found:
-        identity = [*_trip_identity(service), "fare_amount", "trip_distance"]
-        stamped = rows.withColumn(ROW_ID, row_fingerprint(schema, identity))
-        _insert_unseen(stamped, table, service, several_files=len(found) > 1)
-
-    month = F.regexp_extract("filename", MONTH_PATTERN, 0).alias("file_month")
-    counts = [
-        rows.groupBy("filename").agg(F.count("*").alias("read")),
-        table.read()
-        .groupBy("filename")
-        .agg(F.count("*").alias("stored"), money_sum("total_amount").alias("amount")),
-    ]
+    Nearly all rows of a file fall into one partition, so they are written without a shuffle.
+    """
+    schema = layout(unique_row_id=TEXT, filename=TEXT, **types_of(METERED_TRIPS[service]))
+    month = {"month": month_start(F.col(PICKUP_TIME[service]))}
+    return ParquetTable(spark, f"{folder}/{service}_trips", schema, month, rebalance=False)
+
+
+def _monthly_balance(read: DataFrame, stored: DataFrame, months: Sequence[str]) -> DataFrame:
+    """For each month, how many rows its file has, how many of them are stored, and their total."""
+    per_file = union_all(
+        [
+            read.groupBy("filename").agg(F.count("*").alias("read")),
+            stored.groupBy("filename").agg(
+                F.count("*").alias("stored"), money_sum("total_amount").alias("amount")
+            ),
+        ]
+    ).withColumn("file_month", month_of_file("filename"))
     return (
-        union_all([value_spine(spark, months, "file_month"), *(c.select(month, "*") for c in counts)])
-        .where(F.col("file_month").isin(*months))
-        .groupBy(F.lit(service).alias("service"), "file_month")
+        union_all([value_spine(read.sparkSession, months, "file_month"), per_file])
+        .groupBy("file_month")
         .agg(
             F.zeroifnull(F.sum("read")).alias("rows_read"),
             F.zeroifnull(F.sum("stored")).alias("rows_stored"),
             F.sum("amount").alias("total_amount"),
         )
+        .where(F.col("file_month").isin(*months))
     )
 
 
@@ -100,13 +123,22 @@ def backfill_months(
 ) -> DataFrame:
     """Merge a range of months into each service's ``trip_table``, skipping missing files.
 
-    The fingerprint covers vendor, both times, both locations, fare and distance, so a corrected fare
-    is a new row. All months of a service go in as one job. The result tells, per service and month,
-    how many rows were read, how many are stored, and their total amount.
+    The fingerprint covers vendor, both times, both locations, fare and distance, so a corrected
+    fare is a new row. All months of a service go in as one job. The result tells, per service and
+    month, how many rows were read, how many are stored, and their total amount.
     """
     months = month_range(first, last)
-    merges = [partial(_merge_service, spark, landing, folder, name, months) for name in services]
-    return union_all(run_together(spark, merges))
+
+    def backfill(service: str) -> DataFrame:
+        found, _ = find_months(spark, landing, service, months)
+        table = trip_table(spark, folder, service)
+        identity = [*_trip_identity(service), "fare_amount", "trip_distance"]
+        _merge_files(table, landing, service, found, identity)
+        read = read_months(spark, landing, found, METERED_TRIPS[service])
+        balance = _monthly_balance(read, table.read(), months)
+        return balance.select(F.lit(service).alias("service"), "*")
+
+    return union_all(run_together(spark, [partial(backfill, service) for service in services]))
 
 
 def merge_month(
@@ -119,10 +151,9 @@ def merge_month(
 
 def daily_trip_table(spark: SparkSession, folder: str, service: str) -> ParquetTable:
     """A service's merged trips in warehouse types, partitioned by ``pickup_date``."""
-    columns = {
-        name: TEXT if name in _CODES else _EXACT if data_type == NUMBER else data_type
-        for name, data_type in types_of(METERED_TRIPS[service]).items()
-    }
+    columns = types_of(METERED_TRIPS[service])
+    columns |= {name: _EXACT for name, data_type in columns.items() if data_type == NUMBER}
+    columns |= dict.fromkeys(_CODES, TEXT)
     return ParquetTable(
         spark,
         f"{folder}/{service}_trips_by_day",
@@ -147,10 +178,6 @@ def merge_external_months(
     """
     first = date(year, month, 1)
     found, _ = find_months(spark, landing, service, month_range(first, through or first))
-    if found:
-        schema = METERED_TRIPS[service]
-        declare = partial(external_table, prefix=f"{service}_trips_external")
-        rows = read_months(spark, landing, found, schema, declare)
-        stamped = rows.withColumn(ROW_ID, row_fingerprint(schema, _trip_identity(service)))
-        table = daily_trip_table(spark, folder, service)
-        _insert_unseen(stamped, table, service, several_files=len(found) > 1)
+    declare = partial(external_table, prefix=f"{service}_trips_external")
+    table = daily_trip_table(spark, folder, service)
+    _merge_files(table, landing, service, found, _trip_identity(service), declare)

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import in_range
-from tripline.schemas import DROPOFF_TIME, PICKUP_TIME
+from tripline.schemas import DROPOFF_TIME
 from tripline.session import scratch_folder
 from tripline.sources.dataset import read_table
 from tripline.sources.tables import ParquetTable
 
 
-def replace_time_range(batch: DataFrame, path: str, time: str, start: datetime, end: datetime) -> None:
-    """In a table partitioned by month, swap the rows from ``start`` up to before ``end`` for the
-    batch's rows of that range. Only the months of the range are read and rewritten."""
+def replace_time_range(
+    batch: DataFrame, path: str, time: str, start: datetime, end: datetime
+) -> None:
+    """Swap a table's rows from ``start`` up to before ``end`` for the batch's rows of that range.
+
+    The table is partitioned by the month of ``time``, and may be missing. Only the months of the
+    range are read and rewritten.
+    """
     table = ParquetTable.by_time(batch.sparkSession, path, batch.schema, time)
     within = in_range(F.col(time), start, end)
     months = F.col("month").between(start.date().replace(day=1), end.date())
@@ -24,7 +29,7 @@ def replace_time_range(batch: DataFrame, path: str, time: str, start: datetime,
 
 
 def cluster_by_dropoff_day(trips: DataFrame, path: str, service: str = "yellow") -> ParquetTable:
-    """Store trips in a folder per dropoff date, ordered by vendor so that scans can skip on both."""
+    """Store trips in a folder per dropoff date, ordered by vendor, so scans can skip on both."""
     day = {"dropoff_date": F.col(DROPOFF_TIME[service]).cast("date")}
     table = ParquetTable(trips.sparkSession, path, trips.schema, day, sort_by=["vendorid"])
     table.replace(trips)
@@ -45,28 +50,8 @@ def vendor_activity(table: ParquetTable, first_day: date, last_day: date) -> Dat
     )
 
 
-def reprocess_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the green trips and repair them: clean up some weeks, and withdraw another."""
-    trips, time = read_table(spark, data_dir, "green_trips"), PICKUP_TIME["green"]
-    table = ParquetTable.by_time(spark, scratch_folder(spark, "green-trips"), trips.schema, time)
-    table.replace(trips)
-
-    cleaned = trips.where(F.col("fare_amount") > 0).distinct()
-    replace_time_range(cleaned, table.path, time, datetime(2020, 1, 15, 12), datetime(2020, 3, 1))
-    replace_time_range(trips.limit(0), table.path, time, datetime(2020, 12, 1), datetime(2020, 12, 8))
-    return table.read().select(
-        "file_month",
-        "vendorid",
-        "lpep_pickup_datetime",
-        "lpep_dropoff_datetime",
-        "pulocationid",
-        "fare_amount",
-        "total_amount",
-    )
-
-
 def partition_and_cluster_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay yellow trips out by dropoff day, then report on vendors in the first half of March 2020."""
+    """Lay yellow trips out by dropoff day, then report on vendors from 1 to 15 March 2020."""
     trips = read_table(spark, data_dir, "yellow_trips")
     table = cluster_by_dropoff_day(trips, scratch_folder(spark, "yellow-by-day"))
     return vendor_activity(table, date(2020, 3, 1), date(2020, 3, 15))

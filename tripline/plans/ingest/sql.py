@@ -92,23 +92,6 @@ FROM (
 GROUP BY 1, 2, 3
 """
 
-REPROCESS_DATE_RANGE = """
-WITH trips AS (
-    SELECT *,
-           lpep_pickup_datetime >= '2020-01-15 12:00:00' AND lpep_pickup_datetime < '2020-03-01'
-               AS cleaned,
-           lpep_pickup_datetime >= '2020-12-01' AND lpep_pickup_datetime < '2020-12-08' AS withdrawn
-    FROM green_trips
-)
-SELECT file_month, vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, fare_amount,
-       total_amount
-FROM (
-    SELECT * FROM trips WHERE (cleaned OR withdrawn) IS NOT TRUE
-    UNION ALL
-    SELECT DISTINCT * FROM trips WHERE cleaned AND fare_amount > 0
-)
-"""
-
 PARTITION_AND_CLUSTER_TRIPS = """
 SELECT vendorid, count(*) AS trips, count(DISTINCT pulocationid) AS pickup_locations,
        count(*) FILTER (fare_amount = 0) AS zero_fare_trips

@@ -31,7 +31,8 @@ PASSAGE_DIMENSIONS = 256
 def store_embeddings(documents: DataFrame, path: str, model: Embedder = HashedWords()) -> DataFrame:
     """Replace the vector table by one unit vector per ``doc_id``, made from its whole ``text``."""
     vectors = embed_texts(spread(documents.select("doc_id", "text")), "text", model)
-    return store(vectors.select("doc_id", F.size("embedding").alias("dimensions"), "embedding"), path)
+    dimensions = F.size("embedding").alias("dimensions")
+    return store(vectors.select("doc_id", dimensions, "embedding"), path)
 
 
 def passages_of(documents: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def answer_questions(
 
 def document_embedding_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a 64-value vector for each document, for retrieval."""
-    return store_embeddings(read_table(spark, data_dir, "documents"), scratch_folder(spark, "vectors"))
+    documents = read_table(spark, data_dir, "documents")
+    return store_embeddings(documents, scratch_folder(spark, "vectors"))
 
 
 def answer_questions_with_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ class DurationModel:
 
         One aggregation reduces the trips to a handful of moments per slot.
         """
-        slot = F.coalesce(F.hour(PICKUP) + 24 * (F.weekday(PICKUP) >= 5).cast("int"), F.lit(UNKNOWN_SLOT))
+        is_weekend = (F.weekday(PICKUP) >= 5).cast("int")
+        slot = F.coalesce(F.hour(PICKUP) + 24 * is_weekend, F.lit(UNKNOWN_SLOT))
         x, y = F.log("trip_distance"), F.log("actual_minutes")
         moments = trips.groupBy(slot).agg(
             F.count("*"), F.avg(x), F.avg(y), F.regr_sxx(y, x), F.regr_sxy(y, x)
@@ -131,6 +132,6 @@ def score_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn trip durations from the green trips before 2020, and try the model on the later ones."""
+    """Learn trip durations from the green trips before 2020, and try the model on later ones."""
     trips = read_table(spark, data_dir, "green_trips")
     return train_and_evaluate(trips, scratch_folder(spark, "duration-model"))

@@ -17,9 +17,10 @@ def overlapping_flow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places where a partition skips offsets, which may mean lost messages."""
-    records = read_table(spark, data_dir, "ride_messages").select("topic", "partition_id", "msg_offset")
+    partition = ["topic", "partition_id"]
+    records = read_table(spark, data_dir, "ride_messages").select(*partition, "msg_offset")
     return (
-        sequence_gaps(records, ["topic", "partition_id"], "msg_offset")
+        sequence_gaps(records, partition, "msg_offset")
         .withColumnRenamed("previous", "previous_offset")
         .withColumn("missing_offsets", F.col("msg_offset") - F.col("previous_offset") - 1)
     )

@@ -44,7 +44,8 @@ LAYER_COUNT_RECONCILIATION = "UNION ALL".join(
     f"""
     SELECT '{service}' AS service_type, raw_rows, staged_rows, fact_rows, repeated_keys,
            raw_locations, fact_locations, staged_rows = raw_rows AS equal_rowcount,
-           fact_rows < staged_rows AS fewer_rows, raw_locations = fact_locations AS equal_cardinality
+           fact_rows < staged_rows AS fewer_rows,
+           raw_locations = fact_locations AS equal_cardinality
     FROM (
         SELECT count(*) AS raw_rows, count(vendorid) AS staged_rows,
                count(DISTINCT pulocationid) AS raw_locations

@@ -22,8 +22,8 @@ NEARBY = timedelta(minutes=11)
 def rank_zones_by_flow(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Departures, arrivals and long-run share of each zone. The route counts go to ``path``."""
     nodes = zones.select(F.col("locationid").alias("node"))
-    routes = trips.groupBy(F.col("pulocationid").alias("source"), F.col("dolocationid").alias("target"))
-    routes = routes.agg(F.count("*").alias("weight"))
+    routes = trips.groupBy("pulocationid", "dolocationid").count()
+    routes = routes.toDF("source", "target", "weight")
     for end in ("source", "target"):
         routes = enrich(routes, nodes, end, "node", {}, "left_semi")
     routes = store(routes, path)
@@ -44,6 +44,17 @@ def rank_zones_by_flow(trips: DataFrame, zones: DataFrame, path: str) -> DataFra
     )
 
 
+def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the yellow trips between known locations, with both ends as ``borough | zone``."""
+    places = read_table(spark, data_dir, "taxi_zones").select(
+        "locationid", F.concat_ws(" | ", "borough", "zone").alias("label")
+    )
+    trips = read_table(spark, data_dir, "yellow_trips")
+    for location, name in (("pulocationid", "pickup_place"), ("dolocationid", "dropoff_place")):
+        trips = enrich(trips, places, location, "locationid", {name: "label"}, "inner")
+    return trips.select("tpep_pickup_datetime", "total_amount", "pickup_place", "dropoff_place")
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score zones by where a cab ends up in the long run if it follows the yellow routes."""
     trips, zones = (read_table(spark, data_dir, name) for name in ("yellow_trips", "taxi_zones"))
@@ -57,9 +68,9 @@ def dropoff_pickup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     pickups = read_table(spark, data_dir, "yellow_trips").select(
         F.col("pulocationid").alias(place), F.col("tpep_pickup_datetime").alias(time)
     )
-    return with_nearby_events(dropoffs, pickups, place, time, NEARBY).select(
-        *dropoffs.columns, F.col("nearby").alias("pickups"), F.col("nearest").alias("nearest_pickup")
-    )
+    matched = with_nearby_events(dropoffs, pickups, place, time, NEARBY)
+    named = matched.withColumnsRenamed({"nearby": "pickups", "nearest": "nearest_pickup"})
+    return named.select(*dropoffs.columns, "pickups", "nearest_pickup")
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:

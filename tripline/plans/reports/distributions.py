@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripline.functions.numbers import share_where
 from tripline.functions.times import month_start
 from tripline.operators.ranking import with_percentile, with_ranks
-from tripline.operators.scans import time_block, with_neighbours
+from tripline.operators.running import with_neighbours
 from tripline.operators.summaries import histogram, pivot_counts
 from tripline.sources.dataset import read_table
 
@@ -32,9 +32,9 @@ def trip_total_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbouring_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each green trip's total between those of the trips picked up just before and after."""
-    pickup = F.col("lpep_pickup_datetime")
-    trips = _green_totals(spark, data_dir, "lpep_pickup_datetime").where(pickup.isNotNull())
-    linked = with_neighbours(trips, "total_amount", trips.columns, time_block(pickup))
+    pickup = "lpep_pickup_datetime"
+    trips = _green_totals(spark, data_dir, pickup).where(F.col(pickup).isNotNull())
+    linked = with_neighbours(trips, "total_amount", [pickup])
     return linked.withColumnsRenamed({"previous": "prev_total", "next": "next_total"})
 
 
@@ -72,7 +72,7 @@ def payment_mix_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many of each month's green trips were at most a mile long, and what share that is."""
+    """Tell how many of each month's green trips were at most a mile long, and their share."""
     is_short = F.col("trip_distance") <= 1
     return (
         read_table(spark, data_dir, "green_trips")

@@ -14,7 +14,7 @@ from tripline.sources.tables import store
 
 
 def code_high_volume_trips(trips: DataFrame, path: str, file_count: int = 24) -> DataFrame:
-    """Rewrite the trips as equal files, so that many tasks can read them, and code them from there."""
+    """Rewrite the trips as equal files that many tasks can read, and code them from there."""
     return store(cast_to(trips, HIGH_VOLUME_TRIPS), path, file_count).select(
         base_code(F.col("dispatching_base_num")).alias("base_id"),
         F.col("pickup_datetime").cast("date").alias("pickup_date"),

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.functions.numbers import money_sum
 from tripline.functions.text import make_label
 from tripline.functions.times import elapsed
 from tripline.operators.joins import enrich
@@ -79,6 +80,21 @@ def longest_trip_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(rankings, "measure").select("measure", "place", "pickup_date", "longest")
 
 
+def top_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten days on which yellow cabs took most, with their trips and longest distance."""
+    days = (
+        read_table(spark, data_dir, "yellow_trips")
+        .where(F.col("tpep_pickup_datetime").isNotNull())
+        .groupBy(F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.max("trip_distance").alias("max_distance"),
+            money_sum("total_amount").alias("revenue"),
+        )
+    )
+    return top_k(days, [F.desc("revenue"), "pickup_date"], 10)
+
+
 def best_tip_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pickup zone, find where the green trip with the largest tip went."""
     routes = (
@@ -88,7 +104,8 @@ def best_tip_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("tip_amount").alias("max_tip"))
     )
     named = with_zone_names(routes, read_table(spark, data_dir, "taxi_zones"), "inner")
-    best = deduplicate(named, ["pickup_zone"], [F.desc("max_tip"), F.asc_nulls_last("dropoff_zone")])
+    order = [F.desc("max_tip"), F.asc_nulls_last("dropoff_zone")]
+    best = deduplicate(named, ["pickup_zone"], order)
     return best.select("pickup_zone", "dropoff_zone", "max_tip")
 
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.numbers import money_sum
+from tripline.functions.numbers import money_sum, safe_subtract
 from tripline.functions.times import hour_start, in_range, month_start, time_literal
 from tripline.operators.joins import enrich, side_by_side
 from tripline.operators.shaping import date_spine, enforce_schema, union_tagged
@@ -54,7 +54,7 @@ def write_location_revenue(
     """Report monthly revenue per pickup location from two Parquet paths or patterns.
 
     ``output`` is a folder that gets a single file or, with ``as_table``, the name of a table. The
-    report has a row per location, month and service, so it stays small however many trips there are.
+    report has a row per location, month and service, so it does not grow with the number of trips.
     """
     inputs = {"green": green, "yellow": yellow}
     trips = union_tagged(
@@ -101,15 +101,17 @@ def compare_hourly_revenue(
     ``with_zones``, which drops unknown locations and is returned."""
 
     def write_service(service: str, trips: DataFrame) -> DataFrame:
-        hours = _hourly_amounts(trips, service, since).groupBy(*HOURLY_KEY)
-        totals = hours.agg(F.sum("total_amount").alias("amount"), F.count("*").alias("number_records"))
+        figures = F.sum("total_amount").alias("amount"), F.count("*").alias("number_records")
+        totals = _hourly_amounts(trips, service, since).groupBy(*HOURLY_KEY).agg(*figures)
         return store(totals, f"{folder}/{service}", file_count)
 
     services = {"green": green, "yellow": yellow}
-    stored = run_together(green.sparkSession, [partial(write_service, *s) for s in services.items()])
-    both = store(side_by_side(dict(zip(services, stored)), HOURLY_KEY), f"{folder}/side_by_side")
+    writes = [partial(write_service, service, trips) for service, trips in services.items()]
+    stored = dict(zip(services, run_together(green.sparkSession, writes)))
+    both = store(side_by_side(stored, HOURLY_KEY), f"{folder}/side_by_side")
     names = {name: name for name in ("borough", "zone", "service_zone")}
-    return store(enrich(both, zones, "location_id", "locationid", names, "inner"), f"{folder}/with_zones")
+    zoned = enrich(both, zones, "location_id", "locationid", names, "inner")
+    return store(zoned, f"{folder}/with_zones")
 
 
 def add_skipping_nulls(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -190,3 +192,23 @@ def monthly_charges_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot("pickup_month", list(GREEN_CHARGES), "charge", "totals")
         .select("pickup_month", "charge", "totals.*")
     )
+
+
+def monthly_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split yellow takings by month and payment code into fares, tips and all other charges.
+
+    ``tip_rate`` is tips over fares, and null where the fares add up to nothing.
+    """
+    month = month_start(F.col("tpep_pickup_datetime")).alias("pickup_month")
+    fares, tips = money_sum("fare_amount"), money_sum("tip_amount")
+    others = safe_subtract(money_sum("total_amount"), fares, tips)
+    return (
+        read_table(spark, data_dir, "yellow_trips")
+        .groupBy(month, "payment_type")
+        .agg(
+            fares.alias("fares"),
+            tips.alias("tips"),
+            others.alias("other_charges"),
+            F.try_divide(tips.cast("double"), fares.cast("double")).alias("tip_rate"),
+        )
+    )

@@ -6,7 +6,8 @@ from tripline.plans.sql_parts import ALL_TRIPS, METERED_TRIPS, money
 _MONTHLY_SUMS = ", ".join(f"sum({c}) AS {name}" for name, c in LOCATION_REVENUE_COLUMNS.items())
 
 MONTHLY_LOCATION_REVENUE = f"""
-SELECT pulocationid AS revenue_zone, date_trunc('month', pickup_datetime)::TIMESTAMP AS revenue_month,
+SELECT pulocationid AS revenue_zone,
+       date_trunc('month', pickup_datetime)::TIMESTAMP AS revenue_month,
        service AS service_type, {_MONTHLY_SUMS},
        avg(passenger_count) AS avg_monthly_passenger_count,
        avg(trip_distance) AS avg_monthly_trip_distance
@@ -32,7 +33,8 @@ FROM green_trips WHERE lpep_pickup_datetime >= '2020-01-01' GROUP BY ALL
 
 DAILY_VOLUME_CALENDAR = f"""
 SELECT *, revenue::DOUBLE / nullif(trips, 0) AS revenue_per_trip,
-       (sum(trips) OVER so_far)::BIGINT AS running_trips, sum(revenue) OVER so_far AS running_revenue
+       (sum(trips) OVER so_far)::BIGINT AS running_trips,
+       sum(revenue) OVER so_far AS running_revenue
 FROM (
     SELECT calendar.service, trip_date, count(pickup_datetime) AS trips,
            coalesce(sum({money("total_amount")}), 0) AS revenue
@@ -89,7 +91,8 @@ WITH trips AS (
 ), lengths AS (
     SELECT 'fhvhv_minutes' AS measure, pickup_date, duration / 60 AS length
     FROM trips WHERE file_layout = 'fhvhv'
-    UNION ALL SELECT 'yellow_hours', pickup_date, duration / 3600 FROM trips WHERE service = 'yellow'
+    UNION ALL SELECT 'yellow_hours', pickup_date, duration / 3600 FROM trips
+              WHERE service = 'yellow'
     UNION ALL SELECT 'green_miles', pickup_date, trip_distance
     FROM trips WHERE service = 'green' AND trip_distance < 100
 )
@@ -110,8 +113,9 @@ QUALIFY row_number() OVER (PARTITION BY origin.zone ORDER BY tip_amount DESC, go
 
 TOP_TRIPS_PER_LOCATION = """
 SELECT pulocationid,
-       row_number() OVER (PARTITION BY pulocationid ORDER BY total_amount DESC, tpep_pickup_datetime)
-           AS ranking,
+       row_number() OVER (
+           PARTITION BY pulocationid ORDER BY total_amount DESC, tpep_pickup_datetime
+       ) AS ranking,
        total_amount, tpep_pickup_datetime
 FROM yellow_trips WHERE total_amount IS NOT NULL QUALIFY ranking <= 3
 """
@@ -159,6 +163,37 @@ SELECT date_trunc('month', lpep_pickup_datetime)::DATE AS pickup_month, count(*)
 FROM green_trips GROUP BY 1
 """
 
+TOP_REVENUE_DAYS = f"""
+SELECT row_number() OVER (ORDER BY revenue DESC, pickup_date) AS place, *
+FROM (
+    SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS trips,
+           max(trip_distance) AS max_distance, sum({money("total_amount")}) AS revenue
+    FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
+)
+QUALIFY place <= 10
+"""
+
+MONTHLY_TIP_RATES = f"""
+SELECT pickup_month, payment_type, fares, tips,
+       coalesce(takings, 0) - coalesce(fares, 0) - coalesce(tips, 0) AS other_charges,
+       tips::DOUBLE / nullif(fares, 0)::DOUBLE AS tip_rate
+FROM (
+    SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, payment_type,
+           sum({money("fare_amount")}) AS fares, sum({money("tip_amount")}) AS tips,
+           sum({money("total_amount")}) AS takings
+    FROM yellow_trips GROUP BY 1, 2
+)
+"""
+
+LABELLED_TRIPS = """
+SELECT tpep_pickup_datetime, total_amount,
+       concat_ws(' | ', origin.borough, origin.zone) AS pickup_place,
+       concat_ws(' | ', goal.borough, goal.zone) AS dropoff_place
+FROM yellow_trips
+JOIN taxi_zones origin ON origin.locationid = pulocationid
+JOIN taxi_zones goal ON goal.locationid = dolocationid
+"""
+
 DROPOFF_PICKUP_MATCHES = """
 SELECT vendorid, dolocationid, lpep_dropoff_datetime, count(picked_up) AS pickups,
        first(picked_up ORDER BY abs(epoch(picked_up - lpep_dropoff_datetime)), picked_up)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.text import make_label
-from tripline.operators.shaping import parse_columns, union_all, union_tagged
+from tripline.operators.shaping import parse_columns, union_tagged
 from tripline.schemas import NUMBER, RETAIL_LINES, TIME, WHOLE, layout
-from tripline.session import run_sharing, scratch_folder
+from tripline.session import materialized, run_together, scratch_folder, spread
 from tripline.sources.dataset import read_table
-from tripline.sources.tables import store, store_all
+from tripline.sources.tables import store, store_split
 from tripline.sources.text_files import read_csv, write_csv, write_json, write_lines
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,7 @@ TYPED_FIELDS = layout(quantity=WHOLE, unitprice=NUMBER, invoicedate=TIME)
 # A leading C marks a cancelled invoice.
 IS_CLEAN = "quantity > 0 AND unitprice > 0 AND NOT startswith(invoiceno, 'C')"
 
-# Status: the table that takes such lines.
-TABLES = {"clean": "clean_lines", "rejected": "error_lines", "undecided": "undecided_lines"}
+STATUSES = ("clean", "rejected", "undecided")
 
 
 @dataclass(frozen=True)
@@ -49,21 +48,24 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     return typed.select(status.alias("status"), "*")
 
 
-def split_export(export: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace ``raw_lines`` and the three ``TABLES``, so that every line is in exactly one."""
-    lines = classify_lines(store(export, f"{folder}/raw_lines"))
-    parts = {table: lines.where(F.col("status") == status) for status, table in TABLES.items()}
-    tables = store_all(parts, folder)
-    if undecided := tables["undecided_lines"].count():
-        log.warning("%d lines are neither clean nor rejected; see undecided_lines", undecided)
-    return tables
+def split_export(export: DataFrame, folder: str) -> DataFrame:
+    """Replace the table ``raw_lines`` by an export, and sort its lines into three more.
+
+    They are the clean table ``lines/status=clean``, the error table ``lines/status=rejected`` and
+    ``lines/status=undecided``. Every line is in exactly one of them, and all are returned.
+    """
+    raw = store(spread(export), f"{folder}/raw_lines")
+    lines = store_split(classify_lines(raw), f"{folder}/lines", "status", STATUSES)
+    if undecided := lines.where(F.col("status") == "undecided").count():
+        log.warning("%d lines in %s are neither clean nor rejected", undecided, folder)
+    return lines
 
 
 def export_revenue(export: DataFrame, folder: str) -> RevenueExport:
     """Write the clean lines with label and revenue as CSV and JSON, and the labels as text."""
     spark = export.sparkSession
-    rows = (
-        classify_lines(export)
+    rows = materialized(
+        classify_lines(spread(export))
         .where(IS_CLEAN)
         .select(
             "invoiceno",
@@ -72,13 +74,13 @@ def export_revenue(export: DataFrame, folder: str) -> RevenueExport:
             (F.col("quantity") * F.col("unitprice")).alias("revenue"),
         )
     )
-    *_, (total,) = run_sharing(
-        rows,
+    total, *_ = run_together(
+        spark,
         [
+            lambda: rows.agg(F.sum("revenue")).first()[0],
             partial(write_csv, rows, f"{folder}/csv"),
             partial(write_json, rows, f"{folder}/json"),
             partial(write_lines, rows, "label", f"{folder}/labels"),
-            lambda: rows.agg(F.sum("revenue")).first(),
         ],
     )
     log.info("total revenue: %s", total)
@@ -89,7 +91,7 @@ def export_revenue(export: DataFrame, folder: str) -> RevenueExport:
 def retail_clean_and_reject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the shop's invoice lines into clean, rejected and undecided, and return them all."""
     export = read_table(spark, data_dir, "retail_transactions")
-    return union_all(split_export(export, scratch_folder(spark, "retail")).values())
+    return split_export(export, scratch_folder(spark, "retail"))
 
 
 def retail_revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,12 @@ BUCKETS = 8
 PROPERTIES = "additional_properties"
 
 STATION_HISTORY = layout(
-    station_id=TEXT, valid_from=TIME, valid_to=TIME, fetched_at=TIME, common_name=TEXT, nb_bikes=TEXT
+    station_id=TEXT,
+    valid_from=TIME,
+    valid_to=TIME,
+    fetched_at=TIME,
+    common_name=TEXT,
+    nb_bikes=TEXT,
 )
 
 
@@ -83,7 +88,7 @@ def update_station_history(fetches: DataFrame, path: str, buckets: int = BUCKETS
 def _backlog_then_latest(
     spark: SparkSession, data_dir: str, load: Callable[[DataFrame, str], DataFrame]
 ) -> DataFrame:
-    """Create a table from the earlier fetches, then apply the latest one as a scheduled run does."""
+    """Create a table from the earlier fetches, then apply the latest as a scheduled run does."""
     path = scratch_folder(spark, "stations")
     backlog, latest = split_off_latest(read_table(spark, data_dir, "bike_points"), "fetched_at")
     load(backlog, path)
@@ -103,5 +108,5 @@ def station_properties_delete_insert(spark: SparkSession, data_dir: str) -> Data
 
 
 def station_history_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each station's name and number of bikes over time, as the source dates its changes."""
+    """Record each station's name and number of bikes over time, as the source dates them."""
     return _backlog_then_latest(spark, data_dir, update_station_history)

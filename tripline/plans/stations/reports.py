@@ -10,8 +10,9 @@ from tripline.functions.text import digit_count, is_valid_phone, last_token
 from tripline.operators.audits import table_diff
 from tripline.operators.nested import property_values
 from tripline.operators.ranking import top_k
-from tripline.operators.scans import with_earlier_max
+from tripline.operators.running import with_earlier_max
 from tripline.plans.stations.loads import PROPERTIES, latest_rows
+from tripline.session import materialized
 from tripline.sources.dataset import read_table
 
 
@@ -21,8 +22,9 @@ def changes_between_fetches(fetches: DataFrame, time: str = "fetched_at") -> Dat
     Each row is moved forward to the time of the next fetch, so one comparison covers all pairs.
     """
     times = fetches.select(F.col(time).alias("_later")).distinct()
-    pairs = with_earlier_max(times, [], ["_later"], F.to_date("_later"), _earlier=F.col("_later"))
-    pairs = pairs.where(F.col("_earlier").isNotNull())
+    later = F.col("_later")
+    linked = with_earlier_max(times, [], [later], {"_earlier": later}, block=later.cast("date"))
+    pairs = materialized(linked.where(F.col("_earlier").isNotNull()))
 
     def side(own_time: str) -> DataFrame:
         paired = fetches.join(pairs, F.col(time) == F.col(own_time))
@@ -66,4 +68,6 @@ def station_phone_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_fetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that each fetch gained or lost against the one before."""
     changes = changes_between_fetches(read_table(spark, data_dir, "bike_points"))
-    return changes.select("fetched_at", "station_id", "side", "copies", "modified_at", "common_name")
+    return changes.select(
+        "fetched_at", "station_id", "side", "copies", "modified_at", "common_name"
+    )

@@ -64,10 +64,11 @@ def count_vendor_rides(
         return decode_delimited(source.stream(part), DELIMITED_RIDE)
 
     windows, totals = run.part("windows"), run.part("totals")
-    trips = [F.count("*").alias("trips")]
-    counts = windowed(rides(windows), "tpep_pickup_datetime", length, ["vendor_id"], trips, slide, lateness)
+    pickup, trips = "tpep_pickup_datetime", F.count("*").alias("trips")
+    counts = windowed(rides(windows), pickup, length, ["vendor_id"], [trips], slide, lateness)
+    messages = count_messages(counts, "vendor_id", "trips")
     return [
-        windows.for_each_batch(count_messages(counts, "vendor_id", "trips"), output.publish, "update"),
+        windows.for_each_batch(messages, output.publish, mode="update"),
         keep_running_counts(rides(totals), ["vendor_id"], view, totals),
     ]
 
@@ -100,7 +101,7 @@ def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vendor_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the recorded delimited rides per vendor and window; return each window's last message."""
+    """Count the recorded delimited rides per vendor and window, and return the last messages."""
     folder, run = backlog_run(spark, "vendor-counts")
     output = FolderTopic(spark, f"{folder}/topic", "vendor_counts")
     wait_for(*count_vendor_rides(recorded_topic(spark, data_dir, "rides_csv"), output, run))
@@ -125,7 +126,7 @@ def stream_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_counts_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the recorded dropoffs per location in ten-second windows, with five seconds of grace."""
+    """Count the recorded dropoffs per location in ten-second windows with 5 seconds of grace."""
     folder, run = backlog_run(spark, "window-counts")
     source = recorded_topic(spark, data_dir, "ride_dropoffs")
     output = FolderTopic(spark, f"{folder}/topic", "window_counts")

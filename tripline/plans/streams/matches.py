@@ -35,8 +35,12 @@ def publish_matches(
     run: StreamRun,
     record_window: timedelta = timedelta(minutes=20),
     grace: timedelta = timedelta(minutes=5),
+    salts: int = 3,
 ) -> StreamingQuery:
-    """Publish a JSON ``MATCH``, keyed by location, for each pickup near a dropoff in place and time."""
+    """Publish a JSON ``MATCH``, keyed by location, for each pickup near a dropoff.
+
+    The dropoffs of a crowded place and hour are shared among ``salts`` tasks.
+    """
     ended = decode_json(dropoffs.stream(run), DROPOFF).select(
         "record_time",
         F.col("partition_id").alias("dropoff_partition"),
@@ -54,14 +58,17 @@ def publish_matches(
     )
     same_place = F.col("dropoff_location") == F.col("pulocationid").cast(TEXT)
     times = ("last_dropoff_time", "pickup_time")
-    matches = stream_interval_join(ended, started, same_place, times, NEARBY, record_window, grace)
+    matches = stream_interval_join(
+        ended, started, same_place, times, NEARBY, record_window, grace, salts
+    )
     return run.for_each_batch(encode_messages(matches, "pulocationid", MATCH.names), output.publish)
 
 
 def stream_dropoff_pickup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which vendor had just dropped someone off where each recorded pickup took place."""
     folder, run = backlog_run(spark, "ride-matches")
-    dropoffs, pickups = (recorded_topic(spark, data_dir, n) for n in ("ride_dropoffs", "ride_pickups"))
+    dropoffs = recorded_topic(spark, data_dir, "ride_dropoffs")
+    pickups = recorded_topic(spark, data_dir, "ride_pickups")
     output = FolderTopic(spark, f"{folder}/topic", "ride_matches")
     wait_for(publish_matches(dropoffs, pickups, output, run))
     return output.read().select(F.from_json("msg_value", MATCH).alias("match")).select("match.*")

@@ -39,29 +39,28 @@ DELIMITED_RIDE = layout(
 )
 
 # Green rides have the columns of the trip files, with ids in their own spelling and times as text.
-_ID_SPELLINGS = {n.lower(): n for n in ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")}
+_SPELLINGS = {n.lower(): n for n in ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")}
 GREEN_RIDE = layout(
     **{
-        _ID_SPELLINGS.get(field.name, field.name): TEXT if field.dataType == TIME else field.dataType
+        _SPELLINGS.get(field.name, field.name): TEXT if field.dataType == TIME else field.dataType
         for field in GREEN_TRIPS
     }
 )
 
+_IN_EVERY_VERSION = {"passenger_count": WHOLE, "trip_distance": NUMBER}
+
 RIDE_VERSIONS = {
-    1: MessageSchema({"vendor_id": TEXT, "passenger_count": WHOLE, "trip_distance": NUMBER}),
+    1: MessageSchema({"vendor_id": TEXT, **_IN_EVERY_VERSION}),
     2: MessageSchema(
-        {"vendorId": TEXT, "passenger_count": WHOLE, "trip_distance": NUMBER, "pu_location_id": WHOLE},
+        {"vendorId": TEXT, **_IN_EVERY_VERSION, "pu_location_id": WHOLE},
         defaults={"pu_location_id": None},
         renames={"vendorId": "vendor_id"},
     ),
-    3: MessageSchema(
-        {"vendorId": WHOLE, "passenger_count": WHOLE, "trip_distance": NUMBER},
-        renames={"vendorId": "vendor_id"},
-    ),
+    3: MessageSchema({"vendorId": WHOLE, **_IN_EVERY_VERSION}, renames={"vendorId": "vendor_id"}),
 }
 
 CURRENT_RIDE = MessageSchema(
-    {"vendor_id": TEXT, "passenger_count": WHOLE, "trip_distance": NUMBER, "pu_location_id": WHOLE},
+    {"vendor_id": TEXT, **_IN_EVERY_VERSION, "pu_location_id": WHOLE},
     defaults={"pu_location_id": None},
 )
 
@@ -69,7 +68,8 @@ CURRENT_RIDE = MessageSchema(
 def decode_rides(records: DataFrame) -> DataFrame:
     """Add the ``RIDE`` fields, with the time as ``pickup_datetime``."""
     pickup = parse_epoch_millis(F.col("tpep_pickup_datetime"))
-    return decode_json(records, RIDE).withColumn("pickup_datetime", pickup).drop("tpep_pickup_datetime")
+    rides = decode_json(records, RIDE).withColumn("pickup_datetime", pickup)
+    return rides.drop("tpep_pickup_datetime")
 
 
 def decode_green_rides(records: DataFrame) -> DataFrame:

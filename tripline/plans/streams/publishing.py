@@ -43,7 +43,7 @@ RIDE_VALUE_SCHEMA = _avro_record(
 def publish_rides(
     trips: DataFrame, topic: Topic, key: str | None = None, value_format: str = "json"
 ) -> None:
-    """Publish each yellow trip as a ride message, ``json`` or ``delimited``, keyed by any column."""
+    """Publish each yellow trip as a ``json`` or ``delimited`` message, keyed by any column."""
     spelled = trips.withColumnsRenamed({name.lower(): name for name in RIDE.names})
     rides = spelled.withColumn("tpep_pickup_datetime", epoch_millis(F.col("tpep_pickup_datetime")))
     topic.publish(encode_messages(rides, key, RIDE.names, value_format))
@@ -76,7 +76,7 @@ def publish_avro(trips: DataFrame, topic: Topic, misfits: str) -> int:
 
 
 def decode_avro_rides(records: DataFrame) -> DataFrame:
-    """Add the structs ``key`` and ``ride`` to binary records; each is null if it does not decode."""
+    """Add the structs ``key`` and ``ride`` to binary records; null where they do not decode."""
     return records.withColumns(
         {
             "key": from_avro(F.col("msg_key"), RIDE_KEY_SCHEMA),

@@ -20,7 +20,8 @@ def _sessions(events: str, keys: str, gap: str) -> str:
     return f"""(
         SELECT {keys}, min(moment) AS first_time, max(moment) AS last_time, count(*) AS events
         FROM (
-            SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY {keys} ORDER BY moment) AS run
+            SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY {keys} ORDER BY moment)
+                       AS run
             FROM (
                 SELECT *, moment > lag(moment) OVER (PARTITION BY {keys} ORDER BY moment)
                                    + INTERVAL {gap} AS after_pause
@@ -89,7 +90,8 @@ FROM judged LEFT JOIN (
 STREAM_ROUTE_BY_AMOUNT = f"""
 SELECT partition_id, msg_offset,
        CASE {number(_text("total_amount"))} >= 40
-           WHEN true THEN 'high_amount' WHEN false THEN 'low_amount' ELSE 'dead_letter' END AS route,
+           WHEN true THEN 'high_amount' WHEN false THEN 'low_amount' ELSE 'dead_letter'
+       END AS route,
        msg_key, msg_value
 FROM {_records("rides")}
 """

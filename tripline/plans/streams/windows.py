@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators.ranking import deduplicate
 from tripline.plans.streams.messages import POSITION, backlog_run, decode_rides, recorded_topic
+from tripline.session import materialized
 from tripline.sources.tables import ParquetTable
 from tripline.streaming.runs import StreamRun
 from tripline.streaming.sinks import LiveTable, upsert_into
@@ -43,7 +44,7 @@ def keep_window_revenue(
 
 
 def daily_peaks(windows: DataFrame) -> DataFrame:
-    """Of the windows that start on each ``peak_date``, the one with most trips; ties go earliest."""
+    """Of the windows that start on each ``peak_date``, the earliest one with the most trips."""
     dated = windows.select(F.col("window_start").cast("date").alias("peak_date"), "*")
     return deduplicate(dated, ["peak_date"], [F.desc("num_trips"), "window_start"])
 
@@ -64,7 +65,8 @@ def stream_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which recorded rides ten-second windows would count late or lose, at the usual lateness."""
+    """Tell which recorded rides would be counted late, or lost, in ten-second windows."""
     rides = decode_rides(recorded_topic(spark, data_dir, "rides").read())
-    events = rides.select(*POSITION, F.col("pickup_datetime").alias("event_time"))
+    # The audit reads its input twice, and decoding is most of the work.
+    events = materialized(rides.select(*POSITION, F.col("pickup_datetime").alias("event_time")))
     return lateness_audit(events, "event_time", timedelta(seconds=10), ALLOWED_LATENESS)

@@ -29,6 +29,7 @@ from tripline.session import run_together, scratch_folder
 from tripline.sources.tables import store, store_all
 
 SERVICE_TYPES = ("Green", "Yellow")
+REPORT = "monthly_zone_revenue"
 
 FACT_CHECKS = (
     Unique("unique_location_id", "zones", ("location_id",)),
@@ -45,21 +46,20 @@ FACT_CHECKS = (
 
 MART_CHECKS = (
     *VENDOR_CHECKS,
-    Unique("unique_report_row", "monthly_zone_revenue", REPORT_KEY),
-    AcceptedValues("accepted_report_service", "monthly_zone_revenue", "service_type", SERVICE_TYPES),
+    Unique("unique_report_row", REPORT, REPORT_KEY),
+    AcceptedValues("accepted_report_service", REPORT, "service_type", SERVICE_TYPES),
     *(
-        NotNull(f"not_null_report_{column}", "monthly_zone_revenue", column)
+        NotNull(f"not_null_report_{column}", REPORT, column)
         for column in (*REPORT_KEY, "revenue_monthly_total_amount", "total_monthly_trips")
     ),
 )
 
 
 def _run_tests(checks: tuple[Check, ...], tables: Tables, path: str, strict: bool) -> None:
-    """Store the test report, and keep the rows behind each failure as ``failed_<test>``."""
+    """Store the test report, and keep the offending rows of each test as a view."""
     failures = failures_in(store(check_report(checks, tables), path))
     for check in checks:
-        if check.name in failures:
-            check.offenders(tables).createOrReplaceTempView(f"failed_{check.name}")
+        check.offenders(tables).createOrReplaceTempView(f"failed_{check.name}")
     if failures and strict:
         raise ChecksFailed(failures)
 
@@ -74,9 +74,11 @@ def build_warehouse(
     """Build all layers in order and return the tables by the name of their subfolder.
 
     ``development`` keeps January 2019 only, and ``incremental`` merges new trips into the stored
-    fact instead of replacing it. Test results go to ``fact_tests`` and ``mart_tests``. With
-    ``stop_on_failure``, a failed test raises ``ChecksFailed`` before anything that depends on the
-    tested tables is written; without it, failures are only reported.
+    fact instead of replacing it.
+
+    Test results go to ``fact_tests`` and ``mart_tests``, and the view ``failed_<test>`` shows the
+    offending rows of a test. With ``stop_on_failure``, a failed test raises ``ChecksFailed`` before
+    anything that depends on the tested tables is written; without it, failures are only reported.
     """
     lookups = {"zones": zones_of(raw.zones), "payment_types": cast_to(raw.payments, PAYMENT_TYPES)}
     tables = store_all(lookups, folder)
@@ -85,7 +87,7 @@ def build_warehouse(
     trips = load_fact(staged, tables["zones"], tables["payment_types"], f"{folder}/trips")
     tables["trips"] = trips
 
-    marts = {"vendors": vendors_of(trips), "monthly_zone_revenue": revenue_by_zone_and_month(trips)}
+    marts = {"vendors": vendors_of(trips), REPORT: revenue_by_zone_and_month(trips)}
     test_fact = partial(_run_tests, FACT_CHECKS, tables, f"{folder}/fact_tests", stop_on_failure)
 
     def build_marts() -> dict[str, DataFrame]:
@@ -106,7 +108,7 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Raw trips always hold some faults, so failed data tests are reported and do not stop the build.
     """
     raw, folder = WarehouseInputs.read(spark, data_dir), scratch_folder(spark, "warehouse")
-    return build_warehouse(raw, folder, stop_on_failure=False)["monthly_zone_revenue"]
+    return build_warehouse(raw, folder, stop_on_failure=False)[REPORT]
 
 
 def warehouse_test_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tripline.operators.shaping import enforce_schema
 from tripline.plans.warehouse.dimensions import zones_of
 from tripline.plans.warehouse.staging import STAGED_TRIPS, stage_metered_trips
 from tripline.schemas import MONEY, TEXT, TIME, WHOLE, layout
-from tripline.session import cached, scratch_folder
+from tripline.session import scratch_folder
 from tripline.sources.dataset import read_table
 from tripline.sources.tables import ParquetTable
 
@@ -83,7 +83,7 @@ def distinct_trips(staged: DataFrame) -> DataFrame:
 
 
 def trip_fact(staged: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
-    """The fact rows of staged trips. Duplicates go first, so only survivors are keyed and joined."""
+    """The fact rows of staged trips. Duplicates go first, before keys and lookups are added."""
     trips = distinct_trips(staged)
     for end in ("pickup", "dropoff"):
         names = {f"{end}_borough": "borough", f"{end}_zone": "zone"}
@@ -125,15 +125,19 @@ def update_fact(
     that the staged trips have in addition join the table and are null for older rows.
     """
     table = fact_table(staged.sparkSession, path)
+    is_recent = F.lit(True)
     if newest := table.newest("pickup_datetime"):
-        staged = staged.where(F.col("pickup_datetime") > time_literal(newest - lookback))
-    batch = enforce_schema(trip_fact(staged, zones, payments), TRIP_FACT, allow_extra=True)
+        is_recent = F.col("pickup_datetime") > time_literal(newest - lookback)
+    recent = trip_fact(staged.where(is_recent), zones, payments)
+    batch = enforce_schema(recent, TRIP_FACT, allow_extra=True)
     table = table.with_columns_of(batch)
-    if table.is_empty():
-        table.replace(batch)
+
+    # An id covers the pickup time, so trips past the newest stored one can match no stored id.
+    # Their merge is an insert, which rewrites nothing.
+    if newest and not lookback:
+        table.append(batch)
     else:
-        with cached(batch):
-            table.merge(batch, ["trip_id"])
+        table.merge(batch, ["trip_id"])
     return table.read()
 
 

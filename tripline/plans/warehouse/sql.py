@@ -56,6 +56,26 @@ SELECT dispatching_base_num, affiliated_base_number, pulocationid AS pickup_loca
 FROM fhv_trips WHERE file_layout = 'fhv' AND dispatching_base_num IS NOT NULL
 """
 
+STAGING_TEST_REPORT = f"""
+SELECT test_name, failures, if(failures = 0, 'pass', 'fail') AS status
+FROM (
+    SELECT count(*) FILTER (pickup_datetime IS NULL) AS not_null_metered_pickup,
+           count(*) FILTER (pickup_location_id = 0) AS pickup_location_not_zero,
+           count(*) FILTER (dropoff_datetime < pickup_datetime) AS dropoff_not_before_pickup,
+           (20 * count(payment_type) < 19 * count(*))::BIGINT AS payments_mostly_filled,
+           (count(DISTINCT fare_amount) < 2)::BIGINT AS fares_vary
+    FROM ({STAGED_TRIPS_UNION})
+    UNION ALL BY NAME
+    SELECT count(*) FILTER (dispatching_base_num IS NOT NULL AND pickup_datetime IS NULL)
+               AS not_null_fhv_pickup,
+           count(*) FILTER (trim(dispatching_base_num, ' ') = '') AS fhv_base_not_blank,
+           (count(sr_flag) FILTER (dispatching_base_num IS NOT NULL) = 0)::BIGINT
+               AS some_fhv_trip_shared,
+           (count(dispatching_base_num) < count(*))::BIGINT AS fhv_loses_no_rows
+    FROM fhv_trips WHERE file_layout = 'fhv'
+) UNPIVOT (failures FOR test_name IN (COLUMNS(*)))
+"""
+
 TRIP_FACT_BUILD = f"""
 SELECT md5(concat_ws(chr(31), coalesce(pickup_datetime::VARCHAR, chr(0)),
                      coalesce(pickup_location_id::VARCHAR, chr(0)), vendor_id, service_type))

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import in_range
-from tripline.operators.checks import NotNull, check_report, failures_in
+from tripline.operators.checks import (
+    AcceptedValues,
+    AggregateHolds,
+    ComparesTo,
+    Holds,
+    NotNull,
+    check_report,
+    failures_in,
+)
 from tripline.operators.shaping import cast_to, union_all
 from tripline.schemas import MONEY, TEXT, TIME, WHOLE, layout
 from tripline.session import scratch_folder
@@ -62,6 +70,20 @@ STAGED_FOR_HIRE_TRIPS = layout(
     shared_ride_flag=WHOLE,
 )
 
+HAS_FOR_HIRE_PICKUP = NotNull("not_null_fhv_pickup", "fhv", "pickup_datetime")
+
+STAGING_CHECKS = (
+    NotNull("not_null_metered_pickup", "metered", "pickup_datetime"),
+    AcceptedValues("pickup_location_not_zero", "metered", "pickup_location_id", (0,), negate=True),
+    Holds("dropoff_not_before_pickup", "metered", "dropoff_datetime >= pickup_datetime"),
+    AggregateHolds("payments_mostly_filled", "metered", "count(payment_type) >= 0.95 * count(*)"),
+    AggregateHolds("fares_vary", "metered", "min(fare_amount) < max(fare_amount)"),
+    HAS_FOR_HIRE_PICKUP,
+    Holds("fhv_base_not_blank", "fhv", "trim(dispatching_base_num) <> ''"),
+    AggregateHolds("some_fhv_trip_shared", "fhv", "count(shared_ride_flag) > 0"),
+    ComparesTo("fhv_loses_no_rows", "fhv", "raw_fhv"),
+)
+
 
 def _standardize(raw: DataFrame, service: str, required: str, development: bool) -> DataFrame:
     trips = with_common_times(raw, service).withColumnsRenamed(STANDARD_NAMES)
@@ -77,7 +99,9 @@ def stage_trips(raw: DataFrame, service: str, development: bool = False) -> Data
     return cast_to(trips.withColumns({n: F.lit(v) for n, v in constants.items()}), STAGED_TRIPS)
 
 
-def stage_metered_trips(green: DataFrame, yellow: DataFrame, development: bool = False) -> DataFrame:
+def stage_metered_trips(
+    green: DataFrame, yellow: DataFrame, development: bool = False
+) -> DataFrame:
     """Both services in one frame. Each is also kept as the view ``staged_<service>_trips``."""
     staged = []
     for service, raw in (("green", green), ("yellow", yellow)):
@@ -94,18 +118,35 @@ def stage_for_hire_trips(raw: DataFrame, development: bool = False) -> DataFrame
     trips = _standardize(raw, "fhv", "dispatching_base_num", development)
     staged = cast_to(trips, STAGED_FOR_HIRE_TRIPS)
     staged.createOrReplaceTempView("staged_fhv_trips")
-    has_pickup = NotNull("not_null_fhv_pickup_datetime", "staged", "pickup_datetime")
-    failures_in(check_report([has_pickup], {"staged": staged}))
+    failures_in(check_report([HAS_FOR_HIRE_PICKUP], {"fhv": staged}))
     return staged
 
 
+def _ordinary_for_hire_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fhv_trips").where(F.col("file_layout") == "fhv")
+
+
+def _staged_metered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    green, yellow = (read_table(spark, data_dir, f"{name}_trips") for name in ("green", "yellow"))
+    return stage_metered_trips(green, yellow)
+
+
 def staged_trips_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store green and yellow trips as one table with standard names, types and defaults."""
-    green, yellow = (read_table(spark, data_dir, f"{name}_trips") for name in ("green", "yellow"))
-    return store(stage_metered_trips(green, yellow), scratch_folder(spark, "staged-trips"))
+    return store(_staged_metered_trips(spark, data_dir), scratch_folder(spark, "staged-trips"))
 
 
 def staged_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the ordinary, as opposed to high-volume, for-hire trips."""
-    trips = read_table(spark, data_dir, "fhv_trips")
-    return stage_for_hire_trips(trips.where(F.col("file_layout") == "fhv"))
+    return stage_for_hire_trips(_ordinary_for_hire_trips(spark, data_dir))
+
+
+def staging_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the staged trips, to learn what is wrong with a delivery before a build is paid for."""
+    raw_fhv = _ordinary_for_hire_trips(spark, data_dir)
+    tables = {
+        "metered": _staged_metered_trips(spark, data_dir),
+        "fhv": stage_for_hire_trips(raw_fhv),
+        "raw_fhv": raw_fhv,
+    }
+    return check_report(STAGING_CHECKS, tables)

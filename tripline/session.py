@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -25,6 +26,11 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# ``spread`` makes no task smaller than the first size, and leaves inputs alone that have the
+# second size for every core.
+MIN_BYTES_PER_TASK = 128 * 1024
+AMPLE_BYTES_PER_CORE = 64 * 1024 * 1024
+
 
 def build_session(
     app_name: str = "tripline", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -36,25 +42,24 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether every task of this session sees the same local disk."""
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the tasks of this session run inside its own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
+        return folder.rstrip("/")
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tripline-")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -62,10 +67,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, in a way that outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialized(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into a table in the shared folder, and return that table.
+
+    This cuts the lineage in a way that outlives any executor. It also gives the planner the true
+    size, so a result that turns out small is joined without shuffling the other side.
+    """
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
@@ -78,13 +88,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's figure for the size of a frame. It starts from file sizes and runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Share the rows of a few files among all cores, ahead of work that is costly per row.
+    """Share a small input among the cores, ahead of work that is costly per row.
 
-    A scan of at least a file per core is left alone, so large inputs are not shuffled.
+    Spark cuts files by their bytes, so well-compressed text may arrive as a single task. An input
+    that is large enough to keep the cores busy is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = min(size // MIN_BYTES_PER_TASK, cores)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else scan
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

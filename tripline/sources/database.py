@@ -10,36 +10,56 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.session import runs_on_one_machine, shared_folder
+from tripline.session import runs_in_one_process, shared_folder
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tripline.database.url"
+BATCH_SIZE = 100_000
+LOAD_ATTEMPTS = 3
 
 # Rows are dealt out over this many slices as they are written. Reading by slice gives every
 # connection an equal share, however the values in the table are skewed.
 SLICE_COLUMN, SLICES = "read_slice", 1024
 
+# Derby's defaults suit small transactions. These halve the time of a bulk load.
+_DERBY_BULK_SETTINGS = {
+    "derby.storage.pageSize": 32 * 1024,
+    "derby.storage.logBufferSize": 1024 * 1024,
+    "derby.storage.logSwitchInterval": 16 * 1024 * 1024,
+    "derby.storage.checkpointInterval": 128 * 1024 * 1024,
+}
+
 
 @dataclass(frozen=True)
 class Database:
     """A connection. ``connections`` limits how many tasks talk to the database at once."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def write(
-        self, rows: DataFrame, table: str, mode: str = "overwrite", batch_size: int = 100_000
-    ) -> None:
-        """Replace the table, or with ``mode="append"`` add to it, in batches of rows."""
-        dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).cast("int")
-        writer = rows.withColumn(SLICE_COLUMN, dealt).write.format("jdbc")
-        writer.options(**self._options(table), batchsize=batch_size).save(mode=mode)
+    def replace(self, rows: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> int:
+        """Make the table hold exactly these rows, sent in batches; returns their number.
+
+        A task whose executor is lost just after its commit runs again and doubles its rows. So the
+        table is counted afterwards, and loaded again if the count is off.
+        """
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._write(rows, table, "overwrite", batch_size)
+            if (stored := self.count(table)) == expected:
+                return stored
+            log.warning("%s holds %d rows instead of %d", table, stored, expected)
+        raise RuntimeError(f"{table} has the wrong number of rows after {LOAD_ATTEMPTS} loads")
+
+    def append(self, rows: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
+        """Add rows to the table, which is created if it is missing."""
+        self._write(rows, table, "append", batch_size)
 
     def read(self, table: str) -> DataFrame:
-        """A table that ``write`` made, read over several connections."""
+        """A table that this class wrote, read over several connections."""
         slices = {"partitionColumn": SLICE_COLUMN, "lowerBound": 0, "upperBound": SLICES}
         reader = self.spark.read.format("jdbc").options(**self._options(table), **slices)
         return reader.load().drop(SLICE_COLUMN)
@@ -55,8 +75,14 @@ class Database:
             self.read(table).createOrReplaceTempView(table)
         return self.spark.sql(sql, args=parameters)
 
+    def _write(self, rows: DataFrame, table: str, mode: str, batch_size: int) -> None:
+        dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).cast("int")
+        writer = rows.withColumn(SLICE_COLUMN, dealt).write.format("jdbc")
+        writer.options(**self._options(table), batchsize=batch_size).save(mode=mode)
+
     def _options(self, table: str) -> dict[str, object]:
         return {
+            "fetchsize": 10_000,
             **self.properties,
             "url": self.url,
             "dbtable": table,
@@ -68,17 +94,17 @@ class Database:
 def session_database(spark: SparkSession) -> Database:
     """The database that ``spark.tripline.database.url`` names.
 
-    Without that setting a single-machine session gets an embedded Derby database in its scratch
-    folder. Only this process can see it.
+    Without that setting a local session gets an embedded Derby database in its scratch folder.
+    Only this process can see it, so a session with separate executors has to name a database.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
+    if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
     folder = urlparse(shared_folder(spark))
-    if not runs_on_one_machine(spark) or folder.scheme not in ("", "file"):
+    if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     home = f"{folder.path}/database-{spark.sparkContext.applicationId}"
     log.info("%s is not set; using an embedded database in %s", URL_SETTING, home)
     settings = spark._jvm.java.lang.System.getProperties()
-    settings.putIfAbsent("derby.stream.error.file", f"{home}.log")
+    for name, value in {**_DERBY_BULK_SETTINGS, "derby.stream.error.file": f"{home}.log"}.items():
+        settings.putIfAbsent(name, str(value))
     return Database(spark, f"jdbc:derby:{home};create=true", connections=4)

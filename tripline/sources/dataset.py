@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.schemas import DROPOFF_TIME, PICKUP_TIME, RAW_TABLES
+from tripline.sources import files
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -18,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, table))
 
 
+def run_sql(
+    spark: SparkSession, data_dir: str, sql: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Answer Spark SQL over the tables of a data folder; ``:name`` stands for a parameter."""
+    for entry in files.list_folder(spark, data_dir):
+        table, _, suffix = entry.name.partition(".")
+        if suffix == "parquet" and table.lower() in sql.lower():
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
+    return spark.sql(sql, args=dict(parameters or {}))
+
+
 def with_common_times(trips: DataFrame, service: str) -> DataFrame:
     """Rename a service's two times to ``pickup_datetime`` and ``dropoff_datetime``."""
     return trips.withColumnsRenamed(

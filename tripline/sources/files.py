@@ -9,13 +9,17 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.session import run_together
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -44,20 +48,26 @@ def literal_pattern(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _uri_prefix(spark: SparkSession, folder: str) -> str:
+    """What the path in the URI of every file below the folder starts with."""
+    system, location = _locate(spark, folder)
+    return system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and its folder, unless it exists."""
-    system, location = _locate(spark, path)
-    system.createNewFile(location)
+def touch(spark: SparkSession, *paths: str) -> None:
+    """Create empty marker files, and their folders, unless they exist."""
+    located = [_locate(spark, path) for path in paths]
+    run_together(spark, [partial(system.createNewFile, location) for system, location in located])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -83,6 +93,24 @@ def list_folder(spark: SparkSession, folder: str, markers: bool = False) -> list
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def require_replaceable(rows: DataFrame, path: str) -> None:
+    """Raise ``FileExistsError`` unless the rows can safely take the place of what is at the path.
+
+    Spark empties a folder before it overwrites it. That must hit neither the files that the rows
+    are read from, nor anything but an earlier output of Spark.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        return
+    prefix = unquote(_uri_prefix(spark, path))
+    if any(unquote(urlparse(file).path).startswith(prefix) for file in rows.inputFiles()):
+        raise FileExistsError(f"{path} holds the input of the rows that are to replace it")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        for entry in list_folder(spark, path):
+            if not ("=" in entry.name if entry.is_folder else entry.name.startswith("part-")):
+                raise FileExistsError(f"{path} is not a table: it holds {entry.name}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system. Nothing is ever overwritten."""
     system, old = _locate(spark, source)
@@ -95,36 +123,38 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def file_away(spark: SparkSession, entry: Entry, folder: str) -> None:
-    """Move a delivery into an archive folder, next to any earlier one of the same name."""
-    try:
-        move(spark, entry.path, f"{folder}/{entry.name}")
-    except FileExistsError:
-        move(spark, entry.path, f"{folder}/{uuid.uuid4().hex[:8]}-{entry.name}")
+def file_away(spark: SparkSession, entries: Iterable[Entry], folder: str) -> None:
+    """Move deliveries into an archive folder, each next to any earlier one of the same name."""
 
+    def archive(entry: Entry) -> None:
+        try:
+            move(spark, entry.path, f"{folder}/{entry.name}")
+        except FileExistsError:
+            move(spark, entry.path, f"{folder}/{uuid.uuid4().hex[:8]}-{entry.name}")
 
-def delivery_ids(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
-    """``source_file`` and a ``delivery_id`` for each entry.
+    run_together(spark, [partial(archive, entry) for entry in entries])
 
-    The id is the same on every look at a delivery, but not for a later upload under the same name.
-    """
 
-    def identify(entry: Entry) -> str:
-        parts = list_folder(spark, entry.path) if entry.is_folder else [entry]
-        written = max((part.modified_millis for part in parts), default=0)
-        return hashlib.sha256(f"{written} {entry.name}".encode()).hexdigest()[:24]
+def delivery_id(spark: SparkSession, entry: Entry) -> str:
+    """An id that is the same on every look at a delivery, but new for a later upload of it."""
+    parts = list_folder(spark, entry.path) if entry.is_folder else [entry]
+    written = max((part.modified_millis for part in parts), default=0)
+    size = sum(part.size for part in parts)
+    return hashlib.sha256(f"{written} {size} {entry.name}".encode()).hexdigest()[:24]
 
+
+def delivery_ids(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    """A row of ``source_file`` and ``delivery_id`` for each entry."""
     columns = {
         "source_file": pa.array([entry.name for entry in entries], pa.string()),
-        "delivery_id": pa.array([identify(entry) for entry in entries], pa.string()),
+        "delivery_id": pa.array([delivery_id(spark, entry) for entry in entries], pa.string()),
     }
     return spark.createDataFrame(pa.table(columns))
 
 
 def delivery_name(spark: SparkSession, folder: str) -> Column:
     """On a file scan below ``folder``: the name of the delivery that the row came from."""
-    system, location = _locate(spark, folder)
-    prefix = system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
-    name = F.substring_index(F.substring_index("_metadata.file_path", prefix, -1), "/", 1)
+    below = F.substring_index("_metadata.file_path", _uri_prefix(spark, folder), -1)
+    name = F.substring_index(below, "/", 1)
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), decoded).otherwise(name)

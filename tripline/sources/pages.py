@@ -6,7 +6,7 @@ A table of pages has ``load_id``, ``page_no`` and ``body``. Other columns are ca
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 import pandas as pd
@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.json_values import is_json_object, json_list, parse_json
-from tripline.session import checkpointed
+from tripline.session import materialized, spread
 
 # How a response yields records: None for its root list, the name of the field that holds the list,
-# or a function from the decoded response to its records.
-Selector = str | Callable[[Any], Iterable[Any]] | None
+# such names by ``resource``, or a function from the decoded response to its records.
+Selector = str | Mapping[str, str] | Callable[[Any], Iterable[Any]] | None
 
 RECORD_KEY = ("load_id", "page_no", "record_index")
 
@@ -30,7 +30,7 @@ def fetch_pages(
 ) -> DataFrame:
     """Call ``fetch(load_id, page_no)`` on the executors for pages 1 to ``max_page`` of each load.
 
-    The responses are checkpointed, so later steps see the same pages without asking again.
+    The responses are stored, so later steps see the same pages without asking again.
     """
 
     @F.pandas_udf("string")
@@ -40,7 +40,7 @@ def fetch_pages(
 
     numbers = F.explode(F.sequence(F.lit(1), F.lit(max_page).cast("bigint")))
     requests = loads.withColumn("page_no", numbers).repartition(connections)
-    return checkpointed(requests.withColumn("body", body("load_id", "page_no")))
+    return materialized(requests.withColumn("body", body("load_id", "page_no")))
 
 
 def read_response_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -61,16 +61,13 @@ def until_first_empty_page(pages: DataFrame, max_page: int) -> DataFrame:
         .agg(F.min("page_no").alias("_end"))
     )
     past_end = (F.col("load_id") == F.col("_load")) & (F.col("page_no") >= F.col("_end"))
-    return wanted.join(ends, past_end, "left_anti")
+    return spread(wanted).join(materialized(ends), past_end, "left_anti")
 
 
-def _record_list(selector: Selector) -> Column:
-    if not callable(selector):
-        return parse_json(F.col("body"), selector, "array<variant>")
-
+def _yielded_by(records_of: Callable[[Any], Iterable[Any]]) -> Column:
     def extract(body: str | None) -> str | None:
         try:
-            return json.dumps(list(selector(json.loads(body))))
+            return json.dumps(list(records_of(json.loads(body))))
         except (ValueError, LookupError, TypeError, AttributeError):
             return None
 
@@ -81,6 +78,18 @@ def _record_list(selector: Selector) -> Column:
     return json_list(F.try_parse_json(extracted("body")))
 
 
+def _record_list(selector: Selector) -> Column:
+    """The records of a page as a list of variants; null if the page is unreadable."""
+    if callable(selector):
+        return _yielded_by(selector)
+    if not isinstance(selector, Mapping):
+        return parse_json(F.col("body"), selector, "array<variant>")
+    records = _record_list(None)
+    for resource, field in selector.items():
+        records = F.when(F.col("resource") == resource, _record_list(field)).otherwise(records)
+    return records
+
+
 def page_records(pages: DataFrame, selector: Selector = None) -> DataFrame:
     """One row per JSON object that a page yields: ``record_index`` from 0, and ``record``."""
     listed = pages.select("*", F.posexplode(_record_list(selector)).alias("record_index", "record"))

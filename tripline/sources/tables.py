@@ -7,6 +7,7 @@ and never data. A table has one writer at a time, and the swap is per partition,
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import cached_property, partial, reduce
@@ -18,65 +19,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions.times import month_start
-from tripline.operators import merges
+from tripline.operators.merges import delete_insert
 from tripline.operators.shaping import empty_frame, enforce_schema
 from tripline.schemas import layout, types_of
-from tripline.session import run_together
+from tripline.session import cached, run_together
 from tripline.sources import files
 
 
 def store(rows: DataFrame, path: str, file_count: int | None = None) -> DataFrame:
     """Replace an unpartitioned table, optionally as so many even files, and return it as stored."""
+    files.require_replaceable(rows, path)
     shaped = rows if file_count is None else rows.repartition(file_count)
     shaped.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(path))
 
 
+def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``store`` several tables side by side, each in the subfolder of its name."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))
+
+
+def store_split(rows: DataFrame, folder: str, column: str, values: Iterable[str]) -> DataFrame:
+    """Replace the table ``<column>=<value>`` for each value, even an empty one; returns them all.
+
+    The rows are computed once and not shuffled, however many tables there are.
+    """
+    spark = rows.sparkSession
+    tables = ParquetTable.by_column(spark, folder, rows.schema, column)
+    tables.replace(rows)
+    written = {entry.name for entry in files.list_folder(spark, folder)}
+    missing = {f"{column}={value}" for value in values} - written
+    store_all(dict.fromkeys(missing, empty_frame(spark, rows.schema).drop(column)), folder)
+    return tables.read()
+
+
 def append_evolving(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to an unpartitioned table and return all of it. New columns are null in older rows.
 
     A column whose type differs from the stored one raises ``SchemaMismatch``, because files that
     disagree could no longer be read together.
     """
-    spark, pattern = rows.sparkSession, files.literal_pattern(path)
-    columns = types_of(rows.schema)
-    if files.list_folder(spark, path):
-        stored = types_of(spark.read.option("mergeSchema", True).parquet(pattern).schema)
-        shared = layout(**{name: stored[name] for name in stored if name in columns})
-        enforce_schema(rows, shared, allow_extra=True)
-        columns = stored | columns
+    spark = rows.sparkSession
+    schema = _widened(_schema_of_files(spark, path), rows)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(layout(**columns)).parquet(pattern)
+    return spark.read.schema(schema).parquet(files.literal_pattern(path))
 
 
-def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``store`` several tables side by side, each in the subfolder of its name."""
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, run_together(spark, writes)))
+def _schema_of_files(spark: SparkSession, path: str) -> StructType:
+    if not files.list_folder(spark, path):
+        return layout()
+    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+    return reader.parquet(files.literal_pattern(path)).schema
+
+
+def _widened(schema: StructType, rows: DataFrame) -> StructType:
+    shared = StructType([field for field in schema if field.name in rows.columns])
+    enforce_schema(rows, shared, allow_extra=True)
+    return layout(**types_of(schema) | types_of(rows.schema))
 
 
+@dataclasses.dataclass(frozen=True, eq=False)
 class ParquetTable:
     """A partitioned table with a declared schema. A missing table reads as empty.
 
     ``partition_by`` maps each partition column to its value, an expression on the declared columns.
+    With ``rebalance``, a write first gathers each partition into few files, splitting one that is
+    too large for a task. Tables whose rows come grouped by partition do without that shuffle.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Mapping[str, Column],
-        sort_by: Sequence[str] = (),
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = dict(partition_by)
-        self.sort_by = tuple(sort_by)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Mapping[str, Column]
+    sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     @classmethod
     def by_time(
@@ -93,20 +113,21 @@ class ParquetTable:
         """A table spread over ``buckets`` partitions by a hash of its key. The number must stay."""
         return cls(spark, path, schema, {"bucket": F.pmod(F.xxhash64(key), F.lit(buckets))})
 
+    @classmethod
+    def by_column(
+        cls, spark: SparkSession, path: str, schema: StructType, column: str
+    ) -> ParquetTable:
+        """A table partitioned by a column of which a task sees few values, such as the source."""
+        return cls(spark, path, schema, {column: F.col(column)}, rebalance=False)
+
     def is_empty(self) -> bool:
         """Whether no partition has been written yet."""
         return not files.list_folder(self.spark, self.path)
 
     def with_columns_of(self, batch: DataFrame) -> ParquetTable:
         """This table, widened by the columns that its files or the batch have in addition."""
-        columns = types_of(self.schema)
-        if not self.is_empty():
-            stored = self.spark.read.option("mergeSchema", True).parquet(self._pattern).schema
-            columns |= {f.name: f.dataType for f in stored if f.name not in self.partition_by}
-        columns |= types_of(batch.schema)
-        return ParquetTable(
-            self.spark, self.path, layout(**columns), self.partition_by, self.sort_by
-        )
+        known = types_of(self.schema) | types_of(_schema_of_files(self.spark, self.path))
+        return dataclasses.replace(self, schema=_widened(layout(**known), batch))
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may use the partition columns, and then skips partitions."""
@@ -126,43 +147,46 @@ class ParquetTable:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*present).to(self.schema.toNullable())
 
-    def newest(self, time: str) -> datetime | None:
-        """The greatest value of the time that the table is partitioned by; reads one partition."""
-        periods = [entry.name.partition("=")[2] for entry in files.list_folder(self.spark, self.path)]
-        for period in reversed([period for period in periods if period[:1].isdigit()]):
-            if newest := self.read_partitions([period]).agg(F.max(time)).first()[0]:
-                return newest
-        return None
-
     def read_around(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the batch falls into."""
         if self.is_empty():
             return empty_frame(self.spark, self.schema)
         return self.read(self._among(self._partitions_of(batch)))
 
+    def newest(self, time: str) -> datetime | None:
+        """The greatest value of the time that the table is partitioned by; reads one partition."""
+        for entry in reversed(files.list_folder(self.spark, self.path)):
+            period = entry.name.partition("=")[2]
+            is_dated = period[:1].isdigit()
+            if is_dated and (newest := self.read_partitions([period]).agg(F.max(time)).first()[0]):
+                return newest
+        return None
+
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
+        files.require_replaceable(rows, self.path)
         self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows. ``clustered`` skips the shuffle for rows that come grouped by partition."""
-        self._writer(rows, clustered).save(mode="append")
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._writer(rows).save(mode="append")
 
-    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into. The rows may come from this table."""
-        writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
-        writer.save(mode="overwrite")
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
 
     def merge(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of each key in the batch by the batch's; a rerun is harmless.
 
         With unique batch keys this is an upsert. The partition values must follow from the keys.
+        The batch is computed once.
         """
         if self.is_empty():
             self.replace_partitions(batch)
-        elif touched := self._partitions_of(batch):
-            stored = self.read(self._among(touched))
-            self.replace_partitions(merges.delete_insert(stored, batch, keys))
+            return
+        with cached(batch):
+            if touched := self._partitions_of(batch):
+                self.replace_partitions(delete_insert(self.read(self._among(touched)), batch, keys))
 
     def delete(self, condition: Column, then_insert: DataFrame | None = None) -> None:
         """Remove the rows on which the condition is true and, in the same write, add others."""
@@ -179,18 +203,14 @@ class ParquetTable:
         no_rows = empty_frame(self.spark, self.schema).drop(*self.partition_by)
         run_together(self.spark, [partial(store, no_rows, folder) for folder in emptied])
 
-    @property
-    def _pattern(self) -> str:
-        return files.literal_pattern(self.path)
-
     @cached_property
     def _stored_schema(self) -> StructType:
-        return empty_frame(self.spark, self.schema).withColumns(self.partition_by).schema
+        return empty_frame(self.spark, self.schema).withColumns(dict(self.partition_by)).schema
 
     def _scan(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(self._pattern)
+        return self.spark.read.schema(self._stored_schema).parquet(files.literal_pattern(self.path))
 
     def _partitions_of(self, rows: DataFrame) -> list[Row]:
         values = [value.alias(name) for name, value in self.partition_by.items()]
@@ -203,15 +223,14 @@ class ParquetTable:
     def _among(self, partitions: Sequence[Row]) -> Column:
         def holds_one(name: str) -> Column:
             values = {partition[name] for partition in partitions}
-            listed = F.col(name).isin(sorted(values - {None}))
+            listed = F.col(name).isin(sorted(map(str, values - {None})))
             return listed | F.col(name).isNull() if None in values else listed
 
         return reduce(and_, map(holds_one, self.partition_by))
 
-    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
-        rows = rows.withColumns(self.partition_by)
-        if not clustered:
-            # Gathers each partition into few files, yet splits one that is too large for a task.
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.withColumns(dict(self.partition_by))
+        if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

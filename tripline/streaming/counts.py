@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.functions.times import window_start
-from tripline.operators.scans import offset_block, with_row_number
+from tripline.operators.running import offset_block, with_row_number
 from tripline.schemas import TEXT, TIME, WHOLE, layout
 from tripline.session import cached, run_together
 from tripline.sources.tables import ParquetTable
@@ -69,8 +69,8 @@ def publish_count_changelog(records: DataFrame, output: Topic, run: StreamRun) -
 
     def count(rows: DataFrame, batch: Batch) -> None:
         earlier = state.before(batch.number)
-        order, block = ["msg_offset", "partition_id"], offset_block(F.col("msg_offset"))
-        numbered = with_row_number(rows, ["msg_key"], order, block, "in_batch")
+        order, block = ["msg_offset", "partition_id"], offset_block("msg_offset")
+        numbered = with_row_number(rows, ["msg_key"], order, "in_batch", block)
         so_far = F.col("in_batch") + F.coalesce("seen", F.lit(0))
         updates = numbered.join(earlier, "msg_key", "left").select(
             *rows.columns, so_far.cast("string").alias("msg_value")
@@ -81,9 +81,8 @@ def publish_count_changelog(records: DataFrame, output: Topic, run: StreamRun) -
             .groupBy("msg_key")
             .agg(F.sum("seen").alias("seen"))
         )
-        run_together(
-            spark, [partial(output.publish, updates, batch), partial(state.save, totals, batch.number)]
-        )
+        publish = partial(output.publish, updates, batch)
+        run_together(spark, [publish, partial(state.save, totals, batch.number)])
 
     keyed = _keyed(records).select("partition_id", "msg_offset", "record_time", "msg_key")
     return run.for_each_batch(keyed, count)
@@ -131,10 +130,8 @@ def count_with_grace(
         clocks = state.before(batch.number)
         ticks = rows.select("partition_id", time.alias("clock")).unionByName(clocks)
         advanced = ticks.groupBy("partition_id").agg(F.max("clock").alias("clock"))
-        run_together(
-            spark,
-            [partial(send_counts, rows, clocks, batch), partial(state.save, advanced, batch.number)],
-        )
+        send = partial(send_counts, rows, clocks, batch)
+        run_together(spark, [send, partial(state.save, advanced, batch.number)])
 
     keyed = _keyed(records).select("partition_id", "msg_offset", "record_time", "msg_key")
     return run.for_each_batch(keyed, count)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. A replay has the same ``number`` and ``label``; another query's label differs."""
+    """A micro-batch. Its ``label`` is the same on a replay, and is used by no other query."""
 
     number: int
     label: str

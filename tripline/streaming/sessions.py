@@ -44,7 +44,7 @@ def keep_sessions(
     spark, bursts = events.sparkSession, as_bursts(events, keys, time)
     state = CarriedState(spark, f"{run.checkpoint}/sessions", bursts.schema)
     schema = layout(**types_of(bursts.schema), closed_by=TEXT)
-    table = ParquetTable(spark, path, schema, {"closed_by": F.col("closed_by")})
+    table = ParquetTable.by_column(spark, path, schema, "closed_by")
 
     def watermark(sessions: DataFrame) -> Column:
         # The session with the newest event is always open, so the state carries the clock too.
@@ -60,6 +60,6 @@ def keep_sessions(
             live = rows.where(in_time).unionByName(earlier.where(is_open(earlier)))
             sessions = state.save(merge_bursts(live, keys, gap), batch.number)
         closed_by = F.when(is_open(sessions), STILL_OPEN).otherwise(batch.label)
-        table.replace_partitions(sessions.withColumn("closed_by", closed_by), clustered=True)
+        table.replace_partitions(sessions.withColumn("closed_by", closed_by))
 
     return LiveTable(run.for_each_batch(bursts, merge), table)

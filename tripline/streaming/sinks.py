@@ -59,12 +59,7 @@ class LiveTable:
 
 def upsert_into(table: ParquetTable, keys: Sequence[str]) -> BatchHandler:
     """A handler for update mode that keeps the latest row of each key in a table."""
-
-    def upsert(rows: DataFrame, _: Batch) -> None:
-        with cached(rows) as updates:
-            table.merge(updates, keys)
-
-    return upsert
+    return lambda rows, _: table.merge(rows, keys)
 
 
 def append_to_database(database: Database, table: str) -> BatchHandler:
@@ -76,11 +71,10 @@ def append_to_database(database: Database, table: str) -> BatchHandler:
     keys = ["partition_id", "msg_offset"]
 
     def append(rows: DataFrame, _: Batch) -> None:
-        database.write(rows.limit(0), table, mode="append")
+        database.append(rows.limit(0), table)
         with cached(rows) as records:
             low, high = records.agg(F.min("msg_offset"), F.max("msg_offset")).first()
             arrived = database.read(table).where(F.col("msg_offset").between(low, high))
-            new = records.join(arrived.select(*keys), keys, "left_anti")
-            database.write(new, table, mode="append")
+            database.append(records.join(arrived.select(*keys), keys, "left_anti"), table)
 
     return append

@@ -1,7 +1,7 @@
 """State that a batch handler carries from one micro-batch to the next, as a table.
 
 Spark's state store gives each key to one task. Where a single key can hold much of the traffic,
-the handlers in this package work on whole batches with the operators of ``operators.scans`` and
+the handlers in this package work on whole batches with the operators of ``operators.running`` and
 keep their state here instead.
 """
 
@@ -22,8 +22,11 @@ _MARKER = "_after_batch_"
 
 @dataclass(frozen=True)
 class CarriedState:
-    """Two folders that take turns. A batch reads one and overwrites the other, so the state that it
-    started from is still there if it has to be replayed."""
+    """Two folders that take turns.
+
+    A batch reads one and overwrites the other, so the state that it started from is still there if
+    it has to be replayed.
+    """
 
     spark: SparkSession
     path: str

@@ -7,9 +7,9 @@ and may have a map of ``headers``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,17 +85,17 @@ class FolderTopic:
             "record_time": time_literal(datetime.now(UTC)),
         }
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
+        records = messages.withColumns({"topic": F.lit(self.name), **missing})
         log = self._log(messages.schema["msg_value"].dataType)
-        log.append(messages.withColumns({"topic": F.lit(self.name), **missing}).to(log.schema), label)
+        log.append(records.to(log.schema), label)
 
     def _log(self, payload: DataType) -> AppendTable:
         return AppendTable(self.spark, self.path, _records_of(payload))
 
     def _after_first_start(self, records: DataFrame, run: StreamRun) -> DataFrame:
         """Skip what the log held when the job first started; restarts keep to that point."""
-        ends = AppendTable(
-            self.spark, f"{run.checkpoint}/start-{self.name}", layout(partition_id=WHOLE, _end=WHOLE)
-        )
+        path = f"{run.checkpoint}/start-{self.name}"
+        ends = AppendTable(self.spark, path, layout(partition_id=WHOLE, _end=WHOLE))
         now = self.read().groupBy("partition_id").agg(F.max("msg_offset").alias("_end"))
         ends.append(now, "offsets")
         marked = records.join(ends.read(), "partition_id", "left")

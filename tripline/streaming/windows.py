@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import epoch_millis, micros, to_instant, to_wall_clock, window_start
 from tripline.operators.joins import interval_join
-from tripline.operators.scans import offset_block, with_earlier_max
+from tripline.operators.running import offset_block, with_earlier_max
 from tripline.operators.shaping import with_computed_once
 
 
@@ -63,24 +63,25 @@ def stream_interval_join(
     tolerance: timedelta,
     record_window: timedelta,
     grace: timedelta,
+    salts: int,
 ) -> DataFrame:
-    """Pairs from two streams whose event times are less than ``tolerance`` apart and whose
-    ``record_time`` values are at most ``record_window`` apart.
+    """An ``interval_join`` of records that were also sent at most ``record_window`` apart.
 
-    A record waits for partners until the record window and the grace period have passed.
+    A record waits for partners until the record window and the grace period have passed. The number
+    of ``salts`` must stay the same for as long as the checkpoint is in use.
     """
     left = with_watermark(left, "record_time", grace, "_left_sent").drop("record_time")
     right = with_watermark(right, "record_time", grace, "_right_sent").drop("record_time")
     sent, reach = F.col("_left_sent"), F.lit(record_window)
     together = F.col("_right_sent").between(sent - reach, sent + reach)
-    pairs = interval_join(left, right, on & together, *event_times, tolerance)
+    pairs = interval_join(left, right, on & together, event_times, tolerance, salts)
     return pairs.drop("_left_sent", "_right_sent")
 
 
 def with_stream_time(records: DataFrame, time: str) -> DataFrame:
     """Add ``stream_time``: the newest ``time`` at lower offsets of the record's partition."""
-    block = offset_block(F.col("msg_offset"))
-    return with_earlier_max(records, ["partition_id"], ["msg_offset"], block, stream_time=F.col(time))
+    newest, block = {"stream_time": F.col(time)}, offset_block("msg_offset")
+    return with_earlier_max(records, ["partition_id"], ["msg_offset"], newest, block)
 
 
 def window_has_closed(time: Column, now: Column, length: timedelta, grace: timedelta) -> Column:
