@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, evaluate, settings
+from tests.support import at, evaluate
 from tripline.functions.parsing import parse_epoch_millis, parse_number, parse_time, parse_whole
+from tripline.session import settings
 
 # Made-up faulty fields, several of which Spark's own casts would accept.
 NOT_NUMBERS = [None, "", " ", ".", "+", "1e", "1 2", "1,5", "NaN", "inf", "1d", "0x1", "٣", "1\n"]

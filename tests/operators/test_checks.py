@@ -47,9 +47,9 @@ def test_row_tests_share_one_scan(tables):
     assert final_plan(checks.check_report(row_checks, tables)).count("Scan") == 1
 
 
-def test_require_names_what_failed(tables):
+def test_the_error_names_what_failed(tables):
     with pytest.raises(checks.ChecksFailed) as failure:
-        checks.require(list(EXPECTED)[:2], tables)
+        checks.run_checks(list(EXPECTED)[:2], tables)
     assert failure.value.failures == {"filled_code": 1}
 
 

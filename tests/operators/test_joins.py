@@ -3,8 +3,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame
 from tripline.operators.joins import enrich, interval_join, side_by_side, with_nearby_events
+from tripline.session import settings
 
 TOLERANCE = timedelta(minutes=11)
 

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, final_plan, frame, settings
+from tests.support import assert_same_rows, bag, final_plan, frame
 from tripline.operators.ranking import deduplicate, top_k, with_percentile, with_ranks
+from tripline.session import settings
 
 
 @pytest.fixture

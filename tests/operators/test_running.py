@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings
+from tests.support import bag, frame
 from tripline.operators.running import (
     with_earlier_max,
     with_earlier_sum,
     with_neighbours,
     with_row_number,
 )
+from tripline.session import settings
 
 
 @pytest.fixture(autouse=True)

@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import bag, frame, settings
+from tests.support import bag, frame
 from tripline.operators import user_code
+from tripline.session import settings
 
 
 @pytest.mark.parametrize("keys_held", [3, 1000])

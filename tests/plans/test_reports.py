@@ -11,7 +11,7 @@ from tests.support import bag, data_folder, final_plan
 from tripline.plans.reports import demand, distributions, leaders
 
 
-def test_route_estimates_are_close_and_count_a_route_once(spark, tmp_path):
+def test_route_estimates_are_close_and_ignore_order_and_repeats(spark, tmp_path):
     rng = random.Random(1)
     routes = {
         month: [(rng.randrange(200), rng.randrange(200)) for _ in range(20_000)]
@@ -22,14 +22,20 @@ def test_route_estimates_are_close_and_count_a_route_once(spark, tmp_path):
         for month, driven in routes.items()
         for start, end in driven
     ]
-    folder = data_folder(tmp_path, green_trips=[*trips, trip(dolocationid=None)])
+    trips.append(trip(dolocationid=None))
+    folder = data_folder(tmp_path, green_trips=trips, yellow_trips=trips[::-1] * 2)
     routes |= {None: routes["2020-01"] + routes["2020-02"], "2020-03": []}
 
     rows = demand.approx_distinct_routes(spark, folder).collect()
-    assert {row.file_month: (row.trips, row.routes) for row in rows} == {
+    green, yellow = (
+        {row.file_month: (row.trips, row.routes) for row in rows if row.source_name == service}
+        for service in ("green", "yellow")
+    )
+    assert green == {
         month: (len(driven), pytest.approx(len(set(driven)), rel=0.03))
         for month, driven in routes.items()
     }
+    assert yellow == {month: (2 * count, estimate) for month, (count, estimate) in green.items()}
 
 
 def test_estimated_percentiles_are_totals_of_nearly_the_right_rank(spark, tmp_path):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import after
-from tests.support import settings, write_parquet
+from tests.support import write_parquet
 from tripline.schemas import MESSAGES
 from tripline.streaming.runs import StreamRun
 from tripline.streaming.topics import FolderTopic
@@ -42,12 +42,6 @@ class CrashingRun(StreamRun):
         return super().for_each_batch(stream, handle_and_crash, mode)
 
 
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path / "first")
@@ -70,7 +64,7 @@ def target(tmp_path):
 
 @pytest.fixture
 def run(tmp_path):
-    return StreamRun(str(tmp_path / "checkpoint"))
+    return StreamRun(str(tmp_path / "checkpoint"), partitions=2)
 
 
 @pytest.fixture
@@ -79,7 +73,7 @@ def crash_and_resume(run):
 
     def twice(start):
         with pytest.raises(Exception, match="simulated crash"):
-            start(CrashingRun(run.checkpoint)).awaitTermination()
+            start(CrashingRun(**vars(run))).awaitTermination()
         start(run).awaitTermination()
 
     return twice

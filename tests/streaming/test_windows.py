@@ -28,7 +28,7 @@ def test_append_mode_sends_a_window_when_it_closes(spark, feed, target, run):
     feed.send(ride(7), ride(12), ride(24))
     rides, trips = decode_rides(feed.topic.stream(run)), F.count("*").alias("trips")
     counts = windowed(rides, "pickup_datetime", TEN_SECONDS, [], [trips], lateness=TEN_SECONDS / 2)
-    wait_for(run.writer(counts).start(target))
+    wait_for(run.to_parquet(counts, target))
     assert spark.read.parquet(target).collect() == [(after(0), after(10), 1)]
 
 

@@ -21,11 +21,9 @@ def to_decimal(column: str, decimal: DecimalType = DecimalType(38, 3)) -> Column
     """
     value, target = f"`{column}`", decimal.simpleString()
     thousandths = f"rint({value} * 1000)"
-    return F.expr(
-        f"""CASE WHEN abs({value}) < 1e10 AND {thousandths} / 1000 = {value}
-            THEN try_cast(CAST(bigint({thousandths}) AS DECIMAL(14, 0)) * 0.001BD AS {target})
-            ELSE try_cast({value} AS {target}) END"""
-    )
+    is_plain = f"abs({value}) < 1e10 AND {thousandths} / 1000 = {value}"
+    scaled = f"CAST(bigint({thousandths}) AS DECIMAL(14, 0)) * 0.001BD"
+    return F.expr(f"if({is_plain}, try_cast({scaled} AS {target}), try_cast({value} AS {target}))")
 
 
 def money_sum(column: str) -> Column:

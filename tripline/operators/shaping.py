@@ -68,17 +68,22 @@ def split_fields(rows: DataFrame, text: str, separator: str, names: Sequence[str
     return rows.withColumn("_fields", fields).selectExpr("*", *picks).drop("_fields")
 
 
+def cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give columns the type that the schema declares for them; a misfit value becomes null."""
+    given = {name.lower(): data_type for name, data_type in rows.dtypes}
+    casts = {}
+    for field in schema:
+        source = given.get(field.name.lower())
+        if source == "double" and isinstance(field.dataType, DecimalType):
+            casts[field.name] = to_decimal(field.name, field.dataType)
+        elif source not in (None, field.dataType.simpleString()):
+            casts[field.name] = F.col(field.name).try_cast(field.dataType)
+    return rows.withColumns(casts) if casts else rows
+
+
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in their declared types; a value that does not fit becomes null."""
-    doubles = {name for name, data_type in rows.dtypes if data_type == "double"}
-    amounts = {
-        field.name: to_decimal(field.name, field.dataType)
-        for field in schema
-        if field.name in doubles and isinstance(field.dataType, DecimalType)
-    }
-    return rows.withColumns(amounts).selectExpr(
-        *(f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    )
+    """Only the declared columns, in their declared order and types."""
+    return cast_columns(rows, schema).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def conform(

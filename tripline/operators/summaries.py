@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**14 registers keep the standard error of a distinct count below 1%, in 8 KB per group.
+# A sketch keeps the 2**14 smallest hashes, in 128 KB. Beyond them its standard error is below 1%.
 SKETCH_BITS = 14
 
 
@@ -55,19 +55,20 @@ def pivot_counts(
 def approx_distinct_rollup(
     rows: DataFrame, keys: Sequence[str], part: str, item: Column
 ) -> DataFrame:
-    """Per key and ``part``, and per key with a null ``part``: the exact number of non-null
-    ``items`` and an estimate of the ``distinct_items``.
+    """Per key and part, the number of non-null ``items`` and an estimate of ``distinct_items``.
 
-    Each row enters one sketch; the overall figure is a union of sketches, not a second pass.
+    A further row with a null part covers each key as a whole. It comes from a union of sketches,
+    not a second pass. The estimate depends only on the set of items, not on order or repeats.
     """
     sketches = rows.groupBy(*keys, part).agg(
-        F.count(item).alias("items"), F.hll_sketch_agg(item, SKETCH_BITS).alias("_sketch")
+        F.count(item).alias("items"), F.theta_sketch_agg(item, SKETCH_BITS).alias("_sketch")
     )
+    union = F.theta_union_agg("_sketch", SKETCH_BITS)
     return (
         sketches.withColumn(part, F.explode(F.array(F.col(part), F.lit(None))))
         .groupBy(*keys, part)
         .agg(
             F.sum("items").alias("items"),
-            F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("distinct_items"),
+            F.theta_sketch_estimate(union).alias("distinct_items"),
         )
     )

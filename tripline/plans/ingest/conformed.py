@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import in_range, time_literal
-from tripline.operators.checks import AggregateHolds, InRange, NotNull, Unique, require
+from tripline.operators.checks import AggregateHolds, InRange, NotNull, Unique, run_checks
 from tripline.operators.joins import enrich
 from tripline.operators.ranking import deduplicate
 from tripline.operators.shaping import cast_to, conform, union_all
@@ -98,13 +98,19 @@ def ingest_conformed(
 
 
 def build_daily_payments(
-    services: Mapping[str, str], payments: DataFrame, folder: str, start: date, end: date
+    services: Mapping[str, str],
+    payments: DataFrame,
+    folder: str,
+    start: date,
+    end: date,
+    stop_on_failure: bool = True,
 ) -> DataFrame:
     """Ingest, deduplicate and report the trips picked up from ``start`` up to before ``end``.
 
     ``services`` maps each service to the path or pattern of its Parquet files. They are all read,
     since a trip may be delivered months late. Rows that agree in ``SAME_TRIP`` count once, so
-    ingesting files again does not change the report. A failed check stops the steps after it.
+    ingesting files again does not change the report. A failed data test is logged, and with
+    ``stop_on_failure`` it stops the steps after it.
     """
     spark = payments.sparkSession
     raw = raw_trip_table(spark, f"{folder}/raw_trips")
@@ -114,7 +120,7 @@ def build_daily_payments(
 
     def load_lookup() -> DataFrame:
         lookup = store(cast_to(payments, PAYMENT_TYPES), f"{folder}/payment_types")
-        require(LOOKUP_CHECKS, {"payments": lookup})
+        run_checks(LOOKUP_CHECKS, {"payments": lookup}, stop_on_failure)
         return lookup
 
     _, lookup = run_together(spark, [ingest, load_lookup])
@@ -124,7 +130,7 @@ def build_daily_payments(
     trips = deduplicate(raw.read(wanted), SAME_TRIP, preference)
     named = enrich(trips, lookup, "payment_type", "payment_type", {"payment_name": "description"})
     staging = store(named.drop("extracted_at"), f"{folder}/staged_trips")
-    require(STAGING_CHECKS, {"staging": staging})
+    run_checks(STAGING_CHECKS, {"staging": staging}, stop_on_failure)
 
     days = staging.groupBy(
         F.col("pickup_datetime").cast("date").alias("trip_date"),
@@ -136,7 +142,7 @@ def build_daily_payments(
         F.avg("fare_amount").alias("avg_fare"),
     )
     report = store(days, f"{folder}/daily_payments")
-    require(REPORT_CHECKS, {"report": report})
+    run_checks(REPORT_CHECKS, {"report": report}, stop_on_failure)
     return report
 
 
@@ -148,4 +154,5 @@ def daily_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "daily-payments"),
         date(2019, 1, 1),
         date(2021, 1, 1),
+        stop_on_failure=False,
     )

@@ -72,11 +72,13 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
 
 def _with_named_fields(lines: DataFrame, file_facts: DataFrame) -> DataFrame:
     """Add the text of each of the ``WIDEST_TRIPS``, by the ``positions`` of the line's file."""
-    picks = [
-        f"get(fields, positions[{at}] - 1) AS {name}" for at, name in enumerate(WIDEST_TRIPS.names)
-    ]
-    located = lines.join(file_facts, "file_name", "left")
-    return located.withColumn("fields", F.split("line_text", ",")).selectExpr("*", *picks)
+    picks = [f"aligned[{at}] AS {name}" for at, name in enumerate(WIDEST_TRIPS.names)]
+    return (
+        lines.join(file_facts, "file_name", "left")
+        .withColumn("fields", F.split("line_text", ","))
+        .withColumn("aligned", F.transform("positions", lambda at: F.get("fields", at - 1)))
+        .selectExpr("*", *picks)
+    )
 
 
 def _layout_text(positions: Column) -> Column:

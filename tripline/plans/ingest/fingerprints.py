@@ -18,7 +18,7 @@ from tripline.functions.keys import row_fingerprint
 from tripline.functions.numbers import money_sum
 from tripline.functions.times import month_start
 from tripline.operators.merges import unseen_rows
-from tripline.operators.shaping import cast_to, union_all, value_spine
+from tripline.operators.shaping import union_all, value_spine
 from tripline.schemas import (
     DROPOFF_TIME,
     METERED_TRIPS,
@@ -73,7 +73,7 @@ def _merge_files(
     if not pending:
         return
     rows = read_months(spark, landing, pending, schema, scan)
-    rows = rows.withColumn(ROW_ID, row_fingerprint(schema, identity))
+    rows = rows.select(row_fingerprint(schema, identity).alias(ROW_ID), "*")
 
     # A fingerprint starts with the first time that its row has, so a stored twin lies either in
     # that time's partition or among the rows without a pickup time.
@@ -82,7 +82,7 @@ def _merge_files(
     stored = table.read_around(rows.select(F.explode(twin_times).alias(pickup)))
 
     month_number = F.replace(month_of_file("filename"), F.lit("-")).cast("int")
-    table.append(cast_to(unseen_rows(rows, stored, ROW_ID, month_number), table.schema))
+    table.append(unseen_rows(rows, stored, ROW_ID, month_number))
     files.touch(spark, *(f"{markers}/{deliveries[file]}" for file in pending))
 
 

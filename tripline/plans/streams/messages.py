@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.parsing import parse_epoch_millis, parse_time
 from tripline.schemas import GREEN_TRIPS, NUMBER, TEXT, TIME, WHOLE, layout
-from tripline.session import scratch_folder
+from tripline.session import runs_in_one_process, scratch_folder
 from tripline.sources.dataset import table_path
 from tripline.streaming.codecs import MessageSchema, decode_json
 from tripline.streaming.runs import StreamRun
@@ -86,4 +86,6 @@ def recorded_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic
 def backlog_run(spark: SparkSession, label: str) -> tuple[str, StreamRun]:
     """A new output folder, and a run that works off everything recorded so far and stops."""
     folder = scratch_folder(spark, label)
-    return folder, StreamRun(f"{folder}/checkpoint")
+    # Every state partition commits files of its own, so one machine is best served by one per core.
+    partitions = spark.sparkContext.defaultParallelism if runs_in_one_process(spark) else None
+    return folder, StreamRun(f"{folder}/checkpoint", partitions=partitions)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.text import map_codes
-from tripline.operators.checks import NotNull, Unique, require
+from tripline.operators.checks import NotNull, Unique, run_checks
 from tripline.operators.history import split_off_latest, track_changes
 from tripline.operators.shaping import cast_to, union_all
 from tripline.plans.warehouse.staging import stage_trips
@@ -55,7 +55,7 @@ def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     services = read_services(spark, data_dir, "green", "yellow")
     trips = union_all(stage_trips(raw, service) for service, raw in services.items())
     vendors = store(vendors_of(trips), scratch_folder(spark, "vendors"))
-    require(VENDOR_CHECKS, {"vendors": vendors})
+    run_checks(VENDOR_CHECKS, {"vendors": vendors})
     return vendors
 
 

@@ -82,12 +82,17 @@ def distinct_trips(staged: DataFrame) -> DataFrame:
     return deduplicate(trips, TRIP_KEY, [*order, *map(F.asc_nulls_last, rest)])
 
 
+def with_zone(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
+    """Add the borough and zone of one ``end`` of each trip, ``pickup`` or ``dropoff``."""
+    names = {f"{end}_borough": "borough", f"{end}_zone": "zone"}
+    return enrich(trips, zones, f"{end}_location_id", "location_id", names)
+
+
 def trip_fact(staged: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
     """The fact rows of staged trips. Duplicates go first, before keys and lookups are added."""
     trips = distinct_trips(staged)
     for end in ("pickup", "dropoff"):
-        names = {f"{end}_borough": "borough", f"{end}_zone": "zone"}
-        trips = enrich(trips, zones, f"{end}_location_id", "location_id", names)
+        trips = with_zone(trips, zones, end)
     names = {"payment_type_description": "description"}
     return enrich(trips, payments, "payment_type", "payment_type", names).withColumns(
         {

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import month_start
 from tripline.plans.warehouse.dimensions import zones_of
-from tripline.plans.warehouse.fact import WarehouseInputs, trip_fact
+from tripline.plans.warehouse.fact import distinct_trips, with_zone
 from tripline.plans.warehouse.staging import stage_metered_trips
 from tripline.session import scratch_folder
+from tripline.sources.dataset import read_table
 from tripline.sources.tables import store
 
 REPORT_KEY = ("pickup_zone", "revenue_month", "service_type")
@@ -61,7 +62,8 @@ def roll_up_to_years(monthly: DataFrame) -> DataFrame:
 
 def yearly_zone_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly zone revenue, then rank zones by year from that table alone."""
-    raw = WarehouseInputs.read(spark, data_dir)
-    fact = trip_fact(stage_metered_trips(raw.green, raw.yellow), zones_of(raw.zones), raw.payments)
-    monthly = store(revenue_by_zone_and_month(fact), scratch_folder(spark, "monthly-zone-revenue"))
+    names = ("green_trips", "yellow_trips", "taxi_zones")
+    green, yellow, zones = (read_table(spark, data_dir, name) for name in names)
+    trips = with_zone(distinct_trips(stage_metered_trips(green, yellow)), zones_of(zones), "pickup")
+    monthly = store(revenue_by_zone_and_month(trips), scratch_folder(spark, "monthly-zone-revenue"))
     return roll_up_to_years(monthly)

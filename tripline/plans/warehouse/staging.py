@@ -15,7 +15,7 @@ from tripline.operators.checks import (
     Holds,
     NotNull,
     check_report,
-    failures_in,
+    run_checks,
 )
 from tripline.operators.shaping import cast_to, union_all
 from tripline.schemas import MONEY, TEXT, TIME, WHOLE, layout
@@ -118,7 +118,7 @@ def stage_for_hire_trips(raw: DataFrame, development: bool = False) -> DataFrame
     trips = _standardize(raw, "fhv", "dispatching_base_num", development)
     staged = cast_to(trips, STAGED_FOR_HIRE_TRIPS)
     staged.createOrReplaceTempView("staged_fhv_trips")
-    failures_in(check_report([HAS_FOR_HIRE_PICKUP], {"fhv": staged}))
+    run_checks([HAS_FOR_HIRE_PICKUP], {"fhv": staged}, stop_on_failure=False)
     return staged
 
 

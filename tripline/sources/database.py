@@ -22,12 +22,11 @@ LOAD_ATTEMPTS = 3
 # connection an equal share, however the values in the table are skewed.
 SLICE_COLUMN, SLICES = "read_slice", 1024
 
-# Derby's defaults suit small transactions. These halve the time of a bulk load.
+# Parallel inserts into one Derby table slow each other down. With table locks they take turns.
 _DERBY_BULK_SETTINGS = {
-    "derby.storage.pageSize": 32 * 1024,
-    "derby.storage.logBufferSize": 1024 * 1024,
-    "derby.storage.logSwitchInterval": 16 * 1024 * 1024,
-    "derby.storage.checkpointInterval": 128 * 1024 * 1024,
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.logBufferSize": "1048576",
 }
 
 
@@ -48,7 +47,8 @@ class Database:
         """
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
-            self._write(rows, table, "overwrite", batch_size)
+            # Without the shuffle, all work upstream would run in as few tasks as the load itself.
+            self._write(rows.repartition(self.connections), table, "overwrite", batch_size)
             if (stored := self.count(table)) == expected:
                 return stored
             log.warning("%s holds %d rows instead of %d", table, stored, expected)
@@ -91,6 +91,21 @@ class Database:
         }
 
 
+def _boot_derby(spark: SparkSession, home: str) -> str:
+    """Open an embedded database and return its URL. Its settings reach no other in this JVM."""
+    url, system = f"jdbc:derby:{home};create=true", spark._jvm.java.lang.System
+    settings = {**_DERBY_BULK_SETTINGS, "derby.stream.error.file": f"{home}.log"}
+    unset = [name for name in settings if system.getProperty(name) is None]
+    try:
+        for name in unset:
+            system.setProperty(name, settings[name])
+        spark._jvm.java.sql.DriverManager.getConnection(url).close()
+    finally:
+        for name in unset:
+            system.clearProperty(name)
+    return url
+
+
 def session_database(spark: SparkSession) -> Database:
     """The database that ``spark.tripline.database.url`` names.
 
@@ -104,7 +119,4 @@ def session_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     home = f"{folder.path}/database-{spark.sparkContext.applicationId}"
     log.info("%s is not set; using an embedded database in %s", URL_SETTING, home)
-    settings = spark._jvm.java.lang.System.getProperties()
-    for name, value in {**_DERBY_BULK_SETTINGS, "derby.stream.error.file": f"{home}.log"}.items():
-        settings.putIfAbsent(name, str(value))
-    return Database(spark, f"jdbc:derby:{home};create=true", connections=4)
+    return Database(spark, _boot_derby(spark, home), connections=4)

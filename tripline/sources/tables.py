@@ -20,11 +20,14 @@ from pyspark.sql.types import StructType
 
 from tripline.functions.times import month_start
 from tripline.operators.merges import delete_insert
-from tripline.operators.shaping import empty_frame, enforce_schema
+from tripline.operators.shaping import cast_columns, empty_frame, enforce_schema
 from tripline.schemas import layout, types_of
-from tripline.session import cached, run_together
+from tripline.session import cached, estimated_bytes, run_together
 from tripline.sources import files
 
+# Below this size per core, Spark merges the partitions of a shuffle into fewer tasks than cores.
+_COALESCED_BYTES = 1024 * 1024
+
 
 def store(rows: DataFrame, path: str, file_count: int | None = None) -> DataFrame:
     """Replace an unpartitioned table, optionally as so many even files, and return it as stored."""
@@ -82,9 +85,17 @@ def _widened(schema: StructType, rows: DataFrame) -> StructType:
     return layout(**types_of(schema) | types_of(rows.schema))
 
 
+def _gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < cores * _COALESCED_BYTES:
+        # Opening the files costs more than filling them, so every core should take some.
+        return rows.repartition(cores, *columns)
+    return rows.hint("rebalance", *columns)
+
+
 @dataclasses.dataclass(frozen=True, eq=False)
 class ParquetTable:
-    """A partitioned table with a declared schema. A missing table reads as empty.
+    """A partitioned table whose rows get its declared types. A missing table reads as empty.
 
     ``partition_by`` maps each partition column to its value, an expression on the declared columns.
     With ``rebalance``, a write first gathers each partition into few files, splitting one that is
@@ -231,7 +242,8 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.withColumns(dict(self.partition_by))
         if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = _gathered_by(rows, list(self.partition_by))
+        rows = cast_columns(rows, self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format("parquet").option("path", self.path)

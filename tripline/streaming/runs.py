@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -9,6 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripline.session import settings
+
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -28,11 +33,13 @@ class StreamRun:
     ``checkpoint`` holds its progress and state: the same folder resumes, a new one starts over.
     ``every`` is the trigger interval, such as ``"5 seconds"``; without it the job works off what is
     there and stops. A new job begins at ``start``: ``"earliest"``, ``"latest"`` or a record time.
+    It keeps its state in so many ``partitions`` for good; by default, the session's number.
     """
 
     checkpoint: str
     every: str | None = None
     start: str | datetime = "earliest"
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.start, datetime) and self.start not in ("earliest", "latest"):
@@ -42,11 +49,9 @@ class StreamRun:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
-        """A writer with this run's checkpoint and trigger, for any of Spark's sinks."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.checkpoint}/query")
+    def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """Start a query that appends to a table through Spark's own exactly-once file sink."""
+        return self._start(stream, stream.writeStream.format("parquet").option("path", path))
 
     def for_each_batch(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
@@ -57,7 +62,15 @@ class StreamRun:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, Batch(number, f"{query_id[:8]}-{number:010d}"))
 
-        return self.writer(stream, mode).foreachBatch(process).start()
+        return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(process))
+
+    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query")
+        # A query takes its own copy of the session's settings as it starts.
+        own = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        with _STARTING, settings(stream.sparkSession, own):
+            return writer.start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
