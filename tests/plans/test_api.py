@@ -7,7 +7,7 @@ from tests.builders import NOON, after, api_ride
 from tests.support import bag, frame
 from tripline.plans.api.loading import load_resources
 from tripline.plans.api.products import reduce_products
-from tripline.plans.api.rides import append_new_rides, load_rides
+from tripline.plans.api.rides import append_new_rides, load_rides, pull_rides
 from tripline.schemas import API_PAGES
 
 
@@ -29,6 +29,13 @@ def test_unreadable_pages_are_kept_and_end_nothing(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/unreadable_pages").first().page_no == 1
 
 
+def test_rides_are_pulled_from_numbered_urls(spark, tmp_path):
+    for page_no, records in enumerate([[api_ride()] * 2, [], [api_ride()]], 1):
+        (tmp_path / f"{page_no}.json").write_text(json.dumps(records))
+    rides = pull_rides(spark, tmp_path.as_uri() + "/{page}.json", f"{tmp_path}/out", max_page=3)
+    assert bag(rides.select("page_no", "record_index")) == bag([(1, 0), (1, 1)])
+
+
 def test_resources_are_appended_or_replaced(spark, tmp_path, caplog):
     def load(record, load_id, mode):
         pages = pages_of(spark, "stops", [record], load_id=load_id)

@@ -7,6 +7,7 @@ from tests.builders import HEADER, NOON, after, trip, trip_line
 from tests.support import bag, files_below, write_parquet
 from tripline.plans.ingest import fingerprints
 from tripline.schemas import YELLOW_TRIPS
+from tripline.session import shared_folder
 from tripline.sources import files
 
 MONTHS = {
@@ -51,6 +52,13 @@ def test_month_by_month_equals_one_backfill_and_a_rerun_writes_nothing(spark, pl
     assert files_below(places[1]) == written
 
 
+def test_a_merge_leaves_no_staging_data(spark, places):
+    before = files.list_folder(spark, shared_folder(spark))
+    backfill(spark, places)
+    assert files.list_folder(spark, shared_folder(spark)) == before
+    assert [entry.name for entry in files.list_folder(spark, places[1])] == ["yellow_trips"]
+
+
 def test_a_crash_after_the_write_doubles_no_row(spark, places, monkeypatch):
     monkeypatch.setattr(files, "touch", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):

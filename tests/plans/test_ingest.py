@@ -82,6 +82,20 @@ def test_audited_ingest_judges_files_apart_and_can_be_redone_and_undone(
     assert loaded() == bag(strict)
 
 
+def test_an_unreadable_upload_stops_no_other(spark, tmp_path, landing, target):
+    for name in ("sound.csv.gz", "cut off.csv.gz"):
+        upload(landing / name, *(trip_line(vendorid=str(number)) for number in range(100)))
+    (landing / "cut off.csv.gz").write_bytes((landing / "cut off.csv.gz").read_bytes()[:-20])
+    folders = [str(tmp_path / name) for name in ("audit", "archive", "errors")]
+
+    verdicts = audited.ingest_with_audit(spark, str(landing), target, *folders)
+    assert bag(verdicts.select("source_file", "outcome", "rows_loaded")) == bag(
+        [("sound.csv.gz", "strict", 100), ("cut off.csv.gz", "unreadable", 0)]
+    )
+    assert audited.lineage_table(spark, target).read().count() == 100
+    assert names_in(tmp_path / "errors") == ["cut off.csv.gz"]
+
+
 def test_conversion_skips_finished_months_and_redoes_the_others(spark, tmp_path, landing, target):
     upload(landing / "trips_2020-01.csv.gz", *[trip_line()] * 8)
     upload(landing / "trips_2020-02.csv", trip_line(), "cut")
@@ -154,16 +168,16 @@ def test_each_layout_is_converted_with_its_own_columns_and_types(spark, landing,
     ]
 
 
-def test_replacing_a_range_starts_from_nothing_and_bears_a_rerun(spark, target):
-    def replace(trips, start, end):
-        batch = frame(spark, YELLOW_TRIPS, trips)
+def test_replacing_a_range_starts_from_nothing_keeps_columns_and_bears_a_rerun(spark, target):
+    def replace(trips, start, end, without=()):
+        batch = frame(spark, YELLOW_TRIPS, trips).drop(*without)
         maintenance.replace_time_range(batch, target, "tpep_pickup_datetime", start, end)
 
     replace([trip(after(seconds)) for seconds in range(4)], after(0), after(3))
     for _ in range(2):
-        replace([trip(after(1), vendorid=2)], after(1), after(2))
+        replace([trip(after(1))], after(1), after(2), without=["vendorid"])
     stored = spark.read.parquet(target).select("tpep_pickup_datetime", "vendorid")
-    assert bag(stored) == bag([(after(0), 1), (after(1), 2), (after(2), 1)])
+    assert bag(stored) == bag([(after(0), 1), (after(1), None), (after(2), 1)])
 
 
 def test_clustered_files_are_ordered_and_a_question_reads_only_its_days(spark, target):

@@ -81,6 +81,7 @@ JOBS: tuple[Job, ...] = (
     invoices.export_revenue,
     loading.load_resources,
     rides.load_rides,
+    rides.pull_rides,
     rides.append_new_rides,
     products.reduce_products,
     transit.load_forecasts,

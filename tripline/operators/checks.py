@@ -177,15 +177,15 @@ def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
 
 
 def failures_in(report: DataFrame) -> dict[str, int]:
-    """The failed tests of a ``check_report`` with their counts; each is also logged."""
-    failures = {row.test_name: row.failures for row in report.collect() if row.failures}
-    for name, count in failures.items():
-        log.warning("data test %s failed on %d rows", name, count)
-    return failures
+    """Log a ``check_report``, and return its failed tests with their counts."""
+    counts = {row.test_name: row.failures for row in report.collect()}
+    for name, count in counts.items():
+        log.log(logging.WARNING if count else logging.INFO, "%s: %d failures", name, count)
+    return {name: count for name, count in counts.items() if count}
 
 
 def run_checks(checks: Sequence[Check], tables: Tables, stop_on_failure: bool = True) -> None:
-    """Run the tests and log those that fail; with ``stop_on_failure``, raise ``ChecksFailed``."""
+    """Run and log the tests. With ``stop_on_failure``, a failure raises ``ChecksFailed``."""
     failures = failures_in(check_report(checks, tables))
     if failures and stop_on_failure:
         raise ChecksFailed(failures)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import join_null_safe
-from tripline.session import materialized
+from tripline.session import cached
+
+log = logging.getLogger(__name__)
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,23 +28,28 @@ def delete_insert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return without_keys_of(stored, batch, keys).unionByName(batch, allowMissingColumns=True)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, delivery: Column) -> DataFrame:
+@contextmanager
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, key: str, delivery: Column
+) -> Iterator[DataFrame]:
     """What insert-only merges of the batch's deliveries, one after another, would add to a table.
 
     That is, for each key that is not stored, all rows of the earliest delivery that holds it.
     ``delivery`` is a positive number that puts the deliveries in order.
 
-    Only keys are shuffled. Those seen in more than one place are usually few, and the rows of the
-    batch are then filtered where they lie.
+    Only keys are shuffled. Those seen in more than one place are counted, and held for the length
+    of the block. If they turn out to be few, Spark filters the batch's rows where they lie.
     """
     sightings = batch.select(key, delivery.alias("_delivery")).unionByName(
         stored.select(key, F.lit(0).alias("_delivery"))
     )
-    resent = materialized(
+    resent = (
         sightings.groupBy(F.col(key).alias("_key"))
         .agg(F.min("_delivery").alias("_first"), F.max("_delivery").alias("_last"))
         .where(F.col("_first") < F.col("_last"))
         .drop("_last")
     )
     superseded = F.col(key).eqNullSafe(F.col("_key")) & (delivery > F.col("_first"))
-    return batch.join(resent, superseded, "left_anti")
+    with cached(resent):
+        log.info("%d keys were delivered again", resent.count())
+        yield batch.join(resent, superseded, "left_anti")

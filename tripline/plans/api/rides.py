@@ -15,7 +15,13 @@ from tripline.operators.shaping import unpack_fields
 from tripline.plans.api.loading import resource_pages, set_aside_unreadable
 from tripline.schemas import NUMBER, TEXT, TIME, layout
 from tripline.session import run_together, scratch_folder, spread
-from tripline.sources.pages import RECORD_KEY, page_records, until_first_empty_page
+from tripline.sources.pages import (
+    RECORD_KEY,
+    fetch_pages,
+    page_records,
+    until_first_empty_page,
+    url_fetcher,
+)
 from tripline.sources.tables import ParquetTable, store
 
 MAX_PAGE = 50
@@ -47,7 +53,7 @@ def rides_on(pages: DataFrame) -> DataFrame:
 def load_rides(pages: DataFrame, folder: str, max_page: int = MAX_PAGE) -> DataFrame:
     """Replace ``rides`` by each load's records up to its first empty page or ``max_page``.
 
-    ``pages`` are stored responses, or live ones from ``sources.pages.fetch_pages``.
+    Pages before that point which cannot be read replace the table ``unreadable_pages``.
     """
     wanted = until_first_empty_page(pages, max_page)
     rides, _ = run_together(
@@ -60,6 +66,12 @@ def load_rides(pages: DataFrame, folder: str, max_page: int = MAX_PAGE) -> DataF
     return rides
 
 
+def pull_rides(spark: SparkSession, url: str, folder: str, max_page: int = MAX_PAGE) -> DataFrame:
+    """Like ``load_rides``, from a live API; ``{page}`` in the URL stands for the page number."""
+    pages = fetch_pages(spark.range(1, 2).toDF("load_id"), url_fetcher(url), max_page)
+    return load_rides(pages, folder, max_page)
+
+
 def append_new_rides(
     pages: DataFrame, path: str, run_start: date, since: datetime = FIRST_CURSOR
 ) -> DataFrame:

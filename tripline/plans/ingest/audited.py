@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +23,8 @@ from tripline.sources.dataset import read_table
 from tripline.sources.tables import ParquetTable, store
 from tripline.sources.uploads import Uploads
 
+log = logging.getLogger(__name__)
+
 LOADED_FIELDS = layout(
     vendorid=WHOLE,
     tpep_pickup_datetime=TIME,
@@ -38,6 +43,7 @@ AUDITED_TRIPS = layout(
 )
 
 LOADABLE = ("strict", "soft")
+REFUSED = ("rejected", "unreadable")
 
 
 def _any_faulty(first: str, second: str) -> Column:
@@ -86,42 +92,65 @@ def lineage_table(
     return ParquetTable.by_column(spark, path, schema, "ingestion_run_id")
 
 
+def _judge_deliveries(
+    spark: SparkSession, landing: str, entries: Sequence[files.Entry], path: str
+) -> DataFrame:
+    """Store the verdict and ``ingestion_run_id`` of each delivery.
+
+    One whose bytes cannot be read fails the job. It is marked, and the others are judged again.
+    """
+    deliveries = files.delivery_ids(spark, entries).toDF("source_file", "ingestion_run_id")
+    unreadable: list[str] = []
+    while True:
+        readable = [entry for entry in entries if entry.name not in unreadable]
+        verdicts = judge_files(Uploads.from_folder(spark, landing, readable), deliveries)
+        outcome = F.when(F.col("source_file").isin(unreadable), "unreadable")
+        verdicts = verdicts.withColumn("outcome", outcome.otherwise(F.col("outcome")))
+        try:
+            return store(verdicts.join(deliveries, "source_file"), path)
+        except (PySparkException, Py4JJavaError) as error:
+            name = files.blamed_delivery(spark, landing, error)
+            if name is None or name in unreadable:
+                raise
+            log.warning("%s/%s cannot be read", landing, name)
+            unreadable.append(name)
+
+
+def _typed_rows(uploads: Uploads, verdicts: DataFrame, execution: str) -> DataFrame:
+    fields = uploads.fields(YELLOW_TRIPS.names).withColumnRenamed("file_name", "source_file")
+    rows = parse_columns(fields.join(verdicts, "source_file"), LOADED_FIELDS)
+    return rows.withColumns(
+        {
+            "passenger_count": F.coalesce("passenger_count", F.when(F.col("outcome") == "soft", 1)),
+            "execution_run_id": F.lit(execution),
+            "ingested_at": time_literal(datetime.now(UTC)),
+        }
+    ).to(AUDITED_TRIPS)
+
+
 def ingest_with_audit(
     spark: SparkSession, landing: str, target: str, audit: str, archive: str, errors: str
 ) -> DataFrame:
     """Append the uploads of a landing folder to the ``lineage_table`` at ``target``.
 
     In a ``soft`` file (see ``judge_files``) a faulty vendor becomes null and a faulty or missing
-    passenger count becomes 1. Rejected files move to ``errors`` and the others to ``archive``. The
-    run's verdicts are returned, and kept in a subfolder of ``audit``.
+    passenger count becomes 1. Rejected and unreadable files move to ``errors``, and the others to
+    ``archive``. The run's verdicts are returned, and kept in a subfolder of ``audit``.
 
     Each delivery has its own ``ingestion_run_id``. If a run dies before it has archived a file, the
     next run replaces that file's rows instead of adding them again.
     """
     execution = uuid.uuid4().hex
     entries = [entry for entry in files.list_folder(spark, landing) if not entry.is_blank_file]
-    deliveries = files.delivery_ids(spark, entries).toDF("source_file", "ingestion_run_id")
-    uploads = Uploads.from_folder(spark, landing, entries)
-    verdicts = store(
-        judge_files(uploads, deliveries).join(deliveries, "source_file"),
-        f"{audit}/execution_run_id={execution}",
-    )
-
-    fields = uploads.fields(YELLOW_TRIPS.names).withColumnRenamed("file_name", "source_file")
-    accepted = fields.join(verdicts.where(F.col("outcome").isin(*LOADABLE)), "source_file")
-    rows = parse_columns(accepted, LOADED_FIELDS).withColumns(
-        {
-            "passenger_count": F.coalesce("passenger_count", F.when(F.col("outcome") == "soft", 1)),
-            "execution_run_id": F.lit(execution),
-            "ingested_at": time_literal(datetime.now(UTC)),
-        }
-    )
-    lineage_table(spark, target).replace_partitions(rows.to(AUDITED_TRIPS))
-
-    refusals = verdicts.where(F.col("outcome") == "rejected").select("source_file")
-    rejected = {row.source_file for row in refusals.collect()}
-    files.file_away(spark, [entry for entry in entries if entry.name in rejected], errors)
-    files.file_away(spark, [entry for entry in entries if entry.name not in rejected], archive)
+    verdicts = _judge_deliveries(spark, landing, entries, f"{audit}/execution_run_id={execution}")
+    refusals = verdicts.where(F.col("outcome").isin(*REFUSED)).select("source_file")
+    refused = {row.source_file for row in refusals.collect()}
+    accepted = [entry for entry in entries if entry.name not in refused]
+
+    rows = _typed_rows(Uploads.from_folder(spark, landing, accepted), verdicts, execution)
+    lineage_table(spark, target).replace_partitions(rows)
+    files.file_away(spark, [entry for entry in entries if entry.name in refused], errors)
+    files.file_away(spark, accepted, archive)
     return verdicts
 
 

@@ -82,7 +82,8 @@ def _merge_files(
     stored = table.read_around(rows.select(F.explode(twin_times).alias(pickup)))
 
     month_number = F.replace(month_of_file("filename"), F.lit("-")).cast("int")
-    table.append(unseen_rows(rows, stored, ROW_ID, month_number))
+    with unseen_rows(rows, stored, ROW_ID, month_number) as new_rows:
+        table.append(new_rows)
     files.touch(spark, *(f"{markers}/{deliveries[file]}" for file in pending))
 
 

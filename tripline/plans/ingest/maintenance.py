@@ -20,9 +20,10 @@ def replace_time_range(
     """Swap a table's rows from ``start`` up to before ``end`` for the batch's rows of that range.
 
     The table is partitioned by the month of ``time``, and may be missing. Only the months of the
-    range are read and rewritten.
+    range are read and rewritten. Columns that the batch lacks stay, and are null for its rows.
     """
     table = ParquetTable.by_time(batch.sparkSession, path, batch.schema, time)
+    table = table.with_columns_of(batch)
     within = in_range(F.col(time), start, end)
     months = F.col("month").between(start.date().replace(day=1), end.date())
     table.delete(months & within, then_insert=batch.where(within))

@@ -152,6 +152,13 @@ def delivery_ids(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def blamed_delivery(spark: SparkSession, folder: str, error: Exception) -> str | None:
+    """The name of the delivery that a failed job could not read, if that is why it failed."""
+    below = re.escape(_uri_prefix(spark, folder))
+    found = re.search(rf"\[FAILED_READ_FILE\S*\].*?{below}([^/\s]+)(?:/|\.\s)", str(error))
+    return unquote(found[1]) if found else None
+
+
 def delivery_name(spark: SparkSession, folder: str) -> Column:
     """On a file scan below ``folder``: the name of the delivery that the row came from."""
     below = F.substring_index("_metadata.file_path", _uri_prefix(spark, folder), -1)

@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from http import HTTPStatus
 from typing import Any
+from urllib.error import HTTPError
+from urllib.request import urlopen
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +23,34 @@ from tripline.session import materialized, spread
 # such names by ``resource``, or a function from the decoded response to its records.
 Selector = str | Mapping[str, str] | Callable[[Any], Iterable[Any]] | None
 
+# From a load id and a page number to the body of that page, or None if it is missing.
+Fetch = Callable[[int, int], str | None]
+
 RECORD_KEY = ("load_id", "page_no", "record_index")
 
 _EMPTY_LIST = r"\A[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z"
 
 
-def fetch_pages(
-    loads: DataFrame, fetch: Callable[[int, int], str | None], max_page: int, connections: int = 8
-) -> DataFrame:
+def url_fetcher(template: str, timeout_seconds: float = 60) -> Fetch:
+    """Get pages from a URL in which ``{page}``, and optionally ``{load}``, stand for the numbers.
+
+    Any failure other than a missing page fails the task, which Spark then tries again.
+    """
+
+    def fetch(load_id: int, page_no: int) -> str | None:
+        url = template.format(load=load_id, page=page_no)
+        try:
+            with urlopen(url, timeout=timeout_seconds) as response:
+                return response.read().decode()
+        except HTTPError as error:
+            if error.code == HTTPStatus.NOT_FOUND:
+                return None
+            raise
+
+    return fetch
+
+
+def fetch_pages(loads: DataFrame, fetch: Fetch, max_page: int, connections: int = 8) -> DataFrame:
     """Call ``fetch(load_id, page_no)`` on the executors for pages 1 to ``max_page`` of each load.
 
     The responses are stored, so later steps see the same pages without asking again.

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tripline.functions.times import month_start
 from tripline.operators.merges import delete_insert
-from tripline.operators.shaping import cast_columns, empty_frame, enforce_schema
+from tripline.operators.shaping import cast_columns, empty_frame, enforce_schema, union_all
 from tripline.schemas import layout, types_of
 from tripline.session import cached, estimated_bytes, run_together
 from tripline.sources import files
@@ -206,7 +206,7 @@ class ParquetTable:
         if not touched:
             return
         rows = self.read(self._among(touched) & ~F.coalesce(condition, F.lit(False)))
-        self.replace_partitions(rows if then_insert is None else rows.unionByName(then_insert))
+        self.replace_partitions(rows if then_insert is None else union_all([rows, then_insert]))
 
         # A partition with no rows left is not part of that write, so its old files are still there.
         old_files = [unquote(partition.some_file) for partition in hit]
