@@ -94,6 +94,8 @@ MESSAGES = {
         (0, None, ride(10, total_amount={"a": 1}, pulocationid=9, PULocationID=True)),
         (0, None, ride(tpep_pickup_datetime="1583634600000.9")),
         (0, None, ride(tpep_pickup_datetime="soon")),
+        (0, None, ride(tpep_pickup_datetime=-5)),
+        (0, None, ride(tpep_pickup_datetime=253_370_764_800_000)),
     ],
     "rides_csv": [
         (0, "1", f"1, {NOON}"),
@@ -107,11 +109,13 @@ MESSAGES = {
         (135, "7", _dropoff(0, payment_type=" 1")),
         (129, "7", _dropoff(0, tpep_dropoff_datetime="noon")),
         (130, None, _dropoff(0, payment_type=None)),
+        (-2e9, "7", _dropoff(0)),
     ],
     "ride_pickups": [
         (1200, None, _pickup(659)),
         (1200.001, "7", _pickup(-659, "7.0")),
         (0, "7", _pickup(660)),
+        (-2e9, "7", _pickup(0)),
     ],
     "green_rides": [
         (0, None, _green(0, VendorID=" 1.0 ", fare_amount=2.5, store_and_fwd_flag="")),

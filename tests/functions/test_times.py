@@ -10,7 +10,7 @@ MOMENTS = [SKIPPED_TIME, REPEATED_TIME, at("1969-12-31 23:59:59.999999")]
 
 
 def test_instants_round_trip_whatever_the_session_zone(spark):
-    round_trip = times.to_wall_clock(times.to_instant(F.col("value")))
+    round_trip = times.to_wall_clock(F.timestamp_micros(times.epoch_micros(F.col("value"))))
     assert evaluate(spark, round_trip, "timestamp_ntz", MOMENTS) == MOMENTS
 
 

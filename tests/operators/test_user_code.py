@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import bag, frame
+from tests.support import at, bag, frame
 from tripline.operators import user_code
 from tripline.session import settings
 
@@ -32,3 +32,9 @@ def test_scoring_changes_no_column_and_turns_nan_into_null(spark):
     rows = frame(spark, "id bigint, x double", [(2**60 + 1, 1.5), (None, None)])
     scored = user_code.score_batches(rows, lambda batch: batch.x.to_numpy() * 2, ["id", "x"], "y")
     assert scored.collect() == [(2**60 + 1, 1.5, 3.0), (None, None, None)]
+
+
+def test_a_model_sees_times_from_any_century(spark):
+    rows = frame(spark, "time timestamp_ntz", [(at("9999-01-01"),)])
+    scored = user_code.score_batches(rows, lambda batch: batch.time.dt.year, ["time"], "year")
+    assert scored.first().year == 9999

@@ -4,7 +4,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from tests.builders import after, ride
-from tests.support import bag
+from tests.support import at, bag, frame
 from tripline.plans.streams.matches import publish_matches
 from tripline.plans.streams.messages import decode_rides
 from tripline.plans.streams.windows import keep_window_revenue
@@ -32,6 +32,12 @@ def test_append_mode_sends_a_window_when_it_closes(spark, feed, target, run):
     assert spark.read.parquet(target).collect() == [(after(0), after(10), 1)]
 
 
+def test_windows_of_any_length_are_counted_from_1970(spark):
+    events = frame(spark, "time timestamp_ntz", [(at("1969-12-31 23:59"),)])
+    windows = windowed(events, "time", timedelta(minutes=11), [], [F.count("*").alias("events")])
+    assert windows.collect() == [(at("1969-12-31 23:49"), at("1970-01-01"), 1)]
+
+
 def test_dropoffs_wait_for_pickups_across_restarts_but_not_for_ever(
     feed, second_feed, output, run, crash_and_resume
 ):

@@ -65,11 +65,6 @@ def from_epoch_millis(value: Column) -> Column:
     return F.when(fits, F.timestamp_add("MILLISECOND", value, time_literal(_EPOCH)))
 
 
-def to_instant(ts: Column) -> Column:
-    """A wall-clock time read as UTC, in the type that watermarks need."""
-    return F.timestamp_micros(epoch_micros(ts))
-
-
 def to_wall_clock(instant: Column) -> Column:
     """The UTC wall-clock time of an instant."""
     return from_epoch_micros(F.unix_micros(instant))

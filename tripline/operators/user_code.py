@@ -26,9 +26,11 @@ def score_batches(rows: DataFrame, model: Model, features: Sequence[str], name:
     all columns come back exactly as they were.
     """
 
-    @F.pandas_udf("double")
-    def predict(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(model(batch), dtype="float64")
+    # A pandas UDF would force times into nanoseconds, and fail on a clock that is centuries off.
+    @F.arrow_udf("double")
+    def predict(batch: pa.Array) -> pa.Array:
+        predictions = model(pa.RecordBatch.from_struct_array(batch).to_pandas())
+        return pa.array(pd.Series(predictions, dtype="float64"))
 
     return rows.withColumn(name, predict(F.struct(*features)))
 

@@ -8,24 +8,41 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.times import epoch_millis, micros, to_instant, to_wall_clock, window_start
+from tripline.functions.times import (
+    epoch_micros,
+    epoch_millis,
+    from_epoch_micros,
+    micros,
+    window_start,
+)
 from tripline.operators.joins import interval_join
 from tripline.operators.running import offset_block, with_earlier_max
 from tripline.operators.shaping import with_computed_once
 
+# Spark's watermark starts at 1970, and drops anything older even from the first micro-batch. So
+# event times are moved 2,000 years ahead while Spark holds them; its progress shows 2020 as 4020.
+_AHEAD = timedelta(days=730_485)
+
 
 def _duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def with_watermark(events: DataFrame, time: str, lateness: timedelta, name: str) -> DataFrame:
-    """Add the wall-clock ``time`` as a watermarked instant; events without a time are dropped.
+def _with_event_time(
+    events: DataFrame, time: str, lateness: timedelta | None, name: str
+) -> DataFrame:
+    """Add the wall-clock ``time`` as an instant for Spark; events without a time are dropped.
 
-    The watermark trails the newest time by ``lateness`` and moves between micro-batches, so nothing
-    in a backlog is late. It starts at 1970.
+    With ``lateness`` it gets a watermark, which trails the newest time by that much. It moves
+    between micro-batches, so nothing in a backlog is late.
     """
-    timed = with_computed_once(events, name, to_instant(F.col(time)))
-    return timed.where(F.col(name).isNotNull()).withWatermark(name, _duration(lateness))
+    instant = F.timestamp_micros(epoch_micros(F.col(time)) + micros(_AHEAD))
+    timed = with_computed_once(events, name, instant).where(F.col(name).isNotNull())
+    return timed if lateness is None else timed.withWatermark(name, _duration(lateness))
+
+
+def _wall_clock(event_time: str) -> Column:
+    return from_epoch_micros(F.unix_micros(event_time) - micros(_AHEAD))
 
 
 def windowed(
@@ -42,15 +59,13 @@ def windowed(
     Windows tumble unless a ``slide`` is given. A window closes, and its state is dropped, once
     event time is ``lateness`` past its end; without ``lateness`` windows never close.
     """
-    if lateness is None:
-        events = with_computed_once(events, "_instant", to_instant(F.col(time)))
-    else:
-        events = with_watermark(events, time, lateness, "_instant")
-    window = F.window("_instant", _duration(length), _duration(slide or length))
-    totals = events.groupBy(window, *keys).agg(*aggregates)
+    slide = slide or length
+    window = F.window("_instant", _duration(length), _duration(slide), _duration(_AHEAD % slide))
+    timed = _with_event_time(events, time, lateness, "_instant")
+    totals = timed.groupBy(window, *keys).agg(*aggregates)
     return totals.select(
-        to_wall_clock(F.col("window.start")).alias("window_start"),
-        to_wall_clock(F.col("window.end")).alias("window_end"),
+        _wall_clock("window.start").alias("window_start"),
+        _wall_clock("window.end").alias("window_end"),
         *totals.columns[1:],
     )
 
@@ -70,8 +85,8 @@ def stream_interval_join(
     A record waits for partners until the record window and the grace period have passed. The number
     of ``salts`` must stay the same for as long as the checkpoint is in use.
     """
-    left = with_watermark(left, "record_time", grace, "_left_sent").drop("record_time")
-    right = with_watermark(right, "record_time", grace, "_right_sent").drop("record_time")
+    left = _with_event_time(left, "record_time", grace, "_left_sent").drop("record_time")
+    right = _with_event_time(right, "record_time", grace, "_right_sent").drop("record_time")
     sent, reach = F.col("_left_sent"), F.lit(record_window)
     together = F.col("_right_sent").between(sent - reach, sent + reach)
     pairs = interval_join(left, right, on & together, event_times, tolerance, salts)
