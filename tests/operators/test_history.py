@@ -18,8 +18,9 @@ def snapshots(values):
 def in_instalments(spark, history_schema, snapshot_schema, rows, cut, apply):
     history = []
     for batch in ([row for row in rows if row[1] < after(cut)], rows):
-        frames = frame(spark, history_schema, history), frame(spark, snapshot_schema, batch)
-        history = apply(*frames).collect()
+        current = frame(spark, history_schema, [row for row in history if not row.valid_to])
+        versions = apply(current, frame(spark, snapshot_schema, batch)).collect()
+        history = [row for row in history if row.valid_to] + versions
     return history
 
 

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -28,10 +29,10 @@ def deliver(folder, month, trips):
 
 @pytest.fixture
 def places(tmp_path):
-    """A landing folder with the files of ``MONTHS``, and a folder for the tables."""
+    """A relative path to a folder with the files of ``MONTHS``, and a folder for the tables."""
     for month, trips in MONTHS.items():
         deliver(tmp_path / "landing", month, trips)
-    return str(tmp_path / "landing"), str(tmp_path / "tables")
+    return os.path.relpath(tmp_path / "landing"), str(tmp_path / "tables")
 
 
 def backfill(spark, places):

@@ -9,11 +9,11 @@ from tests.support import at, bag, data_folder, files_below, final_plan, frame
 from tripline.operators.checks import ChecksFailed
 from tripline.operators.shaping import SchemaMismatch
 from tripline.plans.warehouse.build import build_warehouse
-from tripline.plans.warehouse.dimensions import zones_of
+from tripline.plans.warehouse.dimensions import update_zone_history, zones_of
 from tripline.plans.warehouse.fact import WarehouseInputs, rebuild_fact, trip_fact, update_fact
 from tripline.plans.warehouse.revenue import revenue_by_zone_and_month
 from tripline.plans.warehouse.staging import stage_metered_trips, stage_trips
-from tripline.schemas import PAYMENT_TYPES, YELLOW_TRIPS, ZONES
+from tripline.schemas import PAYMENT_TYPES, RAW_TABLES, YELLOW_TRIPS, ZONES
 
 LOOKUPS = {
     "taxi_zones": [(1, "North", "Harbour", None), (2, "South", "Market", None)],
@@ -73,6 +73,22 @@ def test_a_lookback_lets_corrections_replace_their_trip(spark, tmp_path, lookups
     assert bag(fact.select("pickup_datetime", "total_amount")) == bag(expected)
 
 
+def test_a_history_update_leaves_long_closed_versions_alone(spark, tmp_path):
+    def apply(zone, day):
+        extract = frame(spark, RAW_TABLES["zone_extracts"], [(1, None, zone, None, day)])
+        return update_zone_history(extract, str(tmp_path))
+
+    winter, spring, summer = at("2020-01-01"), at("2020-04-01"), at("2020-07-01")
+    apply("Pier", winter)
+    apply("Harbour", spring)
+    closed_in_spring = files_below(tmp_path / "month=2020-04-01")
+    for _ in range(2):
+        assert bag(apply("Pier", summer).select("zone", "valid_from", "valid_to")) == bag(
+            [("Pier", winter, spring), ("Harbour", spring, summer), ("Pier", summer, None)]
+        )
+    assert closed_in_spring and closed_in_spring < files_below(tmp_path)
+
+
 def test_from_raw_trips_to_the_report_takes_two_shuffles_and_no_python(spark, awkward_dir):
     raw = WarehouseInputs.read(spark, awkward_dir)
     trips = stage_metered_trips(raw.green, raw.yellow, development=True)

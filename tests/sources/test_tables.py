@@ -55,6 +55,11 @@ def test_delete_can_empty_a_partition_and_spares_undecided_rows(table):
     assert table.newest("time") == JANUARY
 
 
+def test_a_table_that_is_partitioned_otherwise_is_refused(spark, table):
+    with pytest.raises(FileExistsError, match="not a table by day"):
+        ParquetTable.by_time(spark, table.path, SCHEMA, "time", "day")
+
+
 def test_store_refuses_to_wipe_its_own_input(spark, table):
     with pytest.raises(FileExistsError, match="holds the input"):
         store(table.read(), table.path)

@@ -187,6 +187,14 @@ def _parameters(job: Job) -> Iterator[tuple[inspect.Parameter, type]]:
         yield parameter, typing.get_origin(hint) or hint
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
+    add("--checkpoint", required=True, metavar="FOLDER", help="the same folder resumes")
+    add("--every", help="trigger interval; default: stop when caught up")
+    add("--start", type=start_point, default="earliest", help="earliest, latest or a time")
+    add("--partitions", type=int, metavar="N", help="state partitions; default: the session's")
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter, kind in _parameters(job):
         flag = "--" + parameter.name.replace("_", "-")
@@ -195,11 +203,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if not required:
             usage["help"] = f"default: {getattr(parameter.default, '__name__', parameter.default)}"
         if kind is StreamRun:
-            command.add_argument("--checkpoint", required=True, metavar="FOLDER")
-            command.add_argument("--every", help="trigger interval; default: stop when caught up")
-            command.add_argument(
-                "--start", type=start_point, default="earliest", help="earliest, latest or a time"
-            )
+            _add_stream_options(command)
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
         elif kind is Sequence:
@@ -237,7 +241,9 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
         if kind is SparkSession:
             arguments[name] = spark
         elif kind is StreamRun:
-            arguments[name] = StreamRun(options.checkpoint, options.every, options.start)
+            arguments[name] = StreamRun(
+                options.checkpoint, options.every, options.start, options.partitions
+            )
         elif name in options and kind in _INPUTS:
             arguments[name] = _INPUTS[kind][1](spark, getattr(options, name))
         elif name in options:

@@ -1,16 +1,18 @@
 """Version histories (slowly changing dimensions of type 2) from periodic snapshots.
 
 A history has one row per version with ``valid_from`` and ``valid_to``; the open version has no end.
-Both operators take any number of snapshots at once and give what applying them one after another
-would. A key that a snapshot lacks stays open. Copies are removed before any window, so a key
-brings at most one row per snapshot to its task.
+Both operators take the open versions and any number of snapshots. They return those versions, now
+perhaps closed, and the new ones, as applying the snapshots one after another would leave them.
+
+A key that a snapshot lacks stays open. Copies are removed before any window, so a key brings at
+most one row per snapshot to its task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import time_literal
@@ -27,29 +29,26 @@ def split_off_latest(snapshots: DataFrame, taken_at: str) -> tuple[DataFrame, Da
 
 
 def _line_up(
-    history: DataFrame, snapshots: DataFrame, keys: Sequence[str], taken_at: str
+    current: DataFrame, snapshots: DataFrame, keys: Sequence[str], taken_at: str
 ) -> DataFrame:
     """Each key's open version, followed by its snapshot rows that were taken later."""
     values = [name for name in snapshots.columns if name not in (*keys, taken_at)]
     arrivals = deduplicate(snapshots, [*keys, taken_at], [F.desc(name) for name in values])
-    current = history.where(F.col("valid_to").isNull()).drop("valid_to")
-    rows = current.withColumn("_stored", F.lit(True)).unionByName(
-        arrivals.withColumn("_stored", F.lit(False))
-    )
+    stored = current.drop("valid_to").withColumn("_stored", F.lit(True))
+    rows = stored.unionByName(arrivals.withColumn("_stored", F.lit(False)))
     opened_at = F.max(F.when(F.col("_stored"), F.col(taken_at))).over(Window.partitionBy(*keys))
     is_later = F.coalesce(F.col(taken_at) > opened_at, F.lit(True))
     return rows.withColumn("_live", F.col("_stored") | is_later).where("_live")
 
 
-def _with_versions(history: DataFrame, marked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The closed versions, plus a chain of the rows marked ``_opens``."""
+def _chained(rows: DataFrame, keys: Sequence[str], opens_version: Column) -> DataFrame:
+    """The rows that open a version, each valid until the next one."""
     valid_to = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
-    chain = marked.where("_opens").withColumn("valid_to", valid_to).select(*history.columns)
-    return history.where(F.col("valid_to").isNotNull()).unionByName(chain)
+    return rows.withColumn("_opens", opens_version).where("_opens").withColumn("valid_to", valid_to)
 
 
 def track_changes(
-    history: DataFrame,
+    current: DataFrame,
     snapshots: DataFrame,
     keys: Sequence[str],
     taken_at: str,
@@ -57,18 +56,14 @@ def track_changes(
 ) -> DataFrame:
     """Open a version at ``taken_at`` whenever a tracked column differs; null equals null."""
     dated = snapshots.withColumnRenamed(taken_at, "valid_from")
-    rows = _line_up(history, dated, keys, "valid_from")
+    rows = _line_up(current, dated, keys, "valid_from")
     state = F.struct(*tracked)
     before = F.lag(state).over(Window.partitionBy(*keys).orderBy("valid_from"))
-    return _with_versions(history, rows.withColumn("_opens", ~state.eqNullSafe(before)), keys)
+    return _chained(rows, keys, ~state.eqNullSafe(before)).select(*current.columns)
 
 
 def track_modifications(
-    history: DataFrame,
-    snapshots: DataFrame,
-    keys: Sequence[str],
-    taken_at: str,
-    modified_at: str,
+    current: DataFrame, snapshots: DataFrame, keys: Sequence[str], taken_at: str, modified_at: str
 ) -> DataFrame:
     """Open a version at ``modified_at`` whenever that time moves forward.
 
@@ -76,7 +71,7 @@ def track_modifications(
     ``taken_at`` to tell which snapshot opened each version.
     """
     dated = snapshots.where(F.col(modified_at).isNotNull())
-    rows = _line_up(history, dated.withColumnRenamed(modified_at, "valid_from"), keys, taken_at)
+    rows = _line_up(current, dated.withColumnRenamed(modified_at, "valid_from"), keys, taken_at)
     earlier = Window.partitionBy(*keys).orderBy(taken_at).rowsBetween(Window.unboundedPreceding, -1)
     moves_forward = F.coalesce(F.col("valid_from") > F.max("valid_from").over(earlier), F.lit(True))
-    return _with_versions(history, rows.withColumn("_opens", moves_forward), keys)
+    return _chained(rows, keys, moves_forward).select(*current.columns)

@@ -33,7 +33,10 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of the whole table, with their ``place`` in front."""
+    """The first ``k`` rows of the whole table, with their ``place`` in front.
+
+    Each task hands on its own best ``k``, and only the final ``k`` are numbered.
+    """
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 

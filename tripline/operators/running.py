@@ -61,6 +61,7 @@ def _with_earlier(
     group = {"_key": F.struct(*keys)} if keys else {}
     blocked, cell = blocked.withColumns(group), ["_block", *group]
 
+    # This window holds one row per block.
     across = _earlier_rows(Window.partitionBy(*group).orderBy("_block"))
     carried = (
         blocked.groupBy(*cell)

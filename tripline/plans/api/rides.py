@@ -154,7 +154,7 @@ def ride_straight_line_distance(spark: SparkSession, data_dir: str) -> DataFrame
     """Set each ride's metered miles against the straight line, to spot detours and bad fixes."""
     ends = map(F.col, ("start_lat", "start_lon", "end_lat", "end_lon"))
     return (
-        rides_on(resource_pages(spark, data_dir, "rides"))
+        rides_on(spread(resource_pages(spark, data_dir, "rides")))
         .select(*RECORD_KEY, "trip_distance", haversine(*ends).alias("straight_miles"))
         .withColumn("detour_ratio", F.try_divide("trip_distance", "straight_miles"))
     )

@@ -161,7 +161,7 @@ def roll_back_files(
 
     The names are a list or, if there are many, a frame of one column.
     """
-    if not files.list_folder(spark, target):
+    if not files.any_entry(spark, target):
         return
     stored = types_of(spark.read.parquet(target).schema) | {"ingestion_run_id": TEXT}
     names = file_names if isinstance(file_names, DataFrame) else list(file_names)

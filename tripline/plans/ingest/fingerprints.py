@@ -145,7 +145,10 @@ def backfill_months(
 def merge_month(
     spark: SparkSession, landing: str, folder: str, service: str, year: int, month: int
 ) -> DataFrame:
-    """Merge one monthly file; see ``backfill_months``."""
+    """Merge one monthly file into its service's ``trip_table``; a rerun adds nothing.
+
+    The file is ``<service>_tripdata_<yyyy-MM>`` in ``landing``, as Parquet or headed CSV.
+    """
     day = date(year, month, 1)
     return backfill_months(spark, landing, folder, [service], day, day)
 

@@ -16,7 +16,7 @@ from tripline.operators.retrieval import (
     nearest_neighbours,
     words_of,
 )
-from tripline.session import scratch_folder, spread
+from tripline.session import materialized, scratch_folder, spread
 from tripline.sources.dataset import read_table
 from tripline.sources.tables import store
 
@@ -79,7 +79,8 @@ def answer_questions(
     vectors = embed_texts(questions, "question", model)
     found = nearest_neighbours(vectors, passages, "question_id", "source", dimensions, k)
     contexts = (
-        found.join(passages.drop("embedding"), "source")
+        materialized(found)
+        .join(passages.drop("embedding"), "source")
         .groupBy("question_id")
         .agg(F.array_sort(F.collect_list(F.struct("place", "source", "passage"))).alias("best"))
     )

@@ -16,7 +16,7 @@ from tripline.operators.ranking import deduplicate
 from tripline.schemas import TEXT, TIME, layout
 from tripline.session import scratch_folder
 from tripline.sources.dataset import read_table
-from tripline.sources.tables import ParquetTable
+from tripline.sources.tables import HistoryTable, ParquetTable
 
 BUCKETS = 8
 PROPERTIES = "additional_properties"
@@ -74,15 +74,14 @@ def load_properties(fetches: DataFrame, path: str, buckets: int = BUCKETS) -> Da
     return table.read()
 
 
-def update_station_history(fetches: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
+def update_station_history(fetches: DataFrame, path: str) -> DataFrame:
     """Open a version whenever a station's ``modified_at`` moves forward; returns the history."""
-    table = ParquetTable.by_key(fetches.sparkSession, path, STATION_HISTORY, "station_id", buckets)
+    history = HistoryTable(fetches.sparkSession, path, STATION_HISTORY, ["station_id"])
+    current = history.open_versions()
     bikes = F.get(property_values(F.col(PROPERTIES), "NbBikes"), 0).alias("nb_bikes")
-    snapshots = fetches.select("station_id", "fetched_at", "modified_at", "common_name", bikes)
-    table.replace_partitions(
-        track_modifications(table.read(), snapshots, ["station_id"], "fetched_at", "modified_at")
-    )
-    return table.read()
+    seen = fetches.select("station_id", "fetched_at", "modified_at", "common_name", bikes)
+    history.update(track_modifications(current, seen, history.keys, "fetched_at", "modified_at"))
+    return history.read()
 
 
 def _backlog_then_latest(

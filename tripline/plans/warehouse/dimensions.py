@@ -13,7 +13,7 @@ from tripline.plans.warehouse.staging import stage_trips
 from tripline.schemas import TEXT, TIME, WHOLE, ZONES, layout
 from tripline.session import scratch_folder
 from tripline.sources.dataset import read_services, read_table
-from tripline.sources.tables import ParquetTable, store
+from tripline.sources.tables import HistoryTable, store
 
 # The meter vendors, by the code that their trips carry.
 VENDOR_NAMES = {1: "Creative Mobile Technologies", 2: "VeriFone Inc.", 4: "Unknown/Other"}
@@ -40,14 +40,13 @@ def vendors_of(trips: DataFrame) -> DataFrame:
     return vendors.withColumn("vendor_name", map_codes(F.col("vendor_id"), VENDOR_NAMES))
 
 
-def update_zone_history(extracts: DataFrame, path: str, buckets: int = 4) -> DataFrame:
+def update_zone_history(extracts: DataFrame, path: str) -> DataFrame:
     """Apply dated extracts of the zone lookup to the stored history, and return the history."""
-    table = ParquetTable.by_key(extracts.sparkSession, path, ZONE_HISTORY, "location_id", buckets)
-    extracts = extracts.withColumnRenamed("locationid", "location_id")
-    table.replace_partitions(
-        track_changes(table.read(), extracts, ["location_id"], "extracted_at", ZONE_ATTRIBUTES)
-    )
-    return table.read()
+    history = HistoryTable(extracts.sparkSession, path, ZONE_HISTORY, ["location_id"])
+    current = history.open_versions()
+    zones = extracts.withColumnRenamed("locationid", "location_id")
+    history.update(track_changes(current, zones, history.keys, "extracted_at", ZONE_ATTRIBUTES))
+    return history.read()
 
 
 def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote, urlparse
@@ -58,6 +58,12 @@ def _uri_prefix(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -76,21 +82,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _entries(spark: SparkSession, folder: str, markers: bool = False) -> Iterator[Entry]:
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        name = status.getPath().getName()
+        if markers or not name.startswith(("_", ".")):
+            facts = status.isDirectory(), status.getLen(), status.getModificationTime()
+            yield Entry(name, f"{folder}/{name}", *facts)
+
+
 def list_folder(spark: SparkSession, folder: str, markers: bool = False) -> list[Entry]:
     """The entries of a folder by name; none if it is missing.
 
     Names that start with ``_`` or ``.`` hold no data and are listed only with ``markers``.
     """
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    entries = []
-    for status in system.listStatus(location):
-        name = status.getPath().getName()
-        if markers or not name.startswith(("_", ".")):
-            facts = status.isDirectory(), status.getLen(), status.getModificationTime()
-            entries.append(Entry(name, f"{folder}/{name}", *facts))
-    return sorted(entries, key=lambda entry: entry.name)
+    return sorted(_entries(spark, folder, markers), key=lambda entry: entry.name)
+
+
+def any_entry(spark: SparkSession, folder: str) -> Entry | None:
+    """One of the entries that ``list_folder`` would give, if there is any."""
+    return next(_entries(spark, folder), None)
 
 
 def require_replaceable(rows: DataFrame, path: str) -> None:

@@ -73,7 +73,7 @@ def append_evolving(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _schema_of_files(spark: SparkSession, path: str) -> StructType:
-    if not files.list_folder(spark, path):
+    if not files.any_entry(spark, path):
         return layout()
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
     return reader.parquet(files.literal_pattern(path)).schema
@@ -109,6 +109,11 @@ class ParquetTable:
     sort_by: Sequence[str] = ()
     rebalance: bool = True
 
+    def __post_init__(self) -> None:
+        column, entry = next(iter(self.partition_by)), files.any_entry(self.spark, self.path)
+        if entry and not entry.name.startswith(f"{column}="):
+            raise FileExistsError(f"{self.path} is not a table by {column}: it holds {entry.name}")
+
     @classmethod
     def by_time(
         cls, spark: SparkSession, path: str, schema: StructType, time: str, period: str = "month"
@@ -133,7 +138,7 @@ class ParquetTable:
 
     def is_empty(self) -> bool:
         """Whether no partition has been written yet."""
-        return not files.list_folder(self.spark, self.path)
+        return not files.any_entry(self.spark, self.path)
 
     def with_columns_of(self, batch: DataFrame) -> ParquetTable:
         """This table, widened by the columns that its files or the batch have in addition."""
@@ -248,3 +253,33 @@ class ParquetTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
+
+
+@dataclasses.dataclass(frozen=True)
+class HistoryTable:
+    """Versions with ``valid_from`` and ``valid_to``, partitioned by the month in which they ended.
+
+    An update reads and rewrites the open versions and the months in which some of them end, so it
+    does not get slower as the history grows.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """All versions."""
+        return self._table.read()
+
+    def open_versions(self) -> DataFrame:
+        """The current version of each key."""
+        return self._table.read(F.col("month").isNull())
+
+    def update(self, versions: DataFrame) -> None:
+        """Store new versions, and new ends for stored ones. Each key must keep an open version."""
+        self._table.merge(versions, [*self.keys, "valid_from"])
+
+    @cached_property
+    def _table(self) -> ParquetTable:
+        return ParquetTable.by_time(self.spark, self.path, self.schema, "valid_to")
