@@ -59,7 +59,7 @@ UPLOADS = {
         trip_line(tpep_dropoff_datetime="2019-02-28T00:00:00", vendorid="99999999999999999999"),
         HEADER,
     ],
-    "other columns.csv": ["Total_Amount,total_amount,note,,VendorID", "1.5,2.5,x,,7,8", "3"],
+    "_other/columns:é.csv": ["Total_Amount,total_amount,note,,VendorID", "1.5,2.5,x,,7,8", "3"],
     "only a header.csv": [HEADER],
 }
 

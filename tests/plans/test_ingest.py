@@ -47,7 +47,7 @@ def names_in(folder):
 
 def crash_before_archiving(monkeypatch, job):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "file_away", lambda *_: 1 / 0)
+        patch.setattr(files, "move", lambda *_: 1 / 0)
         job()
 
 

@@ -3,8 +3,8 @@
 ``object_fields`` reads the fields of a flat message as text. ``parse_json`` gives a variant, which
 still knows whether a field was absent or null, and whether a number was quoted.
 
-Spark's parsers stop after the first value, so they would accept ``{} junk``. Both functions parse
-the text as the head of a two-element list, which shows whether anything was left over.
+Spark's parsers stop after the first value, so they would accept ``{} junk``. Both functions put the
+text in a list and a mark behind it. Finding one value and then the mark shows that nothing is left.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tripline.schemas import TEXT, layout
+from tripline.schemas import TEXT, WHOLE, layout
 
 _END_MARK = "end_of_document_7c1f0a"
 _STANDARD_JSON = {
@@ -38,16 +38,15 @@ def _step(name: str | None) -> str:
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named fields as text, null where absent; null if the text is no object."""
-    fields = layout(**dict.fromkeys([*names, _END_MARK], TEXT))
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_MARK}":1}}'))
+    fields = layout(**dict.fromkeys(names, TEXT))
+    schema = layout(values=ArrayType(fields), corrupt=TEXT, **{_END_MARK: WHOLE})
 
-    def head_if_complete(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        complete = parsed["corrupt"].isNull() & F.get(pair, 1)[_END_MARK].isNotNull()
-        return F.when(complete, F.get(pair, 0).dropFields(_END_MARK))
+    def only_value(parsed: Column) -> Column:
+        complete = parsed["corrupt"].isNull() & parsed[_END_MARK].isNotNull()
+        return F.when(complete & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
-    schema = layout(pair=ArrayType(fields), corrupt=TEXT)
-    return _let(F.from_json(wrapped, schema, _STANDARD_JSON), head_if_complete)
+    return _let(F.from_json(wrapped, schema, _STANDARD_JSON), only_value)
 
 
 def parse_json(text: Column, name: str | None = None, as_type: str = "variant") -> Column:

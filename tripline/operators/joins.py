@@ -119,57 +119,67 @@ def interval_join(
     return probes.join(targets, on & close).select(*left.columns, *right.columns)
 
 
-def with_nearby_events(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    time: str,
-    tolerance: timedelta,
-    block: timedelta = timedelta(hours=6),
-) -> DataFrame:
-    """Add ``nearby``, the number of events of the row's key less than ``tolerance`` away, and
-    ``nearest``, the time of the closest one (the earlier on a tie, null without any).
+def _located(rows: DataFrame, key: str, time: str) -> DataFrame:
+    known = F.col(key).isNotNull() & F.col(time).isNotNull()
+    return rows.where(known).withColumn("_at", epoch_micros(F.col(time)))
 
-    No pair is ever formed. Both sides shrink to one point per key and instant, the time line is cut
-    into blocks that also see the events just beyond their edges, and the count is the difference of
-    two running sums. Both frames name ``key`` and ``time`` alike; rows lacking either are dropped.
-    """
-    reach, width = micros(tolerance), micros(max(block, 2 * tolerance))
-    at = F.col("_at")
 
-    def located(frame: DataFrame) -> DataFrame:
-        known = F.col(key).isNotNull() & F.col(time).isNotNull()
-        return frame.where(known).withColumn("_at", epoch_micros(F.col(time)))
+def _time_line(rows: DataFrame, events: DataFrame, key: str, reach: int, width: int) -> DataFrame:
+    """One point per key, block and instant, with its number of ``_events``.
 
-    rows = located(rows)
-    asked = rows.select(
-        key, at, _bucket(at, width).alias("_block"), F.lit(False).alias("_is_event")
-    )
-    offered = located(events).select(
-        key, at, _buckets_within(at, reach, width).alias("_block"), F.lit(True).alias("_is_event")
+    A block also gets the events within reach of its edges. ``_asked`` marks the instants of rows.
+    """
+    at = F.col("_at")
+    asked = rows.select(key, at, _bucket(at, width).alias("_block"), F.lit(True).alias("_asked"))
+    offered = events.select(
+        key, at, _buckets_within(at, reach, width).alias("_block"), F.lit(False).alias("_asked")
     )
-    points = (
+    return (
         asked.unionByName(offered)
         .groupBy(key, "_block", at)
-        .agg(F.count_if("_is_event").alias("_events"), F.bool_and("_is_event").alias("_unasked"))
-        .withColumn("_event_at", F.when(F.col("_events") > 0, at))
+        .agg(F.count_if(~F.col("_asked")).alias("_events"), F.bool_or("_asked").alias("_asked"))
     )
 
+
+def _surroundings(points: DataFrame, key: str, reach: int) -> DataFrame:
+    """``nearby`` and ``nearest`` for the points of a time line that are asked about."""
+    at, before, after = F.col("_at"), F.col("_before"), F.col("_after")
     line = Window.partitionBy(key, "_block").orderBy(at)
 
     def events_up_to(offset: int) -> Column:
         frame = line.rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum("_events").over(frame), F.lit(0))
 
-    answers = points.withColumns(
+    marked = points.withColumn("_event_at", F.when(F.col("_events") > 0, at))
+    answers = marked.withColumns(
         {
             "nearby": events_up_to(reach - 1) - events_up_to(-reach),
             "_before": F.max("_event_at").over(line),
             "_after": F.expr("lead(_event_at) IGNORE NULLS").over(line),
         }
-    ).where(~F.col("_unasked"))
-    before, after = F.col("_before"), F.col("_after")
+    )
     closest = F.when(before.isNull() | (after - at < at - before), after).otherwise(before)
     nearest = F.when(F.col("nearby") > 0, from_epoch_micros(closest))
-    answers = answers.select(key, at, "nearby", nearest.alias("nearest"))
-    return rows.join(answers, [key, "_at"]).drop("_at")
+    return answers.where("_asked").select(key, at, "nearby", nearest.alias("nearest"))
+
+
+def with_nearby_events(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: str,
+    tolerance: timedelta,
+    block: timedelta = timedelta(hours=6),
+) -> DataFrame:
+    """Add what lies less than ``tolerance`` away from each row, among the events of its key.
+
+    ``nearby`` is the number of such events. ``nearest`` is the time of the closest one, the earlier
+    on a tie. Both frames name ``key`` and ``time`` alike, and rows lacking either are dropped.
+
+    No pair is ever formed. Both sides shrink to one point per key and instant, the time line is cut
+    into blocks, and the count is the difference of two running sums.
+    """
+    reach, width = micros(tolerance), micros(max(block, 2 * tolerance))
+    rows = _located(rows, key, time)
+    points = _time_line(rows, _located(events, key, time), key, reach, width)
+    return rows.join(_surroundings(points, key, reach), [key, "_at"]).drop("_at")

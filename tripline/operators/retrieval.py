@@ -11,8 +11,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripline.operators.ranking import top_n_per_group
 from tripline.schemas import NUMBER, layout
@@ -104,6 +105,40 @@ def _best_in_block(questions: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     )
 
 
+def _usable_vectors(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
+    usable = rows.where(has_direction(F.col("embedding"), dimensions))
+    return usable.select(F.col(key).alias("_id"), F.col("embedding").alias("_vector"))
+
+
+def _search_in_place(asked: pa.Table, stored: DataFrame, k: int, schema: StructType) -> DataFrame:
+    """Send one block of questions to the tasks that scan the store."""
+    shared = stored.sparkSession.sparkContext.broadcast(asked)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_in_block(shared.value, pa.table(batch), k).to_batches()
+
+    return stored.mapInArrow(search, schema)
+
+
+def _search_by_blocks(
+    asked: DataFrame, stored: DataFrame, k: int, schema: StructType, block_rows: int
+) -> DataFrame:
+    """Cut both sides into blocks, and let each block of questions meet each block of the store."""
+    grid = {
+        "_row": math.ceil(asked.count() / block_rows),
+        "_column": max(math.ceil(stored.count() / block_rows), 1),
+    }
+
+    def on_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.withColumn(own, F.pmod(F.hash("_id"), F.lit(grid[own])))
+        copies = F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1)))
+        return placed.withColumn(other, copies).groupBy(*grid)
+
+    cells = on_grid(asked, "_row", "_column").cogroup(on_grid(stored, "_column", "_row"))
+    return cells.applyInArrow(lambda left, right: _best_in_block(left, right, k), schema)
+
+
 def nearest_neighbours(
     questions: DataFrame,
     store: DataFrame,
@@ -116,16 +151,11 @@ def nearest_neighbours(
     """For each question the ``k`` stored vectors of greatest cosine ``similarity``, by ``place``.
 
     Both sides hold their vector in ``embedding``; vectors without a direction are ignored, and ties
-    go to the lower id. The answer is exact. Questions that fit one block are sent to the tasks that
-    scan the store. More questions are cut into blocks that meet blocks of the store in a shuffle.
-    Either way a task emits only ``k`` rows per question and block.
+    go to the lower id. The answer is exact. The store is shuffled only if the questions outgrow one
+    block, and a task never emits more than ``k`` rows per question and block.
     """
-
-    def vectors(rows: DataFrame, key: str) -> DataFrame:
-        usable = rows.where(has_direction(F.col("embedding"), dimensions))
-        return usable.select(F.col(key).alias("_id"), F.col("embedding").alias("_vector"))
-
-    asked, stored = vectors(questions, question_id), vectors(store, store_id)
+    asked = _usable_vectors(questions, question_id, dimensions)
+    stored = _usable_vectors(store, store_id, dimensions)
     schema = layout(
         _question=asked.schema["_id"].dataType,
         _match=stored.schema["_id"].dataType,
@@ -133,28 +163,10 @@ def nearest_neighbours(
     )
     block_rows = max(block_elements // dimensions, 1)
     head = asked.limit(block_rows + 1).toArrow()
-
     if len(head) <= block_rows:
-        shared = store.sparkSession.sparkContext.broadcast(head)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _best_in_block(shared.value, pa.table(batch), k).to_batches()
-
-        candidates = stored.mapInArrow(search, schema)
+        candidates = _search_in_place(head, stored, k, schema)
     else:
-        grid = {
-            "_row": math.ceil(asked.count() / block_rows),
-            "_column": max(math.ceil(stored.count() / block_rows), 1),
-        }
-
-        def on_grid(rows: DataFrame, own: str, other: str):
-            placed = rows.withColumn(own, F.pmod(F.hash("_id"), F.lit(grid[own])))
-            copies = F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1)))
-            return placed.withColumn(other, copies).groupBy(*grid)
-
-        cells = on_grid(asked, "_row", "_column").cogroup(on_grid(stored, "_column", "_row"))
-        candidates = cells.applyInArrow(lambda left, right: _best_in_block(left, right, k), schema)
+        candidates = _search_by_blocks(asked, stored, k, schema, block_rows)
 
     best = top_n_per_group(candidates, ["_question"], [F.desc("similarity"), "_match"], k)
     named = best.withColumnsRenamed({"_question": question_id, "_match": store_id})

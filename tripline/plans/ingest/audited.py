@@ -20,6 +20,7 @@ from tripline.schemas import NUMBER, TEXT, TIME, WHOLE, YELLOW_TRIPS, layout, ty
 from tripline.session import scratch_folder
 from tripline.sources import files
 from tripline.sources.dataset import read_table
+from tripline.sources.deliveries import blamed_delivery, delivery_ids, file_away
 from tripline.sources.tables import ParquetTable, store
 from tripline.sources.uploads import Uploads
 
@@ -99,7 +100,7 @@ def _judge_deliveries(
 
     One whose bytes cannot be read fails the job. It is marked, and the others are judged again.
     """
-    deliveries = files.delivery_ids(spark, entries).toDF("source_file", "ingestion_run_id")
+    deliveries = delivery_ids(spark, entries).toDF("source_file", "ingestion_run_id")
     unreadable: list[str] = []
     while True:
         readable = [entry for entry in entries if entry.name not in unreadable]
@@ -109,7 +110,7 @@ def _judge_deliveries(
         try:
             return store(verdicts.join(deliveries, "source_file"), path)
         except (PySparkException, Py4JJavaError) as error:
-            name = files.blamed_delivery(spark, landing, error)
+            name = blamed_delivery(spark, landing, error)
             if name is None or name in unreadable:
                 raise
             log.warning("%s/%s cannot be read", landing, name)
@@ -149,8 +150,8 @@ def ingest_with_audit(
 
     rows = _typed_rows(Uploads.from_folder(spark, landing, accepted), verdicts, execution)
     lineage_table(spark, target).replace_partitions(rows)
-    files.file_away(spark, [entry for entry in entries if entry.name in refused], errors)
-    files.file_away(spark, accepted, archive)
+    file_away(spark, [entry for entry in entries if entry.name in refused], errors)
+    file_away(spark, accepted, archive)
     return verdicts
 
 

@@ -97,6 +97,25 @@ def ingest_conformed(
     return skipped
 
 
+def _distinct_paid_trips(raw: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per ``SAME_TRIP``, green before yellow, with the ``payment_name`` of its code."""
+    trips = deduplicate(raw, SAME_TRIP, ["taxi_type", F.asc_nulls_last("payment_type")])
+    named = enrich(trips, payments, "payment_type", "payment_type", {"payment_name": "description"})
+    return named.drop("extracted_at")
+
+
+def _fares_by_day(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(
+        F.col("pickup_datetime").cast("date").alias("trip_date"),
+        "taxi_type",
+        F.col("payment_name").alias("payment_type"),
+    ).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("fare_amount").alias("total_fare"),
+        F.avg("fare_amount").alias("avg_fare"),
+    )
+
+
 def build_daily_payments(
     services: Mapping[str, str],
     payments: DataFrame,
@@ -126,22 +145,10 @@ def build_daily_payments(
     _, lookup = run_together(spark, [ingest, load_lookup])
 
     wanted = in_range(F.col("pickup_datetime"), start, end) & F.col("taxi_type").isin(*services)
-    preference = ["taxi_type", F.asc_nulls_last("payment_type")]
-    trips = deduplicate(raw.read(wanted), SAME_TRIP, preference)
-    named = enrich(trips, lookup, "payment_type", "payment_type", {"payment_name": "description"})
-    staging = store(named.drop("extracted_at"), f"{folder}/staged_trips")
+    staging = store(_distinct_paid_trips(raw.read(wanted), lookup), f"{folder}/staged_trips")
     run_checks(STAGING_CHECKS, {"staging": staging}, stop_on_failure)
 
-    days = staging.groupBy(
-        F.col("pickup_datetime").cast("date").alias("trip_date"),
-        "taxi_type",
-        F.col("payment_name").alias("payment_type"),
-    ).agg(
-        F.count("*").alias("trip_count"),
-        F.sum("fare_amount").alias("total_fare"),
-        F.avg("fare_amount").alias("avg_fare"),
-    )
-    report = store(days, f"{folder}/daily_payments")
+    report = store(_fares_by_day(staging), f"{folder}/daily_payments")
     run_checks(REPORT_CHECKS, {"report": report}, stop_on_failure)
     return report
 

@@ -13,6 +13,7 @@ from tripline.schemas import TEXT, YELLOW_TRIPS, ZONES, layout, types_of
 from tripline.session import materialized, run_together, scratch_folder
 from tripline.sources import files
 from tripline.sources.dataset import read_table
+from tripline.sources.deliveries import delivery_ids, delivery_name, file_away
 from tripline.sources.tables import ParquetTable, store, store_all, store_split
 from tripline.sources.text_files import read_csv
 
@@ -71,8 +72,8 @@ def build_curated_trips(
     entries = [entry for entry in files.list_folder(spark, landing) if not entry.is_blank_file]
     if entries:
         landed = spark.read.schema(YELLOW_TRIPS).parquet(*(entry.pattern for entry in entries))
-        named = landed.withColumn("source_file", files.delivery_name(spark, landing))
-        deliveries = files.delivery_ids(spark, entries)
+        named = landed.withColumn("source_file", delivery_name(spark, landing))
+        deliveries = delivery_ids(spark, entries)
         raw.replace_partitions(named.join(deliveries, "source_file"))
 
     zones = store(read_csv(spark, zones_csv, ZONES), f"{folder}/zones")
@@ -85,7 +86,7 @@ def build_curated_trips(
             partial(write_trip_reports, zoned, folder),
         ],
     )
-    files.file_away(spark, entries, archive)
+    file_away(spark, entries, archive)
     return curated
 
 

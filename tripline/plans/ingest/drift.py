@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, is_filled, parse_time
+from tripline.operators.joins import join_null_safe
 from tripline.operators.shaping import cast_to, conform, empty_frame, union_all
 from tripline.schemas import NUMBER, TEXT, YELLOW_TRIPS, layout, types_of
 from tripline.session import materialized, scratch_folder
@@ -51,7 +52,7 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     kinds = F.col("kinds")
     inferred_type = (
         F.when(kinds == _INTEGER, "bigint")
-        .when(kinds <= _INTEGER | _FRACTION, "double")
+        .when(kinds.isin(_FRACTION, _INTEGER | _FRACTION), "double")
         .when(kinds == _TIME, "timestamp")
         .otherwise("string")
     )
@@ -74,7 +75,7 @@ def _with_named_fields(lines: DataFrame, file_facts: DataFrame) -> DataFrame:
     """Add the text of each of the ``WIDEST_TRIPS``, by the ``positions`` of the line's file."""
     picks = [f"aligned[{at}] AS {name}" for at, name in enumerate(WIDEST_TRIPS.names)]
     return (
-        lines.join(file_facts, "file_name", "left")
+        join_null_safe(lines, file_facts, ["file_name"], "left")
         .withColumn("fields", F.split("line_text", ","))
         .withColumn("aligned", F.transform("positions", lambda at: F.get("fields", at - 1)))
         .selectExpr("*", *picks)
@@ -93,8 +94,10 @@ def _layout_text(positions: Column) -> Column:
 
 
 def _file_layouts(uploads: Uploads) -> DataFrame:
-    """For each file with data: its ``layout`` as DDL, a ``layout_id``, and the ``positions`` of the
-    ``WIDEST_TRIPS`` in its header, which count from 1 and are 0 for a missing column."""
+    """For each file with data, its ``layout`` as DDL and a ``layout_id``.
+
+    ``positions`` tells where its header has each of the ``WIDEST_TRIPS``: from 1, or 0 if nowhere.
+    """
     header = F.split(F.lower("header"), ",")
     positions = F.transform(F.lit(WIDEST_TRIPS.names), lambda name: F.array_position(header, name))
     located = uploads.headers().select("file_name", positions.cast("array<int>").alias("positions"))

@@ -30,6 +30,7 @@ from tripline.schemas import (
 )
 from tripline.session import run_together
 from tripline.sources import files
+from tripline.sources.deliveries import delivery_id
 from tripline.sources.monthly import (
     MonthlyFile,
     Scan,
@@ -68,7 +69,7 @@ def _merge_files(
     """
     spark, schema, markers = table.spark, METERED_TRIPS[service], f"{table.path}/_merged"
     merged = {entry.name for entry in files.list_folder(spark, markers)}
-    deliveries = {file: files.delivery_id(spark, file.entry) for file in found}
+    deliveries = {file: delivery_id(spark, file.entry) for file in found}
     pending = [file for file in found if deliveries[file] not in merged]
     if not pending:
         return

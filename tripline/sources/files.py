@@ -1,22 +1,15 @@
-"""Folder listings and moves on any file system that Spark can reach.
-
-A *delivery* is an entry of a landing folder: one file, or one folder of part files that stand for
-a file too large to be sent whole.
-"""
+"""Folder listings and moves on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import hashlib
 import re
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from tripline.session import run_together
 
@@ -47,12 +40,13 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _uri_prefix(spark: SparkSession, folder: str) -> str:
+def uri_prefix(spark: SparkSession, folder: str) -> str:
     """What the path in the URI of every file below the folder starts with."""
     system, location = _locate(spark, folder)
     return system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
@@ -113,7 +107,7 @@ def require_replaceable(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     if not exists(spark, path):
         return
-    prefix = unquote(_uri_prefix(spark, path))
+    prefix = unquote(uri_prefix(spark, path))
     if any(unquote(urlparse(file).path).startswith(prefix) for file in rows.inputFiles()):
         raise FileExistsError(f"{path} holds the input of the rows that are to replace it")
     if not exists(spark, f"{path}/_SUCCESS"):
@@ -132,47 +126,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
-
-
-def file_away(spark: SparkSession, entries: Iterable[Entry], folder: str) -> None:
-    """Move deliveries into an archive folder, each next to any earlier one of the same name."""
-
-    def archive(entry: Entry) -> None:
-        try:
-            move(spark, entry.path, f"{folder}/{entry.name}")
-        except FileExistsError:
-            move(spark, entry.path, f"{folder}/{uuid.uuid4().hex[:8]}-{entry.name}")
-
-    run_together(spark, [partial(archive, entry) for entry in entries])
-
-
-def delivery_id(spark: SparkSession, entry: Entry) -> str:
-    """An id that is the same on every look at a delivery, but new for a later upload of it."""
-    parts = list_folder(spark, entry.path) if entry.is_folder else [entry]
-    written = max((part.modified_millis for part in parts), default=0)
-    size = sum(part.size for part in parts)
-    return hashlib.sha256(f"{written} {size} {entry.name}".encode()).hexdigest()[:24]
-
-
-def delivery_ids(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
-    """A row of ``source_file`` and ``delivery_id`` for each entry."""
-    columns = {
-        "source_file": pa.array([entry.name for entry in entries], pa.string()),
-        "delivery_id": pa.array([delivery_id(spark, entry) for entry in entries], pa.string()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def blamed_delivery(spark: SparkSession, folder: str, error: Exception) -> str | None:
-    """The name of the delivery that a failed job could not read, if that is why it failed."""
-    below = re.escape(_uri_prefix(spark, folder))
-    found = re.search(rf"\[FAILED_READ_FILE\S*\].*?{below}([^/\s]+)(?:/|\.\s)", str(error))
-    return unquote(found[1]) if found else None
-
-
-def delivery_name(spark: SparkSession, folder: str) -> Column:
-    """On a file scan below ``folder``: the name of the delivery that the row came from."""
-    below = F.substring_index("_metadata.file_path", _uri_prefix(spark, folder), -1)
-    name = F.substring_index(below, "/", 1)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)

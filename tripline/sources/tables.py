@@ -233,8 +233,9 @@ class ParquetTable:
         return rows.select(*values).distinct().collect()
 
     def _partitions_where(self, condition: Column) -> list[Row]:
-        matching = self._scan().where(condition).groupBy(*self.partition_by)
-        return matching.agg(F.min("_metadata.file_path").alias("some_file")).collect()
+        matching = self._scan().where(condition).select(*self.partition_by, "_metadata.file_path")
+        by_partition = matching.distinct().groupBy(*self.partition_by)
+        return by_partition.agg(F.min("file_path").alias("some_file")).collect()
 
     def _among(self, partitions: Sequence[Row]) -> Column:
         def holds_one(name: str) -> Column:

@@ -22,6 +22,7 @@ from tripline.streaming.windows import window_has_closed, with_stream_time
 
 # ``batch`` is the micro-batch that last changed a row; it keeps a replay from adding twice.
 WINDOW_COUNTS = layout(window_start=TIME, window_end=TIME, msg_key=TEXT, records=WHOLE, batch=TEXT)
+_WINDOW_KEY = ["window_start", "msg_key"]
 
 
 def count_messages(counts: DataFrame, key: str, count: str) -> DataFrame:
@@ -55,7 +56,9 @@ def keep_running_counts(
 
 
 def _keyed(records: DataFrame) -> DataFrame:
-    return records.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    """Position, time and key of the records that have both a key and a value."""
+    filled = records.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    return filled.select("partition_id", "msg_offset", "record_time", "msg_key")
 
 
 def publish_count_changelog(records: DataFrame, output: Topic, run: StreamRun) -> StreamingQuery:
@@ -84,8 +87,33 @@ def publish_count_changelog(records: DataFrame, output: Topic, run: StreamRun) -
         publish = partial(output.publish, updates, batch)
         run_together(spark, [publish, partial(state.save, totals, batch.number)])
 
-    keyed = _keyed(records).select("partition_id", "msg_offset", "record_time", "msg_key")
-    return run.for_each_batch(keyed, count)
+    return run.for_each_batch(_keyed(records), count)
+
+
+def _counts_in_time(
+    records: DataFrame, clocks: DataFrame, length: timedelta, grace: timedelta
+) -> DataFrame:
+    """How many records are ``added`` to each window, given the clocks before the batch."""
+    time = F.col("record_time")
+    timed = with_stream_time(records, "record_time").join(clocks, "partition_id", "left")
+    return (
+        timed.where(~window_has_closed(time, F.greatest("stream_time", "clock"), length, grace))
+        .groupBy(window_start(time, length).alias("window_start"), "msg_key")
+        .agg(F.count("*").alias("added"))
+    )
+
+
+def _updated_counts(
+    stored: DataFrame, additions: DataFrame, length: timedelta, batch: Batch
+) -> DataFrame:
+    still_to_add = F.when(F.col("batch") == batch.label, 0).otherwise(F.col("added"))
+    return additions.join(stored, _WINDOW_KEY, "left").select(
+        "window_start",
+        (F.col("window_start") + F.lit(length)).alias("window_end"),
+        "msg_key",
+        (F.coalesce("records", F.lit(0)) + still_to_add).alias("records"),
+        F.lit(batch.label).alias("batch"),
+    )
 
 
 def count_with_grace(
@@ -105,33 +133,18 @@ def count_with_grace(
     """
     spark = records.sparkSession
     state = CarriedState(spark, f"{run.checkpoint}/clocks", layout(partition_id=WHOLE, clock=TIME))
-    keys, time = ["window_start", "msg_key"], F.col("record_time")
 
     def send_counts(rows: DataFrame, clocks: DataFrame, batch: Batch) -> None:
-        timed = with_stream_time(rows, "record_time").join(clocks, "partition_id", "left")
-        additions = (
-            timed.where(~window_has_closed(time, F.greatest("stream_time", "clock"), length, grace))
-            .groupBy(window_start(time, length).alias("window_start"), "msg_key")
-            .agg(F.count("*").alias("added"))
-        )
-        still_to_add = F.when(F.col("batch") == batch.label, 0).otherwise(F.col("added"))
-        with cached(additions):
-            counts = additions.join(table.read_around(additions), keys, "left").select(
-                "window_start",
-                (F.col("window_start") + F.lit(length)).alias("window_end"),
-                "msg_key",
-                (F.coalesce("records", F.lit(0)) + still_to_add).alias("records"),
-                F.lit(batch.label).alias("batch"),
-            )
+        with cached(_counts_in_time(rows, clocks, length, grace)) as additions:
+            counts = _updated_counts(table.read_around(additions), additions, length, batch)
             output.publish(count_messages(counts, "msg_key", "records"), batch)
-            table.merge(counts, keys)
+            table.merge(counts, _WINDOW_KEY)
 
     def count(rows: DataFrame, batch: Batch) -> None:
         clocks = state.before(batch.number)
-        ticks = rows.select("partition_id", time.alias("clock")).unionByName(clocks)
+        ticks = rows.select("partition_id", F.col("record_time").alias("clock")).unionByName(clocks)
         advanced = ticks.groupBy("partition_id").agg(F.max("clock").alias("clock"))
         send = partial(send_counts, rows, clocks, batch)
         run_together(spark, [send, partial(state.save, advanced, batch.number)])
 
-    keyed = _keyed(records).select("partition_id", "msg_offset", "record_time", "msg_key")
-    return run.for_each_batch(keyed, count)
+    return run.for_each_batch(_keyed(records), count)

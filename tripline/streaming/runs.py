@@ -33,7 +33,7 @@ class StreamRun:
     ``checkpoint`` holds its progress and state: the same folder resumes, a new one starts over.
     ``every`` is the trigger interval, such as ``"5 seconds"``; without it the job works off what is
     there and stops. A new job begins at ``start``: ``"earliest"``, ``"latest"`` or a record time.
-    It keeps its state in so many ``partitions`` for good; by default, the session's number.
+    ``partitions`` fixes the number of its state partitions; the default is the session's.
     """
 
     checkpoint: str
