@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bag, final_plan, frame
 from tripline.operators.ranking import deduplicate, top_k, with_percentile, with_ranks
-from tripline.session import settings
 
 
 @pytest.fixture
@@ -15,8 +14,7 @@ def rows(spark):
     rng = random.Random(3)
     values = [5.0] * 20 + [0.0, -0.0, -1e12] + [round(rng.gauss(10, 30), 1) for _ in range(40)]
     data = [(rng.choice([1, 1, 2, None]), rng.choice(values)) for _ in range(300)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        yield frame(spark, "key bigint, value double", [*data, (1, None), (3, None), (4, math.inf)])
+    return frame(spark, "key bigint, value double", [*data, (1, None), (3, None), (4, math.inf)])
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

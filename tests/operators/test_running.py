@@ -17,9 +17,9 @@ from tripline.session import settings
 
 
 @pytest.fixture(autouse=True)
-def many_blocks(spark):
-    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {**uncoalesced, "spark.sql.shuffle.partitions": 16}):
+def many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tripline.operators.running.BYTES_PER_BLOCK", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
         yield
 
 
@@ -59,5 +59,5 @@ def test_a_table_of_copies_is_numbered_by_many_tasks(spark):
     copies = spark.range(0, 32_000, numPartitions=32).select(F.lit("hot").alias("key"))
     numbered = with_row_number(copies, [], ["key"], "place")
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_distinct("place")).collect()
-    assert max(count for _, count in per_task) < 32_000 / 3
+    assert max(count for _, count in per_task) <= 32_000 / 8
     assert numbered.agg(F.count_distinct("place"), F.max("place")).first() == (32_000, 32_000)

@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripline.functions.numbers import safe_add
-from tripline.session import materialized
+from tripline.session import estimated_bytes, materialized
 
 Order = Sequence[Column | str]
+Aggregate = Callable[[Column], Column]
+
+BYTES_PER_BLOCK = 32 * 1024 * 1024
 
 
 def offset_block(offset: str) -> Column:
@@ -27,55 +30,67 @@ def offset_block(offset: str) -> Column:
     return F.shiftright(offset, 14)
 
 
-def _in_even_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``_block``, the number of the range of the order that the row falls into.
+def _in_even_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with ``_block``, the number of their range of the order, and how many there are.
 
     Rows that tie are told apart by the task they come from, so even copies spread over blocks. The
     result is stored because sampling again would draw other bounds.
     """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(estimated_bytes(rows) // BYTES_PER_BLOCK, most)
+    count = max(needed, spark.sparkContext.defaultParallelism)
     sourced = rows.withColumn("_source", F.spark_partition_id())
-    ranges = sourced.repartitionByRange(*order, "_source").drop("_source")
-    return materialized(ranges.withColumn("_block", F.spark_partition_id()))
+    ranges = sourced.repartitionByRange(count, *order, "_source").drop("_source")
+    return materialized(ranges.withColumn("_block", F.spark_partition_id())), count
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _carried_into_blocks(
+    blocked: DataFrame, group: Sequence[str], totals: Mapping[str, Column], aggregate: Aggregate
+) -> DataFrame:
+    """The aggregates over a group's earlier blocks, for each block that has any before it."""
+    # This window holds one row per block.
+    across = _earlier_rows(Window.partitionBy(*group).orderBy("_block"))
+    carried = {f"_carried_{name}": aggregate(F.col(name)).over(across) for name in totals}
+    return (
+        blocked.groupBy("_block", *group)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({**carried, "_earlier_blocks": F.count("*").over(across)})
+        .where(F.col("_earlier_blocks") > 0)
+        .select("_block", *group, *carried)
+    )
+
+
 def _with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
     values: Mapping[str, Column],
     block: Column | None,
-    aggregate: Callable[[Column], Column],
+    aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    if block is None:
-        blocked = _in_even_blocks(rows, [*keys, *order])
-    else:
-        blocked = rows.withColumn("_block", block)
-
     # Packed in a struct, null keys are equal under a plain join, which can then reuse the
     # partitioning of the window.
     group = {"_key": F.struct(*keys)} if keys else {}
-    blocked, cell = blocked.withColumns(group), ["_block", *group]
+    totals = {name: aggregate(value) for name, value in values.items()}
+    if block is None:
+        blocked, count = _in_even_blocks(rows, [*keys, *order])
+        blocked = blocked.withColumns(group)
+        # Only the first key of a range can go on from an earlier one: one row per block at most.
+        carried = F.broadcast(_carried_into_blocks(blocked, list(group), totals, aggregate))
+        blocked = blocked.repartitionById(count, "_block")
+    else:
+        blocked = rows.withColumns({"_block": block, **group})
+        carried = _carried_into_blocks(blocked, list(group), totals, aggregate)
 
-    # This window holds one row per block.
-    across = _earlier_rows(Window.partitionBy(*group).orderBy("_block"))
-    carried = (
-        blocked.groupBy(*cell)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(
-            *cell,
-            *(aggregate(F.col(name)).over(across).alias(f"_carried_{name}") for name in values),
-        )
-    )
-    within = _earlier_rows(Window.partitionBy(*cell).orderBy(*order))
-    local = blocked.withColumns(
-        {name: aggregate(value).over(within) for name, value in values.items()}
-    )
-    return local.join(carried, cell, "left").select(
+    within = _earlier_rows(Window.partitionBy("_block", *group).orderBy(*order))
+    local = blocked.withColumns({name: total.over(within) for name, total in totals.items()})
+    return local.join(carried, ["_block", *group], "left").select(
         *rows.columns,
         *(combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name in values),
     )
@@ -118,7 +133,7 @@ def with_neighbours(rows: DataFrame, value: str, order: Sequence[str]) -> DataFr
     """
     order = list(dict.fromkeys([*order, value]))
     ascending = [F.asc_nulls_last(name) for name in order]
-    blocked = _in_even_blocks(rows, ascending)
+    blocked, count = _in_even_blocks(rows, ascending)
 
     # A struct sorts its nulls first, so each field follows a flag that puts them last.
     sort_key = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
@@ -135,14 +150,15 @@ def with_neighbours(rows: DataFrame, value: str, order: Sequence[str]) -> DataFr
 
     # In a struct, a neighbour whose value is null differs from no neighbour at all.
     within, boxed = Window.partitionBy("_block").orderBy(*ascending), F.struct(value)
-    linked = blocked.withColumns(
+    linked = blocked.repartitionById(count, "_block").withColumns(
         {"_left": F.lag(boxed).over(within), "_right": F.lead(boxed).over(within)}
     )
 
     def neighbour(inside: str, beyond_edge: str) -> Column:
         return F.when(F.col(inside).isNull(), F.col(beyond_edge)).otherwise(F.col(inside)[value])
 
-    return linked.join(edges, "_block", "left").select(
+    # There is one row of edges per block.
+    return linked.join(F.broadcast(edges), "_block", "left").select(
         *rows.columns,
         neighbour("_left", "_before").alias("previous"),
         neighbour("_right", "_after").alias("next"),
