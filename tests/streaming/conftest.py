@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -28,7 +29,10 @@ class Feed:
             for offset, value in enumerate(values, self.offsets[partition])
         ]
         self.offsets[partition] += len(values)
-        write_parquet(self.folder / f"{self.offsets.total()}.parquet", MESSAGES, records)
+        sent = self.offsets.total()
+        write_parquet(self.folder / f"{sent}.parquet", MESSAGES, records)
+        # Spark takes files in order of their modification time, which might otherwise tie.
+        os.utime(self.folder / f"{sent}.parquet", (sent, sent))
 
 
 class CrashingRun(StreamRun):

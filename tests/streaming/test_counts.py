@@ -20,6 +20,15 @@ def test_every_record_gets_its_own_count_across_restarts(feed, output, run, cras
     assert updates == [("100", "1"), ("100", "2"), ("200", "1"), ("100", "3")]
 
 
+def test_counts_carry_over_from_batch_to_batch(feed, output, run):
+    for key in "aba":
+        feed.send("ride", key=key)
+    query = counts.count_every_ride(replace(feed.topic, files_per_batch=1), output, run)
+    wait_for(query)
+    assert query.lastProgress.batchId == 2
+    assert [row.msg_value for row in output.read().orderBy("msg_offset").collect()] == list("112")
+
+
 @pytest.mark.parametrize("restart_after", [None, 15])
 def test_grace_follows_each_partitions_own_clock(
     feed, output, target, run, crash_and_resume, restart_after

@@ -1,4 +1,5 @@
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,12 @@ def test_every_command_has_help(capsys):
         assert stop.value.code == 0 and capsys.readouterr().out
 
 
+def test_every_command_is_in_the_list_of_jobs():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    names = [job.__name__ for job in (*JOBS, *data_folder_jobs())]
+    assert [name for name in names if f"{name}`" not in listed] == []
+
+
 def test_sql_with_parameters_is_saved(spark, raw, tmp_path):
     sql = "SELECT count(*) AS n FROM yellow_trips WHERE date(tpep_pickup_datetime) = :day"
     options = f"--parameters day={NOON.date()} --save {tmp_path}/out"
