@@ -14,6 +14,7 @@ from tripline.operators import joins
 from tripline.operators.merges import delete_insert, unseen_rows
 from tripline.operators.ranking import with_percentile, with_ranks
 from tripline.session import materialized, settings
+from tripline.sources.tables import ParquetTable
 
 # Spark's limits, scaled down to the size of the test.
 SMALL_LIMITS = {
@@ -50,3 +51,10 @@ def test_the_hot_partition_is_split(rows, name):
 def test_an_insert_only_merge_splits_a_group_of_copies(rows):
     with unseen_rows(rows, rows.limit(0), "key", F.col("id") % 2 + 1) as new_rows:
         assert "skew=true" in final_plan(new_rows)
+
+
+def test_deleting_by_key_splits_a_key_that_fills_a_third_of_the_table(spark, rows, tmp_path):
+    table = ParquetTable.by_key(spark, str(tmp_path), rows.schema, "id", buckets=4)
+    table.append(rows)
+    doomed = rows.where("id % 2 = 1 AND key > 0").select("key")
+    assert "skew=true" in final_plan(table.read_without(doomed, F.lit(True)))

@@ -4,6 +4,7 @@ import pytest
 
 from tripline.session import materialized, run_together, shared_folder, spread
 from tripline.sources.database import session_database
+from tripline.sources.files import IterationState, exists
 
 
 def cluster_session(conf):
@@ -17,6 +18,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    stored = IterationState()
+    first = stored.advance(spark.range(3))
+    assert stored.advance(first.where("id > 0")).count() == 2
+    assert not any(exists(spark, file) for file in first.inputFiles())
+
+
 def test_a_cluster_never_falls_back_on_what_is_local_to_one_machine():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

@@ -45,14 +45,17 @@ def build_session(
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, str(value))
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote, unquote, urlparse
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.session import run_together
+from tripline.session import run_together, scratch_folder
+
+# Hadoop's names for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def locate_in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a ``qualified`` path, and the path in its form. It needs no session."""
+    scheme, _, rest = qualified_path.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -70,6 +81,20 @@ def touch(spark: SparkSession, *paths: str) -> None:
     run_together(spark, [partial(system.createNewFile, location) for system, location in located])
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = _locate(spark, path)
@@ -93,6 +118,18 @@ def list_folder(spark: SparkSession, folder: str, markers: bool = False) -> list
     return sorted(_entries(spark, folder, markers), key=lambda entry: entry.name)
 
 
+def input_entries(rows: DataFrame) -> list[Entry]:
+    """The files that a frame reads."""
+
+    def entry(uri: str) -> Entry:
+        system, location = _locate(rows.sparkSession, unquote(uri))
+        status = system.getFileStatus(location)
+        facts = False, status.getLen(), status.getModificationTime()
+        return Entry(location.getName(), unquote(uri), *facts)
+
+    return run_together(rows.sparkSession, [partial(entry, uri) for uri in rows.inputFiles()])
+
+
 def any_entry(spark: SparkSession, folder: str) -> Entry | None:
     """One of the entries that ``list_folder`` would give, if there is any."""
     return next(_entries(spark, folder), None)
@@ -126,3 +163,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         system.mkdirs(new.getParent())
     if not system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
+
+
+class IterationState:
+    """The state of an iterative job, stored in the shared folder after every pass.
+
+    Each state goes into a new scratch folder, and then the folder of the one before is removed. So
+    the space in use does not grow with the passes.
+    """
+
+    def __init__(self) -> None:
+        self._made: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store a state and return it as stored. Earlier results can no longer be read."""
+        spark, folder = state.sparkSession, scratch_folder(state.sparkSession, "pass")
+        state.write.parquet(folder)
+        if self._made:
+            system, location = _locate(spark, self._made)
+            system.delete(location, True)
+        self._made = folder
+        return spark.read.schema(state.schema).parquet(folder)

@@ -8,7 +8,9 @@ and never data. A table has one writer at a time, and the swap is per partition,
 from __future__ import annotations
 
 import dataclasses
+import json
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 from functools import cached_property, partial, reduce
 from operator import and_
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions.times import month_start
-from tripline.operators.merges import delete_insert
+from tripline.operators.joins import join_null_safe
+from tripline.operators.merges import delete_insert, without_keys_of
 from tripline.operators.shaping import cast_columns, empty_frame, enforce_schema, union_all
 from tripline.schemas import layout, types_of
 from tripline.session import cached, estimated_bytes, run_together
@@ -28,6 +31,8 @@ from tripline.sources import files
 # Below this size per core, Spark merges the partitions of a shuffle into fewer tasks than cores.
 _COALESCED_BYTES = 1024 * 1024
 
+_SCHEMA_FILE = "_schema.json"
+
 
 def store(rows: DataFrame, path: str, file_count: int | None = None) -> DataFrame:
     """Replace an unpartitioned table, optionally as so many even files, and return it as stored."""
@@ -141,9 +146,26 @@ class ParquetTable:
         return not files.any_entry(self.spark, self.path)
 
     def with_columns_of(self, batch: DataFrame) -> ParquetTable:
-        """This table, widened by the columns that its files or the batch have in addition."""
-        known = types_of(self.schema) | types_of(_schema_of_files(self.spark, self.path))
-        return dataclasses.replace(self, schema=_widened(layout(**known), batch))
+        """This table, widened by the columns that it has gained so far and by those of the batch.
+
+        They are noted in a small file in the table, ahead of the batch. Only if that note is
+        missing or cut short are they gathered from the footers of all files.
+        """
+        noted = self._noted_schema()
+        known = types_of(self.schema) | types_of(noted or _schema_of_files(self.spark, self.path))
+        table = dataclasses.replace(self, schema=_widened(layout(**known), batch))
+        if table.schema != noted:
+            table.note_schema()
+        return table
+
+    def note_schema(self) -> None:
+        """Note for ``with_columns_of`` that no file has a column beyond the declared ones."""
+        files.write_text(self.spark, f"{self.path}/{_SCHEMA_FILE}", self.schema.json())
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled for a write. Doing so ahead of joins that widen them moves less."""
+        placed = rows.withColumns(dict(self.partition_by))
+        return _gathered_by(placed, list(self.partition_by)).to(rows.schema)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may use the partition columns, and then skips partitions."""
@@ -206,12 +228,32 @@ class ParquetTable:
 
     def delete(self, condition: Column, then_insert: DataFrame | None = None) -> None:
         """Remove the rows on which the condition is true and, in the same write, add others."""
-        hit = [] if self.is_empty() else self._partitions_where(condition)
+        hit = [] if self.is_empty() else self._partitions_holding(self._located(condition))
         touched = hit + ([] if then_insert is None else self._partitions_of(then_insert))
-        if not touched:
+        if touched:
+            rows = self.read(self._among(touched) & ~F.coalesce(condition, F.lit(False)))
+            self._rewrite(hit, rows if then_insert is None else union_all([rows, then_insert]))
+
+    def delete_keys(self, keys: DataFrame, partitions: Column) -> None:
+        """Remove the rows that agree with any row of ``keys``, in the partitions of a condition."""
+        if self.is_empty():
             return
-        rows = self.read(self._among(touched) & ~F.coalesce(condition, F.lit(False)))
-        self.replace_partitions(rows if then_insert is None else union_all([rows, then_insert]))
+        matching = join_null_safe(self._located(partitions), keys, keys.columns, "left_semi")
+        if hit := self._partitions_holding(matching):
+            self._rewrite(hit, self.read_without(keys, self._among(hit)))
+
+    def read_without(self, keys: DataFrame, where: Column) -> DataFrame:
+        """What ``delete_keys`` would leave. It is an anti join, in which Spark splits a hot key."""
+        return without_keys_of(self.read(where), keys, keys.columns)
+
+    def _noted_schema(self) -> StructType | None:
+        if files.exists(self.spark, note := f"{self.path}/{_SCHEMA_FILE}"):
+            with suppress(json.JSONDecodeError):
+                return StructType.fromJson(json.loads(files.read_text(self.spark, note)))
+        return None
+
+    def _rewrite(self, hit: Sequence[Row], rows: DataFrame) -> None:
+        self.replace_partitions(rows)
 
         # A partition with no rows left is not part of that write, so its old files are still there.
         old_files = [unquote(partition.some_file) for partition in hit]
@@ -232,10 +274,13 @@ class ParquetTable:
         values = [value.alias(name) for name, value in self.partition_by.items()]
         return rows.select(*values).distinct().collect()
 
-    def _partitions_where(self, condition: Column) -> list[Row]:
-        matching = self._scan().where(condition).select(*self.partition_by, "_metadata.file_path")
-        by_partition = matching.distinct().groupBy(*self.partition_by)
-        return by_partition.agg(F.min("file_path").alias("some_file")).collect()
+    def _located(self, condition: Column) -> DataFrame:
+        return self._scan().where(condition).withColumn("_file", F.col("_metadata.file_path"))
+
+    def _partitions_holding(self, located: DataFrame) -> list[Row]:
+        distinct_files = located.select(*self.partition_by, "_file").distinct()
+        by_partition = distinct_files.groupBy(*self.partition_by)
+        return by_partition.agg(F.min("_file").alias("some_file")).collect()
 
     def _among(self, partitions: Sequence[Row]) -> Column:
         def holds_one(name: str) -> Column:
