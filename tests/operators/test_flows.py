@@ -5,24 +5,22 @@ from tests.support import frame
 from tripline.operators.flows import stationary_shares
 
 
-def shares_by_simulation(node_count, edges, damping):
-    """Move the whole distribution step by step until it rests."""
+def exact_shares(node_count, edges, damping=0.85):
     weights = np.zeros((node_count, node_count))
     for source, target, weight in edges:
         weights[source, target] += weight
     weights[weights.sum(axis=1) == 0] = 1
-    step = damping * weights / weights.sum(axis=1, keepdims=True) + (1 - damping) / node_count
-    return np.linalg.matrix_power(step, 500)[0].tolist()
+    step = damping * weights / weights.sum(axis=1, keepdims=True)
+    jumps = np.full(node_count, (1 - damping) / node_count)
+    return np.linalg.solve(np.eye(node_count) - step.T, jumps).tolist()
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 2], ids=["solved", "iterated"])
-def test_shares_with_loops_dead_ends_and_unreached_nodes(spark, direct_limit):
-    edges, damping = [(0, 0, 5), (0, 1, 1), (1, 2, 3), (1, 0, 1), (3, 2, 1)], 0.2
-    shares = stationary_shares(
-        spark.range(5).toDF("node"),
-        frame(spark, "source bigint, target bigint, weight bigint", edges),
-        damping,
-        direct_limit=direct_limit,
-    )
-    expected = shares_by_simulation(5, edges, damping)
-    assert [share for _, share in sorted(shares.collect())] == pytest.approx(expected, rel=1e-6)
+@pytest.mark.parametrize(
+    "edges",
+    [[(0, 0, 5), (0, 1, 1), (1, 2, 3), (1, 0, 1), (3, 2, 1)], []],
+    ids=["loops, dead ends and unreached nodes", "no edges"],
+)
+def test_shares_are_within_a_millionth_of_the_exact_solution(spark, edges):
+    weighted = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    shares = sorted(stationary_shares(spark.range(5).toDF("node"), weighted).collect())
+    assert [share for _, share in shares] == pytest.approx(exact_shares(5, edges), rel=1e-6)

@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.builders import trip
-from tests.operators.test_flows import shares_by_simulation
+from tests.operators.test_flows import exact_shares
 from tests.support import bag, data_folder, final_plan
 from tripline.plans.reports import demand, distributions, leaders
 
@@ -70,7 +70,7 @@ def test_zone_flow_counts_only_trips_between_known_zones(spark, tmp_path):
     folder = data_folder(tmp_path, yellow_trips=trips, taxi_zones=[(n,) for n in range(4)])
     rows = sorted(demand.zone_flow_rank(spark, folder).collect())
     assert [row[:3] for row in rows] == [(0, 2, 0), (1, 2, 3), (2, 0, 1), (3, 0, 0)]
-    expected = shares_by_simulation(4, [(*route, 1) for route in routes[:4]], 0.85)
+    expected = exact_shares(4, [(*route, 1) for route in routes[:4]])
     assert [row.long_run_share for row in rows] == pytest.approx(expected, rel=1e-6)
 
 

@@ -2,69 +2,72 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.operators.joins import broadcast_if_small, join_null_safe
+from tripline.operators.shaping import union_all
 from tripline.session import materialized
+from tripline.sources.files import IterationState
 
-# Up to this many nodes the summed edges are an 8 MB matrix, which is solved directly.
-MAX_NODES_SOLVED_DIRECTLY = 1000
+STEPS_PER_PASS = 6
 
 
-def stationary_shares(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-7,
-    direct_limit: int = MAX_NODES_SOLVED_DIRECTLY,
-) -> DataFrame:
-    """The long-run ``share`` of each ``node``, to the given relative tolerance.
+def _moves(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
+    """The ``chance`` of each move from a ``node`` to a ``target``.
 
-    ``edges`` has one row per ``source`` and ``target`` among the nodes, with a ``weight``. With
-    probability ``damping`` the walk follows an edge, chosen by weight; otherwise, or at a node
-    without edges, it jumps to any node. Since all jumps land evenly, the shares are proportional to
-    the solution of ``visits = 1 + damping * inflow(visits)``.
+    Jumps lead through one extra node, null, from which the walk lands evenly. So a step needs no
+    total of the whole state. The walk may also rest there, which keeps it from oscillating.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("_out"))
-    steps = edges.join(totals, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("_out")).alias("chance")
-    )
-    head = nodes.select("node").limit(direct_limit + 1).toArrow()
-    if len(head) <= direct_limit:
-        return nodes.sparkSession.createDataFrame(_solve(head, steps.toArrow()))
-    return _iterate(nodes, materialized(steps), damping, tolerance)
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("_out"))
+    along = join_null_safe(edges.withColumnRenamed("source", "node"), totals, ["node"])
+    jump = F.when(F.col("_out") > 0, 1 - damping).otherwise(1.0)
+    parts = [
+        along.withColumn("chance", damping * F.try_divide("weight", "_out")),
+        nodes.join(totals, "node", "left").withColumn("chance", jump),
+        nodes.select(F.col("node").alias("target"), F.lit(damping / count).alias("chance")),
+        nodes.sparkSession.range(1).select(F.lit(1 - damping).alias("chance")),
+    ]
+    return union_all(parts).select("node", "target", "chance")
 
 
-def _solve(nodes: pa.Table, steps: pa.Table) -> pa.Table:
-    source = pc.index_in(steps["source"], nodes["node"]).to_numpy()
-    target = pc.index_in(steps["target"], nodes["node"]).to_numpy()
-    system = np.eye(len(nodes))
-    system[target, source] -= steps["chance"].to_numpy()
-    visits = np.linalg.solve(system, np.ones(len(nodes)))
-    return nodes.append_column("share", pa.array(visits / visits.sum()))
+def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
+    arriving = F.sum(F.col("mass") * F.col("chance")).alias("mass")
+    return join_null_safe(state, moves, ["node"]).groupBy(F.col("target").alias("node")).agg(arriving)
 
 
-def _iterate(nodes: DataFrame, steps: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Add up the visits step by step; ``arriving`` is what the latest step brought.
+def stationary_shares(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
+) -> DataFrame:
+    """The long-run ``share`` of each ``node``, to the given relative tolerance.
+
+    ``edges`` has one row per ``source`` and ``target`` among the nodes, with a ``weight``. With
+    probability ``damping`` the walk follows an edge, chosen by weight; otherwise, or at a node
+    without edges, it jumps to any node.
 
-    What is still missing at a node is at most the greatest ``arriving`` times its visits.
+    This is a power iteration whose mass always adds up to 1. It ends on a measured bound: if a step
+    changes no node by more than some fraction of what jumps bring it, no share is off by more than
+    twice that fraction.
     """
-    state = nodes.select("node", F.lit(1.0).alias("visits"), F.lit(1.0).alias("arriving"))
-    greatest = math.inf
-    while greatest > tolerance * (1 - damping):
-        moved = steps.join(state, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("arriving") * F.col("chance")).alias("arriving")
-        )
-        state = materialized(
-            moved.withColumn("visits", F.col("arriving"))
-            .unionByName(state.withColumn("arriving", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.sum("visits").alias("visits"), F.sum("arriving").alias("arriving"))
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    nodes = nodes.select("node")
+    if not (count := nodes.count()):
+        return nodes.withColumn("share", F.lit(1.0))
+    moves = broadcast_if_small(materialized(_moves(nodes, edges, count, damping)))
+    jumping = nodes.sparkSession.range(1).select(F.lit(1 - damping).alias("mass"))
+    state = union_all([nodes.withColumn("mass", F.lit(damping / count)), jumping])
+    stored = IterationState()
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            state = _step(state, moves)
+        state = stored.advance(state)
+        following = _step(state, moves).withColumnRenamed("mass", "next")
+        change, in_the_air = (
+            join_null_safe(following, state, ["node"])
+            .selectExpr("max(abs(next - mass))", "sum(mass) FILTER (WHERE node IS NULL)")
+            .first()
         )
-        greatest, total = state.agg(F.max("arriving"), F.sum("visits")).first()
-    return state.select("node", (F.col("visits") / total).alias("share"))
+        if 2 * change <= tolerance * in_the_air * damping / count:
+            share = (F.col("mass") / (1 - in_the_air)).alias("share")
+            return state.where("node IS NOT NULL").select("node", share)
