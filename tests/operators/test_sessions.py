@@ -29,8 +29,8 @@ def events(monkeypatch):
 
 
 def test_sessions_span_blocks(spark, events):
-    rows = frame(spark, SCHEMA, [*events, ("a", None)])
-    assert bag(sessions.sessionize(rows, ["key"], "time", GAP)) == bag(sessions_one_by_one(events))
+    bursts = sessions.as_bursts(frame(spark, SCHEMA, [*events, ("a", None)]), ["key"], "time")
+    assert bag(sessions.merge_bursts(bursts, ["key"], GAP)) == bag(sessions_one_by_one(events))
 
 
 def test_earlier_sessions_merge_with_later_events(spark, events):

@@ -1,6 +1,11 @@
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
+from tests.builders import after
 from tests.support import at, bag, frame
+from tripline.plans.ingest.database_loads import query_database
 from tripline.sources.database import Database, session_database
 
 SCHEMA = "id bigint, note string, time timestamp_ntz, amount double"
@@ -12,6 +17,7 @@ def test_replace_round_trips_and_answers_sql(spark):
     database.replace(spark.range(3), "round_trip")
     assert database.replace(frame(spark, SCHEMA, ROWS), "round_trip", batch_size=1) == 4
     assert bag(database.read("round_trip")) == bag(ROWS)
+    assert spark.read.jdbc(database.url, "round_trip").columns == ["id", "note", "time", "amount"]
     sql = "SELECT count(*) FROM round_trip WHERE date(time) = :day"
     assert database.query(sql, ["round_trip"], day=date(2020, 3, 8)).collect() == [(2,)]
 
@@ -27,3 +33,38 @@ def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, monkeypatch):
     monkeypatch.setattr(Database, "count", count_after_a_retry)
     assert database.replace(rows, "retried") == 4
     assert bag(database.read("retried")) == bag(ROWS)
+
+
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("timestamp_ntz", [at("1900-01-01"), *(after(n * 9000) for n in range(200))]),
+        ("date", [date(2100, 1, 1), *(after(n * 9000).date() for n in range(200))]),
+        ("int", range(-100, 101)),
+    ],
+)
+def test_a_table_made_elsewhere_is_read_in_even_ranges(spark, kind, values):
+    database, rows = session_database(spark), [(value,) for value in (*values, None)]
+    frame(spark, f"`Mixed Case` {kind}", rows).write.jdbc(database.url, "elsewhere", "overwrite")
+    assert bag(database.read("elsewhere")) == bag(rows)
+    sizes = bag(database.read("elsewhere").select(F.spark_partition_id())).values()
+    assert len(sizes) == database.connections and max(sizes) < 70
+    sql = "SELECT count(`Mixed Case`) + :more FROM elsewhere"
+    assert query_database(database, ["app.elsewhere"], sql, {"more": 1}).collect() == [(202,)]
+
+
+def test_a_task_that_fails_after_its_commit_doubles_no_key(spark, monkeypatch):
+    database, write = session_database(spark), Database._write
+
+    def write_twice(self, rows, table, mode, batch_size):
+        write(self, rows, table, mode, batch_size)
+        if not rows.isEmpty():
+            monkeypatch.undo()
+            write(self, rows, table, "append", batch_size)
+
+    database.insert_new(spark.range(3), "keyed", ["id"])
+    monkeypatch.setattr(Database, "_write", write_twice)
+    database.insert_new(spark.range(2, 5).union(spark.range(4, 5)), "keyed", ["id"])
+    assert bag(database.read("keyed")) == bag(spark.range(5))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(spark.range(1), "keyed")

@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 
 from tests.builders import after
-from tests.support import bag
+from tests.support import bag, files_below
 from tripline.plans.streams import counts
 from tripline.streaming.runs import wait_for
 
@@ -47,6 +47,17 @@ def test_grace_follows_each_partitions_own_clock(
     assert sorted(sent) == ([2, 2, 3] if restart_after else [2, 3])
 
 
+def test_window_counts_rewrite_only_what_is_open(feed, output, target, run):
+    closed = set()
+    for seconds in (0, 20):
+        feed.send("ride", key="k", at=seconds)
+        feed.send("ride", key="k", at=seconds + 20)
+        stored = counts.keep_window_counts(feed.topic, output, target, run).when_finished()
+        assert closed < (closed := files_below(target) - files_below(f"{target}/closed_by=open"))
+    expected = [(after(0), 1), (after(20), 2), (after(40), 1)]
+    assert bag(stored.select("window_start", "records")) == bag(expected)
+
+
 def test_sql_sees_running_counts_while_the_stream_runs(spark, feed, run):
     paid_by_card = json.dumps({"VendorID": "2", "payment_type": "1"})
     feed.send(paid_by_card, json.dumps({"VendorID": "2", "payment_type": "3"}))

@@ -1,7 +1,10 @@
 import json
+from dataclasses import replace
+
+import pytest
 
 from tests.builders import after
-from tests.support import bag
+from tests.support import bag, files_below
 from tripline.plans.streams.sessions import keep_payment_sessions, keep_route_streaks
 
 BOUNDS = ("first_time", "last_time", "events")
@@ -20,6 +23,29 @@ def test_a_late_record_bridges_two_open_sessions(feed, target, run, crash_and_re
     assert start(run).when_finished().select(*BOUNDS).collect() == [(after(0), after(120), 3)]
 
 
+@pytest.mark.parametrize("files_per_batch, step", [(None, 1), (1, 1), (2, -1)])
+def test_sessions_are_the_same_for_any_split_and_order(feed, target, run, files_per_batch, step):
+    midnight, next_year = 43_200, 365 * 86_400
+    for seconds in [next_year, midnight - 50, 0, midnight + 70, midnight + 10, 60][::step]:
+        feed.send(json.dumps({"payment_type": "1"}), at=seconds)
+    topic = replace(feed.topic, files_per_batch=files_per_batch)
+    assert bag(keep_payment_sessions(topic, target, run).when_finished().select(*BOUNDS)) == bag(
+        [
+            (after(0), after(60), 2),
+            (after(midnight - 50), after(midnight + 70), 3),
+            (after(next_year), after(next_year), 1),
+        ]
+    )
+
+
+def test_a_batch_leaves_the_sessions_of_other_days_alone(feed, target, run):
+    written = set()
+    for day in (0, 2, 1):
+        feed.send(json.dumps({"payment_type": "1"}), at=day * 86_400)
+        keep_payment_sessions(feed.topic, target, run).when_finished()
+        assert written < (written := files_below(target))
+
+
 def test_closed_streaks_stay_and_trips_behind_the_watermark_are_dropped(feed, target, run):
     def dropped_off(seconds):
         time = str(after(seconds))

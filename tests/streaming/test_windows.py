@@ -1,14 +1,18 @@
 import json
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import after, ride
-from tests.support import at, bag, frame
+from tests.support import at, bag, files_below, frame
 from tripline.plans.streams.matches import publish_matches
-from tripline.plans.streams.messages import decode_rides
-from tripline.plans.streams.windows import keep_window_revenue
+from tripline.plans.streams.sessions import keep_route_streaks
+from tripline.plans.streams.windows import keep_window_revenue, send_closed_windows
 from tripline.streaming.runs import wait_for
+from tripline.streaming.sinks import AppendTable
 from tripline.streaming.windows import windowed
 
 TEN_SECONDS = timedelta(seconds=10)
@@ -19,17 +23,62 @@ def test_open_windows_are_corrected_and_closed_ones_are_not(feed, target, run, c
     crash_and_resume(lambda run: keep_window_revenue(feed.topic, target, run, TEN_SECONDS).query)
     feed.send(ride(3), ride(12, total_amount=None), ride(30, PULocationID=None))
     windows = keep_window_revenue(feed.topic, target, run, TEN_SECONDS).when_finished()
-    assert bag(windows.drop("window_end")) == bag(
+    assert bag(windows.drop("window_end", "closed_by")) == bag(
         [(after(0), 1, 2, 20.0), (after(10), 1, 2, 10.0), (after(30), None, 1, 10.0)]
     )
 
 
-def test_append_mode_sends_a_window_when_it_closes(spark, feed, target, run):
-    feed.send(ride(7), ride(12), ride(24))
-    rides, trips = decode_rides(feed.topic.stream(run)), F.count("*").alias("trips")
-    counts = windowed(rides, "pickup_datetime", TEN_SECONDS, [], [trips], lateness=TEN_SECONDS / 2)
-    wait_for(run.to_parquet(counts, target))
-    assert spark.read.parquet(target).collect() == [(after(0), after(10), 1)]
+def test_the_files_of_closed_windows_stay_untouched(feed, target, run):
+    closed = set()
+    for seconds in (0, 20, 40):
+        feed.send(ride(seconds), ride(seconds + 20))
+        windows = keep_window_revenue(feed.topic, target, run, TEN_SECONDS).when_finished()
+        assert closed < (closed := files_below(target) - files_below(f"{target}/closed_by=open"))
+    assert bag(windows.select("window_start", "num_trips", windows.closed_by == "open")) == bag(
+        [(after(0), 1, False), (after(20), 2, False), (after(40), 2, False), (after(60), 1, True)]
+    )
+
+
+def test_each_window_is_sent_once_by_the_delivery_that_closes_it(feed, target, run):
+    send = partial(send_closed_windows, feed.topic, target, run, TEN_SECONDS)
+    feed.send(ride(7), ride(14.999))
+    assert send(delivery=1).when_finished().collect() == []
+    feed.send(ride(3), ride(15))
+    assert send(delivery=2).when_finished().count() == 1
+    sent = files_below(target)
+    feed.send(ride(9), ride(19, total_amount=None), ride(25))
+    assert bag(send(delivery=3).when_finished()) == bag(
+        [(after(0), after(10), 1, 2, 20.0, 2), (after(10), after(20), 1, 3, 20.0, 3)]
+    )
+    assert sent < files_below(target)
+
+
+def test_a_replay_of_the_closing_batch_sends_nothing_twice(feed, target, run, monkeypatch):
+    send, append = partial(send_closed_windows, feed.topic, target, run), AppendTable.append
+
+    def append_and_crash(table, rows, label):
+        append(table, rows, label)
+        if not table.read().isEmpty():
+            raise OSError("simulated crash")
+
+    feed.send(ride(0), ride(3605))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(AppendTable, "append", append_and_crash)
+        send().when_finished()
+    assert send().when_finished().select("window_start", "num_trips").collect() == [(after(0), 1)]
+
+
+def test_jobs_with_a_watermark_refuse_to_split_a_backlog(feed, output, target, run):
+    limited = replace(feed.topic, files_per_batch=1)
+    for job in (keep_window_revenue, send_closed_windows, keep_route_streaks):
+        with pytest.raises(ValueError, match="cannot limit its batches"):
+            job(limited, target, run)
+    with pytest.raises(ValueError, match="cannot limit its batches"):
+        publish_matches(feed.topic, limited, output, run)
+
+
+def test_a_restart_keeps_what_the_first_start_pinned(spark, run):
+    assert [run.pinned(spark, "salts", value) for value in (3, 30)] == [3, 3]
 
 
 def test_windows_of_any_length_are_counted_from_1970(spark):

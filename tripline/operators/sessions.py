@@ -65,8 +65,3 @@ def merge_bursts(bursts: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
     local = join_null_safe(_merge_within(slots, blocks, gap), surroundings, blocks, "left")
     lanes = local.withColumn("_lane", F.when(touches_other_block, None).otherwise(F.col("_block")))
     return _merge_within(lanes, [*keys, "_lane"], gap).drop("_lane")
-
-
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """One row per session of a table of events; events exactly ``gap`` apart still join."""
-    return merge_bursts(as_bursts(events, keys, time), keys, gap)

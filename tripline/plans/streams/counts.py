@@ -17,10 +17,8 @@ from tripline.plans.streams.messages import (
     recorded_topic,
 )
 from tripline.schemas import TIME, WHOLE
-from tripline.sources.tables import ParquetTable
 from tripline.streaming.codecs import decode_delimited, decode_json
 from tripline.streaming.counts import (
-    WINDOW_COUNTS,
     count_messages,
     count_with_grace,
     keep_running_counts,
@@ -28,7 +26,7 @@ from tripline.streaming.counts import (
 )
 from tripline.streaming.runs import StreamRun, wait_for
 from tripline.streaming.sinks import LiveTable
-from tripline.streaming.topics import FolderTopic, Topic
+from tripline.streaming.topics import FolderTopic, Topic, in_whole_deliveries
 from tripline.streaming.windows import windowed
 
 CARD_AND_CASH = ("1", "2")
@@ -61,7 +59,8 @@ def count_vendor_rides(
     """
 
     def rides(part: StreamRun) -> DataFrame:
-        return decode_delimited(source.stream(part), DELIMITED_RIDE)
+        records = source.stream(part) if lateness is None else in_whole_deliveries(source, part)
+        return decode_delimited(records, DELIMITED_RIDE)
 
     windows, totals = run.part("windows"), run.part("totals")
     pickup, trips = "tpep_pickup_datetime", F.count("*").alias("trips")
@@ -85,11 +84,9 @@ def keep_window_counts(
     run: StreamRun,
     length: timedelta = timedelta(seconds=10),
     grace: timedelta = timedelta(seconds=5),
-    period: str = "month",
 ) -> LiveTable:
     """Publish early and corrected window counts per key, and keep the latest ones in a table."""
-    table = ParquetTable.by_time(source.spark, path, WINDOW_COUNTS, "window_start", period)
-    return LiveTable(count_with_grace(source.stream(run), table, output, run, length, grace), table)
+    return count_with_grace(source.stream(run), path, output, run, length, grace)
 
 
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +127,5 @@ def stream_window_counts_with_grace(spark: SparkSession, data_dir: str) -> DataF
     folder, run = backlog_run(spark, "window-counts")
     source = recorded_topic(spark, data_dir, "ride_dropoffs")
     output = FolderTopic(spark, f"{folder}/topic", "window_counts")
-    return keep_window_counts(source, output, f"{folder}/counts", run).when_finished().drop("batch")
+    live = keep_window_counts(source, output, f"{folder}/counts", run)
+    return live.when_finished().drop("closed_by")

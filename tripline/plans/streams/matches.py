@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tripline.plans.streams.messages import DROPOFF, PICKUP, backlog_run, record
 from tripline.schemas import TEXT, TIME, WHOLE, layout
 from tripline.streaming.codecs import decode_json, encode_messages
 from tripline.streaming.runs import StreamRun, wait_for
-from tripline.streaming.topics import FolderTopic, Topic
+from tripline.streaming.topics import FolderTopic, Topic, in_whole_deliveries
 from tripline.streaming.windows import stream_interval_join
 
 MATCH = layout(
@@ -35,13 +36,17 @@ def publish_matches(
     run: StreamRun,
     record_window: timedelta = timedelta(minutes=20),
     grace: timedelta = timedelta(minutes=5),
-    salts: int = 3,
+    salts: int | None = None,
 ) -> StreamingQuery:
     """Publish a JSON ``MATCH``, keyed by location, for each pickup near a dropoff.
 
-    The dropoffs of a crowded place and hour are shared among ``salts`` tasks.
+    The dropoffs of a crowded place and hour are shared among ``salts`` tasks, each with a copy of
+    the pickups. The default is the square root of the number of state partitions, so it grows with
+    the cluster. A restart keeps the number of the first start.
     """
-    ended = decode_json(dropoffs.stream(run), DROPOFF).select(
+    partitions = run.partitions or int(output.spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = run.pinned(output.spark, "salts", salts or math.ceil(math.sqrt(partitions)))
+    ended = decode_json(in_whole_deliveries(dropoffs, run), DROPOFF).select(
         "record_time",
         F.col("partition_id").alias("dropoff_partition"),
         F.col("msg_offset").alias("dropoff_offset"),
@@ -49,7 +54,7 @@ def publish_matches(
         F.col("vendorid").alias("vendor_id"),
         F.col("tpep_dropoff_datetime").alias("last_dropoff_time"),
     )
-    started = decode_json(pickups.stream(run), PICKUP).select(
+    started = decode_json(in_whole_deliveries(pickups, run), PICKUP).select(
         "record_time",
         F.col("partition_id").alias("pickup_partition"),
         F.col("msg_offset").alias("pickup_offset"),

@@ -12,9 +12,9 @@ from tripline.plans.streams.messages import DROPOFF, backlog_run, recorded_topic
 from tripline.schemas import TIME, WHOLE, layout
 from tripline.streaming.codecs import decode_json
 from tripline.streaming.runs import StreamRun
-from tripline.streaming.sessions import keep_sessions
+from tripline.streaming.sessions import keep_sessions, keep_sessions_until_closed
 from tripline.streaming.sinks import LiveTable
-from tripline.streaming.topics import Topic
+from tripline.streaming.topics import Topic, in_whole_deliveries
 
 PAYMENT_GAP = timedelta(seconds=60)
 ROUTE = ("pulocationid", "dolocationid")
@@ -22,15 +22,11 @@ ROUTE_FIELDS = layout(PULocationID=WHOLE, DOLocationID=WHOLE, lpep_dropoff_datet
 
 
 def keep_payment_sessions(
-    source: Topic,
-    path: str,
-    run: StreamRun,
-    gap: timedelta = PAYMENT_GAP,
-    lateness: timedelta = timedelta(days=1),
+    source: Topic, path: str, run: StreamRun, gap: timedelta = PAYMENT_GAP
 ) -> LiveTable:
-    """Keep the sessions of each payment type, by the time at which the records were sent."""
+    """Keep the sessions of each payment type by record time. No record is ever too late."""
     payments = decode_json(source.stream(run), DROPOFF).dropna(subset="payment_type")
-    return keep_sessions(payments, ["payment_type"], "record_time", gap, lateness, path, run)
+    return keep_sessions(payments, ["payment_type"], "record_time", gap, path, run)
 
 
 def keep_route_streaks(
@@ -41,8 +37,9 @@ def keep_route_streaks(
     lateness: timedelta = timedelta(seconds=5),
 ) -> LiveTable:
     """Keep every streak of green trips on one route, by dropoff time."""
-    trips = decode_json(source.stream(run), ROUTE_FIELDS).dropna(subset=ROUTE)
-    return keep_sessions(trips, ROUTE, "lpep_dropoff_datetime", gap, lateness, path, run)
+    trips = decode_json(in_whole_deliveries(source, run), ROUTE_FIELDS).dropna(subset=ROUTE)
+    time = "lpep_dropoff_datetime"
+    return keep_sessions_until_closed(trips, ROUTE, time, gap, lateness, path, run)
 
 
 def rank_streaks(streaks: DataFrame) -> DataFrame:

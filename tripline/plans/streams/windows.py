@@ -5,21 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators.ranking import deduplicate
 from tripline.plans.streams.messages import POSITION, backlog_run, decode_rides, recorded_topic
+from tripline.schemas import WHOLE, layout, types_of
 from tripline.session import materialized
-from tripline.sources.tables import ParquetTable
-from tripline.streaming.runs import StreamRun
-from tripline.streaming.sinks import LiveTable, upsert_into
-from tripline.streaming.topics import Topic
-from tripline.streaming.windows import lateness_audit, windowed
+from tripline.streaming.runs import Batch, StreamRun
+from tripline.streaming.sinks import AppendTable, LiveTable
+from tripline.streaming.topics import Topic, in_whole_deliveries
+from tripline.streaming.windows import keep_windows, lateness_audit, windowed
 
 ALLOWED_LATENESS = timedelta(seconds=5)
 
 
+def _revenue() -> list[Column]:
+    return [F.count("*").alias("num_trips"), F.sum("total_amount").alias("total_revenue")]
+
+
 def keep_window_revenue(
     source: Topic,
     path: str,
@@ -28,19 +32,41 @@ def keep_window_revenue(
     slide: timedelta | None = None,
     keys: Sequence[str] = ("pulocationid",),
     lateness: timedelta = ALLOWED_LATENESS,
-    period: str = "month",
 ) -> LiveTable:
     """Keep ``num_trips`` and ``total_revenue`` per pickup-time window and key current in a table.
 
     Open windows are in the table too, and are updated until ``lateness`` after their end. A batch
-    rewrites the partitions it touches, so choose ``period="day"`` for windows of seconds.
+    rewrites only those; ``closed_by`` tells them from the closed ones.
     """
-    figures = [F.count("*").alias("num_trips"), F.sum("total_amount").alias("total_revenue")]
-    rides = decode_rides(source.stream(run))
+    figures = [*_revenue(), F.max("pickup_datetime").alias("newest")]
+    rides = decode_rides(in_whole_deliveries(source, run))
     totals = windowed(rides, "pickup_datetime", length, keys, figures, slide, lateness)
-    table = ParquetTable.by_time(source.spark, path, totals.schema, "window_start", period)
-    upsert = upsert_into(table, ["window_start", *keys])
-    return LiveTable(run.for_each_batch(totals, upsert, mode="update"), table)
+    return keep_windows(totals, keys, lateness, path, run)
+
+
+def send_closed_windows(
+    source: Topic,
+    path: str,
+    run: StreamRun,
+    length: timedelta = timedelta(hours=1),
+    delay: timedelta = ALLOWED_LATENESS,
+    delivery: int | None = None,
+) -> LiveTable:
+    """Append trips and revenue per window and pickup location once, when the window closes.
+
+    That is when a pickup time ``delay`` past its end has been seen; rides that come for it later are
+    dropped. A run that stops when it has caught up first sends all that its records have closed.
+    ``closed_by`` is the number of the ``delivery`` that the run works off, or of the micro-batch.
+    """
+    rides, keys = decode_rides(in_whole_deliveries(source, run)), ["pulocationid"]
+    totals = windowed(rides, "pickup_datetime", length, keys, _revenue(), lateness=delay)
+    table = AppendTable(source.spark, path, layout(**types_of(totals.schema), closed_by=WHOLE))
+
+    def send(rows: DataFrame, batch: Batch) -> None:
+        closer = F.lit(batch.number if delivery is None else delivery).cast(WHOLE)
+        table.append(rows.withColumn("closed_by", closer), batch.label)
+
+    return LiveTable(run.for_each_batch(totals, send), table)
 
 
 def daily_peaks(windows: DataFrame) -> DataFrame:
@@ -53,7 +79,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded rides into a table of trips and revenue per hour and pickup location."""
     folder, run = backlog_run(spark, "hourly-revenue")
     live = keep_window_revenue(recorded_topic(spark, data_dir, "rides"), f"{folder}/hours", run)
-    return live.when_finished().drop("window_end")
+    return live.when_finished().drop("window_end", "closed_by")
 
 
 def stream_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +87,7 @@ def stream_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = backlog_run(spark, "peak-hour")
     source, quarter = recorded_topic(spark, data_dir, "rides"), timedelta(minutes=15)
     live = keep_window_revenue(source, f"{folder}/hours", run, slide=quarter, keys=())
-    return daily_peaks(live.when_finished())
+    return daily_peaks(live.when_finished().drop("closed_by"))
 
 
 def message_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

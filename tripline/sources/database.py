@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
 
-from tripline.session import runs_in_one_process, shared_folder
+from tripline.session import cached, runs_in_one_process, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,9 +21,8 @@ URL_SETTING = "spark.tripline.database.url"
 BATCH_SIZE = 100_000
 LOAD_ATTEMPTS = 3
 
-# Rows are dealt out over this many slices as they are written. Reading by slice gives every
-# connection an equal share, however the values in the table are skewed.
-SLICE_COLUMN, SLICES = "read_slice", 1024
+# The start of a day, in JDBC's portable notation.
+_DAY_LITERALS = {DateType: "{{d '{}'}}", TimestampNTZType: "{{ts '{} 00:00:00'}}"}
 
 # Parallel inserts into one Derby table slow each other down. With table locks they take turns.
 _DERBY_BULK_SETTINGS = {
@@ -40,55 +42,144 @@ class Database:
     connections: int = 16
 
     def replace(self, rows: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> int:
-        """Make the table hold exactly these rows, sent in batches; returns their number.
+        """Make the table hold exactly these rows and columns, sent in batches; returns how many.
 
         A task whose executor is lost just after its commit runs again and doubles its rows. So the
         table is counted afterwards, and loaded again if the count is off.
         """
-        expected = rows.count()
-        for _ in range(LOAD_ATTEMPTS):
-            # Without the shuffle, all work upstream would run in as few tasks as the load itself.
-            self._write(rows.repartition(self.connections), table, "overwrite", batch_size)
-            if (stored := self.count(table)) == expected:
-                return stored
-            log.warning("%s holds %d rows instead of %d", table, stored, expected)
+        with cached(rows):
+            expected = rows.count()
+            for _ in range(LOAD_ATTEMPTS):
+                self._write(rows, table, "overwrite", batch_size)
+                if (stored := self.count(table)) == expected:
+                    return stored
+                log.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise RuntimeError(f"{table} has the wrong number of rows after {LOAD_ATTEMPTS} loads")
 
     def append(self, rows: DataFrame, table: str, batch_size: int = BATCH_SIZE) -> None:
-        """Add rows to the table, which is created if it is missing."""
+        """Add rows to the table, at least once. It is created if it is missing."""
         self._write(rows, table, "append", batch_size)
 
+    def insert_new(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Add one row for each key that the table lacks. Neither a retry nor a rerun adds it twice.
+
+        Tasks fill ``<table>_staged``, and one statement copies from there. The table is created if
+        it is missing, and gets a unique index on the keys.
+        """
+        self.append(rows.limit(0), table)
+        staged = f"{table}_staged"
+        self.replace(rows.dropDuplicates(list(keys)), staged)
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            key_names = [_quoted(connection, key) for key in keys]
+            names = ", ".join(_quoted(connection, name) for name in rows.columns)
+            same = " AND ".join(f"kept.{key} = fresh.{key}" for key in key_names)
+            if keys[0] not in _leading_index_columns(connection, table):
+                index = f"{_bare_name(table)}_key"
+                statement.execute(f"CREATE UNIQUE INDEX {index} ON {table} ({', '.join(key_names)})")
+            statement.execute(
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged} fresh "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE {same})"
+            )
+            statement.execute(f"DROP TABLE {staged}")
+
     def read(self, table: str) -> DataFrame:
-        """A table that this class wrote, read over several connections."""
-        slices = {"partitionColumn": SLICE_COLUMN, "lowerBound": 0, "upperBound": SLICES}
-        reader = self.spark.read.format("jdbc").options(**self._options(table), **slices)
-        return reader.load().drop(SLICE_COLUMN)
+        """Any table, with the columns and types that the database reports.
+
+        Each connection reads a range of one time or integer column. One with an index is preferred,
+        and then a time. A table without any such column is read over a single connection.
+        """
+        whole = self._load(table)
+        splittable = (TimestampNTZType, DateType, IntegralType)
+        columns = [column for column in whole.schema if isinstance(column.dataType, splittable)]
+        if not columns:
+            return whole
+        with self._connection() as connection:
+            indexed = _leading_index_columns(connection, table)
+            column = min(columns, key=lambda c: (c.name not in indexed, _is_integer(c)))
+            name = _quoted(connection, column.name)
+        cuts = self._even_cuts(table, name) if _is_integer(column) else self._day_cuts(table, name)
+        if not cuts:
+            return whole
+        literal = "{}" if _is_integer(column) else _DAY_LITERALS[type(column.dataType)]
+        bounds = list(map(literal.format, cuts))
+        ranges = [
+            f"{name} < {bounds[0]} OR {name} IS NULL",
+            *(f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds)),
+            f"{name} >= {bounds[-1]}",
+        ]
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._settings())
 
     def count(self, table: str) -> int:
         """The number of rows, counted by the database."""
-        counting = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
-        return self.spark.read.format("jdbc").options(**self._options(counting)).load().first()[0]
+        return self._load(f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0]
 
-    def query(self, sql: str, tables: Sequence[str], **parameters: object) -> DataFrame:
-        """Answer Spark SQL over some tables; ``:name`` in the text stands for a parameter."""
+    def query(self, sql: str, tables: Sequence[str], /, **parameters: object) -> DataFrame:
+        """Answer Spark SQL over some tables, which it names without their schema.
+
+        ``:name`` in the text stands for a parameter.
+        """
         for table in tables:
-            self.read(table).createOrReplaceTempView(table)
+            self.read(table).createOrReplaceTempView(_bare_name(table))
         return self.spark.sql(sql, args=parameters)
 
+    def _even_cuts(self, table: str, column: str) -> list[int]:
+        ends = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) ends"
+        low, high = self._load(ends).first()
+        steps = () if low is None else range(1, self.connections)
+        return sorted({low + (high - low + 1) * step // self.connections for step in steps})
+
+    def _day_cuts(self, table: str, column: str) -> list[str]:
+        """Days that cut the rows into equal shares, which a few wrong clocks cannot upset."""
+        day = f"CAST({column} AS DATE)"
+        per_day = f"(SELECT {day} AS on_day, COUNT(*) AS row_total FROM {table} GROUP BY {day}) days"
+        counts = dict(sorted(self._load(per_day).dropna().collect()))
+        starts, total = accumulate(counts.values(), initial=0), sum(counts.values())
+        last_days = {start * self.connections // total: day for day, start in zip(counts, starts)}
+        return [day.isoformat() for day in last_days.values()][:-1]
+
+    def _load(self, table: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, properties=self._settings())
+
     def _write(self, rows: DataFrame, table: str, mode: str, batch_size: int) -> None:
-        dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).cast("int")
-        writer = rows.withColumn(SLICE_COLUMN, dealt).write.format("jdbc")
-        writer.options(**self._options(table), batchsize=batch_size).save(mode=mode)
-
-    def _options(self, table: str) -> dict[str, object]:
-        return {
-            "fetchsize": 10_000,
-            **self.properties,
-            "url": self.url,
-            "dbtable": table,
-            "numPartitions": self.connections,
-            "preferTimestampNTZ": True,
-        }
+        writer = rows.write.options(numPartitions=self.connections, batchsize=batch_size)
+        writer.jdbc(self.url, table, mode, self._settings())
+
+    def _settings(self) -> dict[str, str]:
+        return {"fetchsize": "10000", **self.properties, "preferTimestampNTZ": "true"}
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        """A plain connection, for a database that Spark has already loaded the JDBC classes of."""
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        manager = self.spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            yield connection
+
+
+def _is_integer(column: StructField) -> bool:
+    return isinstance(column.dataType, IntegralType)
+
+
+def _bare_name(table: str) -> str:
+    return table.rpartition(".")[2].strip('"`')
+
+
+def _quoted(connection: JavaObject, name: str) -> str:
+    mark = connection.getMetaData().getIdentifierQuoteString()
+    return mark + name.replace(mark, 2 * mark) + mark
+
+
+def _leading_index_columns(connection: JavaObject, table: str) -> set[str]:
+    """The columns with which an index of the table begins. Databases fold names either way."""
+    name, columns = _bare_name(table), set()
+    for spelling in {name, name.lower(), name.upper()}:
+        with closing(connection.getMetaData().getIndexInfo(None, None, spelling, False, True)) as row:
+            while row.next():
+                if row.getInt("ORDINAL_POSITION") == 1:
+                    columns.add(row.getString("COLUMN_NAME"))
+    return columns
 
 
 def _boot_derby(spark: SparkSession, home: str) -> str:

@@ -6,24 +6,28 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.functions.times import window_start
 from tripline.operators.running import offset_block, with_row_number
-from tripline.schemas import TEXT, TIME, WHOLE, layout
+from tripline.operators.shaping import union_all
+from tripline.schemas import TEXT, TIME, WHOLE, layout, types_of
 from tripline.session import cached, run_together
 from tripline.sources.tables import ParquetTable
 from tripline.streaming.runs import Batch, StreamRun
+from tripline.streaming.sinks import STILL_OPEN, LiveTable, closed_by, closing_table
 from tripline.streaming.state import CarriedState
 from tripline.streaming.topics import Topic
 from tripline.streaming.windows import window_has_closed, with_stream_time
 
-# ``batch`` is the micro-batch that last changed a row; it keeps a replay from adding twice.
-WINDOW_COUNTS = layout(window_start=TIME, window_end=TIME, msg_key=TEXT, records=WHOLE, batch=TEXT)
+WINDOW_COUNTS = layout(window_start=TIME, window_end=TIME, msg_key=TEXT, records=WHOLE)
 _WINDOW_KEY = ["window_start", "msg_key"]
 
+# A query on a view of running counts has this many micro-batches to finish.
+VIEW_COPIES = 30
+
 
 def count_messages(counts: DataFrame, key: str, count: str) -> DataFrame:
     """Window counts as messages: key and count as text, and the window in the headers."""
@@ -41,14 +45,15 @@ def keep_running_counts(
 ) -> StreamingQuery:
     """Count ``records`` per key for ever, and keep the current counts open to SQL as ``view``.
 
-    The view always points at a finished copy of the counts while the next one is written.
+    The view always points at a finished copy of the counts, which stays for ``VIEW_COPIES`` batches.
     """
     spark = events.sparkSession
     counts = events.groupBy(*keys).agg(F.count("*").alias("records"))
-    copies = CarriedState(spark, f"{run.checkpoint}/counts", counts.schema)
+    copies = CarriedState(spark, f"{run.checkpoint}/counts", counts.schema, VIEW_COPIES)
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         copies.save(rows, batch.number)
+        # The rows of a batch belong to the query's own session, which SQL clients do not see.
         copies.latest().createOrReplaceTempView(view)
 
     copies.latest().createOrReplaceTempView(view)
@@ -100,45 +105,68 @@ def _counts_in_time(
         timed.where(~window_has_closed(time, F.greatest("stream_time", "clock"), length, grace))
         .groupBy(window_start(time, length).alias("window_start"), "msg_key")
         .agg(F.count("*").alias("added"))
+        .withColumn("window_end", F.col("window_start") + F.lit(length))
     )
 
 
-def _updated_counts(
-    stored: DataFrame, additions: DataFrame, length: timedelta, batch: Batch
+def _rewritten_partitions(
+    table: ParquetTable, additions: DataFrame, has_closed: Column, batch: Batch
 ) -> DataFrame:
-    still_to_add = F.when(F.col("batch") == batch.label, 0).otherwise(F.col("added"))
-    return additions.join(stored, _WINDOW_KEY, "left").select(
-        "window_start",
-        (F.col("window_start") + F.lit(length)).alias("window_end"),
-        "msg_key",
-        (F.coalesce("records", F.lit(0)) + still_to_add).alias("records"),
-        F.lit(batch.label).alias("batch"),
+    """The new content of the open partition, the batch's own, and any that a straggler reaches."""
+    stored = table.read_partitions([STILL_OPEN])
+    is_recent = F.lit(True)
+    if not table.is_empty():
+        is_recent = F.col("window_start") >= stored.agg(F.min("window_start")).scalar()
+        if not (stragglers := additions.where(~is_recent)).isEmpty():
+            holding = table.read().join(stragglers, _WINDOW_KEY, "left_semi").select("closed_by")
+            labels = [row.closed_by for row in holding.distinct().collect()]
+            stored = table.read_partitions([STILL_OPEN, *labels])
+
+    closed_earlier = F.nullif(F.max("closed_by"), F.lit(STILL_OPEN))
+    counts = (
+        union_all([stored, additions.withColumn("records", F.col("added"))])
+        .groupBy("window_start", "window_end", "msg_key")
+        .agg(*(F.sum(n).alias(n) for n in ("records", "added")), closed_earlier.alias("closed_by"))
     )
+    partition = F.coalesce("closed_by", closed_by(is_recent & ~has_closed, batch))
+    return counts.withColumn("closed_by", partition)
 
 
 def count_with_grace(
     records: DataFrame,
-    table: ParquetTable,
+    path: str,
     output: Topic,
     run: StreamRun,
     length: timedelta,
     grace: timedelta,
-) -> StreamingQuery:
+) -> LiveTable:
     """Count keyed records in windows of ``record_time``, sending each change as it happens.
 
     Every partition has its own clock, the newest record time it has delivered. A record is dropped
     once that clock is ``grace`` past the end of its window. Spark's watermark cannot give this: it
-    is shared by all partitions and stands still during a batch. ``table`` holds ``WINDOW_COUNTS``,
-    partitioned by some period of ``window_start``.
+    is shared by all partitions and stands still during a batch.
+
+    The latest counts are kept in a ``closing_table``. A window leaves its open part when it has
+    closed for all partitions in a batch. Only a new or long silent one can still correct it.
     """
     spark = records.sparkSession
+    table = closing_table(spark, path, WINDOW_COUNTS)
     state = CarriedState(spark, f"{run.checkpoint}/clocks", layout(partition_id=WHOLE, clock=TIME))
+    with_additions = layout(**types_of(table.schema), added=WHOLE)
+    outcome = CarriedState(spark, f"{run.checkpoint}/counts", with_additions)
 
     def send_counts(rows: DataFrame, clocks: DataFrame, batch: Batch) -> None:
-        with cached(_counts_in_time(rows, clocks, length, grace)) as additions:
-            counts = _updated_counts(table.read_around(additions), additions, length, batch)
-            output.publish(count_messages(counts, "msg_key", "records"), batch)
-            table.merge(counts, _WINDOW_KEY)
+        # The outcome is saved before the table changes, so that a replay counts nothing twice.
+        if not outcome.was_saved_by(batch.number):
+            reached = rows.groupBy("partition_id").agg(F.max("record_time").alias("clock"))
+            slowest = reached.agg(F.min("clock")).scalar()
+            has_closed = window_has_closed(F.col("window_start"), slowest, length, grace)
+            with cached(_counts_in_time(rows, clocks, length, grace)) as added:
+                outcome.save(_rewritten_partitions(table, added, has_closed, batch), batch.number)
+        counts = outcome.latest()
+        changes = count_messages(counts.where("added IS NOT NULL"), "msg_key", "records")
+        store = partial(table.replace_partitions, counts.drop("added"))
+        run_together(spark, [partial(output.publish, changes, batch), store])
 
     def count(rows: DataFrame, batch: Batch) -> None:
         clocks = state.before(batch.number)
@@ -147,4 +175,4 @@ def count_with_grace(
         send = partial(send_counts, rows, clocks, batch)
         run_together(spark, [send, partial(state.save, advanced, batch.number)])
 
-    return run.for_each_batch(_keyed(records), count)
+    return LiveTable(run.for_each_batch(_keyed(records), count), table)

@@ -7,13 +7,26 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripline.session import settings
+from tripline.sources import files
 
 _STARTING = threading.Lock()
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of all files that appear below a folder, whatever their modification time.
+
+    By default Spark silently skips a file that is dated a week before the newest it has seen.
+    """
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="3650000d")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -33,7 +46,8 @@ class StreamRun:
     ``checkpoint`` holds its progress and state: the same folder resumes, a new one starts over.
     ``every`` is the trigger interval, such as ``"5 seconds"``; without it the job works off what is
     there and stops. A new job begins at ``start``: ``"earliest"``, ``"latest"`` or a record time.
-    ``partitions`` fixes the number of its state partitions; the default is the session's.
+    ``partitions`` fixes the number of its state partitions; the default is the session's. State is
+    kept off the heap, in RocksDB, unless the session names a state store.
     """
 
     checkpoint: str
@@ -49,6 +63,14 @@ class StreamRun:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def pinned(self, spark: SparkSession, name: str, value: int) -> int:
+        """A number that the job's state depends on: the value that it had at the first start."""
+        folder = f"{self.checkpoint}/{name}"
+        if first := files.any_entry(spark, folder):
+            return int(first.name)
+        files.touch(spark, f"{folder}/{value}")
+        return value
+
     def to_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Start a query that appends to a table through Spark's own exactly-once file sink."""
         return self._start(stream, stream.writeStream.format("parquet").option("path", path))
@@ -67,10 +89,13 @@ class StreamRun:
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query")
+        spark = stream.sparkSession
         # A query takes its own copy of the session's settings as it starts.
         own = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
-        with _STARTING, settings(stream.sparkSession, own):
-            return writer.start()
+        with _STARTING:
+            own[_STATE_STORE] = spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+            with settings(spark, own):
+                return writer.start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

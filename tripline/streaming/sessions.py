@@ -1,29 +1,65 @@
 """Sessions of a stream in a stored table, the open ones included.
 
 Spark's ``session_window`` shows a session only once it has closed and gives each key to one task.
-Here every micro-batch is merged with the open sessions by ``operators.sessions``.
+Here every micro-batch is merged with the stored sessions by ``operators.sessions``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.sessions import as_bursts, merge_bursts
-from tripline.schemas import TEXT, layout, types_of
 from tripline.session import cached
 from tripline.sources.tables import ParquetTable
 from tripline.streaming.runs import Batch, StreamRun
-from tripline.streaming.sinks import LiveTable
+from tripline.streaming.sinks import LiveTable, closed_by, closing_table
 from tripline.streaming.state import CarriedState
 
-STILL_OPEN = "open"
+
+def _days_within(bursts: DataFrame, gap: timedelta) -> list[date]:
+    first, last = F.col("first_time") - F.lit(gap), F.col("last_time") + F.lit(gap)
+    days = bursts.select(F.explode(F.sequence(first.cast("date"), last.cast("date"))))
+    return sorted(day for (day,) in days.distinct().collect())
+
+
+def _touches(days: Sequence[date]) -> Column:
+    """Whether a stored session reaches into one of the days. Earlier partitions are skipped."""
+    listed = F.split(F.lit(",".join(map(str, days))), ",").cast("array<date>")
+    first_day, last_day = F.col("first_time").cast("date"), F.col("day")
+    return (last_day >= days[0]) & F.exists(listed, lambda day: day.between(first_day, last_day))
 
 
 def keep_sessions(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, path: str, run: StreamRun
+) -> LiveTable:
+    """Keep a table of sessions current. An event, however late, may extend one or bridge two.
+
+    A session has its keys, ``first_time``, ``last_time`` and a number of ``events``. The result is
+    the same for any order and split of the stream. The table is partitioned by the day on which a
+    session ends, and a batch merges only the sessions of the days within one gap of its events.
+    """
+    spark, bursts = events.sparkSession, as_bursts(events, keys, time)
+    merged = CarriedState(spark, f"{run.checkpoint}/merged", bursts.schema)
+    table = ParquetTable.by_time(spark, path, bursts.schema, "last_time", "day")
+
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if not (days := _days_within(rows, gap)):
+                return
+            # The outcome is saved before the table changes, so that a replay counts nothing twice.
+            if not merged.was_saved_by(batch.number):
+                nearby = rows.unionByName(table.read(_touches(days)))
+                merged.save(merge_bursts(nearby, keys, gap), batch.number)
+        table.delete(_touches(days), then_insert=merged.latest())
+
+    return LiveTable(run.for_each_batch(bursts, merge), table)
+
+
+def keep_sessions_until_closed(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
@@ -32,10 +68,7 @@ def keep_sessions(
     path: str,
     run: StreamRun,
 ) -> LiveTable:
-    """Keep a table of sessions current. An event may extend a session or bridge two.
-
-    A session has its keys, ``first_time``, ``last_time`` and a number of ``events``. ``closed_by``
-    names the micro-batch that closed it, or is ``open``.
+    """Like ``keep_sessions``, in a ``closing_table``, for a stream that has a limit on lateness.
 
     The watermark trails the newest event of earlier batches by ``lateness``. Events behind it are
     dropped, and a session closes when no later event can reach it. Closed sessions are written once
@@ -43,8 +76,7 @@ def keep_sessions(
     """
     spark, bursts = events.sparkSession, as_bursts(events, keys, time)
     state = CarriedState(spark, f"{run.checkpoint}/sessions", bursts.schema)
-    schema = layout(**types_of(bursts.schema), closed_by=TEXT)
-    table = ParquetTable.by_column(spark, path, schema, "closed_by")
+    table = closing_table(spark, path, bursts.schema)
 
     def watermark(sessions: DataFrame) -> Column:
         # The session with the newest event is always open, so the state carries the clock too.
@@ -59,7 +91,7 @@ def keep_sessions(
         with cached(rows):
             live = rows.where(in_time).unionByName(earlier.where(is_open(earlier)))
             sessions = state.save(merge_bursts(live, keys, gap), batch.number)
-        closed_by = F.when(is_open(sessions), STILL_OPEN).otherwise(batch.label)
-        table.replace_partitions(sessions.withColumn("closed_by", closed_by))
+        partition = closed_by(is_open(sessions), batch)
+        table.replace_partitions(sessions.withColumn("closed_by", partition))
 
     return LiveTable(run.for_each_batch(bursts, merge), table)

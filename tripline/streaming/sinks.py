@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripline.operators.shaping import empty_frame
-from tripline.session import cached
+from tripline.schemas import TEXT, layout, types_of
 from tripline.sources import files
-from tripline.sources.database import Database
 from tripline.sources.tables import ParquetTable
-from tripline.streaming.runs import Batch, BatchHandler, wait_for
+from tripline.streaming.runs import Batch, wait_for
+
+STILL_OPEN = "open"
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class LiveTable:
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: ParquetTable
+    table: ParquetTable | AppendTable
 
     def when_finished(self) -> DataFrame:
         """Wait for the query to end, then read the table."""
@@ -57,24 +57,16 @@ class LiveTable:
         return self.table.read()
 
 
-def upsert_into(table: ParquetTable, keys: Sequence[str]) -> BatchHandler:
-    """A handler for update mode that keeps the latest row of each key in a table."""
-    return lambda rows, _: table.merge(rows, keys)
-
-
-def append_to_database(database: Database, table: str) -> BatchHandler:
-    """A handler that adds records to a database table once per partition and offset.
+def closing_table(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:
+    """A table of rows that change for a while, partitioned by the extra column ``closed_by``.
 
-    A task commits its rows as a whole, so a replay looks up which offsets of the batch's range have
-    arrived and sends only the others.
+    A micro-batch replaces the open partition and adds one of its own for the rows that it closes.
+    So its cost does not grow with the table, and the files of closed rows stay as they are.
     """
-    keys = ["partition_id", "msg_offset"]
+    columns = layout(**types_of(schema), closed_by=TEXT)
+    return ParquetTable.by_column(spark, path, columns, "closed_by")
 
-    def append(rows: DataFrame, _: Batch) -> None:
-        database.append(rows.limit(0), table)
-        with cached(rows) as records:
-            low, high = records.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-            arrived = database.read(table).where(F.col("msg_offset").between(low, high))
-            database.append(records.join(arrived.select(*keys), keys, "left_anti"), table)
 
-    return append
+def closed_by(is_open: Column, batch: Batch) -> Column:
+    """The partition of a ``closing_table`` in which a batch leaves a row."""
+    return F.when(is_open, STILL_OPEN).otherwise(batch.label)

@@ -22,43 +22,48 @@ _MARKER = "_after_batch_"
 
 @dataclass(frozen=True)
 class CarriedState:
-    """Two folders that take turns.
+    """Some folders, ``copies`` of them, that take turns.
 
-    A batch reads one and overwrites the other, so the state that it started from is still there if
+    A batch reads one and overwrites the next, so the state that it started from is still there if
     it has to be replayed.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    copies: int = 2
 
     def before(self, batch_number: float) -> DataFrame:
         """The state that the batch starts from; empty for the first one."""
-        folder = self._newest_before(batch_number)
-        if folder is None:
+        earlier = [name for number, name in self._saved().items() if number < batch_number]
+        if not earlier:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(files.literal_pattern(folder))
+        folder = files.literal_pattern(f"{self.path}/{earlier[-1]}")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def latest(self) -> DataFrame:
         """The state after the last batch that saved one."""
         return self.before(math.inf)
 
+    def was_saved_by(self, batch_number: int) -> bool:
+        """Whether the batch is a replay that had already saved its state."""
+        return batch_number in self._saved()
+
     def save(self, rows: DataFrame, batch_number: int) -> DataFrame:
         """Store the state that the batch leaves, and return it as stored."""
-        in_use = self._newest_before(batch_number)
-        folder = next(folder for folder in self._folders() if folder != in_use)
+        earlier = [name for number, name in self._saved().items() if number < batch_number]
+        unused = [name for name in map(str, range(self.copies)) if name not in earlier]
+        folder = f"{self.path}/{[*unused, *earlier][0]}"
         stored = store(rows, folder)
         files.touch(self.spark, f"{folder}/{_MARKER}{batch_number}")
         return stored
 
-    def _folders(self) -> tuple[str, str]:
-        return f"{self.path}/a", f"{self.path}/b"
-
-    def _newest_before(self, batch_number: float) -> str | None:
+    def _saved(self) -> dict[int, str]:
+        """The name of each complete folder by its batch, oldest first."""
         saved = {
-            int(entry.name.removeprefix(_MARKER)): folder
-            for folder in self._folders()
-            for entry in files.list_folder(self.spark, folder, markers=True)
+            int(entry.name.removeprefix(_MARKER)): folder.name
+            for folder in files.list_folder(self.spark, self.path)
+            for entry in files.list_folder(self.spark, folder.path, markers=True)
             if entry.name.startswith(_MARKER)
         }
-        return saved.get(max((number for number in saved if number < batch_number), default=None))
+        return dict(sorted(saved.items()))

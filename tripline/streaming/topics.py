@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, MapType, StructType
 from tripline.functions.times import time_literal, to_wall_clock
 from tripline.schemas import MESSAGES, TEXT, WHOLE, layout, types_of
 from tripline.sources import files
-from tripline.streaming.runs import Batch, StreamRun
+from tripline.streaming.runs import Batch, StreamRun, file_stream
 from tripline.streaming.sinks import AppendTable
 
 RECORDS = layout(**types_of(MESSAGES), headers=MapType(TEXT, TEXT))
@@ -37,6 +37,9 @@ class Topic(Protocol):
 
     spark: SparkSession
 
+    def limits_batches(self) -> bool:
+        """Whether a micro-batch may take only some of the records that are waiting."""
+
     def stream(self, run: StreamRun, payload: DataType = TEXT) -> DataFrame:
         """The records as a stream that begins at ``run.start``."""
 
@@ -47,6 +50,17 @@ class Topic(Protocol):
         """Add a table of messages, or the output of one micro-batch."""
 
 
+def in_whole_deliveries(source: Topic, run: StreamRun) -> DataFrame:
+    """The stream for a job with a watermark: each micro-batch takes all that is waiting.
+
+    A limit on batches is refused. One partition would run ahead of the others and move the
+    watermark, so records that arrived in time would be dropped as late.
+    """
+    if source.limits_batches():
+        raise ValueError("a job with a watermark cannot limit its batches; it would lose records")
+    return source.stream(run)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """The records of one topic in a Parquet log, which may hold other topics too.
@@ -60,9 +74,11 @@ class FolderTopic:
     name: str
     files_per_batch: int | None = None
 
+    def limits_batches(self) -> bool:
+        return bool(self.files_per_batch)
+
     def stream(self, run: StreamRun, payload: DataType = TEXT) -> DataFrame:
-        reader = self.spark.readStream.schema(_records_of(payload))
-        reader = reader.option("recursiveFileLookup", True)
+        reader = file_stream(self.spark, _records_of(payload))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may name a single file, or a folder that does not exist yet.
@@ -141,6 +157,9 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def limits_batches(self) -> bool:
+        return "maxoffsetspertrigger" in map(str.lower, self.options)
+
     def start_options(self, start: str | datetime) -> dict[str, str]:
         """The source options that make a new query begin at ``start``."""
         if not isinstance(start, datetime):

@@ -16,8 +16,13 @@ from tripline.functions.times import (
     window_start,
 )
 from tripline.operators.joins import interval_join
+from tripline.operators.merges import delete_insert
 from tripline.operators.running import offset_block, with_earlier_max
 from tripline.operators.shaping import with_computed_once
+from tripline.session import cached
+from tripline.streaming.runs import Batch, StreamRun
+from tripline.streaming.sinks import LiveTable, closed_by, closing_table
+from tripline.streaming.state import CarriedState
 
 # Spark's watermark starts at 1970, and drops anything older even from the first micro-batch. So
 # event times are moved 2,000 years ahead while Spark holds them; its progress shows 2020 as 4020.
@@ -34,7 +39,7 @@ def _with_event_time(
     """Add the wall-clock ``time`` as an instant for Spark; events without a time are dropped.
 
     With ``lateness`` it gets a watermark, which trails the newest time by that much. It moves
-    between micro-batches, so nothing in a backlog is late.
+    between micro-batches, so a backlog has to come as one: see ``topics.in_whole_deliveries``.
     """
     instant = F.timestamp_micros(epoch_micros(F.col(time)) + micros(_AHEAD))
     timed = with_computed_once(events, name, instant).where(F.col(name).isNotNull())
@@ -70,6 +75,33 @@ def windowed(
     )
 
 
+def keep_windows(
+    totals: DataFrame, keys: Sequence[str], lateness: timedelta, path: str, run: StreamRun
+) -> LiveTable:
+    """Upsert a ``windowed`` stream into a ``closing_table``, by window and keys.
+
+    One of the aggregates must be ``newest``, the greatest event time. A window closes with the
+    batch that brings event time ``lateness`` past its end, and is written for the last time then.
+    """
+    state = CarriedState(totals.sparkSession, f"{run.checkpoint}/windows", totals.schema)
+    table = closing_table(totals.sparkSession, path, totals.drop("newest").schema)
+
+    def is_open(windows: DataFrame) -> Column:
+        # The window with the newest event is always open, so the state carries the clock too.
+        watermark = windows.agg(F.max("newest") - F.lit(lateness)).scalar()
+        return F.coalesce(F.col("window_end") > watermark, F.lit(True))
+
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        earlier = state.before(batch.number)
+        with cached(rows):
+            current = delete_insert(earlier, rows, ["window_start", *keys])
+            windows = state.save(current.where(is_open(earlier)), batch.number)
+        partition = closed_by(is_open(windows), batch)
+        table.replace_partitions(windows.withColumn("closed_by", partition).drop("newest"))
+
+    return LiveTable(run.for_each_batch(totals, upsert, mode="update"), table)
+
+
 def stream_interval_join(
     left: DataFrame,
     right: DataFrame,
