@@ -13,6 +13,7 @@ def test_both_readers_take_exactly_one_object_and_match_names_exactly(spark):
         '{"a": "\\u00e9"}': ("é",),
         '{"a": null}': (None,),
         '{"A": 1}': (None,),
+        '{"a": 1, "b": 0, "a": 2, "b": 0}': ("2",),
         **dict.fromkeys(NOT_OBJECTS),
     }
     text = F.col("value")

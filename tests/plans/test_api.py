@@ -1,13 +1,16 @@
 import json
 from datetime import date
 
+import pandas as pd
 import pytest
 
 from tests.builders import NOON, after, api_ride
 from tests.support import bag, frame
-from tripline.plans.api.loading import load_resources
+from tripline.operators.user_code import Unreadable
+from tripline.plans.api.loading import load_generated, load_resources
 from tripline.plans.api.products import reduce_products
 from tripline.plans.api.rides import append_new_rides, load_rides, pull_rides
+from tripline.plans.api.transit import CASUALTY, casualties_on, load_forecasts
 from tripline.schemas import API_PAGES
 
 
@@ -36,7 +39,7 @@ def test_rides_are_pulled_from_numbered_urls(spark, tmp_path):
     assert bag(rides.select("page_no", "record_index")) == bag([(1, 0), (1, 1)])
 
 
-def test_resources_are_appended_or_replaced(spark, tmp_path, caplog):
+def test_resources_are_appended_or_replaced(spark, tmp_path):
     def load(record, load_id, mode):
         pages = pages_of(spark, "stops", [record], load_id=load_id)
         return bag(load_resources(pages, str(tmp_path), mode))
@@ -46,7 +49,7 @@ def test_resources_are_appended_or_replaced(spark, tmp_path, caplog):
         [("stops", None, 2), ("stops__lines", "stops", 3)]
     )
     assert load({"zone": 1}, 3, "replace") == bag([("stops", None, 1)])
-    assert "stops__lines is left from an earlier load" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/stops__lines").collect() == []
     with pytest.raises(ValueError, match="mode"):
         load({}, 4, "merge")
 
@@ -56,3 +59,49 @@ def test_reduced_products_keep_types_and_explicit_nulls(spark, tmp_path):
     reduce_products(pages, str(tmp_path), keys=["id", "title", "brand"])
     written = json.loads(spark.read.text(str(tmp_path)).first().value)
     assert written == {"id": 1, "title": None, "brand": "N/A"}
+
+
+def test_a_repeated_key_loses_no_record_in_any_session(spark, tmp_path):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    body = '[{"x": 1, "x": 2, "Total_Amt": 3}, {"Total_Amt": 4, "Total_Amt": 5}]'
+    rides = load_rides(frame(spark, API_PAGES, [(1, 1, "rides", NOON, body)]), str(tmp_path))
+    assert bag(rides.select("total_amt")) == bag([(3.0,), (5.0,)])
+
+
+def test_a_bug_in_a_callers_selector_fails_the_job_and_spares_the_table(spark, tmp_path):
+    pages = pages_of(spark, "air_quality", {"days": [{"forecastBand": "Low"}]})
+    load_forecasts(pages, str(tmp_path), lambda response: response.get("days"))
+    with pytest.raises(Exception, match="AttributeError"):
+        load_forecasts(pages, str(tmp_path), lambda response: response.gte("days"))
+    assert spark.read.parquet(f"{tmp_path}/forecasts").first().forecast_band == "Low"
+
+
+def test_a_generator_may_yield_records_and_batches_decline_a_row_or_fail(spark, tmp_path):
+    def numbers(page):
+        yield {"n": 0}
+        if page["page_no"] == 2:
+            raise Unreadable("cut off")
+        yield [{"n": 1}, {}]
+        yield pd.DataFrame({"n": [3]})
+
+    pages = pages_of(spark, "numbers", None, None)
+    load_generated(pages, numbers, "n int", str(tmp_path))
+    with pytest.raises(Exception, match="KeyError"):
+        load_generated(pages, lambda page: page["misspelt"], "n int", str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/records")
+    assert bag(stored) == bag((1, 1, *entry) for entry in enumerate([0, 1, None, 3]))
+    declined = spark.read.parquet(f"{tmp_path}/unreadable_rows")
+    assert declined.select("page_no", "problem").collect() == [(2, "cut off")]
+
+
+def test_casualties_keep_their_row_when_a_field_is_ill_formed(spark, tmp_path):
+    # The faulty responses are made up for the test.
+    bodies = [
+        '[7, {"id": "4", "date": "soon", "casualties": [{"age": 1, "age": 2.0}, 0, {"age": 1.5}]}]',
+        '[{"casualties": [{"age": NaN}]}]',
+        '{"casualties": [{}]}',
+    ]
+    pages = frame(spark, API_PAGES, [(1, n, "accidents", NOON, b) for n, b in enumerate(bodies)])
+    loaded = load_generated(pages, casualties_on, CASUALTY, str(tmp_path), from_text=True)
+    shown = loaded.select("yield_index", "accident_id", "accident_time", "age")
+    assert bag(shown) == bag([(0, 4, None, 2), (1, 4, None, None)])

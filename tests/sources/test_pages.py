@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
+from tripline.operators.user_code import Unreadable
 from tripline.sources import pages
 
 
@@ -20,6 +21,8 @@ def test_paging_ends_at_the_first_empty_page_or_the_limit(spark):
 
 def test_a_callers_generator_can_yield_the_records(spark):
     def days(response):
+        if "weeks" not in response:
+            raise Unreadable("no weeks")
         for week in response["weeks"]:
             yield from week
 

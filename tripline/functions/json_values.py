@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -52,8 +52,10 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 def parse_json(text: Column, name: str | None = None, as_type: str = "variant") -> Column:
     """The value of a JSON text, or one field of it; null if it is invalid or not of that type.
 
-    An object that names a field twice counts as invalid.
+    Of a field that an object names twice, the last counts. Spark would refuse the whole text, and
+    asks the session about that only when the query runs, so this switches its setting for good.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def head_if_complete(pair: Column) -> Column:
         complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK

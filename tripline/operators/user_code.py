@@ -1,8 +1,10 @@
-"""Running a caller's Python on Arrow batches: models and combining rules."""
+"""Running a caller's Python on Arrow batches: models, generators and combining rules."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, islice
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -11,14 +13,30 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tripline.operators.merges import without_keys_of
+from tripline.schemas import TEXT, WHOLE, layout, types_of
+from tripline.session import materialized
 
 Model = Callable[[pd.DataFrame], ArrayLike]
 Combine = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
+# From an input row to its records. It yields each as a mapping, or several at once as a list of
+# mappings, a pandas frame or an Arrow table.
+RecordGenerator = Callable[[dict[str, Any]], Iterable[Any]]
+
+RECORDS_PER_BATCH = 4096
+
 # A task combines what it holds at twice this many rows, and hands it on if this many keys remain.
 KEYS_HELD_PER_TASK = 200_000
 
 
+class Unreadable(Exception):
+    """Raised by a caller's code to say that an input holds no records, and why."""
+
+
 def score_batches(rows: DataFrame, model: Model, features: Sequence[str], name: str) -> DataFrame:
     """Add the model's prediction for each row; a missing prediction is null.
 
@@ -35,6 +53,48 @@ def score_batches(rows: DataFrame, model: Model, features: Sequence[str], name:
     return rows.withColumn(name, predict(F.struct(*features)))
 
 
+def _records_in(yielded: Any) -> Iterable[Mapping]:
+    if isinstance(yielded, pd.DataFrame):
+        yielded = pa.Table.from_pandas(yielded, preserve_index=False)
+    if isinstance(yielded, pa.Table | pa.RecordBatch):
+        return yielded.to_pylist()
+    return [yielded] if isinstance(yielded, Mapping) else yielded
+
+
+def expand_rows(
+    rows: DataFrame, keys: Sequence[str], generator: RecordGenerator, schema: StructType
+) -> tuple[DataFrame, DataFrame]:
+    """The records that a generator yields for each row, and the rows that it calls ``Unreadable``.
+
+    ``keys`` identify an input row. A record has them, its ``yield_index`` from 0, and the fields of
+    the schema. An unreadable row has them and the ``problem``, and gives no records.
+
+    The generator runs here, once, and its records leave a task in small batches. Any other error
+    in it fails this call.
+    """
+    outcome = layout(
+        **types_of(rows.select(*keys).schema), yield_index=WHOLE, record=schema, problem=TEXT
+    )
+
+    def outcomes(row: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        key = {name: row[name] for name in keys}
+        try:
+            for index, record in enumerate(chain.from_iterable(map(_records_in, generator(row)))):
+                yield {**key, "yield_index": index, "record": dict(record)}
+        except Unreadable as problem:
+            yield {**key, "problem": str(problem)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = (out for batch in batches for row in batch.to_pylist() for out in outcomes(row))
+        while some := list(islice(pending, RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(outcome))
+
+    results = materialized(rows.mapInArrow(run, outcome))
+    unreadable = results.where("problem IS NOT NULL").select(*keys, "problem")
+    records = results.where("problem IS NULL").select(*keys, "yield_index", "record.*")
+    return without_keys_of(records, unreadable, keys), unreadable
+
+
 def _combine_groups(table: pa.Table, keys: list[str], combine: Combine) -> pa.Table:
     """One row per key, in order of first appearance. Each pass halves every group at once."""
     numbered = table.select(keys).append_column("_row", pa.array(np.arange(len(table))))

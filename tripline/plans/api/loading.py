@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from tripline.operators.nested import FlatTable, infer_shapes, normalize, refuse_clashes, snake_case
-from tripline.operators.shaping import empty_frame, union_all
+from pyspark.sql.types import DataType, StructType
+
+from tripline.operators.joins import join_null_safe
+from tripline.operators.nested import (
+    PARENT_ID,
+    FlatTable,
+    infer_shapes,
+    normalize,
+    refuse_clashes,
+    snake_case,
+)
+from tripline.operators.shaping import empty_frame, parse_columns, union_all
+from tripline.operators.user_code import RecordGenerator, expand_rows
 from tripline.schemas import TEXT, layout
 from tripline.session import cached, run_sharing, scratch_folder, spread
 from tripline.sources import files
 from tripline.sources.dataset import read_table
 from tripline.sources.pages import RECORD_KEY, Selector, page_records, unreadable_pages
-from tripline.sources.tables import append_evolving, store
+from tripline.sources.tables import append_evolving, store, store_all
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +49,27 @@ def set_aside_unreadable(pages: DataFrame, selector: Selector, folder: str) -> i
     return count
 
 
-def _write(records: DataFrame, tables: list[FlatTable], folder: str, mode: str) -> list[FlatTable]:
+def _empty_stale_tables(
+    spark: SparkSession, resources: Iterable[str], written: Iterable[str], folder: str
+) -> None:
+    """Empty the tables of these resources that got no rows, so that none links to a new record."""
+    resources, written = set(resources), set(written)
+    child_prefixes = tuple(f"{name}__" for name in resources)
+    for entry in files.list_folder(spark, folder):
+        is_named_so = entry.name in resources or entry.name.startswith(child_prefixes)
+        if is_named_so and entry.name not in written and files.any_entry(spark, entry.path):
+            schema = spark.read.parquet(entry.pattern).schema
+            if entry.name in resources or PARENT_ID in schema.names:
+                store(empty_frame(spark, schema), entry.path)
+
+
+def _write(
+    records: DataFrame, resources: Iterable[str], tables: list[FlatTable], folder: str, mode: str
+) -> list[FlatTable]:
     if mode not in _WRITERS:
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    if mode == "replace":
+        _empty_stale_tables(records.sparkSession, resources, (t.name for t in tables), folder)
     writes = [partial(_WRITERS[mode], table.rows, f"{folder}/{table.name}") for table in tables]
     return [replace(table, rows=rows) for table, rows in zip(tables, run_sharing(records, writes))]
 
@@ -59,16 +86,35 @@ def load_resource(
     ``mode`` is ``replace`` or ``append``. It has no default: an unmeant append doubles the data.
     """
     records = _shaped(page_records(pages, SELECTORS.get(name)), shape)
-    tables = _write(records, normalize(records, name, "record", RECORD_KEY), folder, mode)
+    tables = _write(records, [name], normalize(records, name, "record", RECORD_KEY), folder, mode)
     return {table.name: table.rows for table in tables}
 
 
-def _report_stale_children(spark: SparkSession, tables: list[FlatTable], folder: str) -> None:
-    names = {table.name for table in tables}
-    prefixes = tuple(f"{name}__" for name in names)
-    for entry in files.list_folder(spark, folder):
-        if entry.name.startswith(prefixes) and entry.name not in names:
-            log.warning("%s is left from an earlier load; its list no longer occurs", entry.path)
+def load_generated(
+    rows: DataFrame,
+    generator: RecordGenerator,
+    fields: str,
+    folder: str,
+    keys: Sequence[str] = ("load_id", "page_no"),
+    from_text: bool = False,
+) -> DataFrame:
+    """Replace ``records`` by what a generator yields for each input row, and log their number.
+
+    ``fields`` declares a record, as in ``age bigint, mode string``. With ``from_text`` the generator
+    yields texts, and one that is ill-formed for its type becomes null. Rows for which the generator
+    raises ``Unreadable`` replace ``unreadable_rows``. Any other error leaves both tables as they are.
+    """
+    schema = StructType.fromDDL(fields)
+    yielded = layout(**dict.fromkeys(schema.names, TEXT)) if from_text else schema
+    records, unreadable = expand_rows(rows, keys, generator, yielded)
+    tables = {
+        "records": parse_columns(records, schema) if from_text else records,
+        "unreadable_rows": join_null_safe(unreadable, rows.drop("problem"), keys),
+    }
+    stored = store_all(tables, folder)
+    for name, table in stored.items():
+        log.info("%s/%s holds %d rows", folder, name, table.count())
+    return stored["records"]
 
 
 def _row_counts(spark: SparkSession, tables: list[FlatTable]) -> DataFrame:
@@ -87,7 +133,7 @@ def load_resources(
     """Store every ``resource`` among the pages as linked tables of an inferred shape.
 
     Returns ``table_name``, ``parent_table`` and ``row_count`` for each table that holds rows.
-    ``replace`` rewrites those tables only; other child tables of their resources are reported.
+    ``replace`` also empties those tables of the loaded resources that get no rows this time.
     """
     tables = []
     with cached(page_records(spread(pages), selectors)) as records:
@@ -95,9 +141,8 @@ def load_resources(
             own = _shaped(records.where(F.col("resource") == resource), shape)
             tables += normalize(own, snake_case(resource), "record", RECORD_KEY)
         refuse_clashes([table.name for table in tables], "the resources")
-        stored = _write(records, tables, folder, mode)
-    if mode == "replace":
-        _report_stale_children(pages.sparkSession, stored, folder)
+        resources = [snake_case(name) for (name,) in pages.select("resource").distinct().collect()]
+        stored = _write(records, resources, tables, folder, mode)
     return _row_counts(pages.sparkSession, stored)
 
 

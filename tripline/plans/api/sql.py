@@ -1,7 +1,7 @@
 """The results of the API jobs in DuckDB SQL, for the tests to compare with."""
 
 from tripline.plans.api.rides import RIDE_FIELDS
-from tripline.plans.sql_parts import half_up, money, typed, valid_json
+from tripline.plans.sql_parts import half_up, money, time, typed, valid_json, whole
 
 _RECORDS = f"""(
     SELECT * EXCLUDE (items) FROM (
@@ -159,6 +159,16 @@ FROM (
 WHERE label IS NOT NULL GROUP BY report, label QUALIFY report = 'severity' OR place <= 10
 """
 
+GENERATOR_SOURCE_LOAD = f"""
+SELECT load_id, page_no,
+       row_number() OVER (PARTITION BY load_id, page_no ORDER BY record_index, list_index) - 1
+           AS yield_index,
+       {whole("record ->> 'id'")} AS accident_id, {time("record ->> 'date'")} AS accident_time,
+       record ->> 'borough' AS borough, record ->> 'severity' AS severity,
+       {whole("entry ->> 'age'")} AS age, entry ->> 'mode' AS mode
+FROM {_entries("accidents", "casualties")} WHERE json_type(entry) = 'OBJECT'
+"""
+
 LINE_STATUS_REPORT = f"""
 SELECT load_id, page_no, record_index, list_index, record ->> 'name' AS name,
        record ->> 'modeName' AS mode_name,

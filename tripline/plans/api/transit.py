@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +14,16 @@ from tripline.operators.nested import LIST_INDEX, PARENT_ID, ROW_ID, snake_case
 from tripline.operators.ranking import top_k
 from tripline.operators.running import with_row_number
 from tripline.operators.shaping import union_tagged
+from tripline.operators.user_code import Unreadable
 from tripline.plans.api.loading import (
     SELECTORS,
+    load_generated,
     load_resource,
     resource_pages,
     set_aside_unreadable,
 )
 from tripline.session import run_together, scratch_folder
-from tripline.sources.pages import RECORD_KEY, Selector, page_records
+from tripline.sources.pages import RECORD_KEY, Selector, decode_response, page_records
 from tripline.sources.tables import store
 
 ACCIDENT = """struct<
@@ -33,6 +37,9 @@ LINE = """struct<
     lineStatuses: array<struct<statusSeverity: bigint, statusSeverityDescription: string>>
 >"""
 
+CASUALTY = """accident_id bigint, accident_time timestamp_ntz, borough string, severity string,
+    age bigint, mode string"""
+
 FORECAST_FIELDS = ("forecastType", "forecastBand", "forecastSummary")
 
 
@@ -58,6 +65,38 @@ def air_forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_forecasts(pages, scratch_folder(spark, "air-quality"))
 
 
+def _objects_in(value: object) -> list[dict]:
+    return [item for item in value if isinstance(item, dict)] if isinstance(value, list) else []
+
+
+def _as_text(value: object) -> str | None:
+    if isinstance(value, str):
+        # JSON can spell half a surrogate pair, which is no character.
+        return value.encode(errors="replace").decode()
+    return None if value is None else json.dumps(value)
+
+
+def casualties_on(page: dict) -> Iterator[dict[str, str | None]]:
+    """A generator for ``load_generated``: the ``CASUALTY`` texts in one accident response."""
+    accidents = decode_response(page["body"], parse_int=str, parse_float=str)
+    if not isinstance(accidents, list):
+        raise Unreadable("not a list of accidents")
+    for accident in _objects_in(accidents):
+        for casualty in _objects_in(accident.get("casualties")):
+            yield {
+                "accident_id": _as_text(accident.get("id")),
+                "accident_time": _as_text(accident.get("date")),
+                **{name: _as_text(accident.get(name)) for name in ("borough", "severity")},
+                **{name: _as_text(casualty.get(name)) for name in ("age", "mode")},
+            }
+
+
+def generator_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one record per casualty out of the stored accident responses, through a generator."""
+    pages, folder = resource_pages(spark, data_dir, "accidents"), scratch_folder(spark, "casualties")
+    return load_generated(pages, casualties_on, CASUALTY, folder, from_text=True)
+
+
 def accident_casualty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the accidents, count them by severity, and find the ten commonest casualty modes."""
     pages, folder = resource_pages(spark, data_dir, "accidents"), scratch_folder(spark, "accidents")

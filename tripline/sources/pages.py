@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.json_values import is_json_object, json_list, parse_json
+from tripline.operators.user_code import Unreadable
 from tripline.session import materialized, spread
 
 # How a response yields records: None for its root list, the name of the field that holds the list,
-# such names by ``resource``, or a function from the decoded response to its records.
+# such names by ``resource``, or a function from the decoded response to its records. That function
+# raises ``Unreadable`` to decline a response; any other error fails the job.
 Selector = str | Mapping[str, str] | Callable[[Any], Iterable[Any]] | None
 
 # From a load id and a page number to the body of that page, or None if it is missing.
@@ -87,11 +89,23 @@ def until_first_empty_page(pages: DataFrame, max_page: int) -> DataFrame:
     return spread(wanted).join(materialized(ends), past_end, "left_anti")
 
 
+def decode_response(body: str | None, **options: Callable[[str], object]) -> Any:
+    """A body as Python values; ``Unreadable`` unless it is standard JSON."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON value")
+
+    try:
+        return json.loads(body or "", parse_constant=refuse, **options)
+    except (ValueError, RecursionError) as error:
+        raise Unreadable(f"not JSON: {error}") from error
+
+
 def _yielded_by(records_of: Callable[[Any], Iterable[Any]]) -> Column:
     def extract(body: str | None) -> str | None:
         try:
-            return json.dumps(list(records_of(json.loads(body))))
-        except (ValueError, LookupError, TypeError, AttributeError):
+            return json.dumps(list(records_of(decode_response(body))), allow_nan=False)
+        except Unreadable:
             return None
 
     @F.pandas_udf("string")
@@ -114,10 +128,14 @@ def _record_list(selector: Selector) -> Column:
 
 
 def page_records(pages: DataFrame, selector: Selector = None) -> DataFrame:
-    """One row per JSON object that a page yields: ``record_index`` from 0, and ``record``."""
+    """One row per JSON object that a page yields: ``record_index`` from 0, and ``record``.
+
+    A caller's function is run to its end here, so an error in it comes before any table changes.
+    """
     listed = pages.select("*", F.posexplode(_record_list(selector)).alias("record_index", "record"))
     objects = listed.where(is_json_object(F.col("record"))).drop("body")
-    return objects.withColumn("record_index", F.col("record_index").cast("bigint"))
+    records = objects.withColumn("record_index", F.col("record_index").cast("bigint"))
+    return materialized(records) if callable(selector) else records
 
 
 def unreadable_pages(pages: DataFrame, selector: Selector = None) -> DataFrame:
