@@ -1,5 +1,6 @@
 import gzip
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -82,23 +83,28 @@ def test_audited_ingest_judges_files_apart_and_can_be_redone_and_undone(
     assert loaded() == bag(strict)
 
 
-def test_an_unreadable_upload_stops_no_other(spark, tmp_path, landing, target):
-    for name in ("sound.csv.gz", "cut off.csv.gz"):
-        upload(landing / name, *(trip_line(vendorid=str(number)) for number in range(100)))
-    (landing / "cut off.csv.gz").write_bytes((landing / "cut off.csv.gz").read_bytes()[:-20])
+def test_damaged_uploads_stop_no_other_and_cost_no_second_pass(
+    spark, tmp_path, landing, target, monkeypatch
+):
+    upload(landing / "sound.csv.gz", *(trip_line(vendorid=str(number)) for number in range(100)))
+    damaged = [f"cut off {number}.csv.gz" for number in range(10)]
+    for number, name in enumerate(damaged, 1):
+        (landing / name).write_bytes((landing / "sound.csv.gz").read_bytes()[: -5 * number])
     folders = [str(tmp_path / name) for name in ("audit", "archive", "errors")]
+    monkeypatch.setattr(audited, "judge_files", Mock(wraps=audited.judge_files))
 
     verdicts = audited.ingest_with_audit(spark, str(landing), target, *folders)
     assert bag(verdicts.select("source_file", "outcome", "rows_loaded")) == bag(
-        [("sound.csv.gz", "strict", 100), ("cut off.csv.gz", "unreadable", 0)]
+        [("sound.csv.gz", "strict", 100), *((name, "unreadable", 0) for name in damaged)]
     )
+    assert audited.judge_files.call_count == 1
     assert audited.lineage_table(spark, target).read().count() == 100
-    assert names_in(tmp_path / "errors") == ["cut off.csv.gz"]
+    assert names_in(tmp_path / "errors") == damaged
 
 
 def test_conversion_skips_finished_months_and_redoes_the_others(spark, tmp_path, landing, target):
     upload(landing / "trips_2020-01.csv.gz", *[trip_line()] * 8)
-    upload(landing / "trips_2020-02.csv", trip_line(), "cut")
+    upload(landing / "trips_2020-02.csv", trip_line(), "", " ", "cut")
     upload(landing / "trips_2020-03.csv")
     half_written = tmp_path / "target" / "year=2020" / "month=02" / "part-0.parquet"
     write_parquet(half_written, YELLOW_TRIPS, [trip()])
@@ -111,7 +117,7 @@ def test_conversion_skips_finished_months_and_redoes_the_others(spark, tmp_path,
 
     assert len(january) == 4 and january < files_below(target)
     months = conversion.converted_table(spark, target).read().groupBy("file_month").count()
-    assert bag(months) == bag([("2020-01", 8), ("2020-02", 2)])
+    assert bag(months) == bag([("2020-01", 8), ("2020-02", 4)])
 
 
 def test_curated_build_archives_last_and_bears_reruns(
@@ -156,6 +162,9 @@ def test_daily_payments_ignore_a_second_ingest_and_stop_at_a_failed_check(spark,
     assert not files.exists(spark, f"{target}/daily_payments")
     report = conformed.build_daily_payments(services, card, target, *year)
     assert report.collect() == [(NOON.date(), "green", "Card", 1, 10.0, 10.0)]
+    write_parquet(landing / "sent again.parquet", GREEN_TRIPS, [trip()])
+    assert conformed.build_daily_payments(services, card, target, *year).first().trip_count == 1
+    assert conformed.raw_trip_table(spark, f"{target}/raw_trips").read().count() == 2
 
 
 def test_each_layout_is_converted_with_its_own_columns_and_types(spark, landing, target):

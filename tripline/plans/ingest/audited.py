@@ -7,8 +7,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +19,7 @@ from tripline.schemas import NUMBER, TEXT, TIME, WHOLE, YELLOW_TRIPS, layout, ty
 from tripline.session import scratch_folder
 from tripline.sources import files
 from tripline.sources.dataset import read_table
-from tripline.sources.deliveries import blamed_delivery, delivery_ids, file_away
+from tripline.sources.deliveries import damaged_deliveries, delivery_ids, file_away
 from tripline.sources.tables import ParquetTable, store
 from tripline.sources.uploads import Uploads
 
@@ -96,25 +95,15 @@ def lineage_table(
 def _judge_deliveries(
     spark: SparkSession, landing: str, entries: Sequence[files.Entry], path: str
 ) -> DataFrame:
-    """Store the verdict and ``ingestion_run_id`` of each delivery.
-
-    One whose bytes cannot be read fails the job. It is marked, and the others are judged again.
-    """
+    """Store the verdict and ``ingestion_run_id`` of each delivery; a damaged one is not judged."""
     deliveries = delivery_ids(spark, entries).toDF("source_file", "ingestion_run_id")
-    unreadable: list[str] = []
-    while True:
-        readable = [entry for entry in entries if entry.name not in unreadable]
-        verdicts = judge_files(Uploads.from_folder(spark, landing, readable), deliveries)
-        outcome = F.when(F.col("source_file").isin(unreadable), "unreadable")
-        verdicts = verdicts.withColumn("outcome", outcome.otherwise(F.col("outcome")))
-        try:
-            return store(verdicts.join(deliveries, "source_file"), path)
-        except (PySparkException, Py4JJavaError) as error:
-            name = blamed_delivery(spark, landing, error)
-            if name is None or name in unreadable:
-                raise
-            log.warning("%s/%s cannot be read", landing, name)
-            unreadable.append(name)
+    if unreadable := damaged_deliveries(spark, landing, entries):
+        log.warning("cannot unpack in %s: %s", landing, ", ".join(sorted(unreadable)))
+    readable = [entry for entry in entries if entry.name not in unreadable]
+    verdicts = judge_files(Uploads.from_folder(spark, landing, readable), deliveries)
+    outcome = F.when(F.col("source_file").isin(unreadable), "unreadable")
+    verdicts = verdicts.withColumn("outcome", outcome.otherwise(F.col("outcome")))
+    return store(verdicts.join(deliveries, "source_file"), path)
 
 
 def _typed_rows(uploads: Uploads, verdicts: DataFrame, execution: str) -> DataFrame:
@@ -165,13 +154,14 @@ def roll_back_files(
     if not files.any_entry(spark, target):
         return
     stored = types_of(spark.read.parquet(target).schema) | {"ingestion_run_id": TEXT}
-    names = file_names if isinstance(file_names, DataFrame) else list(file_names)
-    loaded = (F.col("ingestion_run_id") == run_id) & F.col("source_file").isin(names)
-    lineage_table(spark, target, layout(**stored)).delete(loaded)
+    if not isinstance(file_names, DataFrame):
+        file_names = spark.createDataFrame(pa.table({"name": pa.array(file_names, pa.string())}))
+    table = lineage_table(spark, target, layout(**stored))
+    table.delete_keys(file_names.toDF("source_file"), F.col("ingestion_run_id") == run_id)
 
 
 def file_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, for each upload, whether it loads strictly, leniently or not at all, and why."""
     uploads = Uploads.from_line_table(read_table(spark, data_dir, "landing_lines"))
-    names = uploads.headers().withColumnRenamed("file_name", "source_file")
+    names = uploads.headers.withColumnRenamed("file_name", "source_file")
     return store(judge_files(uploads, names), scratch_folder(spark, "ingest-audit"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from tripline.operators.ranking import deduplicate
 from tripline.operators.shaping import cast_to, conform, union_all
 from tripline.schemas import NUMBER, PAYMENT_TYPES, TEXT, TIME, WHOLE, layout
 from tripline.session import run_together, scratch_folder
+from tripline.sources import files
 from tripline.sources.dataset import read_table, table_path
+from tripline.sources.deliveries import delivery_id
 from tripline.sources.monthly import find_months, month_range, scans_by_layout
 from tripline.sources.tables import ParquetTable, store
 
@@ -97,6 +100,25 @@ def ingest_conformed(
     return skipped
 
 
+def _ingest_new_files(raw: ParquetTable, services: Mapping[str, str]) -> None:
+    """Append the files of each service that have left no marker yet, and mark them."""
+    spark, folder = raw.spark, f"{raw.path}/_ingested"
+    ingested = {entry.name for entry in files.list_folder(spark, folder)}
+    scans, markers = [], []
+    for service, path in services.items():
+        everything = spark.read.parquet(path)
+        entries = {
+            delivery_id(spark, replace(entry, name=f"{service} {entry.path}")): entry
+            for entry in files.input_entries(everything)
+        }
+        if new := sorted(entries.keys() - ingested):
+            reader = spark.read.schema(everything.schema)
+            scans.append((service, reader.parquet(*(entries[name].pattern for name in new))))
+            markers += [f"{folder}/{name}" for name in new]
+    _append_conformed(raw, scans)
+    files.touch(spark, *markers)
+
+
 def _distinct_paid_trips(raw: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per ``SAME_TRIP``, green before yellow, with the ``payment_name`` of its code."""
     trips = deduplicate(raw, SAME_TRIP, ["taxi_type", F.asc_nulls_last("payment_type")])
@@ -126,23 +148,20 @@ def build_daily_payments(
 ) -> DataFrame:
     """Ingest, deduplicate and report the trips picked up from ``start`` up to before ``end``.
 
-    ``services`` maps each service to the path or pattern of its Parquet files. They are all read,
-    since a trip may be delivered months late. Rows that agree in ``SAME_TRIP`` count once, so
-    ingesting files again does not change the report. A failed data test is logged, and with
-    ``stop_on_failure`` it stops the steps after it.
+    ``services`` maps each service to the path or pattern of its Parquet files. All that are new or
+    changed are ingested, since a trip may be delivered months late. Rows that agree in ``SAME_TRIP``
+    count once, so ingesting a file again does not change the report. A failed data test is logged,
+    and with ``stop_on_failure`` it stops the steps after it.
     """
     spark = payments.sparkSession
     raw = raw_trip_table(spark, f"{folder}/raw_trips")
 
-    def ingest() -> None:
-        _append_conformed(raw, ((name, spark.read.parquet(p)) for name, p in services.items()))
-
     def load_lookup() -> DataFrame:
         lookup = store(cast_to(payments, PAYMENT_TYPES), f"{folder}/payment_types")
         run_checks(LOOKUP_CHECKS, {"payments": lookup}, stop_on_failure)
         return lookup
 
-    _, lookup = run_together(spark, [ingest, load_lookup])
+    _, lookup = run_together(spark, [partial(_ingest_new_files, raw, services), load_lookup])
 
     wanted = in_range(F.col("pickup_datetime"), start, end) & F.col("taxi_type").isin(*services)
     staging = store(_distinct_paid_trips(raw.read(wanted), lookup), f"{folder}/staged_trips")

@@ -58,7 +58,7 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     )
     named = F.posexplode(F.split("header", ",")).alias("at", "column_name")
     return (
-        uploads.headers()
+        uploads.headers
         .select("file_name", named)
         .join(seen, ["file_name", "at"], "left")
         .select(
@@ -100,7 +100,7 @@ def _file_layouts(uploads: Uploads) -> DataFrame:
     """
     header = F.split(F.lower("header"), ",")
     positions = F.transform(F.lit(WIDEST_TRIPS.names), lambda name: F.array_position(header, name))
-    located = uploads.headers().select("file_name", positions.cast("array<int>").alias("positions"))
+    located = uploads.headers.select("file_name", positions.cast("array<int>").alias("positions"))
 
     def only_integers(name: str) -> Column:
         text = F.col(name)

@@ -137,7 +137,7 @@ def backfill_months(
         identity = [*_trip_identity(service), "fare_amount", "trip_distance"]
         _merge_files(table, landing, service, found, identity)
         read = read_months(spark, landing, found, METERED_TRIPS[service])
-        balance = _monthly_balance(read, table.read(), months)
+        balance = _monthly_balance(read, table.read_around(read), months)
         return balance.select(F.lit(service).alias("service"), "*")
 
     return union_all(run_together(spark, [partial(backfill, service) for service in services]))
