@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, after, trip
 from tests.support import at, bag, data_folder, files_below, final_plan, frame
-from tripline.operators.checks import ChecksFailed
+from tripline.operators.checks import ChecksFailed, check_report
 from tripline.operators.shaping import SchemaMismatch
-from tripline.plans.warehouse.build import build_warehouse
+from tripline.plans.warehouse.build import FACT_CHECKS, build_warehouse
 from tripline.plans.warehouse.dimensions import update_zone_history, zones_of
-from tripline.plans.warehouse.fact import WarehouseInputs, rebuild_fact, trip_fact, update_fact
+from tripline.plans.warehouse.fact import (
+    WarehouseInputs,
+    fact_rows,
+    fact_table,
+    rebuild_fact,
+    update_fact,
+)
 from tripline.plans.warehouse.revenue import revenue_by_zone_and_month
 from tripline.plans.warehouse.staging import stage_metered_trips, stage_trips
 from tripline.schemas import PAYMENT_TYPES, RAW_TABLES, YELLOW_TRIPS, ZONES
+from tripline.sources import tables
 
 LOOKUPS = {
     "taxi_zones": [(1, "North", "Harbour", None), (2, "South", "Market", None)],
@@ -59,18 +66,31 @@ def test_an_update_adds_only_later_trips_and_their_new_columns(spark, tmp_path,
     arrivals = staged(spark, trip(after(-1)), trip(total_amount=20.0), trip(after(1)), trip(None))
     for _ in range(2):
         fact = update_fact(arrivals.withColumn("airport_fee", F.lit(2)), *lookups, str(tmp_path))
-        assert bag(fact.select("pickup_datetime", "total_amount", "airport_fee")) == bag(
+        assert bag(fact.read().select("pickup_datetime", "total_amount", "airport_fee")) == bag(
             [(NOON, Decimal("12.5"), None), (after(1), Decimal("12.5"), 2)]
         )
     assert first_files < files_below(tmp_path)
 
 
+def test_a_repeated_update_writes_nothing_and_reads_no_footers(spark, tmp_path, lookups, monkeypatch):
+    def written():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    rebuild_fact(staged(spark, trip()), *lookups, str(tmp_path))
+    monkeypatch.delattr(tables, "_schema_of_files")
+    arrivals = staged(spark, trip(), trip(after(1)))
+    update_fact(arrivals, *lookups, str(tmp_path))
+    before = written()
+    assert update_fact(arrivals, *lookups, str(tmp_path)).read().count() == 2
+    assert written() == before
+
+
 def test_a_lookback_lets_corrections_replace_their_trip(spark, tmp_path, lookups):
     update_fact(staged(spark, trip()), *lookups, str(tmp_path))
     arrivals = staged(spark, trip(after(-60)), trip(after(-59)), trip(total_amount=20.0))
     fact = update_fact(arrivals, *lookups, str(tmp_path), lookback=timedelta(minutes=1))
     expected = [(after(-59), Decimal("12.5")), (NOON, Decimal(20))]
-    assert bag(fact.select("pickup_datetime", "total_amount")) == bag(expected)
+    assert bag(fact.read().select("pickup_datetime", "total_amount")) == bag(expected)
 
 
 def test_a_history_update_leaves_long_closed_versions_alone(spark, tmp_path):
@@ -89,11 +109,20 @@ def test_a_history_update_leaves_long_closed_versions_alone(spark, tmp_path):
     assert closed_in_spring and closed_in_spring < files_below(tmp_path)
 
 
-def test_from_raw_trips_to_the_report_takes_two_shuffles_and_no_python(spark, awkward_dir):
+def test_the_fact_takes_two_shuffles_and_is_widened_after_both(spark, awkward_dir, tmp_path):
     raw = WarehouseInputs.read(spark, awkward_dir)
     trips = stage_metered_trips(raw.green, raw.yellow, development=True)
-    fact = trip_fact(trips, zones_of(raw.zones), raw.payments)
-    plan = final_plan(revenue_by_zone_and_month(fact))
-    assert plan.count("Exchange hashpartitioning") == 2
+    table = fact_table(spark, str(tmp_path))
+    plan = final_plan(fact_rows(table, trips, zones_of(raw.zones), raw.payments))
+    _, *shuffled = plan.split("Exchange hashpartitioning")
+    assert len(shuffled) == 2
+    assert not any(word in part for word in ("Join", "md5") for part in shuffled)
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert not any(word in plan for word in ("SortMergeJoin", "Python", "congestion_surcharge"))
+
+
+def test_all_tests_share_one_scan_of_the_stored_fact_and_so_does_the_report(spark, tmp_path, lookups):
+    fact = rebuild_fact(staged(spark, trip()), *lookups, str(tmp_path)).read()
+    named = dict(zip(("trips", "zones", "payment_types"), (fact, *lookups)))
+    for result in (check_report(FACT_CHECKS, named), revenue_by_zone_and_month(fact)):
+        assert final_plan(result).count("FileScan parquet") == 1

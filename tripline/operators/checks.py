@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.joins import unmatched_rows
+from tripline.operators.joins import enrich, unmatched_rows
 from tripline.operators.shaping import label_matches, union_all
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A test that judges each row alone. All such tests of a table share one scan."""
+    """A test that judges each row alone."""
 
     @abstractmethod
     def broken(self) -> Column:
@@ -153,25 +153,38 @@ class ComparesTo(Check):
         return own.withColumn("other", theirs).where(f"(own {self.relation} other) IS NOT TRUE")
 
 
+def _counted_in_one_scan(rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    results = []
+    for check in checks:
+        if isinstance(check, Related):
+            known, found = tables[check.parent].select(check.key).distinct(), f"_key{len(results)}"
+            rows = enrich(rows, known, check.column, check.key, {found: check.key})
+            failures = F.count_if(F.col(check.column).isNotNull() & F.col(found).isNull())
+        elif isinstance(check, AggregateHolds):
+            failures = F.expr(f"bigint(({check.condition}) IS NOT TRUE)")
+        else:
+            failures = F.count_if(check.broken())
+        results.append(F.struct(F.lit(check.name).alias("test_name"), failures.alias("failures")))
+    return rows.agg(F.array(*results).alias("all")).select(F.inline("all"))
+
+
 def check_report(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """One row per test: ``test_name``, ``failures`` and ``status`` (pass or fail)."""
-    row_checks: dict[str, list[RowCheck]] = defaultdict(list)
+    """One row per test: ``test_name``, ``failures`` and ``status`` (pass or fail).
+
+    All tests of a table share one scan of it, except for ``Unique`` and ``ComparesTo``.
+    """
+    fused: dict[str, list[Check]] = defaultdict(list)
     counts = []
     for check in checks:
-        if isinstance(check, RowCheck):
-            row_checks[check.table].append(check)
+        if isinstance(check, RowCheck | Related | AggregateHolds):
+            fused[check.table].append(check)
         else:
             counts.append(
                 check.offenders(tables).agg(
                     F.lit(check.name).alias("test_name"), F.count("*").alias("failures")
                 )
             )
-    for table, fused in row_checks.items():
-        results = [
-            F.struct(F.lit(c.name).alias("test_name"), F.count_if(c.broken()).alias("failures"))
-            for c in fused
-        ]
-        counts.append(tables[table].agg(F.array(*results).alias("all")).select(F.inline("all")))
+    counts += [_counted_in_one_scan(tables[name], own, tables) for name, own in fused.items()]
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
     return union_all(counts).withColumn("status", status)
 

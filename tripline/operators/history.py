@@ -1,7 +1,7 @@
 """Version histories (slowly changing dimensions of type 2) from periodic snapshots.
 
 A history has one row per version with ``valid_from`` and ``valid_to``; the open version has no end.
-Both operators take the open versions and any number of snapshots. They return those versions, now
+Both trackers take the open versions and any number of snapshots. They return those versions, now
 perhaps closed, and the new ones, as applying the snapshots one after another would leave them.
 
 A key that a snapshot lacks stays open. Copies are removed before any window, so a key brings at
@@ -10,12 +10,13 @@ most one row per snapshot to its task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import time_literal
+from tripline.operators.joins import broadcast_if_small
 from tripline.operators.ranking import deduplicate
 
 
@@ -75,3 +76,21 @@ def track_modifications(
     earlier = Window.partitionBy(*keys).orderBy(taken_at).rowsBetween(Window.unboundedPreceding, -1)
     moves_forward = F.coalesce(F.col("valid_from") > F.max("valid_from").over(earlier), F.lit(True))
     return _chained(rows, keys, moves_forward).select(*current.columns)
+
+
+def enrich_as_of(
+    facts: DataFrame, history: DataFrame, on: str, key: str, at: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Like ``joins.enrich``, from the version of the key that held at each fact's time ``at``.
+
+    A version holds from ``valid_from`` up to before ``valid_to``. Without such a version, a key or a
+    time, the new columns are null. A fact is compared only with the versions of its own key.
+    """
+    names = {"_version_key": key, "_version_from": "valid_from", "_version_to": "valid_to"}
+    versions = broadcast_if_small(history).select(
+        *(F.col(source).alias(name) for name, source in {**names, **columns}.items())
+    )
+    same_key, time = F.col(on) == F.col("_version_key"), F.col(at)
+    not_ended = F.col("_version_to").isNull() | (time < F.col("_version_to"))
+    holds = same_key & (time >= F.col("_version_from")) & not_ended
+    return facts.join(versions, holds, "left").drop(*names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,22 +71,23 @@ def build_warehouse(
     development: bool = False,
     incremental: bool = False,
     stop_on_failure: bool = True,
+    lookback: timedelta = timedelta(0),
 ) -> dict[str, DataFrame]:
     """Build all layers in order and return the tables by the name of their subfolder.
 
     ``development`` keeps January 2019 only, and ``incremental`` merges new trips into the stored
-    fact instead of replacing it.
+    fact instead of replacing it, with late trips and corrections within ``lookback``.
 
     Test results go to ``fact_tests`` and ``mart_tests``, and the view ``failed_<test>`` shows the
     offending rows of a test. With ``stop_on_failure``, a failed test raises ``ChecksFailed`` before
     anything that depends on the tested tables is written; without it, failures are only reported.
     """
     lookups = {"zones": zones_of(raw.zones), "payment_types": cast_to(raw.payments, PAYMENT_TYPES)}
-    tables = store_all(lookups, folder)
-    load_fact = update_fact if incremental else rebuild_fact
+    load = partial(update_fact, lookback=lookback) if incremental else rebuild_fact
     staged = stage_metered_trips(raw.green, raw.yellow, development)
-    trips = load_fact(staged, tables["zones"], tables["payment_types"], f"{folder}/trips")
-    tables["trips"] = trips
+    load_fact = partial(load, staged, *lookups.values(), f"{folder}/trips")
+    fact, tables = run_together(staged.sparkSession, [load_fact, partial(store_all, lookups, folder)])
+    trips = tables["trips"] = fact.read()
 
     marts = {"vendors": vendors_of(trips), REPORT: revenue_by_zone_and_month(trips)}
     test_fact = partial(_run_tests, FACT_CHECKS, tables, f"{folder}/fact_tests", stop_on_failure)

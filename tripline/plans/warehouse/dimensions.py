@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.text import map_codes
 from tripline.operators.checks import NotNull, Unique, run_checks
-from tripline.operators.history import split_off_latest, track_changes
+from tripline.operators.history import enrich_as_of, split_off_latest, track_changes
 from tripline.operators.shaping import cast_to, union_all
 from tripline.plans.warehouse.staging import stage_trips
 from tripline.schemas import TEXT, TIME, WHOLE, ZONES, layout
@@ -64,3 +64,18 @@ def zone_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog, latest = split_off_latest(read_table(spark, data_dir, "zone_extracts"), "extracted_at")
     update_zone_history(backlog, path)
     return update_zone_history(latest, path)
+
+
+def trips_with_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each yellow trip the boroughs and zone names that held when it began and ended."""
+    extracts = read_table(spark, data_dir, "zone_extracts")
+    history = update_zone_history(extracts, scratch_folder(spark, "zone-history"))
+    locations = {"pickup": "pulocationid", "dropoff": "dolocationid"}
+    times = {end: f"tpep_{end}_datetime" for end in locations}
+    trips = read_table(spark, data_dir, "yellow_trips").select(
+        "vendorid", *times.values(), *locations.values(), "total_amount"
+    )
+    for end, location in locations.items():
+        names = {f"{end}_{name}": name for name in ("valid_from", "borough", "zone")}
+        trips = enrich_as_of(trips, history, location, "location_id", times[end], names)
+    return trips

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.keys import surrogate_key
-from tripline.functions.times import minutes_between, time_literal
+from tripline.functions.times import minutes_between, month_start, time_literal
 from tripline.operators.joins import enrich
 from tripline.operators.ranking import deduplicate
 from tripline.operators.shaping import enforce_schema
 from tripline.plans.warehouse.dimensions import zones_of
 from tripline.plans.warehouse.staging import STAGED_TRIPS, stage_metered_trips
-from tripline.schemas import MONEY, TEXT, TIME, WHOLE, layout
+from tripline.schemas import MONEY, PICKUP_TIME, TEXT, TIME, WHOLE, layout
 from tripline.session import scratch_folder
 from tripline.sources.dataset import read_table
 from tripline.sources.tables import ParquetTable
@@ -52,6 +52,16 @@ TRIP_FACT = layout(
     payment_type_description=TEXT,
 )
 
+# What the incremental loads show of each stored trip.
+_SHOWN = (
+    "service_type",
+    "vendor_id",
+    "pickup_datetime",
+    "pickup_location_id",
+    "dropoff_datetime",
+    "total_amount",
+)
+
 
 @dataclass(frozen=True)
 class WarehouseInputs:
@@ -68,6 +78,15 @@ class WarehouseInputs:
         names = ("green_trips", "yellow_trips", "taxi_zones", "payment_types")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
+    def known_before(self, month: date) -> WarehouseInputs:
+        """The inputs with only the trips that were both picked up and delivered before a month."""
+
+        def known(trips: DataFrame, service: str) -> DataFrame:
+            picked_up = F.col(PICKUP_TIME[service]) < time_literal(month)
+            return trips.where(picked_up & (F.col("file_month") < f"{month:%Y-%m}"))
+
+        return replace(self, green=known(self.green, "green"), yellow=known(self.yellow, "yellow"))
+
 
 def distinct_trips(staged: DataFrame) -> DataFrame:
     """One row per ``TRIP_KEY``: the earliest dropoff, then the highest total.
@@ -88,9 +107,8 @@ def with_zone(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
     return enrich(trips, zones, f"{end}_location_id", "location_id", names)
 
 
-def trip_fact(staged: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
-    """The fact rows of staged trips. Duplicates go first, before keys and lookups are added."""
-    trips = distinct_trips(staged)
+def described_trips(trips: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
+    """The fact rows of distinct trips: with their id, duration, zones and payment name."""
     for end in ("pickup", "dropoff"):
         trips = with_zone(trips, zones, end)
     names = {"payment_type_description": "description"}
@@ -106,15 +124,26 @@ def trip_fact(staged: DataFrame, zones: DataFrame, payments: DataFrame) -> DataF
 
 
 def fact_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The stored fact, partitioned by pickup month."""
-    return ParquetTable.by_time(spark, path, TRIP_FACT, "pickup_datetime")
+    """The stored fact, partitioned by pickup month. It is written from ``fact_rows``."""
+    month = {"month": month_start(F.col("pickup_datetime"))}
+    return ParquetTable(spark, path, TRIP_FACT, month, rebalance=False)
+
+
+def fact_rows(
+    table: ParquetTable, staged: DataFrame, zones: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """The fact of staged trips, gathered for the table. Ids and names come after both shuffles."""
+    return described_trips(table.gathered(distinct_trips(staged)), zones, payments)
 
 
-def rebuild_fact(staged: DataFrame, zones: DataFrame, payments: DataFrame, path: str) -> DataFrame:
+def rebuild_fact(
+    staged: DataFrame, zones: DataFrame, payments: DataFrame, path: str
+) -> ParquetTable:
     """Full refresh: replace the stored fact, unless its columns differ from ``TRIP_FACT``."""
     table = fact_table(staged.sparkSession, path)
-    table.replace(enforce_schema(trip_fact(staged, zones, payments), TRIP_FACT))
-    return table.read()
+    table.replace(enforce_schema(fact_rows(table, staged, zones, payments), TRIP_FACT))
+    table.note_schema()
+    return table
 
 
 def update_fact(
@@ -123,19 +152,19 @@ def update_fact(
     payments: DataFrame,
     path: str,
     lookback: timedelta = timedelta(0),
-) -> DataFrame:
+) -> ParquetTable:
     """Merge the trips picked up after the newest stored one; an empty fact takes them all.
 
     Trips and corrections that arrive late get in only within ``lookback`` of that cut-off. Columns
-    that the staged trips have in addition join the table and are null for older rows.
+    that the staged trips have in addition join the table and are null for older rows. A run that
+    finds no such trip writes nothing.
     """
-    table = fact_table(staged.sparkSession, path)
-    is_recent = F.lit(True)
+    table = fact_table(staged.sparkSession, path).with_columns_of(staged)
     if newest := table.newest("pickup_datetime"):
-        is_recent = F.col("pickup_datetime") > time_literal(newest - lookback)
-    recent = trip_fact(staged.where(is_recent), zones, payments)
-    batch = enforce_schema(recent, TRIP_FACT, allow_extra=True)
-    table = table.with_columns_of(batch)
+        staged = staged.where(F.col("pickup_datetime") > time_literal(newest) - F.lit(lookback))
+        if staged.isEmpty():
+            return table
+    batch = enforce_schema(fact_rows(table, staged, zones, payments), TRIP_FACT, allow_extra=True)
 
     # An id covers the pickup time, so trips past the newest stored one can match no stored id.
     # Their merge is an insert, which rewrites nothing.
@@ -143,33 +172,38 @@ def update_fact(
         table.append(batch)
     else:
         table.merge(batch, ["trip_id"])
-    return table.read()
+    return table
+
+
+def merge_recent_trips(
+    raw: WarehouseInputs, path: str, lookback: timedelta = timedelta(0)
+) -> ParquetTable:
+    """Merge raw trips into the stored fact by trip id, from ``lookback`` before its newest pickup."""
+    staged = stage_metered_trips(raw.green, raw.yellow)
+    return update_fact(staged, zones_of(raw.zones), raw.payments, path, lookback)
 
 
 def trip_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the trip fact from all raw green and yellow trips."""
-    raw = WarehouseInputs.read(spark, data_dir)
+    raw, path = WarehouseInputs.read(spark, data_dir), scratch_folder(spark, "fact")
     staged = stage_metered_trips(raw.green, raw.yellow)
-    return rebuild_fact(staged, zones_of(raw.zones), raw.payments, scratch_folder(spark, "fact"))
+    return rebuild_fact(staged, zones_of(raw.zones), raw.payments, path).read()
 
 
 def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact from what had been delivered by July 2020, then bring it up to date.
+    """Build the fact from what had been delivered by July 2020, then bring it up to date twice.
 
     Set against a full build, the result shows which late trips an incremental load misses.
     """
-    raw, built_on = WarehouseInputs.read(spark, data_dir), date(2020, 7, 1)
-    zones, path = zones_of(raw.zones), scratch_folder(spark, "fact")
-    delivered = F.col("file_month") < f"{built_on:%Y-%m}"
-    known = stage_metered_trips(raw.green.where(delivered), raw.yellow.where(delivered))
-    known = known.where(F.col("pickup_datetime") < time_literal(built_on))
-    update_fact(known, zones, raw.payments, path)
-    fact = update_fact(stage_metered_trips(raw.green, raw.yellow), zones, raw.payments, path)
-    return fact.select(
-        "service_type",
-        "vendor_id",
-        "pickup_datetime",
-        "pickup_location_id",
-        "dropoff_datetime",
-        "total_amount",
-    )
+    raw, path = WarehouseInputs.read(spark, data_dir), scratch_folder(spark, "fact")
+    for seen in (raw.known_before(date(2020, 7, 1)), raw, raw):
+        fact = merge_recent_trips(seen, path)
+    return fact.read().select(*_SHOWN)
+
+
+def trip_fact_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact as of January 2020, July 2020 and today, each time looking back 14 days."""
+    raw, path = WarehouseInputs.read(spark, data_dir), scratch_folder(spark, "fact")
+    for seen in (raw.known_before(date(2020, 1, 1)), raw.known_before(date(2020, 7, 1)), raw):
+        fact = merge_recent_trips(seen, path, timedelta(days=14))
+    return fact.read().select("trip_id", *_SHOWN)

@@ -76,11 +76,33 @@ FROM (
 ) UNPIVOT (failures FOR test_name IN (COLUMNS(*)))
 """
 
-TRIP_FACT_BUILD = f"""
-SELECT md5(concat_ws(chr(31), coalesce(pickup_datetime::VARCHAR, chr(0)),
-                     coalesce(pickup_location_id::VARCHAR, chr(0)), vendor_id, service_type))
-           AS trip_id, *
-FROM ({_fact()})
+_TRIP_ID = """md5(concat_ws(
+    chr(31), coalesce(pickup_datetime::VARCHAR, chr(0)),
+    coalesce(pickup_location_id::VARCHAR, chr(0)), vendor_id, service_type
+))"""
+
+TRIP_FACT_BUILD = f"SELECT {_TRIP_ID} AS trip_id, * FROM ({_fact()})"
+
+
+def _looking_back(stored: str, seen: str) -> str:
+    cut_off = f"(SELECT max(pickup_datetime) - INTERVAL 14 DAY FROM {stored})"
+    return f"""
+    SELECT * EXCLUDE (is_new)
+    FROM (
+        SELECT *, false AS is_new FROM {stored}
+        UNION ALL
+        SELECT *, true FROM ({_fact(seen)}) WHERE pickup_datetime > {cut_off} OR {cut_off} IS NULL
+    )
+    QUALIFY is_new = max(is_new) OVER (PARTITION BY {_TRIP_ID})
+    """
+
+
+TRIP_FACT_LOOKBACK = f"""
+WITH january AS ({_fact("file_month < '2020-01' AND pickup_datetime < '2020-01-01'")}),
+     july AS ({_looking_back("january", "file_month < '2020-07' AND pickup_datetime < '2020-07-01'")})
+SELECT {_TRIP_ID} AS trip_id, service_type, vendor_id, pickup_datetime, pickup_location_id,
+       dropoff_datetime, total_amount
+FROM ({_looking_back("july", "true")})
 """
 
 TRIP_FACT_INCREMENTAL = f"""
@@ -156,3 +178,16 @@ FROM (
             lag([borough, zone, service_zone]) OVER (PARTITION BY locationid ORDER BY extracted_at)
 )
 """
+
+TRIPS_WITH_ZONE_HISTORY = f"""
+WITH history AS ({ZONE_HISTORY_SNAPSHOT})
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+       total_amount, origin.valid_from AS pickup_valid_from, origin.borough AS pickup_borough,
+       origin.zone AS pickup_zone, goal.valid_from AS dropoff_valid_from,
+       goal.borough AS dropoff_borough, goal.zone AS dropoff_zone
+FROM yellow_trips
+ASOF LEFT JOIN history origin
+    ON origin.location_id = pulocationid AND tpep_pickup_datetime >= origin.valid_from
+ASOF LEFT JOIN history goal
+    ON goal.location_id = dolocationid AND tpep_dropoff_datetime >= goal.valid_from
+"""
