@@ -1,10 +1,12 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.builders import trip
 from tests.support import at, bag, frame
+from tripline.operators.retrieval import words_of
 from tripline.plans.models import documents, durations
 from tripline.schemas import GREEN_TRIPS
 from tripline.sources.dataset import read_table
@@ -57,6 +59,17 @@ def test_embeddings_reflect_the_whole_text(spark, tmp_path):
     assert vectors[1] @ vectors[3] > vectors[1] @ vectors[4] + 0.5
 
 
+def test_similar_sample_documents_are_much_closer_than_unrelated_ones(spark, samples):
+    folder = str(samples / "sf0.001")
+    stored = documents.document_embedding_store(spark, folder)
+    rows = stored.join(read_table(spark, folder, "documents"), "doc_id").collect()
+    distinct = {row.text: (words_of(row.text), np.array(row.embedding)) for row in rows}
+    shared, cosine = np.transpose(
+        [(len(a & b) / len(a | b), u @ v) for (a, u), (b, v) in combinations(distinct.values(), 2)]
+    )
+    assert cosine[shared >= 0.8].mean() >= cosine[shared <= 0.05].mean() + 0.3
+
+
 def test_the_embedding_model_can_be_exchanged(spark, tmp_path):
     def model(texts):
         return [[len(text), 4] for text in texts]

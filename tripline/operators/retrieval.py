@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def words_of(text: str) -> set[str]:
     return set(re.findall(r"[^\W_]+", text.lower()))
 
 
+def _distinct_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary of a batch, and the numbers of text and word for each pair that occurs."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts, pa.large_string())), r"[^\pL\pN]+")
+    is_word = pc.not_equal(runs.flatten(), "")
+    words = runs.flatten().filter(is_word).dictionary_encode()
+    owners = pc.list_parent_indices(runs).filter(is_word).to_numpy()
+    pairs = pc.unique(pa.array(owners << 32 | words.indices.to_numpy())).to_numpy()
+    return words.dictionary.to_numpy(zero_copy_only=False), pairs >> 32, pairs & 0xFFFFFFFF
+
+
 @dataclass(frozen=True)
 class HashedWords:
     """An offline embedder: the sum of one fixed vector of signs per distinct word.
@@ -40,15 +51,20 @@ class HashedWords:
     dimensions: int = 64
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        vectors = np.empty((len(texts), self.dimensions))
+        vocabulary, owners, words = _distinct_words(texts)
+        seeds = pd.util.hash_array(vocabulary, categorize=False)
         lanes = np.arange(math.ceil(self.dimensions / 64), dtype=np.uint64)
-        for vector, text in zip(vectors, texts):
-            words = np.array(list(words_of(text)), dtype=object)
-            seeds = pd.util.hash_array(words, categorize=False)
-            hashes = pd.util.hash_array((seeds[:, None] + lanes).ravel())
-            bits = np.unpackbits(hashes.view(np.uint8)).reshape(len(words), 64 * len(lanes))
-            vector[:] = 2.0 * bits[:, : self.dimensions].sum(axis=0) - len(words)
-        return vectors
+        hashes = pd.util.hash_array((seeds[:, None] + lanes).ravel())
+        signs_of_byte = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
+
+        # Each byte of a word's hash gives eight dimensions, so a text's count of every byte value
+        # is all that they depend on.
+        def eight_dimensions(byte_of_word: np.ndarray) -> np.ndarray:
+            counts = np.bincount(owners * 256 + byte_of_word[words], minlength=256 * len(texts))
+            return counts.reshape(-1, 256) @ signs_of_byte
+
+        hash_bytes = hashes.view(np.uint8).reshape(-1, 8 * len(lanes)).T.copy()
+        return np.hstack(list(map(eight_dimensions, hash_bytes)))[:, : self.dimensions]
 
 
 def embed_texts(rows: DataFrame, text: str, model: Embedder) -> DataFrame:

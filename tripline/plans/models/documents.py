@@ -76,7 +76,7 @@ def answer_questions(
 
     pieces = passages_of(spread(documents.select("doc_id", "text")))
     passages = store(embed_texts(pieces, "passage", model), f"{folder}/passages")
-    vectors = embed_texts(questions, "question", model)
+    vectors = materialized(embed_texts(questions, "question", model))
     found = nearest_neighbours(vectors, passages, "question_id", "source", dimensions, k)
     contexts = (
         materialized(found)
