@@ -54,3 +54,9 @@ def test_a_stream_runs_until_it_has_caught_up(spark, raw, tmp_path):
 
 def test_a_failed_data_test_gives_exit_status_one(raw, tmp_path):
     assert run(f"build-warehouse --raw {raw} --folder {tmp_path}/warehouse") == 1
+
+
+def test_the_fact_is_merged_with_a_lookback(spark, raw, tmp_path):
+    for _ in range(2):
+        assert run(f"merge-recent-trips --raw {raw} --path {tmp_path}/fact --lookback 14days") == 0
+    assert spark.read.parquet(f"{tmp_path}/fact").count() == 1

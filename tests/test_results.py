@@ -36,6 +36,7 @@ SENSITIVE_TO_EMPTINESS = [
     "stream_payment_sessions",
     "trip_column_profile",
     "trip_fact_incremental",
+    "trip_fact_lookback",
     "warehouse_test_report",
 ]
 

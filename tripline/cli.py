@@ -34,7 +34,7 @@ from tripline.plans.reports import for_hire, operations, revenue
 from tripline.plans.retail import invoices
 from tripline.plans.stations import loads
 from tripline.plans.streams import counts, landing, matches, publishing, sessions, windows
-from tripline.plans.warehouse import build, dimensions, staging
+from tripline.plans.warehouse import build, dimensions, fact, staging
 from tripline.plans.warehouse.fact import WarehouseInputs
 from tripline.session import build_session
 from tripline.sources.database import Database
@@ -56,6 +56,8 @@ JOBS: tuple[Job, ...] = (
     database_loads.load_csv_trips,
     database_loads.load_green_and_zones,
     database_loads.best_zone_per_day,
+    database_loads.query_database,
+    database_loads.monthly_borough_flows,
     conversion.convert_months,
     fingerprints.merge_month,
     fingerprints.backfill_months,
@@ -70,6 +72,7 @@ JOBS: tuple[Job, ...] = (
     maintenance.replace_time_range,
     maintenance.cluster_by_dropoff_day,
     build.build_warehouse,
+    fact.merge_recent_trips,
     staging.stage_for_hire_trips,
     dimensions.update_zone_history,
     revenue.write_location_revenue,
@@ -80,6 +83,7 @@ JOBS: tuple[Job, ...] = (
     invoices.split_export,
     invoices.export_revenue,
     loading.load_resources,
+    loading.load_generated,
     rides.load_rides,
     rides.pull_rides,
     rides.append_new_rides,
@@ -98,6 +102,7 @@ JOBS: tuple[Job, ...] = (
     landing.route_by_amount,
     landing.watch_landing_folder,
     windows.keep_window_revenue,
+    windows.send_closed_windows,
     counts.count_vendors_and_payments,
     counts.count_vendor_rides,
     counts.count_every_ride,
