@@ -42,8 +42,8 @@ def test_location_revenue_is_one_file(spark, tmp_path):
     trips = [trip(pulocationid=place) for place in range(50)]
     raw, report = data_folder(tmp_path / "raw", green_trips=trips), tmp_path / "report"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        assert write_location_revenue(spark, f"{raw}/green*", f"{raw}/y*", str(report)).count() == 50
-    assert len(files_below(report)) == 1
+        stored = write_location_revenue(spark, f"{raw}/green*", f"{raw}/yellow*", str(report))
+    assert (stored.count(), len(files_below(report))) == (50, 1)
 
 
 def test_the_retail_split_replaces_the_raw_clean_and_error_tables(spark, tmp_path):
@@ -68,7 +68,8 @@ def test_the_retail_export_writes_filled_labels_and_reports_the_total(spark, tmp
 def test_the_dashboard_window_has_an_end_and_a_length(spark, end_day, days, expected):
     states = enumerate(["SUCCESS", "FAILED", "FAILED"])
     runs = [{"run_state": state, "started_at": after(86_400 * day)} for day, state in states]
-    panels = dashboard_panels(frame(spark, RAW_TABLES["flow_runs"], runs), date(2020, 3, end_day), days)
+    log = frame(spark, RAW_TABLES["flow_runs"], runs)
+    panels = dashboard_panels(log, date(2020, 3, end_day), days)
     assert panels.where("panel = 'success_rate'").select("runs", "success_pct").first() == expected
 
 

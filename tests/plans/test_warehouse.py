@@ -72,7 +72,7 @@ def test_an_update_adds_only_later_trips_and_their_new_columns(spark, tmp_path,
     assert first_files < files_below(tmp_path)
 
 
-def test_a_repeated_update_writes_nothing_and_reads_no_footers(spark, tmp_path, lookups, monkeypatch):
+def test_a_rerun_writes_nothing_and_reads_no_footers(spark, tmp_path, lookups, monkeypatch):
     def written():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
@@ -121,7 +121,7 @@ def test_the_fact_takes_two_shuffles_and_is_widened_after_both(spark, awkward_di
     assert not any(word in plan for word in ("SortMergeJoin", "Python", "congestion_surcharge"))
 
 
-def test_all_tests_share_one_scan_of_the_stored_fact_and_so_does_the_report(spark, tmp_path, lookups):
+def test_the_tests_and_the_report_each_scan_the_stored_fact_once(spark, tmp_path, lookups):
     fact = rebuild_fact(staged(spark, trip()), *lookups, str(tmp_path)).read()
     named = dict(zip(("trips", "zones", "payment_types"), (fact, *lookups)))
     for result in (check_report(FACT_CHECKS, named), revenue_by_zone_and_month(fact)):

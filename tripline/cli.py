@@ -156,6 +156,7 @@ def pair(text: str) -> tuple[str, str]:
 _VALUES = {
     str: ("TEXT", str),
     int: ("N", int),
+    float: ("NUMBER", float),
     date: ("YYYY-MM-DD", date.fromisoformat),
     datetime: ("TIME", datetime.fromisoformat),
     timedelta: ("SPAN", duration),
@@ -182,14 +183,25 @@ def data_folder_jobs() -> Iterator[Job]:
                 yield job
 
 
+def _can_be_typed(hint: object) -> bool:
+    kind = typing.get_origin(hint) or hint
+    if kind in (Sequence, Mapping):
+        return typing.get_args(hint)[0] is str
+    return kind in (bool, SparkSession, StreamRun, *_VALUES, *_INPUTS)
+
+
 def _parameters(job: Job) -> Iterator[tuple[inspect.Parameter, type]]:
-    """Each parameter with its plain type: the first member of a union, without type arguments."""
+    """Each parameter with its plain type: the first member of a union, without type arguments.
+
+    One that has no spelling on a command line is left to its default.
+    """
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         hint = hints[name]
         if isinstance(hint, UnionType):
             hint = next(member for member in typing.get_args(hint) if member is not NoneType)
-        yield parameter, typing.get_origin(hint) or hint
+        if _can_be_typed(hint) or parameter.default is parameter.empty:
+            yield parameter, typing.get_origin(hint) or hint
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
@@ -223,13 +235,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tripline", description="Spark jobs for trip data.")
+def build_parser(jobs: Sequence[Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, for all jobs on trip data."""
+    parser = argparse.ArgumentParser(prog="tripline", description="Run one Spark job.")
     parser.add_argument("--master", help="default: as given to spark-submit, else local")
     parser.add_argument("--conf", action="append", type=pair, default=[], metavar="NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*JOBS, *data_folder_jobs()):
+    for job in jobs or (*JOBS, *data_folder_jobs()):
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=text.partition("\n\n")[0], description=text
@@ -279,9 +291,9 @@ def _finish(result: object, save: str | None) -> None:
             print(result)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] | None = None) -> int:
     """Run one command; the exit status is 1 if a data test stopped it."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(

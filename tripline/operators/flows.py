@@ -33,7 +33,8 @@ def _moves(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> Da
 
 def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
     arriving = F.sum(F.col("mass") * F.col("chance")).alias("mass")
-    return join_null_safe(state, moves, ["node"]).groupBy(F.col("target").alias("node")).agg(arriving)
+    moved = join_null_safe(state, moves, ["node"])
+    return moved.groupBy(F.col("target").alias("node")).agg(arriving)
 
 
 def stationary_shares(

@@ -83,8 +83,8 @@ def enrich_as_of(
 ) -> DataFrame:
     """Like ``joins.enrich``, from the version of the key that held at each fact's time ``at``.
 
-    A version holds from ``valid_from`` up to before ``valid_to``. Without such a version, a key or a
-    time, the new columns are null. A fact is compared only with the versions of its own key.
+    A version holds from ``valid_from`` up to before ``valid_to``. Without such a version, a key or
+    a time, the new columns are null. A fact is compared only with the versions of its own key.
     """
     names = {"_version_key": key, "_version_from": "valid_from", "_version_to": "valid_to"}
     versions = broadcast_if_small(history).select(

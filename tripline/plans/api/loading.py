@@ -100,9 +100,10 @@ def load_generated(
 ) -> DataFrame:
     """Replace ``records`` by what a generator yields for each input row, and log their number.
 
-    ``fields`` declares a record, as in ``age bigint, mode string``. With ``from_text`` the generator
-    yields texts, and one that is ill-formed for its type becomes null. Rows for which the generator
-    raises ``Unreadable`` replace ``unreadable_rows``. Any other error leaves both tables as they are.
+    ``fields`` declares a record, as in ``age bigint, mode string``. With ``from_text`` the
+    generator yields texts, and one that is ill-formed for its type becomes null. Rows for which the
+    generator raises ``Unreadable`` replace ``unreadable_rows``. Any other error leaves both tables
+    as they are.
     """
     schema = StructType.fromDDL(fields)
     yielded = layout(**dict.fromkeys(schema.names, TEXT)) if from_text else schema

@@ -93,7 +93,8 @@ def casualties_on(page: dict) -> Iterator[dict[str, str | None]]:
 
 def generator_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one record per casualty out of the stored accident responses, through a generator."""
-    pages, folder = resource_pages(spark, data_dir, "accidents"), scratch_folder(spark, "casualties")
+    pages = resource_pages(spark, data_dir, "accidents")
+    folder = scratch_folder(spark, "casualties")
     return load_generated(pages, casualties_on, CASUALTY, folder, from_text=True)
 
 

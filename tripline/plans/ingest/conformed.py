@@ -149,9 +149,9 @@ def build_daily_payments(
     """Ingest, deduplicate and report the trips picked up from ``start`` up to before ``end``.
 
     ``services`` maps each service to the path or pattern of its Parquet files. All that are new or
-    changed are ingested, since a trip may be delivered months late. Rows that agree in ``SAME_TRIP``
-    count once, so ingesting a file again does not change the report. A failed data test is logged,
-    and with ``stop_on_failure`` it stops the steps after it.
+    changed are ingested, since a trip may be delivered months late. Rows that agree in
+    ``SAME_TRIP`` count once, so ingesting a file again does not change the report. A failed data
+    test is logged, and with ``stop_on_failure`` it stops the steps after it.
     """
     spark = payments.sparkSession
     raw = raw_trip_table(spark, f"{folder}/raw_trips")

@@ -54,9 +54,10 @@ def send_closed_windows(
 ) -> LiveTable:
     """Append trips and revenue per window and pickup location once, when the window closes.
 
-    That is when a pickup time ``delay`` past its end has been seen; rides that come for it later are
-    dropped. A run that stops when it has caught up first sends all that its records have closed.
-    ``closed_by`` is the number of the ``delivery`` that the run works off, or of the micro-batch.
+    That is when a pickup time ``delay`` past its end has been seen; rides that come for it later
+    are dropped. A run that stops when it has caught up first sends all that its records have
+    closed. ``closed_by`` is the number of the ``delivery`` that the run works off, or of the
+    micro-batch.
     """
     rides, keys = decode_rides(in_whole_deliveries(source, run)), ["pulocationid"]
     totals = windowed(rides, "pickup_datetime", length, keys, _revenue(), lateness=delay)

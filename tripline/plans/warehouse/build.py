@@ -86,7 +86,8 @@ def build_warehouse(
     load = partial(update_fact, lookback=lookback) if incremental else rebuild_fact
     staged = stage_metered_trips(raw.green, raw.yellow, development)
     load_fact = partial(load, staged, *lookups.values(), f"{folder}/trips")
-    fact, tables = run_together(staged.sparkSession, [load_fact, partial(store_all, lookups, folder)])
+    load_lookups = partial(store_all, lookups, folder)
+    fact, tables = run_together(staged.sparkSession, [load_fact, load_lookups])
     trips = tables["trips"] = fact.read()
 
     marts = {"vendors": vendors_of(trips), REPORT: revenue_by_zone_and_month(trips)}

@@ -178,7 +178,7 @@ def update_fact(
 def merge_recent_trips(
     raw: WarehouseInputs, path: str, lookback: timedelta = timedelta(0)
 ) -> ParquetTable:
-    """Merge raw trips into the stored fact by trip id, from ``lookback`` before its newest pickup."""
+    """Merge raw trips into the stored fact by id, from ``lookback`` before its newest pickup."""
     staged = stage_metered_trips(raw.green, raw.yellow)
     return update_fact(staged, zones_of(raw.zones), raw.payments, path, lookback)
 

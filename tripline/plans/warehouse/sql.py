@@ -84,6 +84,10 @@ _TRIP_ID = """md5(concat_ws(
 TRIP_FACT_BUILD = f"SELECT {_TRIP_ID} AS trip_id, * FROM ({_fact()})"
 
 
+def _before(month: str) -> str:
+    return f"file_month < '{month}' AND pickup_datetime < '{month}-01'"
+
+
 def _looking_back(stored: str, seen: str) -> str:
     cut_off = f"(SELECT max(pickup_datetime) - INTERVAL 14 DAY FROM {stored})"
     return f"""
@@ -98,15 +102,15 @@ def _looking_back(stored: str, seen: str) -> str:
 
 
 TRIP_FACT_LOOKBACK = f"""
-WITH january AS ({_fact("file_month < '2020-01' AND pickup_datetime < '2020-01-01'")}),
-     july AS ({_looking_back("january", "file_month < '2020-07' AND pickup_datetime < '2020-07-01'")})
+WITH january AS ({_fact(_before("2020-01"))}),
+     july AS ({_looking_back("january", _before("2020-07"))})
 SELECT {_TRIP_ID} AS trip_id, service_type, vendor_id, pickup_datetime, pickup_location_id,
        dropoff_datetime, total_amount
 FROM ({_looking_back("july", "true")})
 """
 
 TRIP_FACT_INCREMENTAL = f"""
-WITH first_run AS ({_fact("file_month < '2020-07' AND pickup_datetime < '2020-07-01'")})
+WITH first_run AS ({_fact(_before("2020-07"))})
 SELECT service_type, vendor_id, pickup_datetime, pickup_location_id, dropoff_datetime, total_amount
 FROM (
     SELECT * FROM first_run

@@ -74,8 +74,8 @@ class Database:
             names = ", ".join(_quoted(connection, name) for name in rows.columns)
             same = " AND ".join(f"kept.{key} = fresh.{key}" for key in key_names)
             if keys[0] not in _leading_index_columns(connection, table):
-                index = f"{_bare_name(table)}_key"
-                statement.execute(f"CREATE UNIQUE INDEX {index} ON {table} ({', '.join(key_names)})")
+                index, indexed = f"{_bare_name(table)}_key", ", ".join(key_names)
+                statement.execute(f"CREATE UNIQUE INDEX {index} ON {table} ({indexed})")
             statement.execute(
                 f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged} fresh "
                 f"WHERE NOT EXISTS (SELECT 1 FROM {table} kept WHERE {same})"
@@ -131,8 +131,8 @@ class Database:
     def _day_cuts(self, table: str, column: str) -> list[str]:
         """Days that cut the rows into equal shares, which a few wrong clocks cannot upset."""
         day = f"CAST({column} AS DATE)"
-        per_day = f"(SELECT {day} AS on_day, COUNT(*) AS row_total FROM {table} GROUP BY {day}) days"
-        counts = dict(sorted(self._load(per_day).dropna().collect()))
+        per_day = f"SELECT {day} AS on_day, COUNT(*) AS row_total FROM {table} GROUP BY {day}"
+        counts = dict(sorted(self._load(f"({per_day}) per_day").dropna().collect()))
         starts, total = accumulate(counts.values(), initial=0), sum(counts.values())
         last_days = {start * self.connections // total: day for day, start in zip(counts, starts)}
         return [day.isoformat() for day in last_days.values()][:-1]
@@ -173,9 +173,9 @@ def _quoted(connection: JavaObject, name: str) -> str:
 
 def _leading_index_columns(connection: JavaObject, table: str) -> set[str]:
     """The columns with which an index of the table begins. Databases fold names either way."""
-    name, columns = _bare_name(table), set()
+    name, catalog, columns = _bare_name(table), connection.getMetaData(), set()
     for spelling in {name, name.lower(), name.upper()}:
-        with closing(connection.getMetaData().getIndexInfo(None, None, spelling, False, True)) as row:
+        with closing(catalog.getIndexInfo(None, None, spelling, False, True)) as row:
             while row.next():
                 if row.getInt("ORDINAL_POSITION") == 1:
                     columns.add(row.getString("COLUMN_NAME"))

@@ -64,7 +64,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def locate_in_task(qualified_path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a ``qualified`` path, and the path in its form. It needs no session."""
+    """Arrow's file system for a ``qualified`` path, and the path in its form."""
     scheme, _, rest = qualified_path.partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 

@@ -45,7 +45,8 @@ def keep_running_counts(
 ) -> StreamingQuery:
     """Count ``records`` per key for ever, and keep the current counts open to SQL as ``view``.
 
-    The view always points at a finished copy of the counts, which stays for ``VIEW_COPIES`` batches.
+    The view always points at a finished copy of the counts, which stays for ``VIEW_COPIES``
+    batches.
     """
     spark = events.sparkSession
     counts = events.groupBy(*keys).agg(F.count("*").alias("records"))
