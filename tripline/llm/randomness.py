@@ -7,6 +7,7 @@ small p-value speaks for a word, a name or a counter, and against a key.
 from __future__ import annotations
 
 import math
+from itertools import accumulate, groupby
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -44,26 +45,38 @@ def _two_sided(z: Column) -> Column:
     return F.least(2 * _normal_tail(z), F.lit(1.0))
 
 
+def _chi_squared_p(values: Column, base: Column, edges: Column) -> Column:
+    """Test that the cells between some edges of the alphabet are used according to their size."""
+
+    def test(bounds: Column) -> Column:
+        def deviation(high: Column, cell: Column) -> Column:
+            seen = F.size(F.filter(values, lambda value: (value >= bounds[cell]) & (value < high)))
+            expected = F.size(values) / base * (high - bounds[cell])
+            return F.pow(seen - expected, 2) / expected
+
+        freedom = F.size(bounds) - 2
+        statistic = total(F.transform(F.slice(bounds, 2, freedom + 1), deviation), "double")
+        # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty, 1931).
+        variance = 2 / (9 * freedom)
+        return _normal_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+
+    return let(edges, test)
+
+
 def uniformity_p(values: Column, base: Column) -> Column:
     """Chi-squared test that all parts of the alphabet are used alike.
 
     Neighbouring symbols are pooled until each cell expects about five, as the test requires.
     """
-    length = F.size(values)
-
-    def test(cells: Column) -> Column:
-        def deviation(cell: Column) -> Column:
-            low, high = F.floor(cell * base / cells), F.floor((cell + 1) * base / cells)
-            seen = F.size(F.filter(values, lambda value: (value >= low) & (value < high)))
-            expected = length * (high - low) / base
-            return F.pow(seen - expected, 2) / expected
+    cells = F.least(base, F.greatest(F.floor(F.size(values) / SYMBOLS_PER_CELL), F.lit(2)))
+    edges = F.transform(F.sequence(F.lit(0), cells), lambda cell: F.floor(cell * base / cells))
+    return _chi_squared_p(values, base, edges)
 
-        statistic = total(F.transform(F.sequence(F.lit(0), cells - 1), deviation), "double")
-        # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty, 1931).
-        variance = 2 / (9 * (cells - 1))
-        return _normal_tail((F.cbrt(statistic / (cells - 1)) - 1 + variance) / F.sqrt(variance))
 
-    return let(F.least(base, F.greatest(F.floor(length / SYMBOLS_PER_CELL), F.lit(2))), test)
+def _class_edges(alphabet: str) -> list[int]:
+    """Where the capitals, the small letters and the other symbols of an alphabet begin and end."""
+    classes = groupby(alphabet, lambda char: (char.isupper(), char.islower()))
+    return list(accumulate((len(list(chars)) for _, chars in classes), initial=0))
 
 
 def _neighbour_products(values: Column, base: Column) -> Column:
@@ -90,32 +103,49 @@ def serial_correlation_p(values: Column, base: Column) -> Column:
 
 
 def run_battery(token: Column) -> Column:
-    """A struct of a token's ``encoding``, its three p-values, and ``p`` for all three together.
+    """A struct of a token's ``encoding``, the p-value of each test, and ``p`` for all together.
 
     The token has two or more characters of base 64, in its plain or its URL-safe spelling. Its
-    encoding is the narrowest alphabet that holds it.
+    encoding is the narrowest alphabet that holds it. ``classes_p`` is the chi-squared test with a
+    cell each for capitals, small letters and the rest, which is what gives names away.
     """
     encodings = F.array(
         *(
-            F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"))
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(alphabet).alias("alphabet"),
+                F.lit(_class_edges(alphabet)).alias("edges"),
+            )
             for name, alphabet in ALPHABETS.items()
         )
     )
 
-    def battery(plain: Column, encoding: Column) -> Column:
-        alphabet, tests = encoding["alphabet"], (uniformity_p, runs_p, serial_correlation_p)
-        symbols = F.transform(F.split(plain, ""), lambda char: F.position(char, alphabet) - 1)
+    def battery(values: Column, encoding: Column) -> Column:
+        base = F.length(encoding["alphabet"])
+        tests = {
+            "uniformity_p": uniformity_p(values, base),
+            "classes_p": _chi_squared_p(values, base, encoding["edges"]),
+            "runs_p": runs_p(values, base),
+            "serial_correlation_p": serial_correlation_p(values, base),
+        }
         return let(
-            let(symbols, lambda values: F.array(*(t(values, F.length(alphabet)) for t in tests))),
+            F.array(*tests.values()),
             lambda results: F.struct(
                 encoding["name"].alias("encoding"),
-                *(results[i].alias(test.__name__) for i, test in enumerate(tests)),
+                *(results[i].alias(name) for i, name in enumerate(tests)),
                 F.least(len(tests) * F.array_min(results), F.lit(1.0)).alias("p"),
             ),
         )
 
+    def decode_and_test(plain: Column, encoding: Column) -> Column:
+        def value_of(char: Column) -> Column:
+            return F.position(char, encoding["alphabet"]) - 1
+
+        values = F.transform(F.split(plain, ""), value_of)
+        return let(values, lambda bound: battery(bound, encoding))
+
     def infer_and_test(plain: Column) -> Column:
         fitting = F.filter(encodings, lambda each: F.btrim(plain, each["alphabet"]) == "")
-        return let(fitting[0], lambda encoding: battery(plain, encoding))
+        return let(fitting[0], lambda encoding: decode_and_test(plain, encoding))
 
     return let(F.translate(token, "-_", "+/"), infer_and_test)
