@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for results and for steps in between, and one that needs quoting.
 CLASHING_NAMES = (
-    *"row identity count h root fingerprint kept failed verdict spans leaks digest".split(),
+    *"row identity count root fingerprint kept failed verdict spans leaks digest".split(),
     *"shard slot size score ids content origin license directory part rank _block a.b".split(),
 )
 
@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (4, prose(2)),
         (5, prose(3)),
         (5, prose(4)),
-        (-(2**63), "ÀB 😀 漢字 é ΟΔΟΣ İ  x y \x00\x1c z"),
+        (-(2**63), "ÀB 😀 漢字 e\u0301 ΟΔΟΣ İ \u00a0x\u2003y \x00\x1c z"),
         (2**63 - 1, prose(5, 40_000)),
         (6, "ab" * 20_000),
     ]

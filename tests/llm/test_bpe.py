@@ -16,7 +16,7 @@ from tripline.llm.bpe import Decoder, Encoder, MergeTransducer, decode_ids, enco
 from tripline.llm.pretokenizer import WordMemo, read_definition, tokenizer_file
 from tripline.llm.queries import token_round_trip
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", " ", "́", "İ", "Σ"]
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "\u00a0", "\u0301", "İ", "Σ"]
 TEXTS = st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS)).map("".join)
 
 

@@ -19,7 +19,7 @@ from tripline.llm.chat import (
 from tripline.llm.chat_template import ChatTemplate
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-EVENTS = "conv_id bigint, turn bigint, message_id int, seq int, kind string, role string, text string"
+EVENTS = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
 
 
 def sha256(text):
@@ -84,7 +84,7 @@ def test_rendering_marks_turns_and_masks_answers_with_one_shuffle(spark):
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|end|>", ())])
 def test_escaping_hides_control_strings_and_can_be_undone(spark, template):
-    parts = [*template.controls, *(control[1:] for control in template.controls), "<", "[", "\\", "$1"]
+    parts = [*template.controls, *(mark[1:] for mark in template.controls), "<", "[", "\\", "$1"]
     draw = random.Random(2)
     texts = ["".join(draw.choices(parts, k=12)) for _ in range(300)]
     escaped = evaluate(spark, template.escape(F.col("value")), "string", texts)

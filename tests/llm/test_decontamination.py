@@ -43,7 +43,9 @@ def test_the_search_finds_what_a_full_alignment_finds(monkeypatch, alphabet, hit
 
     items = [noise(50) for _ in range(10)]
     quotes = (edited(draw, draw.choice(items) + "x" * 9, n % 10, alphabet) for n in range(60))
-    texts = [noise(n % 3 * 20) + quote.rstrip("x") + noise(n % 2 * 20) for n, quote in enumerate(quotes)]
+    texts = [
+        noise(n % 3 * 20) + quote.rstrip("x") + noise(n % 2 * 20) for n, quote in enumerate(quotes)
+    ]
     passages = [item[at : at + 30] for item in items for at in rule.passage_starts(len(item))]
     expected = {
         (t, p): edits
@@ -79,7 +81,8 @@ def test_copies_are_caught_through_edits_and_layout(spark, block_chars):
     benchmark = benchmark_of(spark, enumerate(items))
     found = find_contamination(numbered(spark, texts), benchmark, block_chars=block_chars)
     leaks = by_id(found, "leaks")
-    assert [[leak.item_id for leak in each] for each in leaks] == [[0], [1], [2], [3], [0, 1], [], []]
+    quoted = [[leak.item_id for leak in each] for each in leaks]
+    assert quoted == [[0], [1], [2], [3], [0, 1], [], []]
     whole, partial = leaks[0][0], leaks[3][0]
     assert (texts[0][whole.start : whole.end], whole.edits) == (items[0], 0)
     assert whole.passages_found == whole.passages and partial.passages_found < partial.passages

@@ -65,7 +65,7 @@ def test_headers_notices_and_whole_texts_are_recognized(spark):
         "CC-BY-4.0": "This work is licensed under CC BY 4.0",
         RESERVED: f"{prose(2)}\nAll rights reserved.",
     }
-    unstated = {"talk": "The officer asked for my license.", "own": "Licensed under the Frog License."}
+    unstated = {"talk": "They asked for my license.", "own": "Licensed under the Frog License."}
     found = scan(spark, cases | unstated)
     expected = {**{name: name for name in cases}, **dict.fromkeys(unstated)}
     assert {path: row.license for path, row in found.items()} == expected

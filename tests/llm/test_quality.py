@@ -20,7 +20,8 @@ def test_counts_of_the_sample_match_sql(spark, samples):
 def test_counts_of_tricky_texts_match_sql(spark):
     eight = "a b c d e f g h"
     texts = [text for _, text in odd_rows()]
-    texts += ["x " * 8, "x " * 9, f"{eight} y\n{eight}", f"{eight} {eight[:-1]}", "a\r\na\n\n \n\na"]
+    texts += ["x " * 8, "x " * 9, f"{eight} y\n{eight}", f"{eight} {eight[:-1]}"]
+    texts.append("a\r\na\n\n \n\na")
     docs = numbered(spark, texts)
     with duckdb.connect() as connection:
         connection.register("documents", docs.toArrow())

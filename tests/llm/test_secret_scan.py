@@ -42,7 +42,8 @@ def spans_of(docs):
 
 
 def test_known_patterns_match_a_plain_search(spark):
-    parts = ["token", "API_KEY", "paſſwd", "=", " : ", '"', "'", "AKIA", "Q7" * 4, "0af" * 4, "😀", "\n"]
+    parts = ["token", "API_KEY", "paſſwd", "=", " : ", '"', "'"]
+    parts += ["AKIA", "Q7" * 4, "0af" * 4, "😀", "\n"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(200)]
     texts += ["token=token: abcdefg", "secret=" + "a1" * 12, "é password='hunter22' " * 5000]

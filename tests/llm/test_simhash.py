@@ -40,7 +40,8 @@ def plain_groups(texts):
 
 
 def test_fingerprints_of_odd_texts():
-    for text in [*(text or "" for _, text in odd_rows()), "One", "one TWO", "a b c d", "x " * 70_000]:
+    odd_texts = [text or "" for _, text in odd_rows()]
+    for text in [*odd_texts, "One", "one TWO", "a b c d", "x " * 70_000]:
         assert fingerprint(text.encode(), 3) == plain_fingerprint(text)
 
 

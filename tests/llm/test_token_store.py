@@ -73,7 +73,7 @@ def test_odd_rows_come_back_in_order(spark, odd_docs, tmp_path, name):
 
 def test_a_crowded_id_is_shared_among_tasks_and_files(spark, tmp_path, word_level_file):
     docs = documents(spark, [(1, prose(1, 3000))] * 400).repartition(4)
-    manifest = write_token_files(docs, str(tmp_path), word_level_file, 2, ids_per_file=1000).collect()
+    manifest = write_token_files(docs, str(tmp_path), word_level_file, 2, 1000).collect()
     assert len({entry.file.split("-")[1] for entry in manifest}) > 1
     assert any(entry.file.endswith("000001.s8b") for entry in manifest)
     assert {entry.file for entry in manifest} == {path.name for path in tmp_path.glob("*.s8b*")}

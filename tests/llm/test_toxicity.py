@@ -19,7 +19,8 @@ from tripline.llm.toxicity import ToxicityModel, score_toxicity
 from tripline.llm.toxicity_training import fit_toxicity
 
 LABELS = "doc_id bigint, toxic int"
-MODEL = ToxicityModel({"dimwit": 5.0, "nincompoop": 5.0, "dunce": 5.0}, frozenset({"dance", "dune"}))
+INSULTS = {"dimwit": 5.0, "nincompoop": 5.0, "dunce": 5.0}
+MODEL = ToxicityModel(INSULTS, frozenset({"dance", "dune"}))
 
 
 @cache
@@ -106,6 +107,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, samples, tmp_pat
     assert outcomes[0, 1] <= 1 and outcomes[1, 1] >= 1.5 * outcomes[1, 0]
 
     flipped = [label ^ (doc_id in held_out) for doc_id, label in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    changed = pa.table({"doc_id": list(labels), "toxic": flipped})
+    pq.write_table(changed, tmp_path / "labels.parquet")
     shutil.copy(samples / "sf0.01" / "documents.parquet", tmp_path)
     assert bag(document_toxicity(spark, str(tmp_path))) == bag(rows)

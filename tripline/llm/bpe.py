@@ -2,7 +2,8 @@
 
 Input that has not been read yet can change earlier tokens only through a chain of merges of rising
 rank, so a merge list bounds how far back it reaches (Berglund and van der Merwe, 2023). The encoder
-computes that *lookahead*, holds a window of fixed size, and emits a token once it lies further back.
+computes that *lookahead*, holds a window of fixed size, and emits a token once it lies further
+back.
 
 The tokenizer file must hold a byte-level BPE model. Its own normalizer and pre-tokenizer are
 applied; the merging and the decoding happen here. Rows are independent, so nothing is shuffled.
@@ -15,6 +16,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice, pairwise, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -103,9 +105,8 @@ class Encoder:
         model = self.front.definition["model"]
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.transducer = MergeTransducer(
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        )
+        spelled = ((left, right, left + right) for left, right in pairs)
+        self.transducer = MergeTransducer([itemgetter(*merge)(vocabulary) for merge in spelled])
         self.inner = {char: vocabulary[char] for char in BYTE_SPELLINGS.values()}
         self.final = {char: vocabulary[char + suffix] for char in BYTE_SPELLINGS.values()}
         self.memo = WordMemo(self.front.words, self.encode_word)

@@ -18,9 +18,9 @@ BACKSLASH = "\\"
 class ChatTemplate:
     r"""A turn is ``turn_start``, the percent-encoded role, a line feed, the text and ``turn_end``.
 
-    The two marks and the ``reserved`` strings are *control strings*. In a text, one gets a backslash
-    after its first character: ``</s>`` becomes ``<\/s>``, and that in turn becomes ``<\\/s>``. So
-    the escape can be undone, and all other backslashes stay as they are.
+    The two marks and the ``reserved`` strings are *control strings*. In a text, one gets a
+    backslash after its first character: ``</s>`` becomes ``<\/s>``, and that in turn becomes
+    ``<\\/s>``. So the escape can be undone, and all other backslashes stay as they are.
     """
 
     turn_start: str = "<s>"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import join_null_safe
-from tripline.session import materialized
+from tripline.sources.files import IterationState
 
 
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
@@ -44,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialized(oriented.where("node != root").distinct())
+    stored = IterationState()
+    edges = stored.advance(oriented.where("node != root").distinct())
     while not _is_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)))
+        edges = stored.advance(_small_star(_large_star(edges)))
     return edges

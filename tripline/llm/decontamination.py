@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tripline.llm.documents import boxed, texts_of, unboxed, whole_text
 from tripline.llm.qgram_search import Match, MatchRule, PassageIndex
 from tripline.llm.tasks import per_worker, pieces
 from tripline.operators.joins import join_null_safe
+from tripline.operators.shaping import union_all
 from tripline.session import materialized
 
 BLOCK_CHARS = 1_000_000
@@ -82,10 +83,10 @@ def _with_leaks(
         materialized(rows.select("digest", F.explode(_searcher(block, rule)("text")).alias("leak")))
         for block in earlier
     ]
-    stored = reduce(lambda found, more: found.union(more), findings)
-    by_text = stored.groupBy("digest").agg(F.collect_set("leak").alias("stored"))
+    stored = union_all(findings)
+    by_text = materialized(stored.groupBy("digest").agg(F.collect_set("leak").alias("stored")))
     leaks = F.concat(F.coalesce("stored", F.array()), _searcher(last, rule)("text"))
-    return join_null_safe(rows, materialized(by_text), ["digest"], "left").withColumn("leaks", leaks)
+    return join_null_safe(rows, by_text, ["digest"], "left").withColumn("leaks", leaks)
 
 
 def find_contamination(

@@ -84,7 +84,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _best_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """For each ``passage_id`` that is close to a template: ``similarity``, ``license`` and ``dot``."""
+    """For each ``passage_id`` close to a template: ``similarity``, ``license`` and ``dot``."""
     index = _template_index(passages.sparkSession, templates)
     terms = passages.select("passage_id", F.inline(_terms(F.col("passage"))))
     # A term that no template has counts like one that a single licence uses.
@@ -143,7 +143,7 @@ def _nearest_licenses(files: DataFrame) -> DataFrame:
     licensed = (
         placed.where("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.array_join(stated, " AND ").alias("inherited"), F.min("path").alias("inherited_from"))
+        .agg(F.concat_ws(" AND ", stated).alias("inherited"), F.min("path").alias("inherited_from"))
     )
     depths = F.sequence(F.lit(0), F.size("directory"))
     ancestor = F.explode(F.transform(depths, lambda depth: F.slice("directory", 1, depth)))
@@ -170,8 +170,8 @@ def scan_licenses(
     Among several, a grant beats a bare reservation of rights, then the passage that shares the most
     weight with its template wins, then the last identifier. Any other file takes the licence of the
     nearest directory that has licence files (origin ``inherited``). Several there are joined by
-    ``AND``, and one that matches no template counts as ``NOASSERTION``, so that a licence further up
-    does not shine through. Failing both, all five columns are null.
+    ``AND``, and one that matches no template counts as ``NOASSERTION``, so that a licence further
+    up does not shine through. Failing both, all five columns are null.
 
     A null or empty text states nothing, and a file without a path inherits nothing.
     """

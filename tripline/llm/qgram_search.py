@@ -1,9 +1,9 @@
 """Approximate search for passages by the q-gram lemma (Rasmussen, Stoye and Myers, 2006).
 
-If a passage of m characters occurs in a text with at most k edits, the two share at least
-m + 1 - q (k + 1) substrings of q characters, and these lie on k + 1 adjacent diagonals. So the search
-counts shared q-grams in every such band of diagonals, keeps the bands that reach the bound, and
-aligns the passage only there. The filter loses no match.
+If a passage of m characters occurs in a text with at most k edits, the two share at least m + 1 - q
+(k + 1) substrings of q characters, and these lie on k + 1 adjacent diagonals. So the search counts
+shared q-grams in every such band of diagonals, keeps the bands that reach the bound, and aligns the
+passage only there. The filter loses no match.
 """
 
 from __future__ import annotations

@@ -94,8 +94,8 @@ def _descend(key: Column, region: Column, draw: Column) -> Column:
     """The shard that a draw of a region leads to; null if it is not in service."""
 
     def earliest(children: Column) -> Column:
-        times = F.transform(children, lambda node, i: F.struct(_time(key, node, draw), i.alias("i")))
-        return children[F.array_min(times)["i"]]
+        race = F.transform(children, lambda node, i: F.struct(_time(key, node, draw), i.alias("i")))
+        return children[F.array_min(race)["i"]]
 
     return let(earliest(region["children"])["children"], earliest)["shard"]
 

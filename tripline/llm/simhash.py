@@ -2,8 +2,9 @@
 
 A fingerprint is cut into segments, and the number of set bits in each makes it a point of a grid.
 Flipping a bit moves the point by one step, so the Manhattan distance of two points is at most the
-bit distance of their fingerprints. Each point is sent to the cells within half the allowed distance.
-Two points share a cell exactly if they are in range, and only then are their bits compared.
+bit distance of their fingerprints. Each point is sent to the cells within half the allowed
+distance. Two points share a cell exactly if they are in range, and only then are their bits
+compared.
 
 Only distinct fingerprints enter the join, so a group of copies costs one point however large it is.
 """
@@ -37,9 +38,10 @@ POINT_BYTES_PER_TASK = 1024 * 1024
 class SimHash:
     """Shingles of ``shingle_words`` words; fingerprints link within ``max_distance`` bits.
 
-    ``segment_bits`` changes the cost and never the result. At the default distance, two-bit segments
-    send a point to about 49 cells, where it meets one in 40 billion unrelated fingerprints.
-    Wider segments need fewer cells and compare more pairs, which suits greater distances.
+    ``segment_bits`` changes the cost and never the result. At the default distance, two-bit
+    segments send a point to about 49 cells, where it meets one in 40 billion unrelated
+    fingerprints. Wider segments need fewer cells and compare more pairs, which suits greater
+    distances.
     """
 
     shingle_words: int = 3
@@ -112,7 +114,7 @@ def _cells_around(points: DataFrame, radius: int, width: int) -> DataFrame:
 
 
 def near_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """The pairs ``low`` < ``high`` among the values of ``fingerprint`` that are within the distance.
+    """The pairs ``low`` < ``high`` of values of ``fingerprint`` that are within the distance.
 
     A pair appears once for each cell in which it meets.
     """
@@ -155,9 +157,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Among rows that tie on the id, a hash of their content decides.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("h"))
+    content = F.xxhash64("text").alias("content")
+    identity = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", content)
     rows = boxed(docs).withColumn("identity", identity)
-    members = _grouped(rows.select("identity", "text"), settings).groupBy("root", "identity").count()
+    grouped = _grouped(rows.select("identity", "text"), settings)
+    members = grouped.groupBy("root", "identity").count()
     first = F.min(F.struct("identity", "count")).alias("first")
     leaders = materialized(members.groupBy("root").agg(first).select("first.*"))
 
@@ -166,5 +170,5 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     # Only the leaders that the input holds more than once pay for a second shuffle.
     repeated = rows_of(leaders.where("count > 1")).select("identity.*", "row")
-    once = deduplicate(repeated, ["h", "doc_id"], [F.xxhash64(F.col("row").cast("string"))])
+    once = deduplicate(repeated, ["content", "doc_id"], [F.xxhash64(F.col("row").cast("string"))])
     return unboxed(rows_of(leaders.where("count = 1"))).union(unboxed(once))

@@ -14,11 +14,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +41,6 @@ BYTES_PER_TASK = 8 * 1024 * 1024
 IDS_PER_FILE = 64 * 1024 * 1024
 MANIFEST = "manifest"
 
-# Hadoop's names for stores that Arrow knows by another.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 class DocumentTokenizer:
     """Encodes with the tokenizers library, which sees a word only when the memo lacks it."""
@@ -66,11 +61,6 @@ class DocumentTokenizer:
         return np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
-
-
 def _write_range(
     folder: str,
     tokenizer: Callable[[], DocumentTokenizer],
@@ -78,7 +68,7 @@ def _write_range(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents and yield a row for each file."""
-    system, path = _locate(folder)
+    system, path = files.locate_in_task(folder)
     remaining = pieces(batches, "text")
     for number, first in enumerate(remaining):
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.s8b"
@@ -140,7 +130,7 @@ def _documents(reader: TokenFileReader, base: int, raw: bool) -> Iterator[pa.Rec
 def _read_files(
     folder: str, raw: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _locate(folder)
+    system, path = files.locate_in_task(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{path}/{entry['file']}") as file:
             yield from _documents(TokenFileReader(file), entry["start"], raw)

@@ -8,6 +8,7 @@ reader. A logistic model turns the hits of a text into its score. Scoring shuffl
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -66,6 +67,17 @@ class ToxicityModel:
     ordinary_words: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = (-5.0, 2.0, 1.5)
 
+    def to_json(self) -> str:
+        """The model as a document that can be read and edited."""
+        parts = {**vars(self), "ordinary_words": sorted(self.ordinary_words)}
+        return json.dumps(parts, default=dict, ensure_ascii=False, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> ToxicityModel:
+        """The reverse of ``to_json``."""
+        parts = json.loads(text)
+        return cls(parts["terms"], frozenset(parts["ordinary_words"]), tuple(parts["coefficients"]))
+
 
 def _quotation_bounds(tokens: Sequence[str]) -> list[int]:
     """The positions of opening and closing marks in turn. A mark left open is passed over."""
@@ -116,8 +128,8 @@ class _Reader(dict):
         window_ends = np.searchsorted(positions, np.add(positions, PEAK_WINDOW))
         peak = (so_far[window_ends] - so_far[:-1]).max()
         density = 100 * so_far[-1] / (len(tokens) + LENGTH_PRIOR)
-        misspelled = sum(hit.edits > 0 for hit in hits)
-        return np.log1p(peak), np.log1p(density), len(hits), misspelled, factors.count(QUOTED_FACTOR)
+        misspelled, quoted = sum(hit.edits > 0 for hit in hits), factors.count(QUOTED_FACTOR)
+        return np.log1p(peak), np.log1p(density), len(hits), misspelled, quoted
 
     def measure(self, texts: pa.Array) -> list[pa.Array]:
         """A column for each of ``FEATURES`` and ``COUNTS``."""

@@ -142,8 +142,8 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) ->
     for _ in range(NEWTON_STEPS):
         chance = (1 + np.tanh(design @ fitted / 2)) / 2
         slope = design.T @ (chance - toxic) + PRIOR_STRENGTH * (fitted - prior)
-        curvature = (design.T * chance * (1 - chance)) @ design + PRIOR_STRENGTH * np.eye(len(prior))
-        step = np.linalg.solve(curvature, slope)
+        curvature = (design.T * chance * (1 - chance)) @ design
+        step = np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), slope)
         fitted = fitted - step / max(1.0, np.abs(step).max())
     return tuple(fitted.tolist())
 
