@@ -1,15 +1,19 @@
-"""Histograms, cross tables and sketches."""
+"""Histograms, cross tables, sketches and exact totals."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.schemas import MONEY
+
 # A sketch keeps the 2**14 smallest hashes, in 128 KB. Beyond them its standard error is below 1%.
 SKETCH_BITS = 14
 
+_NARROW_MONEY, _NARROW_LIMIT = "decimal(8,3)", 100_000
+
 
 def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int) -> DataFrame:
     """Counts in equal bins numbered from 1, empty ones included; ``high`` falls into the last."""
@@ -72,3 +76,27 @@ def approx_distinct_rollup(
             F.theta_sketch_estimate(union).alias("distinct_items"),
         )
     )
+
+
+def money_totals(
+    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], counts: Mapping[str, Column]
+) -> DataFrame:
+    """Per key the exact sum of each ``MONEY`` column, and other aggregates that can be added up.
+
+    Spark adds decimals of up to eight digits as plain integers, and wider ones as objects at twice
+    the cost. So amounts are narrowed first. The rare rows with one that does not fit are grouped by
+    their amounts, and join the totals in a second, tiny aggregation.
+    """
+    limit, values = F.lit(_NARROW_LIMIT).cast(MONEY), [F.col(name) for name in amounts]
+    zero = F.lit(0).cast(MONEY)
+    is_wide = (F.greatest(zero, *values) >= limit) | (F.least(zero, *values) <= -limit)
+    partial = rows.groupBy(*keys, F.when(is_wide, F.array(*values)).alias("_wide")).agg(
+        F.count("*").alias("_rows"),
+        *(F.sum(F.col(name).try_cast(_NARROW_MONEY)).alias(name) for name in amounts),
+        *(count.alias(name) for name, count in counts.items()),
+    )
+    sums = {
+        **{n: F.coalesce(n, F.col("_wide")[i] * F.col("_rows")) for i, n in enumerate(amounts)},
+        **{name: F.col(name) for name in counts},
+    }
+    return partial.groupBy(*keys).agg(*(F.sum(part).alias(name) for name, part in sums.items()))

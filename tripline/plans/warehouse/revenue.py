@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import month_start
+from tripline.operators.summaries import money_totals
 from tripline.plans.warehouse.dimensions import zones_of
 from tripline.plans.warehouse.fact import distinct_trips, with_zone
 from tripline.plans.warehouse.staging import stage_metered_trips
@@ -30,17 +31,24 @@ REVENUE_COLUMNS = {
 
 def revenue_by_zone_and_month(fact: DataFrame) -> DataFrame:
     """Exact sums of every charge, the number of trips, and mean passengers and distance."""
-    return fact.groupBy(
-        F.coalesce("pickup_zone", F.lit("Unknown Zone")).alias("pickup_zone"),
-        month_start(F.col("pickup_datetime")).alias("revenue_month"),
-        "service_type",
-    ).agg(
-        *(F.sum(amount).cast("decimal(38,3)").alias(n) for n, amount in REVENUE_COLUMNS.items()),
-        F.count("*").alias("total_monthly_trips"),
-        F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-        F.try_divide(F.sum("trip_distance").cast("double"), F.count("trip_distance")).alias(
-            "avg_monthly_trip_distance"
-        ),
+    keys = {
+        "pickup_zone": F.coalesce("pickup_zone", F.lit("Unknown Zone")),
+        "revenue_month": month_start(F.col("pickup_datetime")),
+    }
+    counts = {
+        "total_monthly_trips": F.count("*"),
+        "passengers": F.sum(F.col("passenger_count").cast("double")),
+        "with_passengers": F.count("passenger_count"),
+        "with_distance": F.count("trip_distance"),
+    }
+    amounts = [*REVENUE_COLUMNS.values(), "trip_distance"]
+    distance = F.col("trip_distance").cast("double")
+    return money_totals(fact.withColumns(keys), REPORT_KEY, amounts, counts).select(
+        *REPORT_KEY,
+        *(F.col(amount).alias(name) for name, amount in REVENUE_COLUMNS.items()),
+        "total_monthly_trips",
+        F.try_divide("passengers", "with_passengers").alias("avg_monthly_passenger_count"),
+        F.try_divide(distance, "with_distance").alias("avg_monthly_trip_distance"),
     )
 
 
