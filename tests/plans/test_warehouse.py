@@ -101,7 +101,7 @@ def test_a_history_update_leaves_long_closed_versions_alone(spark, tmp_path):
     winter, spring, summer = at("2020-01-01"), at("2020-04-01"), at("2020-07-01")
     apply("Pier", winter)
     apply("Harbour", spring)
-    closed_in_spring = files_below(tmp_path / "month=2020-04-01")
+    closed_in_spring = files_below(tmp_path) - files_below(tmp_path / "closed_by=open")
     for _ in range(2):
         assert bag(apply("Pier", summer).select("zone", "valid_from", "valid_to")) == bag(
             [("Pier", winter, spring), ("Harbour", spring, summer), ("Pier", summer, None)]

@@ -8,6 +8,7 @@ and never data. A table has one writer at a time, and the swap is per partition,
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
@@ -24,7 +25,7 @@ from tripline.functions.times import month_start
 from tripline.operators.joins import join_null_safe
 from tripline.operators.merges import delete_insert, without_keys_of
 from tripline.operators.shaping import cast_columns, empty_frame, enforce_schema, union_all
-from tripline.schemas import layout, types_of
+from tripline.schemas import TEXT, layout, types_of
 from tripline.session import cached, estimated_bytes, run_together
 from tripline.sources import files
 
@@ -33,6 +34,8 @@ _COALESCED_BYTES = 1024 * 1024
 
 _SCHEMA_FILE = "_schema.json"
 
+STILL_OPEN = "open"
+
 
 def store(rows: DataFrame, path: str, file_count: int | None = None) -> DataFrame:
     """Replace an unpartitioned table, optionally as so many even files, and return it as stored."""
@@ -301,12 +304,27 @@ class ParquetTable:
         return writer.partitionBy(*self.partition_by)
 
 
+def closing_table(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:
+    """A table of rows that change for a while, partitioned by the extra column ``closed_by``.
+
+    A change replaces the open partition and adds one of its own for the rows that it closes. So its
+    cost does not grow with the table, and the files of closed rows stay as they are.
+    """
+    columns = layout(**types_of(schema), closed_by=TEXT)
+    return ParquetTable.by_column(spark, path, columns, "closed_by")
+
+
+def closed_by(is_open: Column, label: str) -> Column:
+    """The partition of a ``closing_table`` in which the change with this label leaves a row."""
+    return F.when(is_open, STILL_OPEN).otherwise(label)
+
+
 @dataclasses.dataclass(frozen=True)
 class HistoryTable:
-    """Versions with ``valid_from`` and ``valid_to``, partitioned by the month in which they ended.
+    """Versions with ``valid_from`` and ``valid_to``, partitioned by the update that closed them.
 
-    An update reads and rewrites the open versions and the months in which some of them end, so it
-    does not get slower as the history grows.
+    An update is a single write of the open versions and of those that it closes. It reads no older
+    version, so it does not get slower as the history grows.
     """
 
     spark: SparkSession
@@ -316,16 +334,20 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """All versions."""
-        return self._table.read()
+        return self._table.read().drop("closed_by")
 
     def open_versions(self) -> DataFrame:
         """The current version of each key."""
-        return self._table.read(F.col("month").isNull())
+        return self._table.read_partitions([STILL_OPEN]).drop("closed_by")
 
     def update(self, versions: DataFrame) -> None:
-        """Store new versions, and new ends for stored ones. Each key must keep an open version."""
-        self._table.merge(versions, [*self.keys, "valid_from"])
+        """Store all versions that were open, some now ended, and the new ones that follow them."""
+        # Named after the files that it starts from, a second attempt overwrites the first.
+        open_files = files.list_folder(self.spark, f"{self.path}/closed_by={STILL_OPEN}")
+        label = hashlib.sha256(" ".join(file.name for file in open_files).encode()).hexdigest()[:16]
+        partition = closed_by(F.col("valid_to").isNull(), f"update-{label}")
+        self._table.replace_partitions(versions.withColumn("closed_by", partition))
 
     @cached_property
     def _table(self) -> ParquetTable:
-        return ParquetTable.by_time(self.spark, self.path, self.schema, "valid_to")
+        return closing_table(self.spark, self.path, self.schema)

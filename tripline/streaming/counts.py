@@ -15,9 +15,9 @@ from tripline.operators.running import offset_block, with_row_number
 from tripline.operators.shaping import union_all
 from tripline.schemas import TEXT, TIME, WHOLE, layout, types_of
 from tripline.session import cached, run_together
-from tripline.sources.tables import ParquetTable
+from tripline.sources.tables import STILL_OPEN, ParquetTable, closed_by, closing_table
 from tripline.streaming.runs import Batch, StreamRun
-from tripline.streaming.sinks import STILL_OPEN, LiveTable, closed_by, closing_table
+from tripline.streaming.sinks import LiveTable
 from tripline.streaming.state import CarriedState
 from tripline.streaming.topics import Topic
 from tripline.streaming.windows import window_has_closed, with_stream_time
@@ -129,7 +129,7 @@ def _rewritten_partitions(
         .groupBy("window_start", "window_end", "msg_key")
         .agg(*(F.sum(n).alias(n) for n in ("records", "added")), closed_earlier.alias("closed_by"))
     )
-    partition = F.coalesce("closed_by", closed_by(is_recent & ~has_closed, batch))
+    partition = F.coalesce("closed_by", closed_by(is_recent & ~has_closed, batch.label))
     return counts.withColumn("closed_by", partition)
 
 

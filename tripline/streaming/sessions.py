@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tripline.operators.sessions import as_bursts, merge_bursts
 from tripline.session import cached
-from tripline.sources.tables import ParquetTable
+from tripline.sources.tables import ParquetTable, closed_by, closing_table
 from tripline.streaming.runs import Batch, StreamRun
-from tripline.streaming.sinks import LiveTable, closed_by, closing_table
+from tripline.streaming.sinks import LiveTable
 from tripline.streaming.state import CarriedState
 
 
@@ -91,7 +91,7 @@ def keep_sessions_until_closed(
         with cached(rows):
             live = rows.where(in_time).unionByName(earlier.where(is_open(earlier)))
             sessions = state.save(merge_bursts(live, keys, gap), batch.number)
-        partition = closed_by(is_open(sessions), batch)
+        partition = closed_by(is_open(sessions), batch.label)
         table.replace_partitions(sessions.withColumn("closed_by", partition))
 
     return LiveTable(run.for_each_batch(bursts, merge), table)

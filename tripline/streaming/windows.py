@@ -20,8 +20,9 @@ from tripline.operators.merges import delete_insert
 from tripline.operators.running import offset_block, with_earlier_max
 from tripline.operators.shaping import with_computed_once
 from tripline.session import cached
+from tripline.sources.tables import closed_by, closing_table
 from tripline.streaming.runs import Batch, StreamRun
-from tripline.streaming.sinks import LiveTable, closed_by, closing_table
+from tripline.streaming.sinks import LiveTable
 from tripline.streaming.state import CarriedState
 
 # Spark's watermark starts at 1970, and drops anything older even from the first micro-batch. So
@@ -96,7 +97,7 @@ def keep_windows(
         with cached(rows):
             current = delete_insert(earlier, rows, ["window_start", *keys])
             windows = state.save(current.where(is_open(earlier)), batch.number)
-        partition = closed_by(is_open(windows), batch)
+        partition = closed_by(is_open(windows), batch.label)
         table.replace_partitions(windows.withColumn("closed_by", partition).drop("newest"))
 
     return LiveTable(run.for_each_batch(totals, upsert, mode="update"), table)
