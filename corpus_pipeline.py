@@ -39,10 +39,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of each secret, and bring ``n_chars`` up to date."""
-    masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+        return redact_secrets(docs)
+    # Only the change in length is applied, so the row of a clean document stays exactly as it was.
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    masked = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

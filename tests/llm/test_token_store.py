@@ -5,10 +5,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, odd_rows, prose, sample_column
+from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_column
 from tests.support import bag
+from tripline.llm import token_store
 from tripline.llm.pretokenizer import tokenizer_file
 from tripline.llm.queries import stored_token_stream
 from tripline.llm.simple8b import BLOCK_IDS, COUNTS, ESCAPE, decode_blocks, encode_blocks
@@ -81,6 +83,23 @@ def test_a_crowded_id_is_shared_among_tasks_and_files(spark, tmp_path, word_leve
     assert sorted(row.start for row in rows) == [n * rows[0].n_tokens for n in range(400)]
 
 
+def test_tasks_that_are_lost_after_writing_leave_each_file_once(
+    spark, tmp_path, word_level_file, monkeypatch
+):
+    write_range = token_store._write_range
+
+    def lose_first_attempt(*arguments):
+        yield from write_range(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(token_store, "_write_range", lose_first_attempt)
+    manifest = write_token_files(numbered(spark, ["a"] * 9), str(tmp_path), word_level_file, 2)
+    assert bag(manifest.select("file")) == bag((path.name,) for path in tmp_path.glob("*.s8b*"))
+    stored = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert bag(stored) == bag((doc_id, 2 * doc_id) for doc_id in range(9))
+
+
 def test_an_empty_table_and_a_used_folder(spark, no_docs, tmp_path, word_level_file):
     assert write_token_files(no_docs, str(tmp_path), word_level_file, 2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
