@@ -1,7 +1,13 @@
 from pyspark.sql import functions as F
 
 from tests.support import evaluate
-from tripline.functions.json_values import json_field, json_texts, object_fields, parse_json
+from tripline.functions.json_values import (
+    accept_repeated_keys,
+    json_field,
+    json_texts,
+    object_fields,
+    parse_json,
+)
 
 # Made-up corrupted messages, several of which Spark's own parsers would accept.
 NOT_OBJECTS = [None, "", "null", "1", "[{}]", "{", "{} x", "{}{}", "{},{}", "{'a':1}", '{"a":NaN}']
@@ -17,6 +23,7 @@ def test_both_readers_take_exactly_one_object_and_match_names_exactly(spark):
         **dict.fromkeys(NOT_OBJECTS),
     }
     text = F.col("value")
+    accept_repeated_keys(spark)
     for fields in (object_fields(text, ["a"]), json_texts(parse_json(text), ["a"])):
         assert dict(zip(expected, evaluate(spark, fields, "string", expected))) == expected
 

@@ -49,13 +49,19 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     return _let(F.from_json(wrapped, schema, _STANDARD_JSON), only_value)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated field count, where Spark would refuse the whole text.
+
+    Spark looks at this setting only when a query runs, so it has to stay on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(text: Column, name: str | None = None, as_type: str = "variant") -> Column:
     """The value of a JSON text, or one field of it; null if it is invalid or not of that type.
 
-    Of a field that an object names twice, the last counts. Spark would refuse the whole text, and
-    asks the session about that only when the query runs, so this switches its setting for good.
+    An object that names a field twice is valid only after ``accept_repeated_keys``.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def head_if_complete(pair: Column) -> Column:
         complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK

@@ -36,6 +36,16 @@ KEYS_HELD_PER_TASK = 200_000
 class Unreadable(Exception):
     """Raised by a caller's code to say that an input holds no records, and why."""
 
+    declines_input = True
+
+
+def is_declined(error: Exception) -> bool:
+    """Whether an error is an ``Unreadable``.
+
+    A task has its own copy of that class, so ``except`` would miss the one that a caller imports.
+    """
+    return getattr(error, "declines_input", False)
+
 
 def score_batches(rows: DataFrame, model: Model, features: Sequence[str], name: str) -> DataFrame:
     """Add the model's prediction for each row; a missing prediction is null.
@@ -81,7 +91,9 @@ def expand_rows(
         try:
             for index, record in enumerate(chain.from_iterable(map(_records_in, generator(row)))):
                 yield {**key, "yield_index": index, "record": dict(record)}
-        except Unreadable as problem:
+        except Exception as problem:
+            if not is_declined(problem):
+                raise
             yield {**key, "problem": str(problem)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.json_values import is_json_object, json_list, parse_json
-from tripline.operators.user_code import Unreadable
+from tripline.functions.json_values import (
+    accept_repeated_keys,
+    is_json_object,
+    json_list,
+    parse_json,
+)
+from tripline.operators.user_code import Unreadable, is_declined
 from tripline.session import materialized, spread
 
 # How a response yields records: None for its root list, the name of the field that holds the list,
@@ -105,7 +110,9 @@ def _yielded_by(records_of: Callable[[Any], Iterable[Any]]) -> Column:
     def extract(body: str | None) -> str | None:
         try:
             return json.dumps(list(records_of(decode_response(body))), allow_nan=False)
-        except Unreadable:
+        except Exception as error:
+            if not is_declined(error):
+                raise
             return None
 
     @F.pandas_udf("string")
@@ -132,6 +139,7 @@ def page_records(pages: DataFrame, selector: Selector = None) -> DataFrame:
 
     A caller's function is run to its end here, so an error in it comes before any table changes.
     """
+    accept_repeated_keys(pages.sparkSession)
     listed = pages.select("*", F.posexplode(_record_list(selector)).alias("record_index", "record"))
     objects = listed.where(is_json_object(F.col("record"))).drop("body")
     records = objects.withColumn("record_index", F.col("record_index").cast("bigint"))
@@ -140,4 +148,5 @@ def page_records(pages: DataFrame, selector: Selector = None) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame, selector: Selector = None) -> DataFrame:
     """Pages whose body is missing, is not JSON, or lacks the list of records."""
+    accept_repeated_keys(pages.sparkSession)
     return pages.where(_record_list(selector).isNull())
