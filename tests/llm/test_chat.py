@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, evaluate, final_plan, frame
 from tripline.llm.chat import (
+    CHARS_PER_EVENT,
     KINDS,
     audit_formatted,
     fold_events,
@@ -118,7 +119,8 @@ def test_odd_turns_survive_the_round_trip(spark):
 def test_a_crowded_conversation_is_cut_into_parts_with_the_same_content(spark):
     rows = [(0, n // 100, "assistant", f"answer {n // 100}") for n in range(300)]
     rows += [(n, 0, "user", "hello") for n in range(1, 50)]
-    formatted = format_conversations(turns_as_events(frame(spark, TURNS, rows)), part_chars=180)
+    events, answer_chars = turns_as_events(frame(spark, TURNS, rows)), 8 + CHARS_PER_EVENT
+    formatted = format_conversations(events, part_chars=20 * answer_chars)
     parts = formatted.collect()
     assert sorted(row.part for row in parts if row.conv_id == 0) == list(range(15))
     assert max(len(row.loss_spans) for row in parts) == 20

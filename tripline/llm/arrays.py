@@ -46,3 +46,18 @@ def running_sum(values: Column) -> Column:
 def running_max(values: Column) -> Column:
     """For each element, the greatest of the array up to and including it."""
     return _running(values, F.greatest)
+
+
+def substrings(text: Column, spans: Column) -> Column:
+    """The text under each span of ``start`` and ``end``, in code points with the end excluded.
+
+    ``substring`` would walk from the start of the text for every span.
+    """
+
+    def cut(chars: Column) -> Column:
+        def under(span: Column) -> Column:
+            return F.concat_ws("", F.slice(chars, span["start"] + 1, span["end"] - span["start"]))
+
+        return F.transform(spans, under)
+
+    return let(F.split(text, ""), cut)

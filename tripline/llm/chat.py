@@ -41,6 +41,10 @@ MESSAGE = ("conv_id", "turn", "message_id")
 KINDS = ("message", "regenerate", "edit", "delta", "delete")
 
 PART_CHARS = 1_000_000
+
+# What an event counts for beside its text, so that a part cannot fill up with empty messages.
+CHARS_PER_EVENT = 32
+
 DIGESTS_AT_ONCE = 4096
 
 DIGEST_COLUMNS = (
@@ -71,7 +75,7 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
 def _with_parts(events: DataFrame, part_chars: int) -> DataFrame:
     """Add ``part``, which rises along a long conversation and is 0 in any other."""
-    chars = F.sum(F.length("text") + 1).alias("chars")
+    chars = F.sum(F.length("text") + CHARS_PER_EVENT).alias("chars")
     long_ones = events.groupBy("conv_id").agg(chars).where(F.col("chars") > part_chars)
     long_ones = broadcast_if_small(materialized(long_ones.select("conv_id")))
     sizes = join_null_safe(events, long_ones, ["conv_id"], "left_semi").groupBy(*MESSAGE).agg(chars)

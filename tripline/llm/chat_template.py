@@ -9,7 +9,7 @@ from itertools import permutations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripline.llm.arrays import let, running_sum
+from tripline.llm.arrays import let, running_sum, substrings
 
 BACKSLASH = "\\"
 
@@ -93,9 +93,4 @@ class ChatTemplate:
 
     def trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """What lies under each span of the loss mask, unescaped."""
-
-        def text_under(span: Column) -> Column:
-            length = span["end"] - span["start"]
-            return self.unescape(F.substr(formatted, span["start"] + 1, length))
-
-        return F.transform(loss_spans, text_under)
+        return F.transform(substrings(formatted, loss_spans), self.unescape)

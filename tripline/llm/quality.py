@@ -17,7 +17,7 @@ from tripline.llm.documents import texts_of, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-SHOUTED_WORD = r"\p{Lu}{2,}+(?!\p{Ll})"
+SHOUTED_WORD = r"\p{Lu}(?<!\p{Lu}{2})\p{Lu}++(?!\p{Ll})"
 LETTERLESS_WORD = r"(?:^|\s)[^\s\p{L}]++(?!\S)"
 BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
 ELLIPSIS_LINE = r"(?:\.\.\.|…)\s*$"

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.llm.arrays import let, running_max, running_sum
+from tripline.llm.arrays import let, running_max, running_sum, substrings
 from tripline.llm.documents import texts_of, whole_text
 from tripline.llm.randomness import run_battery
 
@@ -151,21 +151,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
 
 def _masked(text: Column, spans: Column, placeholder: str) -> Column:
-    def rebuild(chars: Column, ends: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(chars, start + 1, end - start))
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
-        def up_to(span: Column, i: Column) -> Column:
-            covered = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            piece = F.concat(between(covered, span["start"]), F.lit(placeholder))
-            return F.when((i == 0) | (span["start"] > covered), piece)
+    def gaps(covered: Column) -> Column:
+        def before(span: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(covered, i - 1), F.lit(0))
+            return F.when((i == 0) | (span["start"] > start), gap(start, span["start"]))
 
-        return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(ends), F.size(chars)))
+        rest = gap(F.array_max(covered), F.length(text))
+        return F.array_append(F.array_compact(F.transform(spans, before)), rest)
 
-    return let(
-        F.split(text, ""),
-        lambda chars: let(running_max(spans["end"]), lambda ends: rebuild(chars, ends)),
-    )
+    return F.array_join(substrings(text, let(running_max(spans["end"]), gaps)), placeholder)
 
 
 def redact_secrets(
