@@ -36,7 +36,7 @@ def write_even_shards(
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, model: str, max_examples: int = MAX_EXAMPLES
 ) -> None:
-    """Learn a toxicity model from labels, and write it as a JSON file that people can review."""
+    """Learn a toxicity model from labels, and write it as a JSON file that can be edited."""
     fitted = fit_toxicity(docs, labels, max_examples=max_examples)
     files.write_text(docs.sparkSession, model, fitted.to_json())
 
