@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -63,11 +64,11 @@ class Database:
     def insert_new(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Add one row for each key that the table lacks. Neither a retry nor a rerun adds it twice.
 
-        Tasks fill ``<table>_staged``, and one statement copies from there. The table is created if
+        Tasks fill a new staging table, and one statement copies from there. The table is created if
         it is missing, and gets a unique index on the keys.
         """
         self.append(rows.limit(0), table)
-        staged = f"{table}_staged"
+        staged = f"{table}_staged_{uuid.uuid4().hex[:8]}"
         self.replace(rows.dropDuplicates(list(keys)), staged)
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             key_names = [_quoted(connection, key) for key in keys]

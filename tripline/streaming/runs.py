@@ -47,13 +47,15 @@ class StreamRun:
     ``every`` is the trigger interval, such as ``"5 seconds"``; without it the job works off what is
     there and stops. A new job begins at ``start``: ``"earliest"``, ``"latest"`` or a record time.
     ``partitions`` fixes the number of its state partitions; the default is the session's. State is
-    kept off the heap, in RocksDB, unless the session names a state store.
+    kept off the heap, in RocksDB, unless the session names a state store. With ``idle_batches`` a
+    batch without records follows whenever the watermark has moved.
     """
 
     checkpoint: str
     every: str | None = None
     start: str | datetime = "earliest"
     partitions: int | None = None
+    idle_batches: bool = True
 
     def __post_init__(self) -> None:
         if not isinstance(self.start, datetime) and self.start not in ("earliest", "latest"):
@@ -92,6 +94,7 @@ class StreamRun:
         spark = stream.sparkSession
         # A query takes its own copy of the session's settings as it starts.
         own = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        own["spark.sql.streaming.noDataMicroBatches.enabled"] = self.idle_batches
         with _STARTING:
             own[_STATE_STORE] = spark.conf.get(_STATE_STORE, None) or _ROCKSDB
             with settings(spark, own):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -100,7 +101,9 @@ def keep_windows(
         partition = closed_by(is_open(windows), batch.label)
         table.replace_partitions(windows.withColumn("closed_by", partition).drop("newest"))
 
-    return LiveTable(run.for_each_batch(totals, upsert, mode="update"), table)
+    # A batch closes its own windows, so one without records would have nothing to do.
+    query = replace(run, idle_batches=False).for_each_batch(totals, upsert, mode="update")
+    return LiveTable(query, table)
 
 
 def stream_interval_join(
