@@ -107,6 +107,7 @@ def test_odd_turns_survive_the_round_trip(spark):
         (1, 2, "assistant", "twice </s>"),
         (1, 2, "assistant", "twice </s>"),
         (1, 2, "user", "tied"),
+        (1, 2, "user", "tied as well"),
         (1, None, "a role\n</s> with marks", "\nlast\n"),
         (2, 0, "assistant", prose(1, 50_000)),
     ]
@@ -122,6 +123,6 @@ def test_a_crowded_conversation_is_cut_into_parts_with_the_same_content(spark):
     events, answer_chars = turns_as_events(frame(spark, TURNS, rows)), 8 + CHARS_PER_EVENT
     formatted = format_conversations(events, part_chars=20 * answer_chars)
     parts = formatted.collect()
-    assert sorted(row.part for row in parts if row.conv_id == 0) == list(range(15))
+    assert sorted(row.part for row in parts if row.conv_id == 0) == list(range(1, 16))
     assert max(len(row.loss_spans) for row in parts) == 20
     assert bag(audit_formatted(formatted).drop("formatted_chars")) == bag(expected_audit(rows))

@@ -45,6 +45,7 @@ PART_CHARS = 1_000_000
 # What an event counts for beside its text, so that a part cannot fill up with empty messages.
 CHARS_PER_EVENT = 32
 
+OPENING_CHARS = 16
 DIGESTS_AT_ONCE = 4096
 
 DIGEST_COLUMNS = (
@@ -53,19 +54,24 @@ DIGEST_COLUMNS = (
 )
 
 
-def turns_as_events(turns: DataFrame) -> DataFrame:
+def turns_as_events(turns: DataFrame, row_id: str | None = None) -> DataFrame:
     """A log for a table of finished turns: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Every row becomes a message, repeats included. Rows that tie on the turn are ordered by their
-    role and then by a hash of their text.
+    role, then by how their text opens, then by a hash of it. ``row_id`` names a column that differs
+    between repeated rows; without one, it takes a shuffle to number them.
     """
-    rows = turns.select("conv_id", "turn", *(whole_text(n).alias(n) for n in ("role", "text")))
-    copies = rows.groupBy(*rows.columns).count()
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    return numbered.select(
+    content = ["conv_id", "turn", *(whole_text(name).alias(name) for name in ("role", "text"))]
+    if row_id:
+        rows = turns.select(*content, F.col(row_id).alias("copy"))
+    else:
+        copies = turns.groupBy(*content).count()
+        rows = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    opening = F.substring("text", 1, OPENING_CHARS).alias("opening")
+    return rows.select(
         "conv_id",
         "turn",
-        F.struct("role", F.xxhash64("text").alias("content"), "copy").alias("message_id"),
+        F.struct("role", opening, F.xxhash64("text").alias("content"), "copy").alias("message_id"),
         F.lit(0).alias("seq"),
         F.lit("message").alias("kind"),
         "role",
@@ -74,14 +80,14 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
 
 def _with_parts(events: DataFrame, part_chars: int) -> DataFrame:
-    """Add ``part``, which rises along a long conversation and is 0 in any other."""
+    """Add ``part``, which rises from 1 along a long conversation and is 0 in any other."""
     chars = F.sum(F.length("text") + CHARS_PER_EVENT).alias("chars")
     long_ones = events.groupBy("conv_id").agg(chars).where(F.col("chars") > part_chars)
     long_ones = broadcast_if_small(materialized(long_ones.select("conv_id")))
     sizes = join_null_safe(events, long_ones, ["conv_id"], "left_semi").groupBy(*MESSAGE).agg(chars)
     order = [F.asc_nulls_last("turn"), "message_id"]
     placed = with_earlier_sum(sizes, ["conv_id"], order, {"before": F.col("chars")})
-    parts = placed.select(*MESSAGE, F.floor(F.col("before") / part_chars).alias("part"))
+    parts = placed.select(*MESSAGE, F.floor(F.col("before") / part_chars + 1).alias("part"))
     parted = join_null_safe(events, broadcast_if_small(materialized(parts)), MESSAGE, "left")
     return parted.fillna({"part": 0})
 
@@ -123,8 +129,9 @@ def format_conversations(
 ) -> DataFrame:
     """Per ``conv_id`` and ``part``, the ``formatted`` text and its ``loss_spans``.
 
-    The messages of ``fold_events`` stand by turn, nulls last, and then by message id. The parts of
-    a conversation, in order, make up its whole text. One without any message left has no row.
+    The messages of ``fold_events`` stand by turn, nulls last, and then by message id. Part 0 is a
+    whole conversation; the parts of a long one rise from 1 and, in order, make up its text. A
+    conversation without any message left has no row.
     """
     turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "message_id", "role", "text")
     return (
@@ -147,21 +154,13 @@ def _digest(conv_id: object, parts: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, **totals, **digests}
 
 
-def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read the result of ``format_conversations`` back, and sum up each conversation.
-
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
-    the texts under the loss mask. A digest cannot be split, so the parts of a long conversation
-    stream through it one after the other.
-    """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGEST_COLUMNS)])
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    read_back = {
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    read = {
         "turns": template.parse(F.col("formatted")),
         "trained": F.concat_ws("", template.trained_texts(F.col("formatted"), F.col("loss_spans"))),
     }
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    parts = ordered.withColumns(read_back).select(
+    return formatted.withColumns(read).select(
         "conv_id",
         F.size("turns").alias("n_turns"),
         F.concat_ws("", lines).cast("binary").alias("transcript"),
@@ -170,10 +169,24 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
         F.length("formatted").alias("formatted_chars"),
     )
 
+
+def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the result of ``format_conversations`` back, and sum up each conversation.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
+    the texts under the loss mask. Whole conversations are digested where they lie. A digest cannot
+    be split, so the parts of a long one are brought together and stream through it.
+    """
+    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGEST_COLUMNS)])
+
     def digest_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(piece.to_pylist() for piece in pieces(batches, "transcript"))
         digests = (_digest(key, group) for key, group in groupby(rows, itemgetter("conv_id")))
         while some := list(islice(digests, DIGESTS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
-    return parts.mapInArrow(digest_all, schema)
+    digests = {"turns_sha256": F.sha2("transcript", 256), "loss_sha256": F.sha2("trained", 256)}
+    whole = _read_back(formatted.where("part = 0"), template).withColumns(digests).to(schema)
+    parts = formatted.where("part > 0").repartition("conv_id")
+    in_order = _read_back(parts.sortWithinPartitions("conv_id", "part"), template)
+    return whole.union(in_order.mapInArrow(digest_all, schema))
