@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripline.llm.arrays import let
 from tripline.llm.documents import texts_of
 from tripline.operators.running import with_row_number
+from tripline.session import materialized
 
 # A region draws until the chance that it would still have won is below this.
 NEGLIGIBLE = 1e-18
@@ -151,7 +152,9 @@ def plan_shards(docs: DataFrame, layout: Sequence[Shard]) -> DataFrame:
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         document_shard(layout).alias("shard"),
     )
-    numbered = with_row_number(placed, ["shard"], ["doc_id", "size", "text_crc32"], "slot")
+    # Numbering reads its input twice, and should not go back to the texts for that.
+    order = ["doc_id", "size", "text_crc32"]
+    numbered = with_row_number(materialized(placed), ["shard"], order, "slot")
     return numbered.withColumn("slot", F.col("slot") - 1)
 
 
