@@ -5,8 +5,8 @@
 a comment header is one; a licence file is also a passage as a whole. The terms of a passage are its
 words and its pairs of adjacent words. A term weighs more the fewer licences use it.
 
-Only built-in functions run. Each distinct passage is scored once, by a join of its terms with those
-of the templates; after that only paths and verdicts are shuffled.
+Only built-in functions run, and the texts are read once. Each distinct passage is scored once, by a
+join of its terms with those of the templates; after that only paths and verdicts are shuffled.
 """
 
 from __future__ import annotations
@@ -107,19 +107,21 @@ def _best_templates(
     )
 
 
+def _passages(text: Column, is_license_file: Column) -> Column:
+    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+    cuts = F.concat(whole, F.split(text, PARAGRAPH_BREAK), F.split(text, SENTENCE_BREAK))
+    relevant = F.array_distinct(F.filter(cuts, lambda cut: cut.rlike(LICENSING_WORD)))
+    return F.when(text.rlike(LICENSING_WORD), relevant)
+
+
 def _stated_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """For each file that states a licence: ``stated_license`` and its ``similarity``."""
-    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
-    cuts = F.concat(whole, F.split("text", PARAGRAPH_BREAK), F.split("text", SENTENCE_BREAK))
-    relevant = F.array_distinct(F.filter(cuts, lambda cut: cut.rlike(LICENSING_WORD)))
-    passages = materialized(
-        files.where(F.col("text").rlike(LICENSING_WORD))
-        .select(*FILE, F.explode(relevant).alias("passage"))
-        .withColumn("passage_id", F.unhex(F.md5("passage")))
-    )
-    distinct = passages.select("passage_id", "passage").distinct()
+    passages = files.select(*FILE, F.explode("passages").alias("passage"))
+    passages = passages.withColumn("passage_id", F.unhex(F.md5("passage")))
+    # This shuffle by id also serves both aggregations of the scoring.
+    distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
     verdicts = _best_templates(distinct, templates, min_similarity)
     strength = F.struct(F.col("license") != RESERVED, "dot", "similarity", "license")
     return (
@@ -175,16 +177,13 @@ def scan_licenses(
 
     A null or empty text states nothing, and a file without a path inherits nothing.
     """
-    rows = files.select(
-        "doc_id",
-        "path",
-        F.xxhash64(whole_text()).alias("content"),
-        F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file"),
-        whole_text().alias("text"),
-    )
+    is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    passages = let(whole_text(), lambda text: _passages(text, is_license_file)).alias("passages")
+    rows = files.select("doc_id", "path", is_license_file.alias("is_license_file"), passages)
+    rows = materialized(rows).withColumn("content", F.xxhash64("passages"))
     templates = standard_templates() if templates is None else templates
     stated = _stated_licenses(rows, templates, min_similarity)
-    scanned = materialized(join_null_safe(rows.drop("text"), stated, FILE, "left").drop("content"))
+    scanned = materialized(join_null_safe(rows, stated, FILE, "left").drop("content", "passages"))
     scanned = scanned.withColumn("directory", _directory(F.col("path")))
 
     states, inherits = F.col("stated_license").isNotNull(), F.col("inherited").isNotNull()
