@@ -121,7 +121,7 @@ def enforce_schema(rows: DataFrame, schema: StructType, allow_extra: bool = Fals
         faults += [f"{name} is not declared" for name in extra]
     if faults:
         raise SchemaMismatch("; ".join(faults))
-    return rows.select(*declared, *extra)
+    return rows.selectExpr(*(f"`{name}`" for name in (*declared, *extra)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

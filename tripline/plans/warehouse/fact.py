@@ -196,8 +196,10 @@ def trip_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     Set against a full build, the result shows which late trips an incremental load misses.
     """
     raw, path = WarehouseInputs.read(spark, data_dir), scratch_folder(spark, "fact")
-    for seen in (raw.known_before(date(2020, 7, 1)), raw, raw):
-        fact = merge_recent_trips(seen, path)
+    merge_recent_trips(raw.known_before(date(2020, 7, 1)), path)
+    staged, zones = stage_metered_trips(raw.green, raw.yellow), zones_of(raw.zones)
+    for _ in range(2):
+        fact = update_fact(staged, zones, raw.payments, path)
     return fact.read().select(*_SHOWN)
 
 

@@ -198,9 +198,10 @@ class ParquetTable:
         """The greatest value of the time that the table is partitioned by; reads one partition."""
         for entry in reversed(files.list_folder(self.spark, self.path)):
             period = entry.name.partition("=")[2]
-            is_dated = period[:1].isdigit()
-            if is_dated and (newest := self.read_partitions([period]).agg(F.max(time)).first()[0]):
-                return newest
+            if period[:1].isdigit():
+                times = self.read_partitions([period]).select(time)
+                if newest := times.orderBy(F.desc(time)).first():
+                    return newest[time]
         return None
 
     def replace(self, rows: DataFrame) -> None:
