@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import odd_rows, sample_column, with_clashing_columns
 from tests.support import bag, final_plan, frame
 from tripline.llm.bpe import Decoder, Encoder, MergeTransducer, decode_ids, encode_texts
-from tripline.llm.pretokenizer import WordMemo, read_definition, tokenizer_file
+from tripline.llm.pretokenizer import Pretokenizer, WordMemo, read_definition, tokenizer_file
 from tripline.llm.queries import token_round_trip
 
 FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "\u00a0", "\u0301", "İ", "Σ"]
@@ -41,6 +41,12 @@ def test_any_text_is_coded_like_the_library(coders, text):
     assert_like_the_library(coders, [text])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("'stdreLlvM!.<|1é\u0130\u0181\u00b2\u00ad "))
+def test_contractions_and_marks_split_like_the_library(coders, text):
+    assert_like_the_library(coders, [text])
+
+
 def test_every_latin_character_is_coded_like_the_library(coders):
     chars = map(chr, range(0x300))
     assert_like_the_library(coders, [f"{c} a{c}B 1{c}2 ?{c}{c}! '{c}" for c in chars])
@@ -108,8 +114,11 @@ def test_decoding_id_by_id_equals_the_library_even_for_broken_characters(coders)
         assert text == library.decode(ids, skip_special_tokens=False)
 
 
-def test_the_memo_stays_bounded():
-    memo = WordMemo(bytes.split, lambda word: [len(word)], capacity=10)
+def test_the_memo_stays_bounded(word_level_file):
+    def length(text):
+        return [len(text)]
+
+    memo = WordMemo(Pretokenizer(read_definition(word_level_file)), length, length, capacity=10)
     ids, lengths = memo.encode([b" ".join(b"x" * n for n in range(1, 100)), b""])
     assert (ids.tolist(), lengths.tolist()) == (list(range(1, 100)), [99, 0])
     assert len(memo) <= 10

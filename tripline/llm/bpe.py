@@ -109,7 +109,7 @@ class Encoder:
         self.transducer = MergeTransducer([itemgetter(*merge)(vocabulary) for merge in spelled])
         self.inner = {char: vocabulary[char] for char in BYTE_SPELLINGS.values()}
         self.final = {char: vocabulary[char + suffix] for char in BYTE_SPELLINGS.values()}
-        self.memo = WordMemo(self.front.words, self.encode_word)
+        self.memo = WordMemo(self.front, self._encode_piece, self._encode_word)
 
     def _require_support(self) -> None:
         model, steps = self.front.definition["model"], steps_of(self.front.definition)
@@ -121,22 +121,16 @@ class Encoder:
         if not self.front.has_plain_added_tokens:
             raise ValueError("added tokens must match by their spelling alone, without spaces")
 
-    def _merged(self, pieces: Iterable[str]) -> list[int]:
-        ids = []
-        for piece in pieces:
-            symbols = chain(map(self.inner.__getitem__, piece[:-1]), (self.final[piece[-1]],))
-            ids += self.transducer.transduce(symbols)
-        return ids
-
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of one word."""
-        if pieces := self.front.latin_pieces(word):
-            return self._merged(pieces)
-        ids = []
+    def _encode_piece(self, piece: str) -> Iterator[int]:
+        inner = map(self.inner.__getitem__, islice(piece, len(piece) - 1))
+        return self.transducer.transduce(chain(inner, (self.final[piece[-1]],)))
+
+    def _encode_word(self, word: str) -> Iterator[int]:
         for part in filter(None, self.front.added.split(word)):
-            added = self.front.added_ids.get(part)
-            ids += self._merged(self.front.pieces(part)) if added is None else [added]
-        return ids
+            if part in self.front.added_ids:
+                yield self.front.added_ids[part]
+            else:
+                yield from chain.from_iterable(map(self._encode_piece, self.front.pieces(part)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

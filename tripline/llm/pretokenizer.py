@@ -13,7 +13,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 650_000
+MEMO_WORDS = 1_300_000
 LONGEST_MEMO_WORD = 64
 
 # The split of word-level vocabularies. No piece holds or looks across white space.
@@ -93,15 +93,14 @@ class Pretokenizer:
         """The words of a text."""
         return text.split() if self.is_word_level else [text]
 
-    def latin_pieces(self, word: str) -> list[str] | None:
-        """A short cut to ``pieces`` for a plain Latin word without added tokens; else ``None``."""
-        if not self.is_word_level or not self._is_latin(word) or self.added.search(word):
+    def latin_parts(self, word: str) -> list[str] | None:
+        """For a plain Latin word, words of one piece each that encode like it; else ``None``."""
+        if not self.is_word_level or not self._is_latin(word):
             return None
-        word = word.lower()
-        found = [word] if word.isalpha() else self._split(word)
-        if word.isascii():
-            return found
-        return [piece.encode().decode("latin-1").translate(BYTE_SPELLINGS) for piece in found]
+        lowered = word.lower()
+        if self.added.search(f"{word} {lowered}"):
+            return None
+        return [lowered] if lowered.isalpha() else self._split(lowered)
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of any text without added tokens, in the spelling of the vocabulary."""
@@ -113,20 +112,34 @@ class Pretokenizer:
 class WordMemo(dict):
     """The ids of a bounded number of words, packed as 32-bit integers.
 
-    When it is full the newer half goes, since frequent words tend to be met first.
+    ``encode_piece`` merges one piece in the spelling of the vocabulary, and ``encode_word`` takes
+    any word. A word that differs from known ones only in case or punctuation needs neither. When
+    the memo is full the newer half goes, since frequent words tend to be met first.
     """
 
     def __init__(
         self,
-        words: Callable[[bytes], list[bytes]],
+        front: Pretokenizer,
+        encode_piece: Callable[[str], Iterable[int]],
         encode_word: Callable[[str], Iterable[int]],
         capacity: int = MEMO_WORDS,
     ) -> None:
         super().__init__()
-        self.words, self.encode_word, self.capacity = words, encode_word, capacity
+        self.front, self.capacity = front, capacity
+        self.encode_piece, self.encode_word = encode_piece, encode_word
+
+    def _packed(self, word: bytes) -> bytes:
+        text = word.decode()
+        parts = self.front.latin_parts(text)
+        if parts is None:
+            return array("i", self.encode_word(text)).tobytes()
+        if parts != [text]:
+            return b"".join([self[part.encode()] for part in parts])
+        piece = text if text.isascii() else word.decode("latin-1").translate(BYTE_SPELLINGS)
+        return array("i", self.encode_piece(piece)).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        packed = array("i", self.encode_word(word.decode())).tobytes()
+        packed = self._packed(word)
         if len(word) <= LONGEST_MEMO_WORD:
             if len(self) >= self.capacity:
                 while len(self) > self.capacity // 2:
@@ -136,6 +149,6 @@ class WordMemo(dict):
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
-        packed = [b"".join(map(self.__getitem__, self.words(text))) for text in texts]
+        packed = [b"".join(map(self.__getitem__, self.front.words(text))) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return ids, np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize

@@ -48,11 +48,12 @@ class DocumentTokenizer:
     def __init__(self, definition: str, end_id: int) -> None:
         self.front, self.end_id = Pretokenizer(definition), end_id
         self.tokenize = self.front.tokenizer.model.tokenize
-        self.memo = WordMemo(self.front.words, self._encode_word)
+        self.memo = WordMemo(self.front, self._encode_piece, self._encode_word)
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        return [token.id for token in self.tokenize(piece)]
 
     def _encode_word(self, word: str) -> list[int]:
-        if found := self.front.latin_pieces(word):
-            return [token.id for piece in found for token in self.tokenize(piece)]
         return self.front.tokenizer.encode(word, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
