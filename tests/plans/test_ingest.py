@@ -167,6 +167,20 @@ def test_daily_payments_ignore_a_second_ingest_and_stop_at_a_failed_check(spark,
     assert conformed.raw_trip_table(spark, f"{target}/raw_trips").read().count() == 2
 
 
+def test_daily_payments_read_only_the_months_of_their_range(spark, landing, target):
+    pickups = [NOON.replace(month=month) for month in (2, 3, 4)]
+    write_parquet(landing / "green.parquet", GREEN_TRIPS, map(trip, [*pickups, None]))
+    inputs = {"green": str(landing)}, frame(spark, PAYMENT_TYPES, [(1, "Card")]), target
+    assert conformed.build_daily_payments(*inputs, date(2020, 1, 1), date(2021, 1, 1)).count() == 3
+
+    others = [path for path in files_below(f"{target}/raw_trips") if "2020-03" not in str(path)]
+    assert len(others) == 3
+    for path in others:
+        path.write_text("made up: reading this would fail")
+    report = conformed.build_daily_payments(*inputs, NOON.date(), date(2020, 4, 1))
+    assert report.select("trip_date", "trip_count").collect() == [(NOON.date(), 1)]
+
+
 def test_each_layout_is_converted_with_its_own_columns_and_types(spark, landing, target):
     upload(landing / "a.csv", "2,1", header="VendorID,passenger_count")
     upload(landing / "b.csv", "1.0,1.25", header="passenger_count,Airport_fee")

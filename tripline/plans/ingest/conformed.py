@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import in_range, time_literal
+from tripline.functions.times import in_range, month_start, time_literal
 from tripline.operators.checks import AggregateHolds, InRange, NotNull, Unique, run_checks
 from tripline.operators.joins import enrich
 from tripline.operators.ranking import deduplicate
@@ -65,8 +65,16 @@ class SkippedFiles:
 
 
 def raw_trip_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The conformed trips, partitioned by service."""
-    return ParquetTable.by_column(spark, path, CONFORMED_TRIPS, "taxi_type")
+    """The conformed trips, partitioned by service and pickup month."""
+    folders = {"taxi_type": F.col("taxi_type"), "month": month_start(F.col("pickup_datetime"))}
+    return ParquetTable(spark, path, CONFORMED_TRIPS, folders)
+
+
+def trips_between(raw: ParquetTable, services: Iterable[str], start: date, end: date) -> DataFrame:
+    """The raw trips picked up from ``start`` up to before ``end``. Other months are not read."""
+    months = in_range(F.col("month").cast(TIME), start.replace(day=1), end)
+    partitions = F.col("taxi_type").isin(*services) & months
+    return raw.read(partitions & in_range(F.col("pickup_datetime"), start, end))
 
 
 def _append_conformed(table: ParquetTable, scans: Iterable[tuple[str, DataFrame]]) -> None:
@@ -163,8 +171,8 @@ def build_daily_payments(
 
     _, lookup = run_together(spark, [partial(_ingest_new_files, raw, services), load_lookup])
 
-    wanted = in_range(F.col("pickup_datetime"), start, end) & F.col("taxi_type").isin(*services)
-    staging = store(_distinct_paid_trips(raw.read(wanted), lookup), f"{folder}/staged_trips")
+    trips = trips_between(raw, services, start, end)
+    staging = store(_distinct_paid_trips(trips, lookup), f"{folder}/staged_trips")
     run_checks(STAGING_CHECKS, {"staging": staging}, stop_on_failure)
 
     report = store(_fares_by_day(staging), f"{folder}/daily_payments")
