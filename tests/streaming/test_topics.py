@@ -1,6 +1,8 @@
 import json
 import struct
 from datetime import UTC
+from pathlib import Path
+from unittest.mock import Mock
 
 from pyspark.sql.types import BinaryType
 
@@ -8,6 +10,7 @@ from tests.builders import NOON, ride, trip
 from tests.support import bag, data_folder, frame
 from tripline.plans.streams import publishing
 from tripline.schemas import YELLOW_TRIPS
+from tripline.sources import files
 from tripline.streaming.topics import KafkaTopic, from_kafka_records, to_kafka_records
 
 NOON_MILLIS = json.loads(ride())["tpep_pickup_datetime"]
@@ -30,6 +33,22 @@ def test_trips_can_be_keyed_and_delimited(spark, output):
     assert sent == [("4", f"1, , 2.0, 12.5, {NOON_MILLIS}")]
 
 
+def test_offsets_rise_without_listing_the_log_and_after_a_torn_note(spark, output, monkeypatch):
+    def publish(value):
+        output.publish(frame(spark, "msg_key string, msg_value string", [(None, value)]))
+
+    publish("a")
+    with monkeypatch.context() as patch:
+        for listing in ("list_folder", "any_entry"):
+            patch.setattr(files, listing, Mock(side_effect=AssertionError("the log was listed")))
+        publish("b")
+    (note,) = Path(output.path).glob("_next_offset*")
+    files.write_text(spark, str(note), note.read_text()[:2])
+    publish("c")
+    offsets = [row.msg_offset for row in output.read().orderBy("msg_value").collect()]
+    assert len(offsets) == 3 and offsets == sorted(set(offsets))
+
+
 def test_avro_rides_round_trip(spark, tmp_path):
     trips = [trip(vendorid=2, passenger_count=-1), trip(total_amount=None)]
     messages = publishing.publish_avro_rides(spark, data_folder(tmp_path, yellow_trips=trips))

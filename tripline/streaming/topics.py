@@ -24,8 +24,8 @@ from tripline.streaming.sinks import AppendTable
 
 RECORDS = layout(**types_of(MESSAGES), headers=MapType(TEXT, TEXT))
 
-# The low bits of Spark's increasing row id count the rows of one task.
-_ROW_BITS = 33
+# The low 33 bits of Spark's increasing row id count the rows of one task.
+_OFFSETS_PER_PUBLICATION = 1 << 33
 
 
 def _records_of(payload: DataType) -> StructType:
@@ -66,7 +66,8 @@ class FolderTopic:
     """The records of one topic in a Parquet log, which may hold other topics too.
 
     A micro-batch is published exactly once. Forwarded records keep their partition, offset and
-    time; new ones get offsets above those of all earlier publications.
+    time; new ones get offsets above all that were given out before. A topic has one publisher at a
+    time, and publishing does not get slower as the log grows.
     """
 
     spark: SparkSession
@@ -93,18 +94,34 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         label = f"{self.name}-{batch.label if batch else uuid.uuid4().hex}"
-        earlier = sum(entry.name != label for entry in files.list_folder(self.spark, self.path))
-        row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         defaults = {
             "partition_id": F.spark_partition_id().cast("bigint"),
-            "msg_offset": row_in_task + (earlier << _ROW_BITS),
             "record_time": time_literal(datetime.now(UTC)),
         }
+        if "msg_offset" not in messages.columns:
+            row_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_PUBLICATION
+            defaults["msg_offset"] = row_in_task + self._reserve_offsets()
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
         records = messages.withColumns({"topic": F.lit(self.name), **missing})
         log = self._log(messages.schema["msg_value"].dataType)
         log.append(records.to(log.schema), label)
 
+    def _reserve_offsets(self) -> int:
+        """The first offset of a new publication. Its end is noted in a small file beforehand.
+
+        Only if that note is missing or cut short is the log searched for its greatest offset.
+        """
+        note = f"{self.path}/_next_offset-{self.name}"
+        noted = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+        if noted.endswith("\n"):
+            first = int(noted)
+        elif files.any_entry(self.spark, self.path):
+            first = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
+        else:
+            first = 0
+        files.write_text(self.spark, note, f"{first + _OFFSETS_PER_PUBLICATION}\n")
+        return first
+
     def _log(self, payload: DataType) -> AppendTable:
         return AppendTable(self.spark, self.path, _records_of(payload))
 
