@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 from tripline.operators.retrieval import nearest_neighbours
 
 
@@ -26,3 +26,5 @@ def test_neighbours_equal_a_comparison_with_every_vector(spark, block_elements):
 
     found = nearest_neighbours(questions, store, "q", "id", 4, 3, block_elements)
     assert_same_rows(found.collect(), expected)
+    _, below_the_search = final_plan(found).split("MapInArrow")
+    assert "Exchange" not in below_the_search

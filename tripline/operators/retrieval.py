@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripline.operators.ranking import top_n_per_group
 from tripline.schemas import NUMBER, layout
+from tripline.session import scratch_folder
+from tripline.sources import files
 
 Embedder = Callable[[Sequence[str]], ArrayLike]
 
-# The most vector elements that a block of questions or of stored vectors holds: 8 MB.
+# The most vector elements that a block of questions holds: 8 MB.
 ELEMENTS_PER_BLOCK = 1_000_000
 _QUESTIONS_PER_PRODUCT = 256
 
@@ -126,33 +129,22 @@ def _usable_vectors(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
     return usable.select(F.col(key).alias("_id"), F.col("embedding").alias("_vector"))
 
 
-def _search_in_place(asked: pa.Table, stored: DataFrame, k: int, schema: StructType) -> DataFrame:
-    """Send one block of questions to the tasks that scan the store."""
-    shared = stored.sparkSession.sparkContext.broadcast(asked)
+def _read_blocks(folder: str, schema: pa.Schema) -> Iterator[pa.Table]:
+    system, path = files.locate_in_task(folder)
+    for file in ds.dataset(path, filesystem=system).get_fragments():
+        yield file.to_table().cast(schema)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_in_block(shared.value, pa.table(batch), k).to_batches()
-
-    return stored.mapInArrow(search, schema)
-
-
-def _search_by_blocks(
-    asked: DataFrame, stored: DataFrame, k: int, schema: StructType, block_rows: int
-) -> DataFrame:
-    """Cut both sides into blocks, and let each block of questions meet each block of the store."""
-    grid = {
-        "_row": math.ceil(asked.count() / block_rows),
-        "_column": max(math.ceil(stored.count() / block_rows), 1),
-    }
-
-    def on_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.hash("_id"), F.lit(grid[own])))
-        copies = F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1)))
-        return placed.withColumn(other, copies).groupBy(*grid)
 
-    cells = on_grid(asked, "_row", "_column").cogroup(on_grid(stored, "_column", "_row"))
-    return cells.applyInArrow(lambda left, right: _best_in_block(left, right, k), schema)
+def _question_blocks(asked: DataFrame, block_rows: int) -> Callable[[], Iterable[pa.Table]]:
+    """How a task gets the questions: one block by broadcast, more from the shared folder."""
+    spark = asked.sparkSession
+    head = asked.limit(block_rows + 1).toArrow()
+    if len(head) <= block_rows:
+        shared = spark.sparkContext.broadcast(head)
+        return lambda: [shared.value]
+    folder = scratch_folder(spark, "questions")
+    asked.hint("rebalance").write.option("maxRecordsPerFile", block_rows).parquet(folder)
+    return partial(_read_blocks, files.qualified(spark, folder), head.schema)
 
 
 def nearest_neighbours(
@@ -167,8 +159,8 @@ def nearest_neighbours(
     """For each question the ``k`` stored vectors of greatest cosine ``similarity``, by ``place``.
 
     Both sides hold their vector in ``embedding``; vectors without a direction are ignored, and ties
-    go to the lower id. The answer is exact. The store is shuffled only if the questions outgrow one
-    block, and a task never emits more than ``k`` rows per question and block.
+    go to the lower id. The answer is exact. The store is read once and never shuffled: the
+    questions come to it block by block, and each batch of it gives at most ``k`` rows per question.
     """
     asked = _usable_vectors(questions, question_id, dimensions)
     stored = _usable_vectors(store, store_id, dimensions)
@@ -177,13 +169,14 @@ def nearest_neighbours(
         _match=stored.schema["_id"].dataType,
         similarity=NUMBER,
     )
-    block_rows = max(block_elements // dimensions, 1)
-    head = asked.limit(block_rows + 1).toArrow()
-    if len(head) <= block_rows:
-        candidates = _search_in_place(head, stored, k, schema)
-    else:
-        candidates = _search_by_blocks(asked, stored, k, schema, block_rows)
+    blocks = _question_blocks(asked, max(block_elements // dimensions, 1))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks():
+                yield from _best_in_block(block, pa.table(batch), k).to_batches()
 
+    candidates = stored.mapInArrow(search, schema)
     best = top_n_per_group(candidates, ["_question"], [F.desc("similarity"), "_match"], k)
     named = best.withColumnsRenamed({"_question": question_id, "_match": store_id})
     return named.select(question_id, "place", store_id, "similarity")
