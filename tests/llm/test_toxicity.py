@@ -77,6 +77,27 @@ def test_abuse_scores_high_and_quotation_low(spark):
     assert "Exchange" not in final_plan(scored)
 
 
+def test_harmless_pages_do_not_hide_an_abusive_passage(spark):
+    by_density = ToxicityModel(INSULTS, coefficients=(-5.0, 0.0, 4.0))
+    passage = " ".join(f"{prose(seed, 10)} dimwit" for seed in range(8))
+    buried = [f"{prose(1, words)} {passage} {prose(2, words)}" for words in (1_000, 50_000)]
+    scattered = " ".join(f"{prose(seed, 1_000)} dimwit" for seed in range(8))
+    scored = score_toxicity(numbered(spark, [*buried, scattered]), by_density)
+    in_short, in_long, far_apart = by_id(scored, "score")
+    assert in_short == in_long >= 0.7 > far_apart
+
+
+def test_short_toxic_examples_teach_neither_common_words_nor_a_negative_slope(spark):
+    # Here the clean texts have more hits close together, and only density tells the kinds apart.
+    toxic = [f"{prose(seed, 10)} dunce" for seed in range(40)]
+    clean = [f"{prose(seed, 450)} dunce dunce dunce" for seed in range(100, 300)]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    model = fit_toxicity(numbered(spark, toxic + clean), labels, known_terms=INSULTS)
+    _, peak, density = model.coefficients
+    assert peak == 0 < density
+    assert model.terms == INSULTS
+
+
 def test_learning_finds_the_insult_and_is_not_misled_by_copies(spark):
     toxic = [f"{prose(seed, 40)} dunce" for seed in range(20)]
     toxic += [f"{prose(99, 300)} dunce {n}" for n in range(40)]

@@ -41,6 +41,7 @@ ADDRESSING_WORDS = frozenset(
 CUE_WINDOW = 5
 LONGEST_QUOTATION = 40
 PEAK_WINDOW = 200
+DENSITY_WINDOW = 500
 QUOTED_FACTOR = 0.1
 ADDRESSED_FACTOR = 1.5
 FACTOR_PER_EDIT = 0.8
@@ -100,6 +101,12 @@ def _context_factor(tokens: Sequence[str], at: int, quotations: Sequence[int]) -
     return 1.0 if REPORTING_WORDS.isdisjoint(around) else QUOTED_FACTOR
 
 
+def _most_within(window: int, positions: Sequence[int], weights: np.ndarray) -> float:
+    """The greatest weight of the hits in any stretch of so many words."""
+    so_far = np.append(0, np.cumsum(weights))
+    return (so_far[np.searchsorted(positions, np.add(positions, window))] - so_far[:-1]).max()
+
+
 class _Reader(dict):
     """Measures texts. As a mapping, it remembers the hit of a bounded number of words."""
 
@@ -124,10 +131,9 @@ class _Reader(dict):
         hits, quotations = [self[tokens[at]] for at in positions], _quotation_bounds(tokens)
         factors = [_context_factor(tokens, at, quotations) for at in positions]
         weights = [self.weights[hit.term] * FACTOR_PER_EDIT**hit.edits for hit in hits]
-        so_far = np.append(0, np.cumsum(np.multiply(weights, factors)))
-        window_ends = np.searchsorted(positions, np.add(positions, PEAK_WINDOW))
-        peak = (so_far[window_ends] - so_far[:-1]).max()
-        density = 100 * so_far[-1] / (len(tokens) + LENGTH_PRIOR)
+        in_context, stretch = np.multiply(weights, factors), min(len(tokens), DENSITY_WINDOW)
+        peak = _most_within(PEAK_WINDOW, positions, in_context)
+        density = 100 * _most_within(stretch, positions, in_context) / (stretch + LENGTH_PRIOR)
         misspelled, quoted = sum(hit.edits > 0 for hit in hits), factors.count(QUOTED_FACTOR)
         return np.log1p(peak), np.log1p(density), len(hits), misspelled, quoted
 
@@ -140,8 +146,9 @@ class _Reader(dict):
 def measure_hits(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` by the ``COUNTS`` of its hits and by the ``FEATURES``.
 
-    These are logarithms: ``peak`` of the most weight within 200 words, which a long text cannot
-    dilute, and ``density`` of the weight per 100 words.
+    These are logarithms: ``peak`` of the most weight within 200 words, and ``density`` of the
+    weight per 100 words in the worst 500. Both windows slide over the whole text, so harmless pages
+    around an abusive passage do not hide it.
     """
     reader = per_worker(texts.sparkSession, _Reader, dict(model.terms), model.ordinary_words)
     columns = [*(f"{name} double" for name in FEATURES), *(f"{name} bigint" for name in COUNTS)]

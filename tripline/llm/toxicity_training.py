@@ -30,6 +30,10 @@ STEM_LENGTHS = range(3, 11)
 MIN_RATE_RATIO = 8.0
 MIN_EVIDENCE = 9.0
 
+# It must also be in this many times the share of them. A word counts once per text, so where toxic
+# texts are the shorter ones, every common word has a higher rate in them.
+MIN_SHARE_RATIO = 2.0
+
 PRIOR_STRENGTH = 0.1
 NEWTON_STEPS = 100
 
@@ -95,11 +99,12 @@ def _without_overlaps(ranked: Iterable[tuple[str, float]]) -> dict[str, float]:
     return terms
 
 
-def _telling_terms(counts: DataFrame, limit: int) -> dict[str, float]:
+def _telling_terms(examples: DataFrame, counts: DataFrame, limit: int) -> dict[str, float]:
     """The words and stems that set toxic examples apart, with their weights."""
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return {}
+    texts = dict(examples.groupBy("toxic").count().collect())
     stems = (
         F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
         for n in STEM_LENGTHS
@@ -116,6 +121,7 @@ def _telling_terms(counts: DataFrame, limit: int) -> dict[str, float]:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((ratio >= MIN_RATE_RATIO) & (evidence >= MIN_EVIDENCE))
+        .where(toxic / texts[True] >= MIN_SHARE_RATIO * clean / texts[False])
         .orderBy(evidence.desc(), F.desc("term"))
         .limit(limit)
     )
@@ -136,16 +142,27 @@ def _ordinary_words(counts: DataFrame, terms: Iterable[str], limit: int) -> froz
     return frozenset(row.word for row in commonest.collect())
 
 
-def _fit_logistic(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+def _fit_logistic(design: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Newton's method with bounded steps. The pull to the prior keeps separable data finite."""
-    design, fitted = np.column_stack([np.ones(len(toxic)), features]), prior
+    fitted = prior
     for _ in range(NEWTON_STEPS):
         chance = (1 + np.tanh(design @ fitted / 2)) / 2
         slope = design.T @ (chance - toxic) + PRIOR_STRENGTH * (fitted - prior)
         curvature = (design.T * chance * (1 - chance)) @ design
         step = np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), slope)
         fitted = fitted - step / max(1.0, np.abs(step).max())
-    return tuple(fitted.tolist())
+    return fitted
+
+
+def _fit_rising(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+    """A fit that leaves out features with a negative slope, so more abuse never scores lower."""
+    design, used = np.column_stack([np.ones(len(toxic)), features]), np.ones(len(prior), bool)
+    while True:
+        fitted = np.zeros(len(prior))
+        fitted[used] = _fit_logistic(design[:, used], toxic, prior[used])
+        if not (fitted[1:] < 0).any():
+            return tuple(fitted.tolist())
+        used[1 + fitted[1:].argmin()] = False
 
 
 def fit_toxicity(
@@ -165,9 +182,9 @@ def fit_toxicity(
     """
     examples = _without_copies(_sample(docs, labels, max_examples))
     counts = _word_counts(examples)
-    terms = {**_telling_terms(counts, max_terms), **(known_terms or {})}
+    terms = {**_telling_terms(examples, counts, max_terms), **(known_terms or {})}
     model = ToxicityModel(terms, _ordinary_words(counts, terms, max_terms))
     measured = measure_hits(examples.select("toxic", "text"), model).select("toxic", *FEATURES)
     table = np.array(sorted(measured.collect()), float).reshape(-1, 1 + len(FEATURES))
-    fitted = _fit_logistic(table[:, 1:], table[:, 0], np.array(model.coefficients))
+    fitted = _fit_rising(table[:, 1:], table[:, 0], np.array(model.coefficients))
     return replace(model, coefficients=fitted)
