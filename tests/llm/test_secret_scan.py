@@ -23,9 +23,9 @@ PLAIN_RULES = (
 )
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     found = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -57,7 +57,7 @@ def test_the_report_of_the_sample(spark, samples):
     report = document_secrets(spark, str(samples / "sf0.001"))
     assert not any(step in final_plan(report) for step in ("Exchange", "Python", "Arrow"))
     for row in report.collect():
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(sum(s[0] == rule[0] for s in spans) for rule in PLAIN_RULES)
@@ -65,6 +65,24 @@ def test_the_report_of_the_sample(spark, samples):
         assert row.n_random <= row.n_hex
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        "😀 Password = 'hunter22'": "assign:2:22",
+        'token = "' + "a1" * 12 + '"': "assign:0:33,hex:9:33",
+        "apikey:AKIA" + "Q7" * 8: "assign:0:27,access:7:27",
+        "0" * 23 + "api_key=abcdef": "hex:0:24,assign:23:37",
+        "password=short secret=longer": "assign:15:28",
+        "token=token: abcdefg": "",
+        None: "",
+    }
+    numbered(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(document_secrets(spark, str(tmp_path)).collect())
+    for row, listed in zip(report, expected.values(), strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("random")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row[1:4] == tuple(listed.count(rule[0]) for rule in PLAIN_RULES)
+
+
 def test_runs_and_serial_correlation_follow_their_formulas(spark):
     keys = [random_key(seed, "hex", 40) for seed in range(30)]
     for key, result in zip(keys, evaluate(spark, run_battery(F.col("value")), "string", keys)):

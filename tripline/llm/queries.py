@@ -27,7 +27,10 @@ TOXIC_FROM = 0.7
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by kind, and list their spans as ``kind:start:end``."""
+    """Count each document's secrets by kind, and list their spans as ``kind:start:end``.
+
+    A span is the whole match of its pattern, so that of an assignment starts at the keyword.
+    """
 
     def of_kinds(kinds: Sequence[str]) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -42,7 +45,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kinds([kind])).cast("bigint").alias(f"n_{kind}")
 
     known = [pattern.kind for pattern in KNOWN_PATTERNS]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, known),
         F.sha2(listed(of_kinds(known)), 256).alias("base_sha256"),

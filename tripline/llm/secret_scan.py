@@ -54,12 +54,16 @@ LEVELS_PER_HALVING = 8
 LAST_LEVEL = 512
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
-    """The leftmost matches that do not overlap, as structs of ``start``, ``end`` and ``value``."""
+def _matches(text: Column, pattern: Pattern, whole: bool = False) -> Column:
+    """The leftmost matches that do not overlap, as structs of ``start``, ``end`` and ``value``.
+
+    ``start`` is that of the value or, with ``whole``, that of the match.
+    """
     expression = F.lit(pattern.expression)
+    matched = F.regexp_extract_all(text, expression, 0)
     strides = F.zip_with(
         F.split(text, pattern.expression),
-        F.regexp_extract_all(text, expression, 0),
+        matched,
         lambda gap, match: F.length(gap) + F.length(match),
     )
     found = F.zip_with(
@@ -69,6 +73,12 @@ def _matches(text: Column, pattern: Pattern) -> Column:
             (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
         ),
     )
+    if whole:
+        found = F.zip_with(
+            found,
+            matched,
+            lambda span, match: span.withField("start", span["end"] - F.length(match)),
+        )
     long_enough = F.filter(found, lambda match: F.length(match["value"]) >= pattern.shortest)
     return F.when(text.rlike(pattern.expression), long_enough).otherwise(F.array())
 
@@ -110,7 +120,7 @@ def clearing_levels(docs: DataFrame, false_discovery_rate: float) -> dict[str, i
     return dict(levels.collect())
 
 
-def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, levels: Mapping[str, int], whole_matches: bool = False) -> Column:
     """All secrets of a text as structs of ``kind``, ``start`` and ``end``, by start and kind."""
     cleared_from = F.create_map(*(F.lit(part) for entry in levels.items() for part in entry))
 
@@ -131,7 +141,7 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     def scan(bound: Column) -> Column:
-        found = [_matches(bound, pattern) for pattern in KNOWN_PATTERNS]
+        found = [_matches(bound, pattern, whole_matches) for pattern in KNOWN_PATTERNS]
         found.append(F.filter(_tested_candidates(bound), looks_random))
         spans = F.concat(*(ranked(matches, rank) for rank, matches in enumerate(found)))
         return F.transform(F.sort_array(spans), named)
@@ -139,15 +149,19 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
     return let(text, scan)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
+) -> DataFrame:
     """Per document the ``spans`` of its secrets, in code points from 0 with the end excluded.
 
-    The span of an assignment is its value. Spans of different kinds may overlap; those that start
-    together stand in the order of ``KINDS``. The tests never withdraw a match of a known pattern.
-    A null or empty text has no spans.
+    The span of an assignment is its value; with ``whole_matches`` it starts at the keyword. Spans
+    of different kinds may overlap; those that start together stand in the order of ``KINDS``. The
+    tests never withdraw a match of a known pattern. A null or empty text has no spans.
     """
-    levels = clearing_levels(docs, false_discovery_rate)
-    return texts_of(docs).select("doc_id", secret_spans(F.col("text"), levels).alias("spans"))
+    spans = secret_spans(F.col("text"), clearing_levels(docs, false_discovery_rate), whole_matches)
+    return texts_of(docs).select("doc_id", spans.alias("spans"))
 
 
 def _masked(text: Column, spans: Column, placeholder: str) -> Column:
